@@ -1 +1 @@
-"""Row-level building blocks, written as Spark SQL expressions so that they run inside the JVM."""
+"""Row-level building blocks: functions that return Columns, so that the work stays inside the JVM."""

@@ -1,14 +1,40 @@
-"""Named columns from SQL expressions."""
+"""General-purpose column helpers."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+_DIGEST_LENGTH = 64
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def first_match(cases: Iterable[tuple[Column, Any]]) -> Column:
+    """The value of the first case whose condition holds; null if none does."""
+    (condition, value), *others = cases
+    result = F.when(condition, value)
+    for condition, value in others:
+        result = result.when(condition, value)
+    return result
+
+
+def translated(key: ColumnOrName, values: Mapping) -> Column:
+    """The entry of ``values`` for a row's ``key``; null if there is none."""
+    key = as_column(key)
+    return first_match((key == known, value) for known, value in values.items())
+
 
-def named(**expressions: str) -> list[Column]:
-    """Columns for ``agg``, ``groupBy`` or ``select``: ``rows.agg(*named(rows="count(*)"))``."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+def fingerprint(text: ColumnOrName) -> Column:
+    """A stand-in of bounded length for comparing texts: short ones as they are, others by their SHA-256."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, as_column(text)).otherwise(F.sha2(text, 256))
 
 
-def assigned(**expressions: str) -> dict[str, Column]:
-    """Columns for ``withColumns``."""
-    return {name: F.expr(sql) for name, sql in expressions.items()}
+def drawn(chance: float, *values: ColumnOrName) -> Column:
+    """Holds for a ``chance`` share of rows. The draw depends on ``values`` alone, so it survives any retry."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) < round(chance * 2**53)

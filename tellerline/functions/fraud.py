@@ -1,5 +1,8 @@
 """The parts of a card payment's fraud score."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tellerline.functions.money import ratio
 from tellerline.functions.times import DAY
 from tellerline.settings import FraudSettings
@@ -16,41 +19,61 @@ MIN_HISTORY_SPEND = 100
 VELOCITY_WITHOUT_HISTORY = 0.5
 
 
-def given(code: str) -> str:
+def given(code: str) -> Column:
     """Terminals send null or 0 for a code that was not entered."""
-    return f"(coalesce({code}, 0) <> 0)"
+    return F.coalesce(code, F.lit(0)) != 0
+
+
+def in_person() -> Column:
+    return given("cvc1")
+
+
+def without_code() -> Column:
+    return ~(given("cvc1") | given("cvc2"))
 
 
-IN_PERSON = given("cvc1")
-NO_CODE = f"(NOT ({given('cvc1')} OR {given('cvc2')}))"
-ABROAD = f"(location_code IS DISTINCT FROM '{HOME_COUNTRY}')"
+def abroad() -> Column:
+    return ~F.col("location_code").eqNullSafe(HOME_COUNTRY)
 
-VELOCITY = f"""CASE
-    WHEN recent_spend < {MIN_RECENT_SPEND} THEN 0D
-    WHEN history_spend < {MIN_HISTORY_SPEND} THEN {VELOCITY_WITHOUT_HISTORY}D
-    ELSE {RECENT_SPANS_IN_HISTORY} * double(recent_spend) / double(history_spend) - 1 END"""
 
+def velocity() -> Column:
+    """How far ``recent_spend`` exceeds the pace of ``history_spend``: 0 at the same pace, 1 at twice the pace."""
+    recent, history = F.col("recent_spend"), F.col("history_spend")
+    return (
+        F.when(recent < MIN_RECENT_SPEND, 0.0)
+        .when(history < MIN_HISTORY_SPEND, VELOCITY_WITHOUT_HISTORY)
+        .otherwise(ratio(RECENT_SPANS_IN_HISTORY * recent.cast("double"), history) - 1)
+    )
 
-def code_risk(settings: FraudSettings) -> str:
-    return f"IF({NO_CODE}, {settings.no_code_weight}D, 0D)"
 
+def code_risk(settings: FraudSettings) -> Column:
+    return F.when(without_code(), settings.no_code_weight).otherwise(0.0)
 
-def location_risk(settings: FraudSettings) -> str:
-    return f"IF({ABROAD}, {settings.abroad_weight}D, 0D)"
 
+def amount_risk(settings: FraudSettings) -> Column:
+    return settings.amount_weight * ratio("amount", "funds")
 
-def base_score(settings: FraudSettings) -> str:
+
+def location_risk(settings: FraudSettings) -> Column:
+    return F.when(abroad(), settings.abroad_weight).otherwise(0.0)
+
+
+def base_score(settings: FraudSettings) -> Column:
     """The score before velocity, from the codes, ``amount`` as a share of ``funds``, and the location."""
-    amount_risk = f"{settings.amount_weight}D * {ratio('amount', 'funds')}"
-    return f"({code_risk(settings)} + {amount_risk} + {location_risk(settings)})"
+    return code_risk(settings) + amount_risk(settings) + location_risk(settings)
 
 
-def spot_check(settings: FraudSettings) -> str:
+def spot_check(settings: FraudSettings) -> Column:
     """Picks messages by a multiplicative hash of their id, so that a replay picks the same ones."""
-    return f"(pmod(message_id, 1048576) * 2654435761 % 1000000 < {round(settings.spot_check_rate * 1_000_000)})"
+    scattered = F.pmod("message_id", F.lit(2**20)) * 2_654_435_761 % 1_000_000
+    return scattered < round(settings.spot_check_rate * 1_000_000)
+
+
+def velocity_risk(settings: FraudSettings) -> Column:
+    """What velocity adds to the base score."""
+    looked_at = (base_score(settings) > settings.velocity_gate) | spot_check(settings)
+    return F.when(looked_at, settings.velocity_weight * velocity()).otherwise(0.0)
 
 
-def velocity_risk(settings: FraudSettings) -> str:
-    """What ``velocity`` adds to ``base_score``."""
-    looked_at = f"base_score > {settings.velocity_gate}D OR {spot_check(settings)}"
-    return f"IF({looked_at}, {settings.velocity_weight}D * velocity, 0D)"
+def fraud_score(settings: FraudSettings) -> Column:
+    return base_score(settings) + velocity_risk(settings)

@@ -1,26 +1,29 @@
 """Money stays decimal from the payload to the report; sums get ten more digits than amounts."""
 
-AMOUNT = "DECIMAL(18,2)"
-TOTAL = "DECIMAL(28,2)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# A credit limit is the lowest balance allowed, so a negative one adds to what an account can spend.
-AVAILABLE_FUNDS = f"CAST(balance - coalesce(credit_limit, 0) AS {TOTAL})"
+from tellerline.functions.columns import ColumnOrName, as_column
 
+AMOUNT = "decimal(18,2)"
+TOTAL = "decimal(28,2)"
 
-def as_total(value: str) -> str:
-    return f"CAST({value} AS {TOTAL})"
 
-
-def or_zero(value: str) -> str:
+def or_zero(value: ColumnOrName) -> Column:
     """``value`` as a total, with null as 0."""
-    return as_total(f"coalesce({value}, 0)")
+    return F.coalesce(value, F.lit(0)).cast(TOTAL)
 
 
-def total(amount: str, where: str | None = None) -> str:
+def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """The sum of ``amount`` over a group's rows that meet ``where``; 0 if there is nothing to add."""
-    return or_zero(f"sum({amount}) FILTER (WHERE {where})" if where else f"sum({amount})")
+    return or_zero(F.sum(amount if where is None else F.when(where, as_column(amount))))
 
 
-def ratio(part: str, whole: str) -> str:
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """The quotient of two sums of money as a double; null if ``whole`` is 0."""
-    return f"try_divide(double({part}), double({whole}))"
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def available_funds() -> Column:
+    """What an account can spend. Its credit limit is the lowest balance allowed, so a negative one adds to that."""
+    return (F.col("balance") - or_zero("credit_limit")).cast(TOTAL)

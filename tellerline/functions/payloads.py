@@ -1,158 +1,91 @@
-"""The message formats, and expressions that read them strictly.
+"""Strict readers for JSON payloads and their values.
 
 Spark's typed JSON reader is forgiving: it takes quoted numbers, ignores text after the value and
 cannot tell an absent key from a null. Money deserves better, so fields are parsed as variants, which
-keep their JSON kind, and are converted only if that kind is the expected one.
+keep their JSON kind, and are converted only if that kind is the expected one. Anything else reads as null.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tellerline.functions.money import AMOUNT
 
-TRANSFER, CARD_PAYMENT, LOAN_PAYMENT, QUOTE = "transaction", "card_transaction", "loan_payment", "stock"
-MONEY_TYPES = (TRANSFER, CARD_PAYMENT, LOAN_PAYMENT)
-MESSAGE_TYPES = (*MONEY_TYPES, QUOTE)
+END_KEY = "end_of_payload"
 
-END_KEY = "end-of-payload"
+_CODE_PATTERN = r"\A\d{1,9}\z"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d(\.\d{1,6})?\z"
 _STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def json_kind(value: str) -> str:
-    """'null', 'number', 'string' or 'other' for a variant."""
-    return (
-        f"decode(left(schema_of_variant({value}), 4), 'VOID', 'null', 'STRI', 'string', "
-        "'BIGI', 'number', 'DECI', 'number', 'DOUB', 'number', 'other')"
-    )
+def parse(payload: Column, value_type: str) -> Column:
+    """Parse ``payload`` as the first item of a list that an object with the key ``END_KEY`` closes.
 
+    That object comes second only if the payload is exactly one JSON value. ``value_type`` is ``variant``, or a
+    struct with ``END_KEY`` among its fields; unwrap the result with ``whole_variant`` or ``whole_struct``.
+    """
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"' + END_KEY + '":true}]}'))
+    return F.from_json(
+        F.when(~_has_nonstandard_number(payload), wrapped),
+        f"items array<{value_type}>, unparsed string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"},
+    )
 
-def _is_number(value: str) -> str:
-    return f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
 
+def whole_struct(parsed: Column) -> Column:
+    """The payload's fields; null unless all of it is one JSON object."""
+    return _only_item(parsed, F.get(parsed["items"], 1)[END_KEY])
 
-def integer(value: str) -> str:
-    """A number without fraction or exponent."""
-    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
 
+def whole_variant(parsed: Column) -> Column:
+    """The payload's value; null unless all of it is one JSON value."""
+    return _only_item(parsed, F.try_variant_get(F.get(parsed["items"], 1), f"$.{END_KEY}", "boolean"))
 
-def code(value: str) -> str:
-    """A PIN or security code: an integer or a string of digits. Null markers such as '' thus read as null."""
-    return rf"""CASE schema_of_variant({value})
-        WHEN 'BIGINT' THEN try_cast({value} AS INT)
-        WHEN 'STRING' THEN IF(string({value}) RLIKE r'\A\d{{1,9}}\z', try_cast({value} AS INT), NULL) END"""
 
+def is_number(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, len("DECIMAL")).isin("BIGINT", "DECIMAL", "DOUBLE")
 
-def money(value: str) -> str:
-    """A finite number, rounded to cents."""
-    return f"IF({_is_number(value)}, try_cast({value} AS {AMOUNT}), NULL)"
 
+def is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
-def figure(value: str) -> str:
-    """Any number, NaN and the infinities included."""
-    return f"IF({_is_number(value)}, try_cast({value} AS DOUBLE), NULL)"
 
+def integer(value: Column) -> Column:
+    """A number without fraction or exponent."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
 
-def text(value: str) -> str:
-    return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
+def code(value: Column) -> Column:
+    """A PIN or security code: an integer or a string of digits. Null markers such as '' thus read as null."""
+    written = value.cast("string")
+    digits = F.when(is_string(value) & written.rlike(_CODE_PATTERN), written.cast("int"))
+    return F.coalesce(integer(value).try_cast("int"), digits)
 
-def time(value: str) -> str:
-    """A date and time of day in UTC, to the microsecond at most."""
-    return f"try_cast(regexp_extract(string({value}), r'{_TIME_PATTERN}', 0) AS TIMESTAMP)"
-
-
-class Field(NamedTuple):
-    """The column that a payload key fills, and how its value is read."""
-
-    column: str
-    read: Callable[[str], str]
-
-
-# The required keys of each message type.
-FORMATS = {
-    TRANSFER: {
-        "origin_accounts_id": Field("payer_account", integer),
-        "destination_accounts_id": Field("payee_account", integer),
-        "memo": Field("memo", text),
-        "transfer_value": Field("amount", money),
-        "time_stamp": Field("time_stamp", time),
-        "status": Field("message_status", integer),
-    },
-    CARD_PAYMENT: {
-        "card_num": Field("card_num", integer),
-        "merchant_account_id": Field("payee_account", integer),
-        "memo": Field("memo", text),
-        "transfer_value": Field("amount", money),
-        "pin": Field("pin", code),
-        "cvc1": Field("cvc1", code),
-        "cvc2": Field("cvc2", code),
-        "location": Field("location_code", text),
-        "time_stamp": Field("time_stamp", time),
-        "status": Field("message_status", integer),
-    },
-    LOAN_PAYMENT: {
-        "loan_id": Field("loan_id", integer),
-        "account_id": Field("payer_account", integer),
-        "amount": Field("amount", money),
-        "time_stamp": Field("time_stamp", time),
-        "status": Field("message_status", integer),
-    },
-    QUOTE: {
-        "ticker": Field("ticker", text),
-        "name": Field("company_name", text),
-        "price": Field("price", figure),
-        "market_cap": Field("market_cap", figure),
-        "volume": Field("volume", figure),
-        "high": Field("high", figure),
-        "low": Field("low", figure),
-        "volatility": Field("volatility", figure),
-        "percent_change": Field("percent_change", figure),
-        "timestamp": Field("time_stamp", time),
-        "status": Field("message_status", integer),
-    },
-}
-
-
-def parse(payload: str, value_type: str) -> str:
-    """Parse ``payload`` as the first element of a list that a marker closes.
-
-    The marker comes second only if the payload is exactly one JSON value. Inspect the result with
-    ``parsed_whole`` and ``parsed_value``.
-    """
-    return f"""from_json(
-        concat('{{"items":[', {payload}, ',{{"{END_KEY}":true}}]}}'),
-        'items ARRAY<{value_type}>, unparsed STRING',
-        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unparsed'))"""
 
+def money(value: Column) -> Column:
+    """A finite number, rounded to cents."""
+    return F.when(is_number(value), value.try_cast(AMOUNT))
 
-def parsed_whole(payload: str, parsed: str, marker: str | None = None) -> str:
-    """Whether all of ``payload`` was one value of the type it was parsed as.
 
-    Spark also takes +INF, -INF and +Infinity for numbers; outside strings they make a payload invalid.
-    """
-    marker = marker or f"get({parsed}.items, 1)['{END_KEY}']"
-    return rf"""coalesce(
-        {parsed}.unparsed IS NULL AND size({parsed}.items) = 2 AND {marker} IS NOT NULL AND NOT (
-            (contains({payload}, 'INF') OR contains({payload}, '+I'))
-            AND regexp_replace({payload}, r'{_STRING_PATTERN}', '') RLIKE r'INF|\+I'),
-        false)"""
+def figure(value: Column) -> Column:
+    """Any number, NaN and the infinities included."""
+    return F.when(is_number(value), value.try_cast("double"))
 
 
-def parsed_value(parsed: str) -> str:
-    return f"get({parsed}.items, 0)"
+def text(value: Column) -> Column:
+    return F.when(is_string(value), value.cast("string"))
 
 
-def is_json(payload: str) -> str:
-    """Whether ``payload`` is one valid JSON value of any kind."""
-    marker = f"""try_variant_get(get(anything.items, 1), '$["{END_KEY}"]', 'BOOLEAN')"""
-    return f"exists(array({parse(payload, 'VARIANT')}), anything -> {parsed_whole(payload, 'anything', marker)})"
+def time(value: Column) -> Column:
+    """A date and time of day in UTC, to the microsecond at most."""
+    return F.regexp_extract(value.cast("string"), _TIME_PATTERN, 0).try_cast("timestamp")
 
 
-def one_of(value: str, types: tuple[str, ...]) -> str:
-    return f"{value} IN ({', '.join(repr(name) for name in types)})"
+def _only_item(parsed: Column, end_mark: Column) -> Column:
+    whole = parsed["unparsed"].isNull() & (F.size(parsed["items"]) == 2) & end_mark.isNotNull()
+    return F.when(whole, F.get(parsed["items"], 0))
 
 
-def may_be_of(types: tuple[str, ...]) -> str:
-    """A cheap test that every payload of one of ``types`` passes: it spells the name out, or uses escapes."""
-    return " OR ".join([*(f"""contains(payload, '"{name}"')""" for name in types), r"contains(payload, r'\u00')"])
+def _has_nonstandard_number(payload: Column) -> Column:
+    """Spark would take +INF, -INF and +Infinity for numbers; outside strings they make a payload invalid."""
+    suspect = payload.contains("INF") | payload.contains("+I")
+    return suspect & F.regexp_replace(payload, _STRING_PATTERN, "").rlike(r"INF|\+I")

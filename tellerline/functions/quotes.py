@@ -1,20 +1,31 @@
 """Tests and repairs for the figures of stock quotes."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # In the order in which they are checked.
 CHECKED_FIGURES = ("price", "market_cap", "volume", "high", "low")
 
-KNOWN_MARKET_CAP = "coalesce(nanvl(market_cap, 0D), 0D)"
-BLANK_TICKER = r"(ticker RLIKE r'\A\p{IsWhite_Space}*\z')"
+
+def known_market_cap() -> Column:
+    """The market capitalisation, with 0 for unknown."""
+    return F.when(is_unknown("market_cap"), 0.0).otherwise(F.col("market_cap"))
+
+
+def blank_ticker() -> Column:
+    return F.col("ticker").rlike(r"\A\p{IsWhite_Space}*\z")
 
 
-def is_finite(figure: str) -> str:
-    return f"(abs({figure}) < double('Infinity'))"
+def is_finite(figure: str) -> Column:
+    return F.abs(figure) < math.inf
 
 
-def is_unknown(figure: str) -> str:
-    return f"({figure} IS NULL OR isnan({figure}))"
+def is_unknown(figure: str) -> Column:
+    return F.isnull(figure) | F.isnan(figure)
 
 
-def is_below(figure: str, other: str) -> str:
-    """``figure < other``, but false for null and NaN, which Spark would rank above every number."""
-    return f"coalesce({figure} < {other} AND NOT isnan({other}), false)"
+def is_below(figure: str, other: str) -> Column:
+    """``figure < other``, but false for null and for NaN, which Spark would rank above every number."""
+    return ((F.col(figure) < F.col(other)) & ~F.isnan(other)).eqNullSafe(True)

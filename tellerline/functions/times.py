@@ -1,20 +1,42 @@
-"""Exact time arithmetic in microseconds."""
+"""Exact time arithmetic. Spans are whole microseconds."""
 
 from datetime import UTC, datetime, timedelta
 
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tellerline.functions.columns import ColumnOrName
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
-def instant(moment: datetime) -> str:
-    """A timestamp literal; a ``moment`` without a zone is taken as UTC."""
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970; a ``moment`` without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return f"timestamp_micros({(aware - EPOCH) // timedelta(microseconds=1)})"
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
+def instant(micros: int) -> Column:
+    """The timestamp literal that lies ``micros`` after 1970 began."""
+    return F.timestamp_micros(F.lit(micros))
+
+
+def span(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The microseconds from ``start`` to ``end``."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def period(time: ColumnOrName, length: int) -> Column:
+    """The start, in microseconds, of the period of ``length`` that holds ``time``. Periods are aligned to 1970."""
+    micros = F.unix_micros(time)
+    return micros - F.pmod(micros, F.lit(length))
 
 
-def elapsed(start: str, end: str, unit: int = SECOND) -> str:
-    """The time from ``start`` to ``end`` in ``unit``, with its fraction."""
-    return f"((unix_micros({end}) - unix_micros({start})) / {unit})"
+def month_of(time: ColumnOrName) -> Column:
+    """The first day of the month."""
+    return F.trunc(F.to_date(time), "month")

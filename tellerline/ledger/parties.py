@@ -1,54 +1,58 @@
 """What the bank's tables say about the card, accounts and loan that a message names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tellerline.functions.columns import assigned
-from tellerline.functions.money import AVAILABLE_FUNDS, as_total
-from tellerline.functions.payloads import CARD_PAYMENT, LOAN_PAYMENT, MONEY_TYPES, TRANSFER
-from tellerline.operators.lookups import look_up
+from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, TRANSFER
+from tellerline.functions.money import TOTAL, available_funds
+from tellerline.operators.decoding import is_of
+from tellerline.operators.lookups import look_up, stacked
 from tellerline.sources.tables import Bank
 
-_ACTIVE = "active IS TRUE"
 
+def with_parties(messages: DataFrame, bank: Bank, *types: str) -> DataFrame:
+    """The ``messages`` of the money ``types``, read once per type, with the columns that their rules need.
 
-def with_parties(messages: DataFrame, bank: Bank, types: tuple[str, ...]) -> DataFrame:
-    """Add the columns that the rules of ``types`` read, with one join per party for all types together.
-
-    ``payer_active``, ``payee_active`` and ``loan_active`` are null only if that party is unknown. ``funds`` is
-    what the payer may spend on this message: loans cannot be paid on credit.
+    ``payer_active`` and ``payee_active`` are null only if that party is unknown. The payee of a loan payment
+    is the loan, and ``owed`` its debt. ``funds`` is what the payer may spend on this message.
     """
-    if CARD_PAYMENT in types:
-        messages = _with_card(messages, bank.cards)
-    if set(types) & set(MONEY_TYPES):
-        messages = look_up(
-            messages,
-            "payer_account",
-            bank.accounts,
-            payer_active=_ACTIVE,
-            payer_type="account_type",
-            payer_user="users_id",
-            payer_balance=as_total("balance"),
-            funds=AVAILABLE_FUNDS,
-        ).withColumns(assigned(funds=f"IF(message_type = '{LOAN_PAYMENT}', payer_balance, funds)"))
-    if TRANSFER in types or CARD_PAYMENT in types:
-        messages = look_up(messages, "payee_account", bank.accounts, payee_active=_ACTIVE)
-    if LOAN_PAYMENT in types:
-        messages = look_up(messages, "loan_id", bank.loans, loan_active=_ACTIVE, owed=as_total("-balance"))
-    return messages.drop("payer_balance")
-
-
-def _with_card(messages: DataFrame, cards: DataFrame) -> DataFrame:
-    payer = "coalesce(payer_account, card_account)" if "payer_account" in messages.columns else "card_account"
-    found = look_up(
-        messages,
+    return stacked(_LOOKUPS[name](messages.where(is_of(name)), bank) for name in types)
+
+
+def _transfer_parties(transfers: DataFrame, bank: Bank) -> DataFrame:
+    rows = look_up(
+        transfers, "payer_account", bank.accounts, payer_active=_active(), payer_user="users_id", funds=available_funds()
+    )
+    return look_up(rows, "payee_account", bank.accounts, payee_active=_active(), owed=F.lit(None).cast(TOTAL))
+
+
+def _card_parties(payments: DataFrame, bank: Bank) -> DataFrame:
+    with_card = look_up(
+        payments.drop("payer_account"),
         "card_num",
-        cards,
+        bank.cards,
         "card_num",
-        card_known="true",
-        card_account="accounts_id",
+        card_known=F.lit(True),
+        payer_account="accounts_id",
         card_pin="pin",
         card_cvc1="cvc1",
         card_cvc2="cvc2",
         card_expiry="exp_date",
     )
-    return found.withColumns(assigned(payer_account=payer)).drop("card_account")
+    return _transfer_parties(with_card, bank)
+
+
+def _loan_parties(payments: DataFrame, bank: Bank) -> DataFrame:
+    """A loan cannot be paid on credit, so the funds are the plain balance."""
+    balance = F.col("balance").cast(TOTAL)
+    rows = look_up(
+        payments, "payer_account", bank.accounts, payer_active=_active(), payer_type="account_type", funds=balance
+    )
+    return look_up(rows, "loan_id", bank.loans, payee_active=_active(), owed=-balance)
+
+
+def _active() -> Column:
+    return F.col("active").eqNullSafe(True)
+
+
+_LOOKUPS = {TRANSFER: _transfer_parties, CARD_PAYMENT: _card_parties, LOAN_PAYMENT: _loan_parties}

@@ -1,114 +1,161 @@
 """The checks of each message type, in order. The first that holds gives the message its reason.
 
 The same rules judge a message against stored balances (a dry run) and against live ones (settlement);
-only the values in ``funds``, ``owed``, the ``*_active`` columns and ``flagged`` differ.
+only the values in ``funds``, ``owed``, the ``*_active`` columns and ``suspect`` differ.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from tellerline.functions.columns import assigned
-from tellerline.functions.fraud import IN_PERSON, given
-from tellerline.functions.payloads import CARD_PAYMENT, LOAN_PAYMENT, QUOTE, TRANSFER, one_of
-from tellerline.functions.quotes import BLANK_TICKER, CHECKED_FIGURES, KNOWN_MARKET_CAP, is_below
-from tellerline.statuses import ACCEPTED, QuoteStatus, Status
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, QUOTE, TRANSFER
+from tellerline.functions.columns import first_match
+from tellerline.functions.fraud import given, in_person
+from tellerline.functions.quotes import CHECKED_FIGURES, blank_ticker, is_below, known_market_cap
+from tellerline.operators.decoding import is_of
+from tellerline.statuses import QuoteStatus, Status, accepted
 
 # The account types that loans may be paid from.
 DEPOSIT_ACCOUNT_TYPES = ("Savings", "Checking")
 
-# Each reason's outcome and status.
+RECORDED, SKIPPED, DROPPED, FAILED = "recorded", "skipped", "dropped", "failed"
+
+# Each reason's outcome and status. Any other reason says that the message could not be judged: it has FAILED.
 VERDICTS = {
-    "accepted": ("recorded", Status.ACCEPTED),
-    "insufficient_funds": ("recorded", Status.INSUFFICIENT_FUNDS),
-    "inactive": ("recorded", Status.INACTIVE),
-    "card_expired": ("recorded", Status.CARD_EXPIRED),
-    "wrong_code": ("recorded", Status.WRONG_CODE),
-    "wrong_account_type": ("recorded", Status.WRONG_ACCOUNT_TYPE),
-    "payment_too_large": ("recorded", Status.PAYMENT_TOO_LARGE),
-    "unknown_card": ("recorded", Status.UNKNOWN_CARD),
-    "suspected_fraud": ("recorded", Status.SUSPECTED_FRAUD),
-    "negative_figure": ("recorded", QuoteStatus.NEGATIVE_FIGURE),
-    "blank_ticker": ("dropped", QuoteStatus.BLANK_TICKER),
-    "already_processed": ("skipped", None),
-}
-# Any other reason says that the message could not be judged.
-FAILED = "failed"
-
-_WRONG_CODE = f"""IF({IN_PERSON},
-    cvc1 IS DISTINCT FROM card_cvc1 OR {given('card_pin')} AND pin IS DISTINCT FROM card_pin,
-    {given('cvc2')} AND cvc2 IS DISTINCT FROM card_cvc2)"""
-
-ENVELOPE_RULES = (
-    ("route IN ('bad_json', 'not_object')", "unreadable"),
-    ("message_type IS NULL", "unroutable"),
-    ("NOT complete", "missing_key"),
-    ("NOT pending", "already_processed"),
-)
-
-_ACCOUNT_TO_ACCOUNT_RULES = (
-    ("payer_active IS NULL OR payee_active IS NULL", "unknown_account"),
-    ("NOT (payer_active AND payee_active)", "inactive"),
-    ("funds IS NULL", "no_balance"),
-    ("amount IS NULL", "no_amount"),
-    ("funds < amount", "insufficient_funds"),
-)
-
-RULES = {
-    TRANSFER: _ACCOUNT_TO_ACCOUNT_RULES,
-    CARD_PAYMENT: (
-        ("card_known IS NULL", "unknown_card"),
-        *_ACCOUNT_TO_ACCOUNT_RULES,
-        ("card_expiry IS NULL", "no_expiry_date"),
-        ("arrived_at > card_expiry", "card_expired"),
-        (_WRONG_CODE, "wrong_code"),
-        ("funds = 0", "unscorable"),
-        ("flagged", "suspected_fraud"),
-    ),
-    LOAN_PAYMENT: (
-        ("payer_active IS NULL", "unknown_account"),
-        (f"({one_of('payer_type', DEPOSIT_ACCOUNT_TYPES)}) IS NOT TRUE", "wrong_account_type"),
-        ("funds IS NULL", "no_balance"),
-        ("amount IS NULL", "no_amount"),
-        ("funds < amount", "insufficient_funds"),
-        ("NOT payer_active", "inactive"),
-        ("loan_active IS NULL", "unknown_loan"),
-        ("NOT loan_active", "inactive"),
-        ("owed IS NULL", "no_balance"),
-        ("amount > owed", "payment_too_large"),
-    ),
-    QUOTE: (
-        *(
-            rule
-            for figure in CHECKED_FIGURES
-            for rule in ((f"{figure} IS NULL", "no_figure"), (f"{figure} < 0", "negative_figure"))
-        ),
-        ("ticker IS NULL", "no_ticker"),
-        (BLANK_TICKER, "blank_ticker"),
-    ),
+    "accepted": (RECORDED, Status.ACCEPTED),
+    "insufficient_funds": (RECORDED, Status.INSUFFICIENT_FUNDS),
+    "inactive": (RECORDED, Status.INACTIVE),
+    "card_expired": (RECORDED, Status.CARD_EXPIRED),
+    "wrong_code": (RECORDED, Status.WRONG_CODE),
+    "wrong_account_type": (RECORDED, Status.WRONG_ACCOUNT_TYPE),
+    "payment_too_large": (RECORDED, Status.PAYMENT_TOO_LARGE),
+    "unknown_card": (RECORDED, Status.UNKNOWN_CARD),
+    "suspected_fraud": (RECORDED, Status.SUSPECTED_FRAUD),
+    "negative_figure": (RECORDED, QuoteStatus.NEGATIVE_FIGURE),
+    "blank_ticker": (DROPPED, QuoteStatus.BLANK_TICKER),
+    "already_processed": (SKIPPED, None),
 }
 
+# The reasons that a different balance could take away.
+_BALANCE_REASONS = ("insufficient_funds", "payment_too_large", "unscorable", "suspected_fraud")
+
+Rules = list[tuple[Column, str]]
 
-def with_verdict(messages: DataFrame, types: tuple[str, ...]) -> DataFrame:
-    """Add ``reason``, ``outcome`` and ``status`` to messages with their parties, and repair the quotes among them."""
+
+def with_verdict(messages: DataFrame, *types: str) -> DataFrame:
+    """Add ``reason``, ``outcome`` and ``status``, and repair quotes. Pending messages must be of ``types``."""
     if QUOTE in types:
-        messages = messages.withColumns(assigned(market_cap=KNOWN_MARKET_CAP))
-    by_type = " ".join(f"WHEN message_type = '{name}' THEN CASE {_cases(RULES[name])} ELSE 'accepted' END" for name in types)
-    outcomes = " ".join(f"WHEN '{reason}' THEN '{outcome}'" for reason, (outcome, _) in VERDICTS.items())
-    statuses = " ".join(f"WHEN '{reason}' THEN {status}" for reason, (_, status) in VERDICTS.items() if status)
-    judged = messages.selectExpr("*", f"CASE {_cases(ENVELOPE_RULES)} {by_type} END AS reason").selectExpr(
-        "*", f"CASE reason {outcomes} ELSE '{FAILED}' END AS outcome", f"CASE reason {statuses} END AS status"
-    )
+        messages = messages.withColumn("market_cap", F.when(is_of(QUOTE), known_market_cap()))
+    judged = messages.withColumn("reason", _reason(types)).withColumns(_verdict())
     return _with_price_in_range(judged) if QUOTE in types else judged
 
 
-def _cases(rules: tuple[tuple[str, str], ...]) -> str:
-    return " ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason in rules)
+def with_prospects(payments: DataFrame, *types: str) -> DataFrame:
+    """Add whether a payment is ``eligible`` to move money, and ``recordable``, if no balance stands in its way."""
+    prospects = {"eligible": F.col("reason") == "accepted", "recordable": _verdict()["outcome"] == RECORDED}
+    return payments.withColumn("reason", _reason(types, _BALANCE_REASONS)).withColumns(prospects).drop("reason")
+
+
+def has_outcome(outcome: str) -> Column:
+    return F.col("outcome") == outcome
+
+
+def _envelope_rules() -> Rules:
+    return [
+        (F.expr("route IN ('bad_json', 'not_object')"), "unreadable"),
+        (F.expr("message_type IS NULL"), "unroutable"),
+        (F.expr("NOT complete"), "missing_key"),
+        (F.expr("NOT pending"), "already_processed"),
+    ]
+
+
+def _transfer_rules() -> Rules:
+    return [
+        (F.expr("payer_active IS NULL OR payee_active IS NULL"), "unknown_account"),
+        (F.expr("NOT (payer_active AND payee_active)"), "inactive"),
+        *_funds_rules(),
+    ]
+
+
+def _card_rules() -> Rules:
+    return [
+        (F.expr("card_known IS NULL"), "unknown_card"),
+        *_transfer_rules(),
+        (F.expr("card_expiry IS NULL"), "no_expiry_date"),
+        (F.expr("arrived_at > card_expiry"), "card_expired"),
+        (_wrong_code(), "wrong_code"),
+        (F.expr("funds = 0"), "unscorable"),
+        (F.expr("suspect"), "suspected_fraud"),
+    ]
+
+
+def _loan_rules() -> Rules:
+    return [
+        (F.expr("payer_active IS NULL"), "unknown_account"),
+        (~F.col("payer_type").isin(*DEPOSIT_ACCOUNT_TYPES).eqNullSafe(True), "wrong_account_type"),
+        *_funds_rules(),
+        (F.expr("NOT payer_active"), "inactive"),
+        (F.expr("payee_active IS NULL"), "unknown_loan"),
+        (F.expr("NOT payee_active"), "inactive"),
+        (F.expr("owed IS NULL"), "no_balance"),
+        (F.expr("amount > owed"), "payment_too_large"),
+    ]
+
+
+def _quote_rules() -> Rules:
+    rules = []
+    for figure in CHECKED_FIGURES:
+        rules += [(F.isnull(figure), "no_figure"), (F.col(figure) < 0, "negative_figure")]
+    return [*rules, (F.isnull("ticker"), "no_ticker"), (blank_ticker(), "blank_ticker")]
+
+
+def _funds_rules() -> Rules:
+    return [
+        (F.expr("funds IS NULL"), "no_balance"),
+        (F.expr("amount IS NULL"), "no_amount"),
+        (F.expr("funds < amount"), "insufficient_funds"),
+    ]
+
+
+def _wrong_code() -> Column:
+    """In person, the stripe's code must match, and the PIN if the card has one; online, a printed code if given."""
+
+    def differs(code: str) -> Column:
+        return ~F.col(code).eqNullSafe(F.col(f"card_{code}"))
+
+    wrong_in_person = differs("cvc1") | (given("card_pin") & differs("pin"))
+    return F.when(in_person(), wrong_in_person).otherwise(given("cvc2") & differs("cvc2"))
+
+
+_RULES = {TRANSFER: _transfer_rules, CARD_PAYMENT: _card_rules, LOAN_PAYMENT: _loan_rules, QUOTE: _quote_rules}
+
+
+@cache
+def _reason(types: tuple[str, ...], ignoring: tuple[str, ...] = ()) -> Column:
+    def reason_for(message_type: str) -> Column:
+        rules = ((condition, reason) for condition, reason in _RULES[message_type]() if reason not in ignoring)
+        return first_match(rules).otherwise("accepted")
+
+    return first_match([*_envelope_rules(), *((is_of(name), reason_for(name)) for name in types)])
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    def by_reason(values: dict) -> Column:
+        return F.create_map(*(F.lit(item) for entry in values.items() for item in entry))[F.col("reason")]
+
+    outcome = by_reason({reason: outcome for reason, (outcome, _) in VERDICTS.items()})
+    status = by_reason({reason: int(status) for reason, (_, status) in VERDICTS.items() if status})
+    return {"outcome": F.coalesce(outcome, F.lit(FAILED)), "status": status}
 
 
 def _with_price_in_range(quotes: DataFrame) -> DataFrame:
     """Widen an accepted quote's day range to include its own price."""
+    price = F.col("price")
     return quotes.withColumns(
-        assigned(
-            high=f"IF({ACCEPTED} AND {is_below('high', 'price')}, price, high)",
-            low=f"IF({ACCEPTED} AND {is_below('price', 'low')}, price, low)",
-        )
+        {
+            "high": F.when(accepted() & is_below("high", "price"), price).otherwise(F.col("high")),
+            "low": F.when(accepted() & is_below("price", "low"), price).otherwise(F.col("low")),
+        }
     )

@@ -1,87 +1,143 @@
-"""From raw deliveries to typed messages, for batch and streaming DataFrames alike."""
+"""From raw deliveries to typed messages."""
 
 from collections import defaultdict
-from functools import cache
+from collections.abc import Callable
+from functools import cache, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tellerline.formats import FORMATS, MESSAGE_TYPES, Field
 from tellerline.functions import payloads
-from tellerline.functions.payloads import FORMATS, MESSAGE_TYPES
+from tellerline.functions.columns import first_match, translated
 from tellerline.statuses import Status
 
 
-def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per message: a redelivery repeats its message unchanged."""
-    return deliveries.dropDuplicates(["message_id"])
+def decode(rows: DataFrame, types: tuple[str, ...] = MESSAGE_TYPES) -> DataFrame:
+    """Add what each row's ``payload`` says; ``rows`` may be a stream.
 
+    Every row gets ``message_type`` (null if it has none of the four) and ``route`` (the type, or what is wrong).
+    Messages of ``types`` also get ``missing_keys``, ``complete``, ``pending`` and the columns of their format;
+    a field that is absent, unreadable or foreign to the type is null. Only the columns that a job goes on to
+    use are converted.
+    """
+    for columns in _decoding_steps(types):
+        rows = rows.select("*", *columns)
+    return rows.drop("parsed", "body")
 
-def messages_of(deliveries: DataFrame, *types: str) -> DataFrame:
-    """The distinct messages of ``types``, decoded. Most others are left out before the shuffle and never parsed."""
-    candidates = distinct_messages(deliveries.where(payloads.may_be_of(types)))
-    return decode(candidates, types).where(payloads.one_of("message_type", types))
 
+def decode_only(rows: DataFrame, *types: str) -> DataFrame:
+    """The rows of ``types``, decoded. Most others are never parsed."""
+    return decode(rows.where(may_be_of(*types)), types).where(is_of(*types))
 
-def pending_messages(deliveries: DataFrame, *types: str) -> DataFrame:
-    """The distinct complete messages of ``types`` that still wait to be processed."""
-    return messages_of(deliveries, *types).where("pending")
 
+def all_messages(deliveries: DataFrame) -> DataFrame:
+    """One decoded row per message, readable or not."""
+    return _once_per_message(deliveries, decode)
 
-def with_body(rows: DataFrame, body_type: str) -> DataFrame:
-    """Add ``body``, the payload as a struct or map of variants, and ``message_type``.
 
-    ``body`` is null unless the payload is a valid JSON object. The parse goes through a one-element
-    generator because the optimiser would otherwise repeat it in every later filter.
-    """
-    parsed = rows.selectExpr("*", f"explode_outer(array({payloads.parse('payload', body_type)})) AS parsed")
-    body = f"IF({payloads.parsed_whole('payload', 'parsed')}, {payloads.parsed_value('parsed')}, NULL)"
-    stated_type = "string(body['type'])"
-    return parsed.selectExpr("* EXCEPT (parsed)", f"explode_outer(array({body})) AS body").selectExpr(
-        "*", f"IF({payloads.one_of(stated_type, MESSAGE_TYPES)}, {stated_type}, NULL) AS message_type"
+def messages_of(deliveries: DataFrame, *types: str, where: str = "true") -> DataFrame:
+    """One decoded row per message of ``types`` that meets ``where``."""
+    return _once_per_message(deliveries, lambda rows: decode_only(rows, *types).where(where))
+
+
+def pending_messages(deliveries: DataFrame, *types: str) -> DataFrame:
+    """One decoded row per complete message of ``types`` that still waits to be processed."""
+    return messages_of(deliveries, *types, where="pending")
+
+
+def payload_entries(deliveries: DataFrame) -> DataFrame:
+    """One row per message of the four types and top-level ``key``, with its ``value`` as a variant."""
+    entries = payloads.whole_variant(F.col("parsed")).try_cast("map<string, variant>")
+    return (
+        _once_per_message(deliveries, lambda rows: rows)
+        .withColumn("parsed", payloads.parse(F.col("payload"), "variant"))
+        .withColumn("entries", _computed_once(entries))
+        .withColumn("message_type", F.col("entries")["type"].cast("string"))
+        .where(is_of(*MESSAGE_TYPES))
+        .select("message_id", "arrived_at", "message_type", F.explode("entries"))
     )
 
 
-def decode(rows: DataFrame, types: tuple[str, ...] = MESSAGE_TYPES) -> DataFrame:
-    """Add what each row's ``payload`` says.
+def is_of(*types: str) -> Column:
+    return F.col("message_type").isin(*types)
 
-    Every row gets ``message_type`` (null if it has none of the four) and ``route`` (the type, or what is wrong).
-    Messages of ``types`` also get ``missing_keys``, ``complete``, ``pending`` and the columns of their format;
-    a field that is absent, unreadable or foreign to the type is null.
+
+def may_be_of(*types: str) -> Column:
+    """A cheap test that every payload of one of ``types`` passes: it spells the name out, or uses escapes."""
+    clues = [*(f'"{name}"' for name in types), "\\u00"]
+    return reduce(or_, map(F.col("payload").contains, clues))
+
+
+def _once_per_message(deliveries: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``read`` and drop redeliveries, which repeat their message unchanged.
+
+    A large input is parsed where it lies, so that only the decoded columns in use are shuffled. One with too
+    few splits to keep all cores busy is shuffled first.
     """
-    keys = dict.fromkeys(["type", payloads.END_KEY, *(key for name in types for key in FORMATS[name])])
-    bodies = with_body(rows, f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>")
-    route = f"""CASE
-        WHEN body IS NULL THEN IF({payloads.is_json('payload')}, 'not_object', 'bad_json')
-        WHEN body.type IS NULL THEN 'no_type'
-        ELSE coalesce(message_type, 'unknown_type') END AS route"""
-    if not types:
-        return bodies.selectExpr("* EXCEPT (body)", route)
-    return bodies.selectExpr("* EXCEPT (body)", route, _missing_keys(types), *_fields(types)).selectExpr(
-        "*",
-        "missing_keys <=> '' AS complete",
-        f"missing_keys <=> '' AND message_status <=> {Status.PENDING} AS pending",
-    )
+    rows = deliveries.select("message_id", "arrived_at", "payload")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > cores:
+        return read(rows).dropDuplicates(["message_id"])
+    return read(rows.repartition(cores, "message_id").distinct())
 
 
-def format_columns(message_type: str) -> list[str]:
-    """The columns that ``decode`` fills for one type."""
-    return [field.column for field in FORMATS[message_type].values()]
+def _computed_once(value: Column) -> Column:
+    """``value`` from a one-row generator, which keeps the optimiser from repeating it in every later filter."""
+    return F.explode_outer(F.array(value))
 
 
-def _by_type(values: dict[str, str]) -> str:
-    return f"CASE message_type {' '.join(f'WHEN {name!r} THEN {value}' for name, value in values.items())} END"
+@cache
+def _decoding_steps(types: tuple[str, ...]) -> list[list[Column]]:
+    keys = dict.fromkeys([payloads.END_KEY, *(key for name in types for key in FORMATS[name])])
+    body_type = f"struct<type: string, {', '.join(f'{key}: variant' for key in keys)}>"
+    stated_type = F.col("body.type")
+    envelope = [
+        [payloads.parse(F.col("payload"), body_type).alias("parsed")],
+        [_computed_once(payloads.whole_struct(F.col("parsed"))).alias("body")],
+        [F.when(stated_type.isin(*MESSAGE_TYPES), stated_type).alias("message_type")],
+        [_route().alias("route")],
+    ]
+    if not types:
+        return envelope
+    complete = F.col("missing_keys").eqNullSafe("")
+    pending = complete & F.col("message_status").eqNullSafe(int(Status.PENDING))
+    return [
+        *envelope,
+        [_missing_keys(types).alias("missing_keys"), *_fields(types)],
+        [complete.alias("complete"), pending.alias("pending")],
+    ]
 
 
-def _missing_keys(types: tuple[str, ...]) -> str:
-    def absent(name: str) -> str:
-        return ", ".join(f"IF(body.`{key}` IS NULL, '{key}', NULL)" for key in sorted(FORMATS[name]))
+def _route() -> Column:
+    """Only a payload without a known type is parsed again, to tell what is wrong with it."""
 
-    return _by_type({name: f"concat_ws(',', {absent(name)})" for name in types}) + " AS missing_keys"
+    def defect(parsed: Column) -> Column:
+        value = payloads.whole_variant(parsed)
+        return (
+            F.when(value.isNull(), "bad_json")
+            .when(F.isnull("body"), "not_object")
+            .when(F.try_variant_get(value, "$.type", "variant").isNull(), "no_type")
+            .otherwise("unknown_type")
+        )
 
+    return F.coalesce("message_type", F.transform(F.array(payloads.parse(F.col("payload"), "variant")), defect)[0])
 
-@cache
-def _fields(types: tuple[str, ...]) -> tuple[str, ...]:
-    values = defaultdict(dict)
+
+def _missing_keys(types: tuple[str, ...]) -> Column:
+    absent = {name: [F.when(F.isnull(f"body.{key}"), key) for key in sorted(FORMATS[name])] for name in types}
+    return translated("message_type", {name: F.concat_ws(",", *keys) for name, keys in absent.items()})
+
+
+def _fields(types: tuple[str, ...]) -> list[Column]:
+    senders = defaultdict(lambda: defaultdict(list))
     for name in types:
         for key, field in FORMATS[name].items():
-            values[field][name] = f"body.`{key}`"
-    return tuple(f"{field.read(_by_type(by_type))} AS {field.column}" for field, by_type in values.items())
+            senders[field][key].append(name)
+    return [_field(field, types_by_key) for field, types_by_key in senders.items()]
+
+
+def _field(field: Field, types_by_key: dict[str, list[str]]) -> Column:
+    readings = ((is_of(*types), field.read(F.col(f"body.{key}"))) for key, types in types_by_key.items())
+    return first_match(readings).alias(field.column)

@@ -2,27 +2,34 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tellerline.functions.columns import named
-from tellerline.session import prepare
-from tellerline.sources.scratch import checkpointed, new_folder
-from tellerline.sources.table_store import Change, TableStore
+from tellerline.functions.times import instant
+from tellerline.sources.scratch import Scratch
+from tellerline.sources.table_store import Change, TableStore, Transaction
 
+# A first and a last microsecond.
 Span = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Checkpointed messages that no earlier batch held, and their first and last arrival in microseconds."""
+    """Distinct messages, kept in a scratch folder that later steps may use too."""
 
     messages: DataFrame
-    arrivals: Span | None
+    size: int
+    arrivals: Span
+    scratch: Scratch
 
-    @property
-    def first_arrival(self) -> int:
-        return self.arrivals[0] if self.arrivals else 0
+    @classmethod
+    def of(cls, messages: DataFrame, scratch: Scratch) -> Self:
+        messages = scratch.keep(messages)
+        size, first, last = messages.agg(F.count("*"), *_arrival_span()).first()
+        return cls(messages, size, (first or 0, last or 0), scratch)
 
 
 class MessageJob(ABC):
@@ -32,49 +39,56 @@ class MessageJob(ABC):
     late it comes. Only the commits whose arrival times overlap the batch's are searched.
     """
 
-    # The table that has the message_id of every handled message. A job without such a table gets one.
+    # The table to which ``apply`` adds the message_id of every message that it handles.
     handled_table = "handled"
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
-        self.spark = prepare(spark)
-        self.store = TableStore(spark, output or new_folder(spark, type(self).__name__.lower()))
+        self.spark = spark
+        self.store = TableStore(spark, output)
+        self.output = self.store.root
 
     @abstractmethod
     def select(self, deliveries: DataFrame) -> DataFrame:
         """The distinct messages that the job is about, with at least ``message_id`` and ``arrived_at``."""
 
     @abstractmethod
-    def changes(self, batch: Batch) -> list[Change]:
-        """What ``batch`` does to the job's tables."""
+    def apply(self, batch: Batch, transaction: Transaction) -> None:
+        """Write what ``batch`` does to the job's tables."""
 
     def handle(self, deliveries: DataFrame) -> None:
         """Apply the new messages among ``deliveries``, all or nothing."""
-        batch = self.new_messages(deliveries)
-        if batch.arrivals or not self.store.commits():
-            self.commit(batch, self.changes(batch))
-
-    def new_messages(self, deliveries: DataFrame) -> Batch:
-        messages = checkpointed(self.select(deliveries))
-        spans = _hourly_spans(messages)
-        suspects = [commit for commit in self.store.commits() if _overlaps(commit.notes["arrivals"], spans)]
-        if suspects:
-            handled = self.store.read_commits(self.handled_table, suspects).select("message_id")
-            messages = checkpointed(messages.join(handled, "message_id", "left_anti"))
-            spans = _hourly_spans(messages)
-        return Batch(messages, (spans[0][0], spans[-1][1]) if spans else None)
-
-    def commit(self, batch: Batch, changes: list[Change]) -> None:
-        if all(change.table != self.handled_table for change in changes):
-            changes = [*changes, Change(self.handled_table, batch.messages.select("message_id"))]
-        self.store.commit(changes, arrivals=batch.arrivals)
-
-
-def _hourly_spans(messages: DataFrame) -> list[Span]:
-    """The first and last arrival within each hour that has any, in ascending order."""
-    hours = messages.groupBy(*named(hour="date_trunc('hour', arrived_at)"))
-    spans = hours.agg(*named(first="unix_micros(min(arrived_at))", last="unix_micros(max(arrived_at))"))
-    return sorted(tuple(span) for span in spans.drop("hour").collect())
-
-
-def _overlaps(span: Span | None, others: list[Span]) -> bool:
-    return span is not None and any(first <= span[1] and span[0] <= last for first, last in others)
+        with Scratch(self.spark, "batch") as scratch:
+            batch = Batch.of(self._new_messages(deliveries, scratch), scratch)
+            if batch.size or not self.store.commits():
+                with self.store.transaction(arrivals=batch.arrivals) as transaction:
+                    self.apply(batch, transaction)
+
+    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
+        return deliveries.writeStream.foreachBatch(lambda batch, _: self.handle(batch))
+
+    def receipts(self, batch: Batch) -> Change:
+        """The ids of the batch, for a job whose results do not name every message."""
+        return Change(self.handled_table, batch.messages.select("message_id"))
+
+    def _new_messages(self, deliveries: DataFrame, scratch: Scratch) -> DataFrame:
+        messages, commits = self.select(deliveries), self.store.commits()
+        if not commits:
+            return messages
+        high_water = instant(max(commit.notes["arrivals"][1] for commit in commits))
+        old = deliveries.where(F.col("arrived_at") <= high_water).select("message_id", "arrived_at")
+        old = scratch.keep(old.distinct())
+        hours = old.groupBy(F.date_trunc("hour", "arrived_at").alias("hour")).agg(*_arrival_span())
+        spans = hours.drop("hour").collect()
+        suspects = [commit for commit in commits if _overlaps(commit.notes["arrivals"], spans)]
+        if not suspects:
+            return messages
+        handled = self.store.read_commits(self.handled_table, suspects).select("message_id")
+        return messages.join(scratch.keep(handled.join(old, "message_id", "left_semi")), "message_id", "left_anti")
+
+
+def _arrival_span() -> tuple[Column, Column]:
+    return F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))
+
+
+def _overlaps(span: Span, others: list[Span]) -> bool:
+    return any(first <= span[1] and span[0] <= last for first, last in others)

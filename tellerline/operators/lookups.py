@@ -4,17 +4,22 @@ Nothing here forces a broadcast. Spark broadcasts a table while its measured siz
 shuffles and splits the partitions of busy keys over several tasks.
 """
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerline.functions.columns import ColumnOrName, as_column
 
-def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str = "id", /, **columns: str) -> DataFrame:
-    """Add ``columns``, expressions over the row of ``table`` whose ``table_key`` equals ``key``.
 
-    They are null where there is no such row.
-    """
-    found = table.selectExpr(f"{table_key} AS found_key", *(f"{sql} AS {name}" for name, sql in columns.items()))
-    return rows.join(found, F.expr(f"{key} = found_key"), "left").drop("found_key")
+def look_up(
+    rows: DataFrame, key: str, table: DataFrame, table_key: str = "id", /, **columns: ColumnOrName
+) -> DataFrame:
+    """Add ``columns``, taken from the row of ``table`` whose ``table_key`` equals ``key``; null if there is none."""
+    values = (as_column(value).alias(name) for name, value in columns.items())
+    found = table.select(F.col(table_key).alias("found_key"), *values)
+    return rows.join(found, F.col(key) == F.col("found_key"), "left").drop("found_key")
 
 
 def splittable(totals: DataFrame) -> DataFrame:
@@ -24,3 +29,13 @@ def splittable(totals: DataFrame) -> DataFrame:
     partitioned by its key and would get none, so its partitioning is given up here.
     """
     return totals.hint("rebalance")
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``. Either side may be skewed."""
+    return rows.join(splittable(wanted.select(*keys).distinct()), list(keys), "left_semi")
+
+
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``tables``, with null in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -8,14 +8,14 @@ is a single ordinary window.
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tellerline.functions.columns import assigned, named
-from tellerline.operators.lookups import splittable
+from tellerline.functions.columns import ColumnOrName, as_column, drawn
 from tellerline.session import shuffle_partitions
 from tellerline.settings import MIN_SLICE_ROWS
 
@@ -25,116 +25,168 @@ _SLICES_PER_PARTITION = 4
 _SAMPLING_TASKS = 4
 
 
-@dataclass(frozen=True)
-class Slices:
-    """Where the busy keys are cut: at most ``MAX_CUTS`` ascending points of (key hash, order values)."""
-
-    cuts: tuple[tuple, ...]
-    point_type: str
-
-    def number(self, keys: Sequence[str], order: Sequence[str]) -> str:
-        """An expression for a row's slice, rising with ``order`` within a key; null unless the key is busy."""
-        if not self.cuts:
-            return "CAST(NULL AS INT)"
-        busy = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
-        points = json.dumps([{f"p{place}": value for place, value in enumerate(cut)} for cut in self.cuts])
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        cut = f"get(from_json('{points}', 'ARRAY<{self.point_type}>'), cuts_passed + stride - 1)"
-        binary_search = f"""aggregate(array({steps}), 0,
-            (cuts_passed, stride) -> cuts_passed + IF({cut} <= {_point(keys, order)}, stride, 0))"""
-        return f"IF({_key_hash(keys)} IN ({busy}), {binary_search}, NULL)"
-
-
-def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int) -> Slices:
-    """Sample ``rows`` for cuts that leave about ``min_rows`` to a slice, or a fraction of a partition if more."""
-    sample_size = _DRAWS_PER_SLICE * min(MAX_CUTS, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    draws = rows.selectExpr(f"{_point(keys, order)} AS point", "rand(1) AS draw")
-    thinned = draws.where(f"draw < {_DRAWS_PER_SLICE / min_rows}D").repartition(_SAMPLING_TASKS)
-    by_key = defaultdict(list)
-    for point, _ in thinned.orderBy("draw").limit(sample_size).collect():
-        by_key[point[0]].append(tuple(point))
-    cuts = {
-        cut
-        for points in by_key.values()
-        for cut in sorted(points, key=_nulls_first)[_DRAWS_PER_SLICE::_DRAWS_PER_SLICE]
-    }
-    return Slices(tuple(sorted(cuts, key=_nulls_first)), draws.schema["point"].dataType.simpleString())
-
-
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add columns computed along each key's rows.
-
-    ``order`` lists integer or finite double expressions, ascending with nulls first, which together tell a
-    key's rows apart. ``sums`` names running totals that include the row itself. ``previous`` names look-backs:
-    the latest non-null value of an expression in the rows before. ``rows`` is read up to three times, so
-    checkpoint it if it is costly to compute.
-    """
-    sums, previous = sums or {}, previous or {}
-    slices = find_slices(rows, keys, order, MIN_SLICE_ROWS.value(rows.sparkSession))
-    if not slices.cuts:
-        return rows.selectExpr("*", *_along(keys, order, sums, previous))
-
-    sliced = rows.selectExpr("*", f"{slices.number(keys, order)} AS slice")
-    position = _point(keys, order)
-    summaries = (
-        sliced.where("slice IS NOT NULL")
-        .groupBy(*named(slice_key=_struct(keys), slice_number="slice"))
-        .agg(
-            *named(**{name: f"sum({value})" for name, value in sums.items()}),
-            *named(**{n: f"max_by({v}, {position}) FILTER (WHERE {v} IS NOT NULL)" for n, v in previous.items()}),
-        )
+class Fold(NamedTuple):
+    """A value that builds up along a key's rows, and how it passes from slice to slice."""
+
+    in_slice: Callable[[WindowSpec], Column]
+    slice_summary: Callable[[Column], Column]
+    over_summaries: Callable[[Column, WindowSpec], Column]
+    combined: Callable[[Column, Column], Column]
+
+
+def sum_so_far(value: ColumnOrName) -> Fold:
+    """The sum up to and including the row; 0 if there is nothing to add."""
+    return Fold(
+        lambda rows: F.sum(value).over(_up_to(rows, 0)),
+        lambda _: F.sum(value),
+        lambda summary, slices: F.sum(summary).over(_up_to(slices, -1)),
+        _added,
     )
-    earlier = "OVER (PARTITION BY slice_key ORDER BY slice_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = summaries.selectExpr(
-        "slice_key",
-        "slice_number",
-        *(f"sum({name}) {earlier} AS carried_{name}" for name in sums),
-        *(f"last({name}, true) {earlier} AS carried_{name}" for name in previous),
+
+
+def sum_overall(value: ColumnOrName) -> Fold:
+    """The sum over all rows of the key; 0 if there is nothing to add."""
+    return Fold(
+        lambda rows: F.sum(value).over(_up_to(rows, Window.unboundedFollowing)),
+        lambda _: F.sum(value),
+        lambda summary, slices: F.sum(summary).over(_up_to(slices, Window.unboundedFollowing)),
+        lambda carried, own: F.coalesce(carried, own, F.lit(0)),
     )
-    # One row per slice, so at most twice MAX_CUTS rows are broadcast.
-    return (
-        sliced.selectExpr("*", *_along([*keys, "slice"], order, sums, previous))
-        .join(F.broadcast(carried), F.expr(f"slice = slice_number AND {_struct(keys)} = slice_key"), "left")
-        .withColumns(assigned(**{name: f"{name} + coalesce(carried_{name}, 0)" for name in sums}))
-        .withColumns(assigned(**{name: f"coalesce({name}, carried_{name})" for name in previous}))
-        .drop("slice", *carried.columns)
+
+
+def last_before(value: ColumnOrName) -> Fold:
+    """The latest non-null value in the rows before."""
+    return Fold(
+        lambda rows: F.last(value, ignorenulls=True).over(_up_to(rows, -1)),
+        lambda position: F.max_by(value, F.when(F.isnotnull(value), position)),
+        lambda summary, slices: F.last(summary, ignorenulls=True).over(_up_to(slices, -1)),
+        lambda carried, own: F.coalesce(own, carried),
     )
 
 
-def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
-    """Add the rank by descending ``score``, a double column, over all rows. Ties share a rank and leave a gap."""
-    ties = rows.groupBy(score).agg(*named(tied="count(*)"))
-    ranks = running(ties, [], [f"-{score}"], sums={"so_far": "tied"})
-    return rows.join(splittable(ranks.selectExpr(score, f"so_far - tied + 1 AS {name}")), score)
+def first_so_far(value: ColumnOrName) -> Fold:
+    """The earliest non-null value up to and including the row."""
+    return Fold(
+        lambda rows: F.first(value, ignorenulls=True).over(_up_to(rows, 0)),
+        lambda position: F.min_by(value, F.when(F.isnotnull(value), position)),
+        lambda summary, slices: F.first(summary, ignorenulls=True).over(_up_to(slices, -1)),
+        F.coalesce,
+    )
+
 
+class Ordering:
+    """The order of each key's rows, and the at most ``MAX_CUTS`` places where busy keys are cut.
 
-def _along(keys: Sequence[str], order: Sequence[str], sums: Mapping, previous: Mapping) -> list[str]:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    since_start = f"{partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return [
-        *(f"coalesce(sum({v}) OVER ({since_start} AND CURRENT ROW), 0) AS {name}" for name, v in sums.items()),
-        *(f"last({v}, true) OVER ({since_start} AND 1 PRECEDING) AS {name}" for name, v in previous.items()),
-    ]
+    ``order`` lists integers, finite doubles, short texts or timestamps, ascending with nulls first. Rows that
+    tie in all of them stay in one slice. A slice gets about ``min_rows`` rows, or a fraction of a shuffle
+    partition if that is more. The sample of ``rows`` decides only where the cuts fall, never a result.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], min_rows: int | None = None
+    ) -> None:
+        kinds = [kind for _, kind in rows.select(*order).dtypes]
+        self.keys = [as_column(key) for key in keys]
+        self.order = [as_column(value) for value in order]
+        self._ranks = [F.unix_micros(value) if kind == "timestamp" else value for value, kind in zip(self.order, kinds)]
+        self._cuts = self._find_cuts(rows, min_rows or MIN_SLICE_ROWS.value(rows.sparkSession))
+        self._cut_type = rows.select(self._position(self.keys)).schema[0].dataType
+
+    @property
+    def has_busy_keys(self) -> bool:
+        return bool(self._cuts)
+
+    def is_busy(self, *keys: ColumnOrName) -> Column:
+        """Whether a row's key, or the value of other ``keys`` in its place, is cut into slices."""
+        return F.xxhash64(*(keys or self.keys)).isin(sorted({cut[0] for cut in self._cuts}))
+
+    def slice_number(self, *keys: ColumnOrName) -> Column:
+        """A number that rises from slice to slice of a busy key; null for other keys."""
+        if not self._cuts:
+            return F.lit(None).cast("int")
+        as_text = json.dumps([dict(zip(self._cut_type.names, cut)) for cut in self._cuts])
+        cuts, position = F.from_json(F.lit(as_text), ArrayType(self._cut_type)), self._position(keys or self.keys)
+        halvings = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(self._cuts).bit_length()))))
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+        return F.when(self.is_busy(*keys), F.aggregate(halvings, F.lit(0), advance))
+
+    def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add ``folds`` to ``rows``, which need not be the sampled ones. Rows of busy keys are computed twice."""
+        if not self._cuts:
+            by_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+            nothing = F.lit(None)
+            return rows.withColumns({name: fold.combined(nothing, fold.in_slice(by_key)) for name, fold in folds.items()})
+
+        sliced = rows.withColumn("slice", self.slice_number())
+        by_slice = Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
+        carried = self._carried(sliced.where(self.is_busy()), folds)
+        own_slice = (F.col("slice") == F.col("slice_number")) & (_tuple(self.keys) == F.col("slice_key"))
+        # There is one carried row per slice, so at most twice MAX_CUTS rows are broadcast.
+        return (
+            sliced.withColumns({name: fold.in_slice(by_slice) for name, fold in folds.items()})
+            .join(F.broadcast(carried), own_slice, "left")
+            .withColumns({name: fold.combined(F.col(f"carried_{name}"), F.col(name)) for name, fold in folds.items()})
+            .drop("slice", *carried.columns)
+        )
+
+    def _carried(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """For each slice, what the other slices of its key contribute to ``folds``."""
+        slices = Window.partitionBy("slice_key").orderBy("slice_number")
+        return (
+            sliced.groupBy(_tuple(self.keys).alias("slice_key"), F.col("slice").alias("slice_number"))
+            .agg(*(fold.slice_summary(_tuple(self._ranks)).alias(name) for name, fold in folds.items()))
+            .withColumns({f"carried_{name}": fold.over_summaries(F.col(name), slices) for name, fold in folds.items()})
+            .drop(*folds)
+        )
+
+    def _position(self, keys: Sequence[ColumnOrName]) -> Column:
+        return _tuple([F.xxhash64(*keys), *self._ranks])
+
+    def _find_cuts(self, rows: DataFrame, min_rows: int) -> list[tuple]:
+        """The first draw ignores the keys, so that Spark can push it below the joins that supply them."""
+        sample_size = _DRAWS_PER_SLICE * min(MAX_CUTS, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        sample = (
+            rows.where(drawn(min(1.0, _DRAWS_PER_SLICE / min_rows), *self._ranks))
+            .select(self._position(self.keys).alias("position"))
+            .repartition(_SAMPLING_TASKS)
+            .orderBy(F.hash("position"))
+            .take(sample_size)
+        )
+        by_key = defaultdict(list)
+        for position in sorted((tuple(row.position) for row in sample), key=_nulls_first):
+            by_key[position[0]].append(position)
+        return [cut for positions in by_key.values() for cut in positions[_DRAWS_PER_SLICE::_DRAWS_PER_SLICE]]
+
+
+def with_rank(rows: DataFrame, name: str, score: str, *identity: ColumnOrName) -> DataFrame:
+    """Add the rank by descending ``score`` over all rows. Ties share a rank and leave a gap.
+
+    ``identity`` tells rows apart, so that even a huge tie is sliced. ``rows`` is read several times.
+    """
+    ordering = Ordering(rows, [F.isnull(score)], [-F.col(score), *identity])
+    numbered = ordering.annotate(rows, place=sum_so_far(F.lit(1)), score_above=last_before(score))
+    tie_start = F.when(~F.col(score).eqNullSafe(F.col("score_above")), F.col("place"))
+    return (
+        ordering.annotate(numbered, earlier_start=last_before(tie_start))
+        .withColumn(name, F.coalesce(tie_start, "earlier_start"))
+        .drop("place", "score_above", "earlier_start")
+    )
 
 
-def _struct(values: Sequence[str]) -> str:
-    return f"struct({', '.join(f'{value} AS p{place}' for place, value in enumerate(values or ['0']))})"
+def _up_to(rows: WindowSpec, end: int) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({_struct(keys)})"
+def _added(first: Column, second: Column) -> Column:
+    return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
 
 
-def _point(keys: Sequence[str], order: Sequence[str]) -> str:
-    return _struct([_key_hash(keys), *order])
+def _tuple(values: Sequence[Column]) -> Column:
+    return F.struct(*(value.alias(f"part{place}") for place, value in enumerate(values)))
 
 
-def _nulls_first(point: tuple) -> list[tuple]:
-    return [(value is not None, value) for value in point]
+def _nulls_first(position: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in position]

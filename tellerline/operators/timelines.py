@@ -1,38 +1,101 @@
-"""Sums over sliding time ranges and runs of nearby events, in time linear in the number of rows."""
+"""As-of matches, sliding sums and runs of nearby events, in time linear in the number of rows.
 
-from collections.abc import Sequence
+Each would be a range join in plain SQL, which pairs every row of a busy key with every other. Here the
+rows of both sides are laid on one line per key and passed over once.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from tellerline.functions.columns import assigned
-from tellerline.functions.money import as_total
-from tellerline.operators.ordered import running
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from tellerline.functions.times import span
+from tellerline.operators.lookups import stacked
+from tellerline.operators.ordered import Fold, Ordering, last_before, sum_so_far
 
-def levels_at(points: DataFrame, changes: DataFrame, key: str, levels: Sequence[str]) -> DataFrame:
-    """Give each of ``points`` the sums of money that its key's ``changes`` have built up before it.
 
-    A sliding sum is such a level: a row adds its value when it enters the range and takes it away when it
-    leaves. Unlike a range frame or a range join, this costs the same however many rows the range holds.
+class Reach(NamedTuple):
+    """The sum of the column ``value`` from ``start`` to ``end`` microseconds after a row's time, both included."""
 
-    Both sides are placed by ``at`` (microseconds) and ``turn`` (which orders ties), with nulls first. A change
-    in the very place of a point comes after it. ``changes`` has a column for each of ``levels`` and a non-null
-    ``source_id`` that tells changes in the same place apart.
+    value: str
+    start: int
+    end: int
+
+
+def latest_before(points: DataFrame, events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give each of ``points`` the column ``match`` of the last of its key's ``events`` strictly before it.
+
+    A column of ``order`` that one side lacks is null there, and so puts that side first.
     """
-    timeline = points.unionByName(changes, allowMissingColumns=True)
-    summed = running(timeline, [key], ["at", "turn", "source_id"], sums={f"{name}_level": name for name in levels})
-    return summed.where("source_id IS NULL").selectExpr(
-        *points.columns, *(f"{as_total(f'{name}_level')} AS {name}" for name in levels)
+    return _along_one_line(points, events, keys, order, {"match": last_before("match")})
+
+
+def levels_at(
+    points: DataFrame, changes: DataFrame, key: str, order: Sequence[str], levels: Sequence[str]
+) -> DataFrame:
+    """Give each of ``points`` the sums of the columns ``levels`` over its key's ``changes`` strictly before it."""
+    return _along_one_line(points, changes, [key], order, {level: sum_so_far(level) for level in levels})
+
+
+def sliding_sums(rows: DataFrame, key: str, time: str, row_id: str, **sums: Reach) -> DataFrame:
+    """Add ``sums`` over the rows with the same ``key``; 0 where there is nothing to add. ``time`` is never null.
+
+    An ordinary key takes the difference of two running totals. A busy key's ranges would reach across its
+    slices, so there each row adds its value to a level when it comes into reach and takes it away on leaving.
+    """
+    rows = rows.withColumn("at", F.unix_micros(time))
+    ordering = Ordering(rows, [key], ["at", row_id])
+    if not ordering.has_busy_keys:
+        return _sliding_by_difference(rows, key, sums).drop("at")
+    busy = rows.where(ordering.is_busy())
+    changes = busy.select(key, F.col(row_id).alias("source_id"), F.inline(_entries_and_exits(sums)))
+    return (
+        _sliding_by_difference(rows.where(~ordering.is_busy()), key, sums)
+        .unionByName(levels_at(busy, changes, key, ["at", row_id, "source_id"], list(sums)))
+        .drop("at")
     )
 
 
-def with_run_start(events: DataFrame, key: str, time: str, tie_break: str, max_gap: int) -> DataFrame:
-    """Add ``started_at``: the first time of the event's run, in which no gap exceeds ``max_gap`` microseconds."""
-    order = [f"unix_micros({time})", tie_break]
-    opening = f"IF(unix_micros({time}) - unix_micros(time_before) <= {max_gap}, NULL, {time})"
-    marked = running(events, [key], order, previous={"time_before": time}).withColumns(assigned(opening=opening))
+def with_run_start(events: DataFrame, key: str, time: str, row_id: str, max_gap: int) -> DataFrame:
+    """Add ``started_at``: the first time of the event's run, in which no gap exceeds ``max_gap``."""
+    ordering = Ordering(events, [key], [time, row_id])
+    marked = ordering.annotate(events, time_before=last_before(time))
+    opening = F.when(F.isnull("time_before") | (span("time_before", time) > max_gap), F.col(time))
     return (
-        running(marked, [key], order, previous={"started_at": "opening"})
-        .withColumns(assigned(started_at="coalesce(opening, started_at)"))
-        .drop("time_before", "opening")
+        ordering.annotate(marked, earlier_opening=last_before(opening))
+        .withColumn("started_at", F.coalesce(opening, "earlier_opening"))
+        .drop("time_before", "earlier_opening")
     )
+
+
+def _along_one_line(
+    points: DataFrame, others: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    line = stacked([points.withColumn("side", F.lit(0)), others.withColumn("side", F.lit(1))])
+    folded = Ordering(line, keys, [*order, "side"]).annotate(line, **{f"{n}_here": fold for n, fold in folds.items()})
+    return folded.where("side = 0").select(*points.columns, *(F.col(f"{name}_here").alias(name) for name in folds))
+
+
+def _sliding_by_difference(rows: DataFrame, key: str, sums: Mapping[str, Reach]) -> DataFrame:
+    """Spark sums a frame that is bounded on both sides anew for every row, but extends one that only grows."""
+    by_time = Window.partitionBy(key).orderBy("at")
+
+    def total_through(value: str, offset: int) -> Column:
+        return F.coalesce(F.sum(value).over(by_time.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    return rows.withColumns(
+        {name: total_through(value, end) - total_through(value, start - 1) for name, (value, start, end) in sums.items()}
+    )
+
+
+def _entries_and_exits(sums: Mapping[str, Reach]) -> Column:
+    """For each moment at which a row enters or leaves some of the sums, what it adds to each."""
+
+    def change(offset: int) -> Column:
+        signs = {name: (offset == -reach.end) - (offset == 1 - reach.start) for name, reach in sums.items()}
+        amounts = ((F.col(reach.value) * signs[name]).alias(name) for name, reach in sums.items())
+        return F.struct((F.col("at") + offset).alias("at"), *amounts)
+
+    offsets = {offset for reach in sums.values() for offset in (-reach.end, 1 - reach.start)}
+    return F.array(*map(change, sorted(offsets)))

@@ -4,71 +4,96 @@ A spend is a row of ``id``, ``card_num``, ``time_stamp`` and ``amount``. It coun
 moment it is known, turns into history at the age of three days and stops counting after 33.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tellerline.functions.columns import named
 from tellerline.functions.fraud import LOOKBACK_SPAN, RECENT_SPAN
-from tellerline.operators.lookups import splittable
-from tellerline.operators.timelines import levels_at
+from tellerline.functions.money import AMOUNT, TOTAL, total
+from tellerline.functions.times import instant
+from tellerline.operators.lookups import matching, stacked
+from tellerline.operators.timelines import Reach, levels_at, sliding_sums
 
-_LEVELS = ("recent_spend", "history_spend")
-_COUNTABLE = "card_num IS NOT NULL AND time_stamp IS NOT NULL AND amount IS NOT NULL"
+SPENDING = ("recent_spend", "history_spend")
+_COUNTABLE = ["card_num", "time_stamp", "amount"]
 
 
 def recorded_spends(card_transactions: DataFrame) -> DataFrame:
     """Recorded card payments as spends. Declined attempts count too."""
-    return card_transactions.selectExpr("id", "card_num", "time_stamp", "transfer_value AS amount").where(_COUNTABLE)
+    return card_transactions.withColumnRenamed("transfer_value", "amount").select("id", *_COUNTABLE).dropna()
 
 
 def message_spends(card_messages: DataFrame) -> DataFrame:
-    return card_messages.selectExpr("message_id AS id", "card_num", "time_stamp", "amount").where(_COUNTABLE)
+    return card_messages.select(F.col("message_id").alias("id"), *_COUNTABLE).dropna()
 
 
-def still_counts(now: int) -> str:
+def still_counts(now: int) -> Column:
     """Whether a spend can count for a payment made at or after ``now``, in microseconds."""
-    return f"time_stamp >= timestamp_micros({now - LOOKBACK_SPAN})"
+    return F.col("time_stamp") >= instant(now - LOOKBACK_SPAN)
 
 
-def spending_before(payments: DataFrame, spends: DataFrame) -> DataFrame:
-    """Add ``recent_spend`` and ``history_spend`` to dated ``payments``, from strictly earlier ``spends``."""
-    points = payments.selectExpr("*", "unix_micros(time_stamp) AS at", "id AS turn")
-    changes = _changes(spends, known_at="unix_micros(time_stamp) + 1")
-    return levels_at(points, changes, "card_num", _LEVELS).drop("at", "turn")
+def spending_at(spends: DataFrame, now: int) -> DataFrame:
+    """``recent_spend`` and ``history_spend`` at one instant, for each card that has any."""
+    recent = F.col("time_stamp") > instant(now - RECENT_SPAN)
+    return (
+        spends.where(still_counts(now))
+        .groupBy("card_num")
+        .agg(total("amount", recent).alias("recent_spend"), total("amount", ~recent).alias("history_spend"))
+    )
+
+
+def spending_before(card_transactions: DataFrame) -> DataFrame:
+    """The dated payments that name a card, each with the spending of that card strictly before it."""
+    return sliding_sums(
+        card_transactions.dropna(subset=["card_num", "time_stamp"]),
+        "card_num",
+        "time_stamp",
+        "id",
+        recent_spend=Reach("transfer_value", 1 - RECENT_SPAN, -1),
+        history_spend=Reach("transfer_value", -LOOKBACK_SPAN, -RECENT_SPAN),
+    ).transform(_as_totals)
 
 
-def spending_on_arrival(messages: DataFrame, earlier_spends: DataFrame, counted: str = "true") -> DataFrame:
-    """Add ``recent_spend`` and ``history_spend`` to card ``messages``, as they stand when each arrives.
+def spending_on_arrival(
+    payments: DataFrame, counted: DataFrame, earlier_spends: DataFrame, arrivals: tuple[int, int]
+) -> DataFrame:
+    """Add ``recent_spend`` and ``history_spend`` to the card messages ``payments``, as they stand on arrival.
 
-    A message sees all ``earlier_spends`` and the messages before it in stream order that meet ``counted``,
-    whatever time they claim. ``messages`` is read several times and should be checkpointed.
+    A payment sees all ``earlier_spends`` and the ``counted`` messages before it in stream order, whatever time
+    they claim. All messages arrive within ``arrivals``, a first and last microsecond.
     """
-    arrival = "unix_micros(arrived_at)"
-    first, last = messages.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
-    relevant = earlier_spends.where(still_counts(first)).join(
-        splittable(messages.select("card_num").distinct()), "card_num", "left_semi"
+    first, last = arrivals
+    opening = spending_at(matching(earlier_spends, payments, ["card_num"]), first).withColumns(
+        {"at": F.lit(first).cast("bigint"), "source_id": F.col("card_num")}
     )
-    # What changed before the first arrival adds up to one opening row per card, ahead of the shuffle.
-    earlier = (
-        _changes(relevant, known_at=str(first))
-        .where(f"at <= {last}")
-        .groupBy("card_num", "at", "turn")
-        .agg(*named(source_id="min(source_id)", **{level: f"sum({level})" for level in _LEVELS}))
+    ageing = _changes(earlier_spends.where(still_counts(first)), "id").where(F.col("at") > first)
+    arriving = _changes(counted.dropna(subset=_COUNTABLE), "message_id", _moment(F.unix_micros("arrived_at"), "message_id"))
+    changes = stacked([opening, ageing, arriving]).where(F.col("at") <= last)
+    points = payments.withColumns({"at": F.unix_micros("arrived_at"), "turn": F.col("message_id")})
+    return _as_totals(levels_at(points, changes, "card_num", ["at", "turn", "source_id"], SPENDING)).drop("at", "turn")
+
+
+def _changes(spends: DataFrame, spend_id: str, known: Column | None = None) -> DataFrame:
+    """The moments at which a spend changes the two sums: as it ages, and when it becomes ``known``."""
+    amount, nothing = F.col("amount"), F.lit(None).cast(AMOUNT)
+
+    def at_age(age: int) -> Column:
+        moment = _moment(F.unix_micros("time_stamp") + age)
+        return moment if known is None else F.greatest(known, moment)
+
+    steps = [(at_age(RECENT_SPAN), -amount, amount), (at_age(LOOKBACK_SPAN + 1), nothing, -amount)]
+    if known is not None:
+        steps.append((known, amount, nothing))
+    moments = F.stack(F.lit(len(steps)), *(value for step in steps for value in step)).alias("moment", *SPENDING)
+    return spends.select("card_num", F.col(spend_id).alias("source_id"), moments).select(
+        "card_num", "moment.*", "source_id", *SPENDING
     )
-    own = messages.where(f"({counted}) AND {_COUNTABLE}").withColumnRenamed("message_id", "id")
-    changes = _changes(own, known_at=arrival, known_turn="id").where(f"at <= {last}").unionByName(earlier)
-    points = messages.selectExpr("*", f"{arrival} AS at", "message_id AS turn")
-    return levels_at(points, changes, "card_num", _LEVELS).drop("at", "turn")
 
 
-def _changes(spends: DataFrame, known_at: str, known_turn: str = "NULL") -> DataFrame:
-    """The three moments at which a spend changes the two sums; none lies before it is known."""
-    known = f"struct(bigint({known_at}) AS at, bigint({known_turn}) AS turn)"
+def _moment(at: Column, message_id: str | None = None) -> Column:
+    """A place in stream order; without a message id, ahead of all messages that arrive in that microsecond."""
+    turn = F.col(message_id) if message_id else F.lit(None).cast("bigint")
+    return F.struct(at.alias("at"), turn.alias("turn"))
 
-    def at_age(age: int) -> str:
-        return f"greatest({known}, struct(unix_micros(time_stamp) + {age} AS at, bigint(NULL) AS turn))"
 
-    moments = f"""stack(3,
-        {known}, amount, NULL,
-        {at_age(RECENT_SPAN)}, -amount, amount,
-        {at_age(LOOKBACK_SPAN + 1)}, NULL, -amount) AS (place, recent_spend, history_spend)"""
-    return spends.selectExpr("card_num", "id", moments).selectExpr("card_num", "place.*", "id AS source_id", *_LEVELS)
+def _as_totals(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({level: F.col(level).cast(TOTAL) for level in SPENDING})

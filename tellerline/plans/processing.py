@@ -1,48 +1,50 @@
 """Work through a backlog of messages in batch: for real, one type at a time, or as a preview.
 
-The jobs with an ``output`` commit their tables there (see ``Books``) and return the messages that were
-new to it. Without one they use a new folder below the cluster's checkpoint folder.
+The jobs with an ``output`` commit their tables there (see ``Books``) and return its journal. Run again
+with the same ``output``, they handle only the messages that are new to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tellerline.functions.fraud import VELOCITY
-from tellerline.functions.money import AVAILABLE_FUNDS
-from tellerline.functions.payloads import CARD_PAYMENT, LOAN_PAYMENT, MESSAGE_TYPES, QUOTE, TRANSFER
-from tellerline.ledger.books import RECORDED_TABLES, Books
-from tellerline.ledger.judging import RECORDED, check, judge_as_stored, with_fraud_score
-from tellerline.operators.decoding import decode, distinct_messages, messages_of, pending_messages
+from pyspark.sql import functions as F
+
+from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, QUOTE, TRANSFER
+from tellerline.functions import fraud
+from tellerline.functions.money import available_funds
+from tellerline.ledger.books import Books
+from tellerline.ledger.judging import check_cards, judge_as_stored
+from tellerline.ledger.records import RECORDED_FIELDS
+from tellerline.operators.decoding import all_messages, messages_of, pending_messages
+from tellerline.operators.incremental import Batch
 from tellerline.operators.lookups import look_up
 from tellerline.operators.velocity import recorded_spends, spending_on_arrival
 from tellerline.settings import FraudSettings
-from tellerline.sources.scratch import checkpointed
+from tellerline.sources.scratch import Scratch
 from tellerline.sources.tables import Bank, Source
-from tellerline.statuses import ACCEPTED, DECLINED
+from tellerline.statuses import accepted, declined
 
 _VERDICT = ("message_id", "outcome", "status")
 
 
 def process_transfers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Check transfers in stream order against live balances, move the money and record each one."""
-    return _process(spark, source, output, TRANSFER)
+    return _processed(spark, source, output, TRANSFER).selectExpr(*_VERDICT, *RECORDED_FIELDS[TRANSFER])
 
 
 def process_loan_payments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Check loan payments in stream order against live balances, pay the loans down and record each one."""
-    return _process(spark, source, output, LOAN_PAYMENT)
+    return _processed(spark, source, output, LOAN_PAYMENT).selectExpr(*_VERDICT, *RECORDED_FIELDS[LOAN_PAYMENT])
 
 
 def process_stock_quotes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Validate, repair and record quotes, and archive every quote message."""
-    return _process(spark, source, output, QUOTE)
+    return _processed(spark, source, output, QUOTE).selectExpr(*_VERDICT, *RECORDED_FIELDS[QUOTE])
 
 
 def process_card_payments(
     spark: SparkSession, source: Source, output: str | None = None, settings: FraudSettings = FraudSettings()
 ) -> DataFrame:
     """Authorise card payments in stream order: move the money, or freeze the account and alert its owner."""
-    books = Books(spark, source, output, settings, types=(CARD_PAYMENT,))
-    return books.post(books.opening.stream_messages).selectExpr(
+    return _processed(spark, source, output, CARD_PAYMENT, settings).selectExpr(
         *_VERDICT,
         "fraud_score",
         "card_num",
@@ -55,37 +57,76 @@ def process_card_payments(
 def check_card_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Run the card checks that come before fraud scoring, against the tables as they stand."""
     bank = Bank(spark, source)
-    return check(messages_of(bank.stream_messages, CARD_PAYMENT), bank, (CARD_PAYMENT,)).selectExpr(
-        "message_id",
-        f"CASE WHEN {ACCEPTED} THEN 'passed' WHEN {RECORDED} THEN 'declined' ELSE outcome END AS outcome",
-        f"IF({DECLINED}, status, NULL) AS status",
+    outcome = F.when(accepted(), "passed").when(declined(), "declined").otherwise(F.col("outcome"))
+    return check_cards(messages_of(bank.stream_messages, CARD_PAYMENT), bank).select(
+        "message_id", outcome.alias("outcome"), F.when(declined(), F.col("status")).alias("status")
     )
 
 
 def score_card_fraud(spark: SparkSession, source: Source, settings: FraudSettings = FraudSettings()) -> DataFrame:
     """Score every pending card payment that can be scored, with stored funds and whatever the other checks say."""
-    bank = Bank(spark, source)
-    pending = pending_messages(bank.stream_messages, CARD_PAYMENT).select(
-        "message_id", "arrived_at", "card_num", "amount", "time_stamp", "cvc1", "cvc2", "location_code"
+    return (
+        _scorable_payments(Bank(spark, source))
+        .select(
+            "message_id",
+            fraud.base_score(settings).alias("base_score"),
+            fraud.velocity_risk(settings).alias("velocity"),
+        )
+        .withColumn("fraud_score", F.col("base_score") + F.col("velocity"))
+        .withColumn("flagged", F.col("fraud_score") > settings.fraud_threshold)
     )
-    payments = spending_on_arrival(checkpointed(pending), recorded_spends(bank.card_transactions))
-    funded_cards = look_up(bank.cards, "accounts_id", bank.accounts, funds=AVAILABLE_FUNDS)
-    payments = look_up(payments, "card_num", funded_cards, "card_num", funds="funds")
-    scorable = payments.where("amount IS NOT NULL AND funds <> 0").selectExpr("*", f"{VELOCITY} AS velocity")
-    return with_fraud_score(scorable, settings).selectExpr(
-        "message_id", "base_score", "velocity_risk AS velocity", "fraud_score", "flagged"
+
+
+def explain_fraud_scores(spark: SparkSession, source: Source, settings: FraudSettings = FraudSettings()) -> DataFrame:
+    """Break each score of ``score_card_fraud`` into its four parts and name the largest, to explain a freeze."""
+    parts = {
+        "code_risk": fraud.code_risk(settings),
+        "amount_risk": fraud.amount_risk(settings),
+        "location_risk": fraud.location_risk(settings),
+        "velocity_risk": fraud.velocity_risk(settings),
+    }
+    largest = F.greatest(*(F.struct(F.col(name).alias("risk"), F.lit(name).alias("part")) for name in parts))
+    return (
+        _scorable_payments(Bank(spark, source))
+        .withColumns(parts)
+        .select(
+            "message_id",
+            *parts,
+            fraud.spot_check(settings).alias("spot_checked"),
+            fraud.fraud_score(settings).alias("fraud_score"),
+            largest["part"].alias("main_risk"),
+        )
     )
 
 
 def snapshot_dry_run(spark: SparkSession, source: Source, settings: FraudSettings = FraudSettings()) -> DataFrame:
     """Preview a backlog: judge every message against the stored tables, moving and freezing nothing."""
     bank = Bank(spark, source)
-    messages = decode(distinct_messages(bank.stream_messages)).drop("payload", "partition_key", "memo", "company_name")
-    judged = judge_as_stored(messages, bank, MESSAGE_TYPES, recorded_spends(bank.card_transactions), settings)
+    unread = ("payload", "memo", "company_name", "volatility", "percent_change")
+    batch = Batch.of(all_messages(bank.stream_messages).drop(*unread), Scratch(spark, "preview"))
+    judged = judge_as_stored(batch, bank, recorded_spends(bank.card_transactions), settings)
     return judged.select("message_id", "message_type", "outcome", "status")
 
 
-def _process(spark: SparkSession, source: Source, output: str | None, message_type: str) -> DataFrame:
-    books = Books(spark, source, output, types=(message_type,))
-    _, fields = RECORDED_TABLES[message_type]
-    return books.post(books.opening.stream_messages).selectExpr(*_VERDICT, *fields)
+def _processed(
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    message_type: str,
+    settings: FraudSettings = FraudSettings(),
+) -> DataFrame:
+    books = Books(spark, source, output, settings, types=(message_type,))
+    books.handle(books.opening.stream_messages)
+    return books.journal()
+
+
+def _scorable_payments(bank: Bank) -> DataFrame:
+    """Pending card payments with their card's spending and their account's ``funds``, where those are not zero."""
+    pending = pending_messages(bank.stream_messages, CARD_PAYMENT).select(
+        "message_id", "arrived_at", "card_num", "amount", "time_stamp", "cvc1", "cvc2", "location_code"
+    )
+    batch = Batch.of(pending, Scratch(bank.spark, "scoring"))
+    payments = batch.messages.dropna(subset=["card_num", "amount"])
+    payments = spending_on_arrival(payments, payments, recorded_spends(bank.card_transactions), batch.arrivals)
+    cards = look_up(bank.cards, "accounts_id", bank.accounts, funds=available_funds())
+    return look_up(payments, "card_num", cards, "card_num", funds="funds").where("funds <> 0")

@@ -1,5 +1,8 @@
 """Spark session settings that the jobs depend on."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results depend on these: days are UTC, and a repeated JSON key is no error.
@@ -8,16 +11,34 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_TUNING = {
+    # Split the partition of a busy join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # The JVM does not compile longer methods, and the decoder's would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Unlike the default encoding, this one lets time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+_CLUSTER_TUNING = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def build_session(name: str = "tellerline", master: str | None = None, **settings: str) -> SparkSession:
-    """Start a session that suits long-running jobs; ``settings`` are further Spark properties."""
-    builder = SparkSession.builder.appName(name).config(
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session for the library's jobs; ``settings`` are further Spark properties."""
+    builder = SparkSession.builder.appName("tellerline").config(
         map={
             "spark.ui.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            **settings,
+            # One micro-batch of the consumer generates more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            **(settings or {}),
         }
     )
     return prepare((builder.master(master) if master else builder).getOrCreate())
@@ -27,18 +48,36 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session, and tuning defaults where it has none of its own."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-    if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
+    local_tuning = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (_TUNING | (local_tuning if runs_on_one_machine(spark) else _CLUSTER_TUNING)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply Spark properties for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

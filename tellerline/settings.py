@@ -45,5 +45,5 @@ class SizeSetting:
 MIN_SLICE_ROWS = SizeSetting("spark.tellerline.minSliceRows", 100_000)
 # Settlement gives a task at least this many payment legs: larger tasks need fewer passes.
 MIN_SETTLEMENT_LEGS = SizeSetting("spark.tellerline.minSettlementLegs", 200_000)
-# A stored backlog is replayed in micro-batches of about this many deliveries.
-REPLAY_BATCH_ROWS = SizeSetting("spark.tellerline.replayBatchRows", 500_000_000)
+# A stored backlog is replayed in micro-batches of about this many deliveries per shuffle partition.
+REPLAY_ROWS_PER_PARTITION = SizeSetting("spark.tellerline.replayRowsPerPartition", 2_000_000)

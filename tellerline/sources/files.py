@@ -9,15 +9,16 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
-        if not self._files.exists(self._entry("")):
+        if not self.holds(subfolder):
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._entry("")))
+        found = (status.getPath().getName() for status in self._files.listStatus(self._entry(subfolder)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def holds(self, name: str) -> bool:

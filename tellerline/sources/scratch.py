@@ -1,6 +1,12 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+They are written as Parquet rather than with ``checkpoint()``: later steps read only the columns they
+need, and the optimiser learns their true size instead of compounding estimates from pass to pass.
+"""
 
 import tempfile
+from itertools import count
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,48 +15,41 @@ from tellerline.session import runs_on_one_machine
 from tellerline.sources.files import Folder
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``. Only a single machine may do without that setting."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not runs_on_one_machine(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tellerline-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several uses."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scratch(Folder):
-    """A new folder for the tables of an iterative job; as a context manager it removes itself at the end.
-
-    Unlike a checkpoint, a written table tells the optimiser its true size. Estimates would compound from
-    pass to pass until no join could be planned well.
-    """
+    """A new folder that is removed when its ``with`` block ends, or else when the application does."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        super().__init__(spark, new_folder(spark, purpose))
-        self._tables = 0
+        super().__init__(spark, f"{shared_folder(spark)}/{purpose}-{uuid4().hex}")
+        self._files.mkdirs(self._entry(""))
+        self._files.deleteOnExit(self._entry(""))
+        self._numbers = count()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read from the files."""
-        self._tables += 1
-        path = f"{self.path}/{self._tables}"
+        path = f"{self.path}/{next(self._numbers)}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self._files.delete(self._entry(""), True)
+        self._files.cancelDeleteOnExit(self._entry(""))
+
+
+def kept(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for any number of uses while the application runs."""
+    return Scratch(rows.sparkSession, "kept").keep(rows)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a single machine may do without that setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_on_one_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerline-"))
+    return context.getCheckpointDir()

@@ -1,22 +1,25 @@
 """A folder of Parquet tables that change together or not at all.
 
-Each commit writes its rows to new folders, ``<table>/commit=<name>``, and then publishes one small file
-in ``_commits`` that lists them. Readers follow those files, so they never see the output of an attempt
-that failed halfway. Nothing is overwritten or deleted. A store has one writer at a time.
+Spark writes each commit's rows to new folders, ``<table>/commit=<name>``. One small file in ``_commits``
+then lists them. Readers follow those files, so they never see the output of an attempt that failed
+halfway. Nothing is overwritten or deleted. A store has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tellerline.session import prepare
 from tellerline.sources.files import Folder
+from tellerline.sources.scratch import Scratch
 
 # A merged table is written whole again once it is spread over this many commits.
 COMPACT_AFTER = 20
@@ -43,10 +46,12 @@ class Commit:
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-        self._log = Folder(spark, f"{root}/_commits")
+    """The tables in ``root``; without one, in a new folder that lasts as long as the application."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = prepare(spark)
+        self.root = root or Scratch(spark, "tables").path
+        self._log = Folder(spark, f"{self.root}/_commits")
         self._commits: list[Commit] = []
 
     def commits(self) -> list[Commit]:
@@ -55,23 +60,17 @@ class TableStore:
             self._commits.append(Commit(**json.loads(self._log.read_text(entry))))
         return self._commits
 
-    def commit(self, changes: Sequence[Change], **notes) -> None:
-        """Write ``changes`` side by side, then make them visible at once."""
+    @contextmanager
+    def transaction(self, **notes) -> Iterator["Transaction"]:
+        """Everything written in the block becomes visible at its end, unless the block fails."""
         number = len(self.commits())
-        name = f"{number:010d}-{uuid4().hex[:12]}"
+        commit = Commit(f"{number:010d}-{uuid4().hex[:12]}", {}, notes)
+        yield Transaction(self, commit)
+        self._log.publish_text(_log_entry(number), json.dumps(asdict(commit)))
 
-        def write(change: Change) -> None:
-            change.rows.write.partitionBy(*change.partition_by).parquet(self._part(change.table, name))
-
-        with ThreadPoolExecutor(len(changes)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), change) for change in changes]
-        for finished in writes:
-            finished.result()
-        tables = {
-            change.table: {"schema": change.rows.schema.jsonValue(), "key": change.key, "replaces": change.replaces}
-            for change in changes
-        }
-        self._log.publish_text(_log_entry(number), json.dumps(asdict(Commit(name, tables, notes))))
+    def commit(self, *changes: Change, **notes) -> None:
+        with self.transaction(**notes) as transaction:
+            transaction.write(*changes)
 
     def read(self, table: str, opening: DataFrame | None = None) -> DataFrame:
         """The table as of the last commit; ``opening`` stands in until it is first written."""
@@ -91,7 +90,7 @@ class TableStore:
         """The rows that ``commits`` wrote to the table, with the name of each row's ``commit``."""
         schema = StructType.fromJson(commits[-1].tables[table]["schema"]).add("commit", StringType())
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(self._part(table, commit.name) for commit in commits)).selectExpr(*schema.names)
+        return reader.parquet(*(self.folder_of(table, commit) for commit in commits)).selectExpr(*schema.names)
 
     def merge(
         self,
@@ -100,7 +99,7 @@ class TableStore:
         *,
         key: Sequence[str] = (),
         opening: DataFrame | None = None,
-        keep: str = "true",
+        keep: Column | None = None,
     ) -> Change:
         """The change that adds ``rows`` to a table of state, superseding rows with the same ``key``.
 
@@ -111,7 +110,10 @@ class TableStore:
         if 0 < len(parts) < COMPACT_AFTER:
             return Change(table, rows, key)
         merged = _overlay(self.read(table, opening), rows, key) if parts or opening is not None else rows
-        return Change(table, merged.where(keep), key, replaces=True)
+        return Change(table, merged if keep is None else merged.where(keep), key, replaces=True)
+
+    def folder_of(self, table: str, commit: Commit) -> str:
+        return f"{self.root}/{table}/commit={commit.name}"
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed commits, for a retention job to remove once readers have moved on."""
@@ -132,8 +134,33 @@ class TableStore:
                     break
         return parts[::-1]
 
-    def _part(self, table: str, commit_name: str) -> str:
-        return f"{self.root}/{table}/commit={commit_name}"
+
+class Transaction:
+    """The writes of a commit that is not visible yet. It writes each table at most once."""
+
+    def __init__(self, store: TableStore, commit: Commit) -> None:
+        self._store = store
+        self._commit = commit
+
+    def write(self, *changes: Change) -> None:
+        """Write ``changes`` side by side."""
+        in_this_job_group = inheritable_thread_target(self._store.spark)
+        with ThreadPoolExecutor(len(changes)) as pool:
+            writes = [pool.submit(in_this_job_group(self._write), change) for change in changes]
+        for finished in writes:
+            finished.result()
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read from the files, for further changes to build on."""
+        self._write(Change(table, rows))
+        return self._store.read_commits(table, [self._commit]).drop("commit")
+
+    def _write(self, change: Change) -> None:
+        # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
+        rows = change.rows.hint("rebalance", *change.partition_by) if change.partition_by else change.rows
+        rows.write.partitionBy(*change.partition_by).parquet(self._store.folder_of(change.table, self._commit))
+        written = {"schema": rows.schema.jsonValue(), "key": change.key, "replaces": change.replaces}
+        self._commit.tables[change.table] = written
 
 
 def _log_entry(number: int) -> str:
@@ -142,6 +169,6 @@ def _log_entry(number: int) -> str:
 
 def _overlay(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if key:
-        superseded = rows.selectExpr(*(f"{name} AS new_{name}" for name in key))
-        stored = stored.join(superseded, F.expr(" AND ".join(f"{name} <=> new_{name}" for name in key)), "left_anti")
+        superseded = rows.select(*(F.col(name).alias(f"new_{name}") for name in key))
+        stored = stored.join(superseded, [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in key], "left_anti")
     return stored.unionByName(rows)

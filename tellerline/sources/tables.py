@@ -49,10 +49,13 @@ class Bank:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = prepare(spark)
         self.source = source
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(f"the bank has no table {table!r}")
         if isinstance(self.source, Mapping):
             return self.source[table]
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.source}/{table}.parquet")
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.source}/{table}.parquet")
+        return self._opened[table]

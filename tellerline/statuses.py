@@ -1,11 +1,12 @@
-"""The status codes of recorded rows."""
+"""The status codes of recorded rows, and tests of a row's ``status`` column."""
 
 from enum import IntEnum
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-class Status(IntEnum):
-    """Members format as their number, so they can be written straight into SQL expressions."""
 
+class Status(IntEnum):
     ACCEPTED = 1
     PENDING = 0
     INSUFFICIENT_FUNDS = -1
@@ -25,6 +26,17 @@ class QuoteStatus(IntEnum):
     NEGATIVE_FIGURE = -2
 
 
-ACCEPTED = f"status = {Status.ACCEPTED}"
-DECLINED = f"status < {Status.PENDING}"
-FLAGGED = f"status = {Status.SUSPECTED_FRAUD}"
+def has_status(*statuses: Status) -> Column:
+    return F.col("status").isin([int(status) for status in statuses])
+
+
+def accepted() -> Column:
+    return has_status(Status.ACCEPTED)
+
+
+def declined() -> Column:
+    return F.col("status") < int(Status.PENDING)
+
+
+def flagged() -> Column:
+    return has_status(Status.SUSPECTED_FRAUD)
