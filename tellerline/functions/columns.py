@@ -1,6 +1,8 @@
 """General-purpose column helpers."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_, or_
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +17,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def present(*names: str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, this test reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def first_match(cases: Iterable[tuple[Column, Any]]) -> Column:
     """The value of the first case whose condition holds; null if none does."""
     (condition, value), *others = cases

@@ -2,15 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Callable
-from functools import cache, reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.formats import FORMATS, MESSAGE_TYPES, Field
 from tellerline.functions import payloads
-from tellerline.functions.columns import first_match, translated
+from tellerline.functions.columns import any_of, first_match, translated
 from tellerline.statuses import Status
 
 
@@ -32,9 +31,9 @@ def decode_only(rows: DataFrame, *types: str) -> DataFrame:
     return decode(rows.where(may_be_of(*types)), types).where(is_of(*types))
 
 
-def all_messages(deliveries: DataFrame) -> DataFrame:
-    """One decoded row per message, readable or not."""
-    return _once_per_message(deliveries, decode)
+def all_messages(deliveries: DataFrame, types: tuple[str, ...] = MESSAGE_TYPES) -> DataFrame:
+    """One row per message, readable or not, with the fields of ``types`` decoded."""
+    return _once_per_message(deliveries, lambda rows: decode(rows, types))
 
 
 def messages_of(deliveries: DataFrame, *types: str, where: str = "true") -> DataFrame:
@@ -67,7 +66,7 @@ def is_of(*types: str) -> Column:
 def may_be_of(*types: str) -> Column:
     """A cheap test that every payload of one of ``types`` passes: it spells the name out, or uses escapes."""
     clues = [*(f'"{name}"' for name in types), "\\u00"]
-    return reduce(or_, map(F.col("payload").contains, clues))
+    return any_of(map(F.col("payload").contains, clues))
 
 
 def _once_per_message(deliveries: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:

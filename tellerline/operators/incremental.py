@@ -66,6 +66,10 @@ class MessageJob(ABC):
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.handle(batch))
 
+    def read(self) -> DataFrame:
+        """The job's result after all committed batches."""
+        return self.store.read(self.handled_table)
+
     def receipts(self, batch: Batch) -> Change:
         """The ids of the batch, for a job whose results do not name every message."""
         return Change(self.handled_table, batch.messages.select("message_id"))

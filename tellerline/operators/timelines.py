@@ -44,16 +44,16 @@ def sliding_sums(rows: DataFrame, key: str, time: str, row_id: str, **sums: Reac
     An ordinary key takes the difference of two running totals. A busy key's ranges would reach across its
     slices, so there each row adds its value to a level when it comes into reach and takes it away on leaving.
     """
-    rows = rows.withColumn("at", F.unix_micros(time))
-    ordering = Ordering(rows, [key], ["at", row_id])
+    rows = rows.withColumn("micros", F.unix_micros(time))
+    ordering = Ordering(rows, [key], ["micros", row_id])
     if not ordering.has_busy_keys:
-        return _sliding_by_difference(rows, key, sums).drop("at")
+        return _sliding_by_difference(rows, key, sums).drop("micros")
     busy = rows.where(ordering.is_busy())
     changes = busy.select(key, F.col(row_id).alias("source_id"), F.inline(_entries_and_exits(sums)))
     return (
         _sliding_by_difference(rows.where(~ordering.is_busy()), key, sums)
-        .unionByName(levels_at(busy, changes, key, ["at", row_id, "source_id"], list(sums)))
-        .drop("at")
+        .unionByName(levels_at(busy, changes, key, ["micros", row_id, "source_id"], list(sums)))
+        .drop("micros")
     )
 
 
@@ -79,7 +79,7 @@ def _along_one_line(
 
 def _sliding_by_difference(rows: DataFrame, key: str, sums: Mapping[str, Reach]) -> DataFrame:
     """Spark sums a frame that is bounded on both sides anew for every row, but extends one that only grows."""
-    by_time = Window.partitionBy(key).orderBy("at")
+    by_time = Window.partitionBy(key).orderBy("micros")
 
     def total_through(value: str, offset: int) -> Column:
         return F.coalesce(F.sum(value).over(by_time.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
@@ -95,7 +95,7 @@ def _entries_and_exits(sums: Mapping[str, Reach]) -> Column:
     def change(offset: int) -> Column:
         signs = {name: (offset == -reach.end) - (offset == 1 - reach.start) for name, reach in sums.items()}
         amounts = ((F.col(reach.value) * signs[name]).alias(name) for name, reach in sums.items())
-        return F.struct((F.col("at") + offset).alias("at"), *amounts)
+        return F.struct((F.col("micros") + offset).alias("micros"), *amounts)
 
     offsets = {offset for reach in sums.values() for offset in (-reach.end, 1 - reach.start)}
     return F.array(*map(change, sorted(offsets)))

@@ -7,6 +7,7 @@ moment it is known, turns into history at the age of three days and stops counti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerline.functions.columns import present
 from tellerline.functions.fraud import LOOKBACK_SPAN, RECENT_SPAN
 from tellerline.functions.money import AMOUNT, TOTAL, total
 from tellerline.functions.times import instant
@@ -19,11 +20,11 @@ _COUNTABLE = ["card_num", "time_stamp", "amount"]
 
 def recorded_spends(card_transactions: DataFrame) -> DataFrame:
     """Recorded card payments as spends. Declined attempts count too."""
-    return card_transactions.withColumnRenamed("transfer_value", "amount").select("id", *_COUNTABLE).dropna()
+    return card_transactions.withColumnRenamed("transfer_value", "amount").select("id", *_COUNTABLE).where(present(*_COUNTABLE))
 
 
 def message_spends(card_messages: DataFrame) -> DataFrame:
-    return card_messages.select(F.col("message_id").alias("id"), *_COUNTABLE).dropna()
+    return card_messages.select(F.col("message_id").alias("id"), *_COUNTABLE).where(present(*_COUNTABLE))
 
 
 def still_counts(now: int) -> Column:
@@ -44,7 +45,7 @@ def spending_at(spends: DataFrame, now: int) -> DataFrame:
 def spending_before(card_transactions: DataFrame) -> DataFrame:
     """The dated payments that name a card, each with the spending of that card strictly before it."""
     return sliding_sums(
-        card_transactions.dropna(subset=["card_num", "time_stamp"]),
+        card_transactions.where(present("card_num", "time_stamp")),
         "card_num",
         "time_stamp",
         "id",
@@ -66,7 +67,7 @@ def spending_on_arrival(
         {"at": F.lit(first).cast("bigint"), "source_id": F.col("card_num")}
     )
     ageing = _changes(earlier_spends.where(still_counts(first)), "id").where(F.col("at") > first)
-    arriving = _changes(counted.dropna(subset=_COUNTABLE), "message_id", _moment(F.unix_micros("arrived_at"), "message_id"))
+    arriving = _changes(counted.where(present(*_COUNTABLE)), "message_id", _moment(F.unix_micros("arrived_at"), "message_id"))
     changes = stacked([opening, ageing, arriving]).where(F.col("at") <= last)
     points = payments.withColumns({"at": F.unix_micros("arrived_at"), "turn": F.col("message_id")})
     return _as_totals(levels_at(points, changes, "card_num", ["at", "turn", "source_id"], SPENDING)).drop("at", "turn")

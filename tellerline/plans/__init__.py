@@ -1,8 +1 @@
 """Batch jobs. Each takes a session and a source of the bank's tables, and returns a DataFrame."""
-
-from importlib import resources
-
-
-def plain_sql(job: str) -> str:
-    """The result of ``job`` stated as straightforward DuckDB SQL over the bank's tables, to cross-check it."""
-    return (resources.files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, QUOTE, TRANSFER
 from tellerline.functions import fraud
+from tellerline.functions.columns import present
 from tellerline.functions.money import available_funds
 from tellerline.ledger.books import Books
 from tellerline.ledger.judging import check_cards, judge_as_stored
@@ -117,7 +118,7 @@ def _processed(
 ) -> DataFrame:
     books = Books(spark, source, output, settings, types=(message_type,))
     books.handle(books.opening.stream_messages)
-    return books.journal()
+    return books.read()
 
 
 def _scorable_payments(bank: Bank) -> DataFrame:
@@ -126,7 +127,7 @@ def _scorable_payments(bank: Bank) -> DataFrame:
         "message_id", "arrived_at", "card_num", "amount", "time_stamp", "cvc1", "cvc2", "location_code"
     )
     batch = Batch.of(pending, Scratch(bank.spark, "scoring"))
-    payments = batch.messages.dropna(subset=["card_num", "amount"])
+    payments = batch.messages.where(present("card_num", "amount"))
     payments = spending_on_arrival(payments, payments, recorded_spends(bank.card_transactions), batch.arrivals)
     cards = look_up(bank.cards, "accounts_id", bank.accounts, funds=available_funds())
     return look_up(payments, "card_num", cards, "card_num", funds="funds").where("funds <> 0")

@@ -72,6 +72,9 @@ class TableStore:
         with self.transaction(**notes) as transaction:
             transaction.write(*changes)
 
+    def holds(self, table: str) -> bool:
+        return any(table in commit.tables for commit in self.commits())
+
     def read(self, table: str, opening: DataFrame | None = None) -> DataFrame:
         """The table as of the last commit; ``opening`` stands in until it is first written."""
         parts = self._live_parts(table)
