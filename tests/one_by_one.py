@@ -21,6 +21,7 @@ REQUIRED = {
     "loan_payment": "loan_id account_id amount time_stamp status".split(),
     "stock": "ticker name price market_cap volume high low volatility percent_change timestamp status".split(),
 }
+MONEY = ("transaction", "card_transaction", "loan_payment")
 FAILED, SKIPPED = ("failed", None), ("skipped", None)
 DAY = timedelta(days=1)
 
@@ -92,18 +93,56 @@ def messages(folder):
     distinct = {row["message_id"]: row for row in rows(folder, "stream_messages")}
     for row in sorted(distinct.values(), key=lambda row: (row["arrived_at"], row["message_id"])):
         route, missing, fields = read_payload(row["payload"])
-        yield {**row, **fields, "route": route, "missing": missing}
+        yield {**row, **fields, "route": route, "missing": missing, "pending": missing == [] and fields["status"] == 0}
 
 
-def velocity(spends, now):
+def pending(folder, *types):
+    return [m for m in messages(folder) if m["pending"] and m["route"] in types]
+
+
+def amount_of(m):
+    return m.get("transfer_value", m.get("amount"))
+
+
+def total(values):
+    return sum(value for value in values if value is not None)
+
+
+def grouped(items, key):
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return groups
+
+
+def keyed(folder, table):
+    return {next(iter(row.values())): row for row in rows(folder, table)}
+
+
+def recorded_spends(folder):
+    spends = defaultdict(list)
+    for row in rows(folder, "card_transactions"):
+        spends[row["card_num"]].append((row["time_stamp"], row["transfer_value"]))
+    return spends
+
+
+def spending(spends, now):
+    """Return (recent, history, velocity)."""
     dated = [(at, value) for at, value in spends if at is not None and value is not None]
     recent = sum(value for at, value in dated if at > now - 3 * DAY)
     history = sum(value for at, value in dated if now - 33 * DAY <= at <= now - 3 * DAY)
-    return 0.0 if recent < 10 else 0.5 if history < 100 else 10 * float(recent) / float(history) - 1
+    return recent, history, 0.0 if recent < 10 else 0.5 if history < 100 else 10 * float(recent) / float(history) - 1
 
 
 def funds_of(account):
-    return account["balance"] - (account["credit_limit"] or 0)
+    return None if account.get("balance") is None else account["balance"] - (account["credit_limit"] or 0)
+
+
+def score_parts(m, funds, spends):
+    """Return (base score, what velocity adds)."""
+    base = 0.2 * (not (m["cvc1"] or m["cvc2"])) + float(m["transfer_value"]) / float(funds) + 0.6 * (m["location"] != "US")
+    looked_at = base > 0.3 or m["message_id"] % 1048576 * 2654435761 % 1000000 < 100000
+    return base, spending(spends, m["arrived_at"])[2] if looked_at else 0.0
 
 
 class OneByOne:
@@ -111,12 +150,8 @@ class OneByOne:
 
     def __init__(self, folder, types=tuple(REQUIRED), live=True):
         self.live = live
-        self.accounts = {row["id"]: row for row in rows(folder, "accounts")}
-        self.loans = {row["id"]: row for row in rows(folder, "loans")}
-        self.cards = {row["card_num"]: row for row in rows(folder, "cards")}
-        self.spends = defaultdict(list)
-        for row in rows(folder, "card_transactions"):
-            self.spends[row["card_num"]].append((row["time_stamp"], row["transfer_value"]))
+        self.accounts, self.loans, self.cards = (keyed(folder, table) for table in ("accounts", "loans", "cards"))
+        self.spends = recorded_spends(folder)
         self.results = [self.handle(m) for m in messages(folder) if types is None or m["route"] in types]
 
     def handle(self, m):
@@ -173,11 +208,9 @@ class OneByOne:
             return -4
         if funds_of(payer) == 0:
             return FAILED
-        score = (0.0 if presented else 0.2) + float(value) / float(funds_of(payer)) + 0.6 * (m["location"] != "US")
-        if score > 0.3 or m["message_id"] % 1048576 * 2654435761 % 1000000 < 100000:
-            score += velocity(self.spends[m["card_num"]], m["arrived_at"])
-        m["fraud_score"] = score
-        if score > 1:
+        base, velocity = score_parts(m, funds_of(payer), self.spends[m["card_num"]])
+        m["fraud_score"] = base + velocity
+        if m["fraud_score"] > 1:
             payer["active"] = not self.live
             return -8
         return self.move(payer, payee, value)
