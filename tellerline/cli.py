@@ -59,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--tables", required=True, help="folder with <table>.parquet for each of the bank's tables")
     fraud = shared.add_argument_group("fraud settings")
     for field in fields(FraudSettings):
-        fraud.add_argument(f"--{field.name.replace('_', '-')}", type=float, metavar="X", help=f"default {field.default}")
+        option = "--" + field.name.replace("_", "-")
+        fraud.add_argument(option, type=float, metavar="X", help=f"default {field.default}")
 
     parser = argparse.ArgumentParser("tellerline", description=__doc__)
     commands = parser.add_subparsers(required=True)

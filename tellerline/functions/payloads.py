@@ -51,7 +51,7 @@ def is_string(value: Column) -> Column:
 
 def integer(value: Column) -> Column:
     """A number without fraction or exponent."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", _digits(value).cast("bigint"))
 
 
 def code(value: Column) -> Column:
@@ -63,12 +63,12 @@ def code(value: Column) -> Column:
 
 def money(value: Column) -> Column:
     """A finite number, rounded to cents."""
-    return F.when(is_number(value), value.try_cast(AMOUNT))
+    return F.when(is_number(value), _digits(value).try_cast(AMOUNT))
 
 
 def figure(value: Column) -> Column:
-    """Any number, NaN and the infinities included."""
-    return F.when(is_number(value), value.try_cast("double"))
+    """Any number, NaN and the infinities included; Spark writes those in quotes."""
+    return F.when(is_number(value), F.btrim(_digits(value), F.lit('"')).cast("double"))
 
 
 def text(value: Column) -> Column:
@@ -80,6 +80,11 @@ def time(value: Column) -> Column:
     return F.regexp_extract(value.cast("string"), _TIME_PATTERN, 0).try_cast("timestamp")
 
 
+def _digits(number: Column) -> Column:
+    """Converting a number's text is several times faster than casting its variant."""
+    return F.to_json(number)
+
+
 def _only_item(parsed: Column, end_mark: Column) -> Column:
     whole = parsed["unparsed"].isNull() & (F.size(parsed["items"]) == 2) & end_mark.isNotNull()
     return F.when(whole, F.get(parsed["items"], 0))

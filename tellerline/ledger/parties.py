@@ -20,9 +20,8 @@ def with_parties(messages: DataFrame, bank: Bank, *types: str) -> DataFrame:
 
 
 def _transfer_parties(transfers: DataFrame, bank: Bank) -> DataFrame:
-    rows = look_up(
-        transfers, "payer_account", bank.accounts, payer_active=_active(), payer_user="users_id", funds=available_funds()
-    )
+    payer = {"payer_active": _active(), "payer_user": "users_id", "funds": available_funds()}
+    rows = look_up(transfers, "payer_account", bank.accounts, **payer)
     return look_up(rows, "payee_account", bank.accounts, payee_active=_active(), owed=F.lit(None).cast(TOTAL))
 
 
@@ -45,9 +44,8 @@ def _card_parties(payments: DataFrame, bank: Bank) -> DataFrame:
 def _loan_parties(payments: DataFrame, bank: Bank) -> DataFrame:
     """A loan cannot be paid on credit, so the funds are the plain balance."""
     balance = F.col("balance").cast(TOTAL)
-    rows = look_up(
-        payments, "payer_account", bank.accounts, payer_active=_active(), payer_type="account_type", funds=balance
-    )
+    payer = {"payer_active": _active(), "payer_type": "account_type", "funds": balance}
+    rows = look_up(payments, "payer_account", bank.accounts, **payer)
     return look_up(rows, "loan_id", bank.loans, payee_active=_active(), owed=-balance)
 
 

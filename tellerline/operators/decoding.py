@@ -12,6 +12,8 @@ from tellerline.functions import payloads
 from tellerline.functions.columns import any_of, first_match, translated
 from tellerline.statuses import Status
 
+_IDENTITY = ["message_id", "arrived_at"]
+
 
 def decode(rows: DataFrame, types: tuple[str, ...] = MESSAGE_TYPES) -> DataFrame:
     """Add what each row's ``payload`` says; ``rows`` may be a stream.
@@ -78,8 +80,8 @@ def _once_per_message(deliveries: DataFrame, read: Callable[[DataFrame], DataFra
     rows = deliveries.select("message_id", "arrived_at", "payload")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() > cores:
-        return read(rows).dropDuplicates(["message_id"])
-    return read(rows.repartition(cores, "message_id").distinct())
+        return read(rows).dropDuplicates(_IDENTITY)
+    return read(rows.repartition(cores, "message_id").dropDuplicates(_IDENTITY))
 
 
 def _computed_once(value: Column) -> Column:

@@ -4,63 +4,68 @@ Each runs until its answer is certain, with no cap on the number of passes. Ever
 aggregate, so a node with a large share of the edges is spread over tasks like any busy join key.
 """
 
-import math
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.operators.lookups import look_up, splittable, stacked
 from tellerline.settings import MIN_SLICE_ROWS
 from tellerline.sources.scratch import Scratch, kept
 
+_HOPS_PER_MERGE = 4
 _RANK_STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with its ``component``, which is named after one of its nodes. Direction is ignored.
 
-    In each pass every node joins the neighbour that comes first in a pseudo-random order, and the graph is
+    In each pass every node joins a nearby node that comes earlier in a pseudo-random order, and the graph is
     contracted. It shrinks by a constant share each time, however long its chains are, and a component drops
     out as soon as it is a single node.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
         merges = []
         for number in count():
-            merges.append(scratch.keep(_first_neighbours(edges, number)))
-            for end in ("source", "target"):
-                edges = look_up(edges, end, merges[-1], "node", merged="component").drop(end).withColumnRenamed("merged", end)
-            ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-            edges = scratch.keep(edges.where("source <> target").select(*ends).distinct())
+            first = scratch.keep(_first_neighbours(edges, number))
+            merges.append(scratch.keep(reduce(_followed, [first] * _HOPS_PER_MERGE)))
+            edges = scratch.keep(_contracted(edges, merges[-1]))
             if edges.isEmpty():
-                break
-        components = merges.pop()
-        for earlier in reversed(merges):
-            followed = look_up(earlier, "component", components, "node", later="component")
-            components = followed.select("node", F.coalesce("later", "component").alias("component"))
-        return kept(components)
+                return kept(reduce(lambda later, earlier: _followed(earlier, later), reversed(merges)))
 
 
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Every ``node`` with its ``rank``, each within the relative ``tolerance``. Edges have a positive ``weight``.
 
-    What nodes without outgoing edges would hand to everyone only scales the result, so it is left out and the
-    ranks are scaled to sum to 1 at the end. Every node starts with one unit ``in_flight``, and its ``rank``
-    collects what comes by; ranks are final once too little is in flight to matter.
+    Every node starts with one unit, and its rank sums what reaches it over paths of any length. Each pass adds
+    the paths that are some steps longer. Once no node gains more than ``tolerance`` times what the first pass
+    gave it, the same bound holds for all later gains together. What nodes without outgoing edges would hand to
+    everyone only scales the result, so it is left out and the ranks are scaled to sum to 1 instead.
     """
     with Scratch(edges.sparkSession, "page-rank") as scratch:
-        nodes = scratch.keep(_senders(edges))
-        shares = scratch.keep(_shares(edges, nodes))
-        start = nodes.select("node", "shards", F.lit(1.0).alias("rank"))
-        # Paths longer than this add next to nothing to any rank, which bounds what is still to come.
-        longest_path = math.log(max(nodes.count(), 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
-        unsettled = (F.col("shards") > 0) & (F.col("in_flight") > tolerance / 2 * (1 + F.col("rank") / longest_path))
-        ranks = start.withColumn("in_flight", F.lit(1.0))
-        while not ranks.where(unsettled).isEmpty():
+        ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        nodes = scratch.keep(ends.groupBy("node").agg(F.sum("weight").alias("sent"), F.count("weight").alias("edges")))
+        has_hubs = not nodes.where(F.col("edges") > MIN_SLICE_ROWS.value(edges.sparkSession)).isEmpty()
+        share = (damping * F.col("weight") / F.col("sent")).alias("share")
+        shares = scratch.keep(look_up(edges, "source", nodes, "node", sent="sent").select("source", "target", share))
+
+        def passed_on(gains: DataFrame) -> DataFrame:
+            sent = shares.join(splittable(gains) if has_hubs else gains, F.expr("source = node"))
+            return sent.selectExpr("target AS node", "gain * share AS gain")
+
+        first = units = nodes.selectExpr("node", "1D AS gain")
+        for _ in range(_RANK_STEPS_PER_PASS - 1):
+            first = _summed(passed_on(first).union(units))
+        passes = [scratch.keep(_summed(first))]
+        negligible = passes[0].select("node", (tolerance * F.col("gain")).alias("negligible"))
+        while not passes[-1].join(negligible, "node").where("gain > negligible").isEmpty():
+            gains = passes[-1]
             for _ in range(_RANK_STEPS_PER_PASS):
-                ranks = _pass_on(ranks, start, shares, damping)
-            ranks = scratch.keep(ranks)
-        return kept(ranks.select("node", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("rank")))
+                gains = _summed(passed_on(gains))
+            passes.append(scratch.keep(gains))
+        ranks = _summed(stacked(passes))
+        return kept(ranks.select("node", (F.col("gain") / ranks.agg(F.sum("gain")).scalar()).alias("rank")))
 
 
 def earliest_reach(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(str(seed)))
 
     first = F.when(priority("source") < priority("target"), F.col("source")).otherwise(F.col("target"))
@@ -108,27 +113,17 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
 
 
-def _senders(edges: DataFrame) -> DataFrame:
-    """Every node with the weight that it ``sent``, and the number of ``shards`` that its edges are spread over."""
-    shards = F.ceil(F.count("weight") / MIN_SLICE_ROWS.value(edges.sparkSession))
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    return ends.groupBy("node").agg(F.sum("weight").alias("sent"), shards.alias("shards"))
+def _followed(merge: DataFrame, next_merge: DataFrame) -> DataFrame:
+    """Where each node of ``merge`` ends up after ``next_merge``."""
+    both = look_up(merge, "component", next_merge, "node", later="component")
+    return both.selectExpr("node", "coalesce(later, component) AS component")
 
 
-def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    return look_up(edges, "source", nodes, "node", sent="sent", shards="shards").selectExpr(
-        "source AS node", "pmod(xxhash64(target), shards) AS shard", "target", "weight / sent AS share"
-    )
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    edges = look_up(edges, "source", merge, "node", one_end="component")
+    edges = look_up(edges, "target", merge, "node", other_end="component").where("one_end <> other_end")
+    return edges.selectExpr("least(one_end, other_end) AS source", "greatest(one_end, other_end) AS target").distinct()
 
 
-def _pass_on(ranks: DataFrame, start: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    share = damping * F.col("share")
-    return (
-        ranks.where("shards > 0")
-        .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .join(shares, ["node", "shard"])
-        .select(F.col("target").alias("node"), *((share * F.col(name)).alias(name) for name in ("rank", "in_flight")))
-        .unionByName(start, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in ("rank", "in_flight", "shards")))
-    )
+def _summed(gains: DataFrame) -> DataFrame:
+    return gains.groupBy("node").agg(F.sum("gain").alias("gain"))

@@ -41,7 +41,9 @@ def movements(bank: Bank, find_card_payers: bool = True) -> DataFrame:
         "date_time AS moved_at",
         "status",
     )
-    return stacked([transfers, with_card_payer(card_payments, bank) if find_card_payers else card_payments, loan_payments])
+    if find_card_payers:
+        card_payments = with_card_payer(card_payments, bank)
+    return stacked([transfers, card_payments, loan_payments])
 
 
 def moved_money() -> Column:

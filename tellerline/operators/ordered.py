@@ -100,27 +100,30 @@ class Ordering:
         """Whether a row's key, or the value of other ``keys`` in its place, is cut into slices."""
         return F.xxhash64(*(keys or self.keys)).isin(sorted({cut[0] for cut in self._cuts}))
 
-    def slice_number(self, *keys: ColumnOrName) -> Column:
-        """A number that rises from slice to slice of a busy key; null for other keys."""
-        if not self._cuts:
-            return F.lit(None).cast("int")
-        as_text = json.dumps([dict(zip(self._cut_type.names, cut)) for cut in self._cuts])
-        cuts, position = F.from_json(F.lit(as_text), ArrayType(self._cut_type)), self._position(keys or self.keys)
-        halvings = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(self._cuts).bit_length()))))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-        return F.when(self.is_busy(*keys), F.aggregate(halvings, F.lit(0), advance))
+    def with_slice(self, rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        """Add ``slice``, a number that rises from slice to slice of a busy key and is null for other keys.
+
+        It is the number of cuts up to the row, found by a binary search with one projection per halving.
+        """
+        busy = self.is_busy(*keys)
+        rows = rows.withColumns({"position": F.when(busy, self._position(keys or self.keys)), "slice": F.when(busy, 0)})
+        for stride in (1 << bit for bit in reversed(range(len(self._cuts).bit_length()))):
+            midpoints = [dict(zip(self._cut_type.names, cut)) for cut in self._cuts[stride - 1 :: 2 * stride]]
+            midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), ArrayType(self._cut_type)), "slice")
+            rows = rows.withColumn("slice", 2 * F.col("slice") + F.when(midpoint <= F.col("position"), 1).otherwise(0))
+        return rows.drop("position")
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add ``folds`` to ``rows``, which need not be the sampled ones. Rows of busy keys are computed twice."""
+        """Add ``folds`` to ``rows``, which need not be the sampled ones. Rows of busy keys are computed twice.
+
+        With busy keys the result keeps the column ``slice``, so that a further call needs no new shuffle.
+        """
         if not self._cuts:
             by_key = Window.partitionBy(*self.keys).orderBy(*self.order)
-            nothing = F.lit(None)
-            return rows.withColumns({name: fold.combined(nothing, fold.in_slice(by_key)) for name, fold in folds.items()})
+            folded = rows.withColumns({name: fold.in_slice(by_key) for name, fold in folds.items()})
+            return folded.withColumns({name: fold.combined(F.lit(None), F.col(name)) for name, fold in folds.items()})
 
-        sliced = rows.withColumn("slice", self.slice_number())
+        sliced = rows if "slice" in rows.columns else self.with_slice(rows)
         by_slice = Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
         carried = self._carried(sliced.where(self.is_busy()), folds)
         own_slice = (F.col("slice") == F.col("slice_number")) & (_tuple(self.keys) == F.col("slice_key"))
@@ -129,7 +132,7 @@ class Ordering:
             sliced.withColumns({name: fold.in_slice(by_slice) for name, fold in folds.items()})
             .join(F.broadcast(carried), own_slice, "left")
             .withColumns({name: fold.combined(F.col(f"carried_{name}"), F.col(name)) for name, fold in folds.items()})
-            .drop("slice", *carried.columns)
+            .drop(*carried.columns)
         )
 
     def _carried(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
@@ -169,11 +172,8 @@ def with_rank(rows: DataFrame, name: str, score: str, *identity: ColumnOrName) -
     ordering = Ordering(rows, [F.isnull(score)], [-F.col(score), *identity])
     numbered = ordering.annotate(rows, place=sum_so_far(F.lit(1)), score_above=last_before(score))
     tie_start = F.when(~F.col(score).eqNullSafe(F.col("score_above")), F.col("place"))
-    return (
-        ordering.annotate(numbered, earlier_start=last_before(tie_start))
-        .withColumn(name, F.coalesce(tie_start, "earlier_start"))
-        .drop("place", "score_above", "earlier_start")
-    )
+    ranked = ordering.annotate(numbered, earlier_start=last_before(tie_start))
+    return ranked.select(*rows.columns, F.coalesce(tie_start, "earlier_start").alias(name))
 
 
 def _up_to(rows: WindowSpec, end: int) -> WindowSpec:
@@ -181,7 +181,7 @@ def _up_to(rows: WindowSpec, end: int) -> WindowSpec:
 
 
 def _added(first: Column, second: Column) -> Column:
-    return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
+    return F.coalesce(first + second, first, second, F.lit(0))
 
 
 def _tuple(values: Sequence[Column]) -> Column:

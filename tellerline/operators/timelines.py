@@ -62,11 +62,8 @@ def with_run_start(events: DataFrame, key: str, time: str, row_id: str, max_gap:
     ordering = Ordering(events, [key], [time, row_id])
     marked = ordering.annotate(events, time_before=last_before(time))
     opening = F.when(F.isnull("time_before") | (span("time_before", time) > max_gap), F.col(time))
-    return (
-        ordering.annotate(marked, earlier_opening=last_before(opening))
-        .withColumn("started_at", F.coalesce(opening, "earlier_opening"))
-        .drop("time_before", "earlier_opening")
-    )
+    runs = ordering.annotate(marked, earlier_opening=last_before(opening))
+    return runs.select(*events.columns, F.coalesce(opening, "earlier_opening").alias("started_at"))
 
 
 def _along_one_line(
@@ -84,17 +81,21 @@ def _sliding_by_difference(rows: DataFrame, key: str, sums: Mapping[str, Reach])
     def total_through(value: str, offset: int) -> Column:
         return F.coalesce(F.sum(value).over(by_time.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    return rows.withColumns(
-        {name: total_through(value, end) - total_through(value, start - 1) for name, (value, start, end) in sums.items()}
-    )
+    def within(reach: Reach) -> Column:
+        return total_through(reach.value, reach.end) - total_through(reach.value, reach.start - 1)
+
+    return rows.withColumns({name: within(reach) for name, reach in sums.items()})
 
 
 def _entries_and_exits(sums: Mapping[str, Reach]) -> Column:
     """For each moment at which a row enters or leaves some of the sums, what it adds to each."""
 
+    def added(reach: Reach, offset: int) -> Column:
+        value = F.col(reach.value)
+        return {-reach.end: value, 1 - reach.start: -value}.get(offset, F.lit(None))
+
     def change(offset: int) -> Column:
-        signs = {name: (offset == -reach.end) - (offset == 1 - reach.start) for name, reach in sums.items()}
-        amounts = ((F.col(reach.value) * signs[name]).alias(name) for name, reach in sums.items())
+        amounts = (added(reach, offset).alias(name) for name, reach in sums.items())
         return F.struct((F.col("micros") + offset).alias("micros"), *amounts)
 
     offsets = {offset for reach in sums.values() for offset in (-reach.end, 1 - reach.start)}

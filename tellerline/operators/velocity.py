@@ -15,16 +15,16 @@ from tellerline.operators.lookups import matching, stacked
 from tellerline.operators.timelines import Reach, levels_at, sliding_sums
 
 SPENDING = ("recent_spend", "history_spend")
-_COUNTABLE = ["card_num", "time_stamp", "amount"]
 
 
 def recorded_spends(card_transactions: DataFrame) -> DataFrame:
     """Recorded card payments as spends. Declined attempts count too."""
-    return card_transactions.withColumnRenamed("transfer_value", "amount").select("id", *_COUNTABLE).where(present(*_COUNTABLE))
+    spends = card_transactions.selectExpr("id", "card_num", "time_stamp", "transfer_value AS amount")
+    return spends.where(_countable())
 
 
 def message_spends(card_messages: DataFrame) -> DataFrame:
-    return card_messages.select(F.col("message_id").alias("id"), *_COUNTABLE).where(present(*_COUNTABLE))
+    return card_messages.selectExpr("message_id AS id", "card_num", "time_stamp", "amount").where(_countable())
 
 
 def still_counts(now: int) -> Column:
@@ -67,12 +67,17 @@ def spending_on_arrival(
         {"at": F.lit(first).cast("bigint"), "source_id": F.col("card_num")}
     )
     ageing = _changes(earlier_spends.where(still_counts(first)), "id").where(F.col("at") > first)
-    arriving = _changes(counted.where(present(*_COUNTABLE)), "message_id", _moment(F.unix_micros("arrived_at"), "message_id"))
+    on_arrival = _moment(F.unix_micros("arrived_at"), "message_id")
+    arriving = _changes(counted.where(_countable()), "message_id", known=on_arrival)
     changes = stacked([opening, ageing, arriving]).where(F.col("at") <= last)
     points = payments.withColumns({"at": F.unix_micros("arrived_at"), "turn": F.col("message_id")})
     return _as_totals(levels_at(points, changes, "card_num", ["at", "turn", "source_id"], SPENDING)).drop("at", "turn")
 
 
+def _countable() -> Column:
+    return present("card_num", "time_stamp", "amount")
+
+
 def _changes(spends: DataFrame, spend_id: str, known: Column | None = None) -> DataFrame:
     """The moments at which a spend changes the two sums: as it ages, and when it becomes ``known``."""
     amount, nothing = F.col("amount"), F.lit(None).cast(AMOUNT)

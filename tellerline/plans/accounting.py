@@ -37,7 +37,8 @@ def outcome_summary(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("kind", "status", F.to_date("moved_at").alias("record_day"))
         .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"))
     )
-    siblings = Window.partitionBy("detail", F.expr("IF(detail > 1, kind, NULL)"), F.expr("IF(detail > 2, status, NULL)"))
+    parent = F.expr("IF(detail > 1, kind, NULL)"), F.expr("IF(detail > 2, status, NULL)")
+    siblings = Window.partitionBy("detail", *parent)
     share = F.when(F.expr("detail > 0"), F.col("row_count") / F.sum("row_count").over(siblings)).otherwise(1.0)
     # The row without a kind makes sure of a grand total even if nothing was recorded.
     return (
@@ -64,8 +65,10 @@ def account_statements(spark: SparkSession, source: Source) -> DataFrame:
         posted_so_far=sum_so_far("amount"),
         posted_overall=sum_overall("amount"),
     )
-    balance_after = F.expr("balance - (posted_overall - posted_so_far)").cast(TOTAL).alias("balance_after")
-    return statements.select("account_id", "line_no", "kind", "movement_id", "leg", "posted_at", "amount", balance_after)
+    balance_after = F.expr("balance - (posted_overall - posted_so_far)").cast(TOTAL)
+    return statements.withColumn("balance_after", balance_after).select(
+        "account_id", "line_no", "kind", "movement_id", "leg", "posted_at", "amount", "balance_after"
+    )
 
 
 def monthly_balance_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -73,7 +73,8 @@ def dormant_accounts(spark: SparkSession, source: Source, as_of: datetime = DEFA
     accounts = bank.accounts.join(activity, "id", "left")
     recent = (F.col("last_activity_at") >= instant(now - DORMANT_AFTER)).eqNullSafe(True)
     busy_owners = splittable(accounts.groupBy("users_id").agg(F.bool_or(recent).alias("busy")))
-    return look_up(accounts.where(F.col("active") & ~recent), "users_id", busy_owners, "users_id", busy="busy").selectExpr(
+    dormant = accounts.where(F.col("active") & ~recent)
+    return look_up(dormant, "users_id", busy_owners, "users_id", busy="busy").selectExpr(
         "id AS account_id", "users_id", "balance", "last_activity_at", "busy IS TRUE AS owner_busy_elsewhere"
     )
 

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, MONEY_TYPES, TRANSFER
@@ -51,7 +51,8 @@ def overdraft_audit(spark: SparkSession, source: Source) -> DataFrame:
     funds = bank.accounts.select(F.col("id").alias("account_id"), available_funds().alias("funds")).dropna()
     newest_first = Ordering(dated, ["account_id"], [-F.unix_micros("posted_at"), "movement_id"])
     steps = (
-        newest_first.annotate(dated.join(funds, "account_id"), undone=sum_so_far("amount"), next_at=last_before("posted_at"))
+        dated.join(funds, "account_id")
+        .transform(newest_first.annotate, undone=sum_so_far("amount"), next_at=last_before("posted_at"))
         .where("posted_at IS DISTINCT FROM next_at")
         .withColumn("shortfall", F.expr("undone - amount - funds").cast(TOTAL))
     )
@@ -95,7 +96,8 @@ def skipped_message_reconciliation(spark: SparkSession, source: Source) -> DataF
     bank = Bank(spark, source)
     identity = F.struct("message_type", *_PARTIES, "amount", "time_stamp").alias("identity")
     skipped = messages_of(bank.stream_messages, *MONEY_TYPES, where="complete AND NOT pending")
-    claims = kept(skipped.select("message_id", "message_type", F.col("message_status").alias("claimed_status"), identity))
+    claimed_status = F.col("message_status").alias("claimed_status")
+    claims = kept(skipped.select("message_id", "message_type", claimed_status, identity))
     recorded = movements(bank, find_card_payers=False).withColumns(
         {"message_type": translated("kind", _MESSAGE_TYPES), "time_stamp": F.col("moved_at")}
     )
@@ -147,7 +149,7 @@ def table_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _describe(bank: Bank, link: Link) -> list:
+def _describe(bank: Bank, link: Link) -> list[Column]:
     return [
         F.lit(f"{link.table}.{link.column}").alias("link_name"),
         F.lit(link.target).alias("target"),

@@ -31,8 +31,11 @@ class MessageWarehouse:
 
     def load(self, path: str) -> None:
         """Load the JSON-lines files at ``path``, which must hold whole days."""
-        messages = all_messages(read_message_files(self.spark, path)).withColumns(
-            {"arrival_day": F.to_date("arrived_at"), "payload": F.when(~F.col("complete"), F.col("payload"))}
+        messages = (
+            all_messages(read_message_files(self.spark, path))
+            .withColumn("arrival_day", F.to_date("arrived_at"))
+            .withColumn("complete", F.expr("complete AND arrived_at IS NOT NULL"))
+            .withColumn("payload", F.expr("IF(complete, NULL, payload)"))
         )
         with Scratch(self.spark, "backfill") as scratch:
             messages = scratch.keep(messages)
@@ -69,4 +72,5 @@ class MessageWarehouse:
 
 
 def _by_day(table: str, messages: DataFrame, *columns: str) -> Change:
-    return Change(table, messages.select("message_id", "arrived_at", *columns, "arrival_day"), partition_by=["arrival_day"])
+    rows = messages.select("message_id", "arrived_at", *columns, "arrival_day")
+    return Change(table, rows, partition_by=["arrival_day"])

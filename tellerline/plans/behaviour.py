@@ -11,7 +11,7 @@ from tellerline.functions.columns import present
 from tellerline.functions.fraud import abroad, in_person
 from tellerline.functions.money import ratio, total
 from tellerline.operators.movements import movements
-from tellerline.operators.ordered import with_rank
+from tellerline.operators.ordered import Ordering, sum_so_far
 from tellerline.sources.scratch import kept
 from tellerline.sources.tables import Bank, Source
 from tellerline.statuses import accepted
@@ -38,7 +38,8 @@ def card_spending_segments(spark: SparkSession, source: Source, segments: int =
             F.avg(abroad().cast("int")).alias("abroad_share"),
         )
     )
-    habits = _standardised(cards, [F.log("payments"), F.log("mean_value"), F.col("in_person_share"), F.col("abroad_share")])
+    features = [F.log("payments"), F.log("mean_value"), F.col("in_person_share"), F.col("abroad_share")]
+    habits = _standardised(cards, features)
     segments = len(cards.select(habits).distinct().take(segments))
     if segments < 2:
         return cards.withColumn("segment", F.lit(0))
@@ -70,7 +71,8 @@ def unusual_account_behaviour(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("score", F.round(sum(map(F.col, surprises)), 6))
         .drop("baseline_days", *DAY_PARTS)
     )
-    return with_rank(scored, "unusual_rank", "score", "account_id", F.unix_date("day"))
+    ranking = Ordering(scored, [F.isnull("score")], [-F.col("score"), "account_id", F.unix_date("day")])
+    return ranking.annotate(scored, unusual_rank=sum_so_far(F.lit(1))).select(*scored.columns, "unusual_rank")
 
 
 def _standardised(rows: DataFrame, features: list[Column]) -> Column:

@@ -1,19 +1,21 @@
 """The stream's load, delay and hot spots, for sizing the cluster that consumes it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.formats import MESSAGE_TYPES
 from tellerline.functions.times import HOUR, SECOND, span
 from tellerline.operators.decoding import pending_messages
+from tellerline.operators.lookups import stacked
 from tellerline.plans.estimates import QUANTILE_ACCURACY
 from tellerline.sources.scratch import kept
 from tellerline.sources.tables import Bank, Source
 
 LAG_PERCENTILES = (50, 95, 99)
 HOURS_PER_WEEK = 168
-# The weight of the same hour one, two, three and four weeks earlier in a forecast.
-WEEK_WEIGHTS = (0.34, 0.26, 0.22, 0.18)
+TRAINING_WEEKS = 4
+
+_HOUR_SECONDS = HOUR // SECOND
 
 
 def approx_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,38 +55,35 @@ def approx_hot_partition_keys(spark: SparkSession, source: Source, min_share: fl
 def message_volume_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Forecast the stream's last 168 hours from the weeks before them, beside the counts that really came.
 
-    An hour's share of its week is a weighted mean over the last four weeks, which smooths out noise. The size of
-    the week is that of the latest one, which follows growth.
+    An hour's share of its week is the median over the last four weeks, which ignores a single burst or outage.
+    The size of the week is that of the latest one, which follows growth.
     """
     hourly = kept(
         Bank(spark, source)
-        .stream_messages.groupBy(F.date_trunc("hour", "arrived_at").alias("hour"))
+        .stream_messages.groupBy(F.floor(F.unix_seconds("arrived_at") / _HOUR_SECONDS).alias("hour"))
         .agg(F.count_distinct("message_id").alias("messages"))
     )
-    last_hour = hourly.agg(F.max("hour").alias("last_hour")).dropna()
-    age = (span("hour", last_hour.scalar()) / HOUR).cast("bigint")
-    placed = hourly.select(
-        "messages", F.floor(age / HOURS_PER_WEEK).cast("int").alias("week"), (age % HOURS_PER_WEEK).alias("slot")
-    )
-    weeks = (
-        placed.where(F.col("week").between(1, len(WEEK_WEIGHTS)))
-        .groupBy("week")
-        .agg(F.sum("messages").alias("size"))
-        .withColumn("weight", F.element_at(F.lit(list(WEEK_WEIGHTS)), F.col("week")))
-    )
-    scale = weeks.agg(F.sum(F.expr("IF(week = 1, size, 0)")) / F.sum("weight")).scalar()
-    slots = (
-        placed.join(weeks, "week", "left")
-        .groupBy("slot")
-        .agg(
-            F.sum(F.expr("IF(week = 0, messages, 0)")).alias("actual"),
-            F.sum(F.expr("weight * messages / size")).alias("share"),
-        )
-    )
-    hour_start = F.timestamp_micros(F.unix_micros("last_hour") - F.col("slot") * HOUR).alias("hour_start")
+    last_hour = hourly.agg(F.max("hour").alias("last_hour"))
+    test_hours = F.sequence(F.col("last_hour") - HOURS_PER_WEEK + 1, "last_hour")
+    weeks_back = F.floor((last_hour.scalar() - F.col("hour")) / HOURS_PER_WEEK)
+    hours = stacked([hourly, last_hour.select(F.explode(test_hours).alias("hour"))]).withColumn("week", weeks_back)
+
+    def messages_in(week: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("week") == week, F.col("messages"))), F.lit(0))
+
+    by_week = F.array(*(messages_in(week + 1) for week in range(TRAINING_WEEKS)))
+    hour_start = F.timestamp_seconds((F.col("hour") + F.col("week") * HOURS_PER_WEEK) * _HOUR_SECONDS)
     return (
-        last_hour.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
-        .join(slots, "slot", "left")
-        .select(hour_start, "actual", (F.col("share") * scale).alias("forecast"))
-        .fillna(0)
+        hours.groupBy(hour_start.alias("hour_start"))
+        .agg(messages_in(0).alias("actual"), by_week.alias("earlier"))
+        .withColumn("week_sizes", hours.agg(by_week).scalar())
+        .withColumn("share", _median(F.zip_with("earlier", "week_sizes", F.try_divide)))
+        .selectExpr("hour_start", "actual", "coalesce(share * week_sizes[0], 0) AS forecast")
     )
+
+
+def _median(values: Column) -> Column:
+    """The median of an array's non-null values."""
+    ordered = F.sort_array(F.array_compact(values))
+    middle = (F.size(ordered) - 1) / 2
+    return (F.get(ordered, F.floor(middle)) + F.get(ordered, F.ceil(middle))) / 2

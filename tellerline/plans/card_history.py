@@ -24,8 +24,8 @@ class CardHistory:
         earlier = [c for c in self.store.commits() if c.notes["lowest_id"] <= high and low <= c.notes["highest_id"]]
         if earlier:
             increment = increment.join(self.store.read_commits(_TABLE, earlier), "id", "left_anti")
-        by_day = Change(_TABLE, increment.withColumn("payment_day", F.to_date("time_stamp")), partition_by=["payment_day"])
-        self.store.commit(by_day, lowest_id=low, highest_id=high)
+        dated = increment.withColumn("payment_day", F.to_date("time_stamp"))
+        self.store.commit(Change(_TABLE, dated, partition_by=["payment_day"]), lowest_id=low, highest_id=high)
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """All payments, or those of a range of days, for which no other day's files are opened."""

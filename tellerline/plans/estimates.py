@@ -63,7 +63,7 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def quantile(place: int) -> Column:
-        """The sketch holds doubles, which can round the very largest amounts out of range."""
+        """The sketch holds doubles, which can push the very largest amounts out of range."""
         return F.greatest("min_amount", F.least(F.col("quantiles")[place].cast(TOTAL), "max_amount")).cast(AMOUNT)
 
     quantiles = (quantile(place).alias(f"p{percent}") for place, percent in enumerate(AMOUNT_PERCENTILES))

@@ -15,7 +15,6 @@ from tellerline.operators.movements import labelled_payments
 from tellerline.operators.timelines import Reach, sliding_sums
 from tellerline.sources.scratch import kept
 from tellerline.sources.tables import Bank, Source
-from tellerline.statuses import declined
 
 DEFAULT_TRAINING_END = datetime(2025, 3, 1, tzinfo=UTC)
 NIGHT_ENDS_AT = 6
@@ -25,7 +24,6 @@ _CARD_HISTORY = {
     "tries_in_hour": Reach("one", -HOUR, -1),
     "tries_in_day": Reach("one", -DAY, -1),
     "tries_in_month": Reach("one", -30 * DAY, -1),
-    "declines_in_day": Reach("was_declined", -DAY, -1),
     "abroad_in_month": Reach("abroad", -30 * DAY, -1),
     "size_in_month": Reach("size", -30 * DAY, -1),
 }
@@ -36,7 +34,7 @@ _SIZE_UNIT = 1000
 def fraud_classifier(spark: SparkSession, source: Source, training_end: datetime = DEFAULT_TRAINING_END) -> DataFrame:
     """Train a logistic regression on labelled payments before ``training_end`` and score all payments from then on.
 
-    A payment is described by its own fields and its card's earlier payments, never by its own status or label.
+    A payment is described by its own fields and its card's earlier payments, never by a status or label.
     """
     bank, features = Bank(spark, source), _features()
     described = kept(
@@ -57,7 +55,6 @@ def _with_card_history(payments: DataFrame) -> DataFrame:
     payments = payments.withColumns(
         {
             "one": F.lit(1),
-            "was_declined": declined().cast("int"),
             "abroad": fraud.abroad().cast("int"),
             "size": (size * _SIZE_UNIT).cast("int"),
         }
@@ -81,7 +78,6 @@ def _features() -> dict[str, Column]:
         "refund": (F.col("transfer_value") < 0).eqNullSafe(True),
         "hourly_burst": F.log1p(F.col("tries_in_hour") / (1 + tries / 30)),
         "daily_burst": F.log1p(F.col("tries_in_day") / (1 + tries / 30)),
-        "declined_lately": F.col("declines_in_day") / (F.col("tries_in_day") + 1),
         "card_use": F.log1p(tries),
     }
 
@@ -93,4 +89,5 @@ def _fitted_log_odds(examples: DataFrame, features: list[str]) -> Column:
         return F.lit(math.log((frauds + 1) / (others + 1)))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     model = LogisticRegression(regParam=2 / (frauds + others)).fit(vectors)
-    return model.intercept + sum(float(weight) * F.col(name) for weight, name in zip(model.coefficients.toArray(), features))
+    weights = model.coefficients.toArray().tolist()
+    return model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, features))

@@ -16,9 +16,11 @@ from tellerline.statuses import Status, accepted, flagged, has_status
 
 
 def fraud_alert_outbox(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Add a notice to the table ``alerts`` in ``output`` for each flagged payment that has none yet; return them all."""
+    """Write a notice to the outbox, the table ``alerts`` in ``output``, for each flagged payment that has none."""
     bank, store = Bank(spark, source), TableStore(spark, output)
-    stopped = bank.card_transactions.where(flagged()).withColumnsRenamed({"id": "payment_id", "transfer_value": "amount"})
+    stopped = bank.card_transactions.where(flagged()).selectExpr(
+        "id AS payment_id", "card_num", "transfer_value AS amount", "time_stamp", "memo"
+    )
     if store.holds(ALERTS):
         stopped = stopped.join(store.read(ALERTS), "payment_id", "left_anti")
     stopped = look_up(with_card_payer(stopped, bank), "payer_account", bank.accounts, payer_user="users_id")

@@ -7,7 +7,7 @@ from tellerline.functions.columns import present
 from tellerline.functions.money import total
 from tellerline.functions.times import DAY, period, span
 from tellerline.operators.graphs import connected_components
-from tellerline.operators.lookups import look_up, splittable, stacked
+from tellerline.operators.lookups import look_up, matching, splittable, stacked
 from tellerline.operators.movements import labelled_payments, with_card_payer
 from tellerline.sources.scratch import kept
 from tellerline.sources.tables import Bank, Source
@@ -30,71 +30,69 @@ def fraud_ring_discovery(spark: SparkSession, source: Source) -> DataFrame:
     such ties and is named after its lowest account. ``role`` is account, card, merchant or collector.
     """
     bank = Bank(spark, source)
-    payments = with_card_payer(labelled_payments(bank.card_transactions, bank), bank)
-    payments = payments.withColumnRenamed("payer_account", "account").where(present("account", "time_stamp"))
-    cards = kept(
-        payments.where("is_fraud")
-        .groupBy("account", "card_num")
-        .agg(
-            F.count("*").alias("frauds"),
-            total("transfer_value").alias("fraud_value"),
-            F.min("time_stamp").alias("first_fraud_at"),
-            F.max("time_stamp").alias("last_fraud_at"),
-        )
-    )
-    ties = kept(_ties(stacked([_merchant_visits(payments), _transfer_visits(bank, cards), _owner_visits(bank, cards)])))
+    frauds = kept(_confirmed_frauds(bank))
+    meetings = [_at_merchants(bank, frauds), _at_collectors(bank, frauds), _at_owners(bank, frauds)]
+    ties = kept(stacked(meetings))
     rings = connected_components(ties.selectExpr("account AS source", "anchor AS target"))
-    ring_cards = look_up(cards, "account", rings, "node", ring="component").where(present("ring"))
+
+    ring_frauds = look_up(frauds, "account", rings, "node", ring="component").where(present("ring"))
+    holders = ring_frauds.selectExpr("ring", "stack(2, 'account', account, 'card', card_num) AS (role, member_id)")
     places = look_up(ties.where("role <> 'owner'"), "anchor", rings, "node", ring="component")
-    members = stacked(
-        [
-            ring_cards.selectExpr("ring", "stack(2, 'account', account, 'card', card_num) AS (role, member_id)"),
-            places.selectExpr("ring", "role", "place AS member_id"),
-        ]
-    )
-    summaries = ring_cards.groupBy("ring").agg(
-        F.min("account").alias("ring_id"),
-        F.count_distinct("account").alias("ring_accounts"),
-        F.sum("frauds").alias("ring_frauds"),
-        total("fraud_value").alias("ring_fraud_value"),
-        F.min("first_fraud_at").alias("first_fraud_at"),
-        F.max("last_fraud_at").alias("last_fraud_at"),
+    members = holders.union(places.select("ring", "role", "place")).distinct()
+    facts = {
+        "ring_accounts": F.count_distinct("account"),
+        "ring_frauds": F.count("*"),
+        "ring_fraud_value": total("transfer_value"),
+        "first_fraud_at": F.min("time_stamp"),
+        "last_fraud_at": F.max("time_stamp"),
+    }
+    summaries = ring_frauds.groupBy("ring").agg(
+        F.min("account").alias("ring_id"), *(fact.alias(name) for name, fact in facts.items())
     )
-    return members.distinct().join(splittable(summaries), "ring").select("ring_id", "role", "member_id", *summaries.columns[2:])
+    return members.join(splittable(summaries), "ring").select("ring_id", "role", "member_id", *facts)
 
 
-def _merchant_visits(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("period", period("time_stamp", SPREE_LENGTH)).selectExpr(
-        "'merchant' AS role", "merchant_account_id AS place", "period", "account", "is_fraud AS involved"
+def _confirmed_frauds(bank: Bank) -> DataFrame:
+    frauds = labelled_payments(bank.card_transactions, bank).where("is_fraud")
+    return (
+        with_card_payer(frauds, bank)
+        .where(present("payer_account", "time_stamp"))
+        .selectExpr("payer_account AS account", "card_num", "merchant_account_id", "transfer_value", "time_stamp")
     )
 
 
-def _transfer_visits(bank: Bank, cards: DataFrame) -> DataFrame:
-    spans = cards.groupBy("account").agg(F.min("first_fraud_at").alias("first"), F.max("last_fraud_at").alias("last"))
-    around_fraud = (span("time_stamp", "first") <= CASH_OUT_WITHIN) & (span("last", "time_stamp") <= CASH_OUT_WITHIN)
-    return (
-        bank.transfers.where(accepted() & F.expr("transfer_value > 0 AND origin_account <> destination_account"))
-        .selectExpr("'collector' AS role", "destination_account AS place", "origin_account AS account", "time_stamp")
-        .join(splittable(spans), "account", "left")
-        .select("role", "place", "account", around_fraud.alias("involved"))
+def _at_merchants(bank: Bank, frauds: DataFrame) -> DataFrame:
+    spot = F.col("merchant_account_id").alias("place"), period("time_stamp", SPREE_LENGTH).alias("period")
+    crowds = bank.card_transactions.groupBy(*spot).agg(F.count_distinct("card_num").alias("visitors"))
+    return _ties("merchant", frauds.select(*spot, "account"), crowds)
+
+
+def _at_collectors(bank: Bank, frauds: DataFrame) -> DataFrame:
+    transfers = (
+        bank.transfers.where(accepted())
+        .where("transfer_value > 0 AND origin_account <> destination_account")
+        .selectExpr("destination_account AS place", "origin_account AS account", "time_stamp")
     )
+    spans = frauds.groupBy("account").agg(F.min("time_stamp").alias("first"), F.max("time_stamp").alias("last"))
+    around_fraud = (span("time_stamp", "first") <= CASH_OUT_WITHIN) & (span("last", "time_stamp") <= CASH_OUT_WITHIN)
+    involved = transfers.join(splittable(spans), "account").where(around_fraud).select("place", "account")
+    return _ties("collector", involved, transfers.groupBy("place").agg(F.count_distinct("account").alias("visitors")))
 
 
-def _owner_visits(bank: Bank, cards: DataFrame) -> DataFrame:
-    owned = look_up(cards, "account", bank.accounts, place="users_id")
-    return owned.selectExpr("'owner' AS role", "place", "account", "true AS involved")
+def _at_owners(bank: Bank, frauds: DataFrame) -> DataFrame:
+    accounts = bank.accounts.selectExpr("users_id AS place", "id AS account")
+    crowds = accounts.groupBy("place").agg(F.count("*").alias("visitors"))
+    return _ties("owner", matching(accounts, frauds, ["account"]), crowds)
 
 
-def _ties(visits: DataFrame) -> DataFrame:
-    """Tie each involved account to the lowest one at its place: a star per place, never all pairs."""
-    place = ["role", "place", "period"]
-    visitors = kept(
-        visits.where(present("place"))
-        .fillna({"period": 0})
-        .groupBy(*place, "account")
-        .agg(F.bool_or("involved").alias("involved"))
+def _ties(role: str, involved: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Tie each ``involved`` account to the lowest one at its spot, the ``anchor``: a star, never all pairs."""
+    spot = [name for name in involved.columns if name != "account"]
+    involved = involved.distinct()
+    anchors = (
+        involved.groupBy(*spot)
+        .agg(F.min("account").alias("anchor"), F.count("*").alias("involved"))
+        .join(crowds, spot)
+        .where((F.col("involved") > 1) & (F.col("involved") >= MIN_INVOLVED_SHARE * F.col("visitors")))
     )
-    involved = F.count_if("involved")
-    telling = (involved > 1) & (involved >= MIN_INVOLVED_SHARE * F.count("*"))
-    anchors = visitors.groupBy(*place).agg(F.when(telling, F.min(F.expr("IF(involved, account, NULL)"))).alias("anchor"))
-    return visitors.where("involved").join(splittable(anchors.where(present("anchor"))), place)
+    return involved.join(splittable(anchors), spot).select(F.lit(role).alias("role"), "place", "account", "anchor")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.functions import fraud
+from tellerline.functions.columns import present
 from tellerline.functions.money import available_funds, ratio, total
 from tellerline.operators.lookups import look_up, stacked
 from tellerline.operators.movements import labelled_payments, with_card_payer
@@ -25,7 +26,10 @@ def fraud_threshold_backtest(
     fraud_thresholds: Sequence[float] = (0.5, 0.75, 1.0, 1.5, 2.0),
     settings: FraudSettings = FraudSettings(),
 ) -> DataFrame:
-    """Caught fraud against false alarms for each gate and threshold, with the weights of ``settings`` and no spot check."""
+    """Caught fraud against false alarms for each pair of velocity gate and fraud threshold.
+
+    The weights are those of ``settings``; there is no spot check.
+    """
     scored = _labelled(Bank(spark, source)).select(
         "is_fraud",
         "amount",
@@ -54,7 +58,10 @@ def fraud_threshold_backtest(
 
 
 def fit_fraud_weights(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn the score's four weights and an intercept by ridge logistic regression; no rows unless both labels occur."""
+    """Learn the score's four weights and an intercept by ridge logistic regression.
+
+    There are no rows unless both labels occur.
+    """
     terms = {
         "cvc": fraud.without_code(),
         "location": fraud.abroad(),
@@ -69,14 +76,16 @@ def fit_fraud_weights(spark: SparkSession, source: Source) -> DataFrame:
         penalties = [float(term != "intercept") for term in terms]
         weights = fit_logistic(examples, "is_fraud", list(terms), penalties) if 0 < frauds < rows else []
     fitted = F.map_from_arrays(F.lit(list(terms)[: len(weights)]), F.lit(weights)).cast("map<string, double>")
-    return spark.range(1).select(F.explode(fitted).alias("term", "weight"), F.lit(rows).cast("bigint").alias("training_rows"))
+    training_rows = F.lit(rows).cast("bigint").alias("training_rows")
+    return spark.range(1).select(F.explode(fitted).alias("term", "weight"), training_rows)
 
 
 def _labelled(bank: Bank) -> DataFrame:
     """Labelled payments that can be scored: with an ``amount``, their card's spending and positive stored ``funds``."""
     payments = labelled_payments(spending_before(bank.card_transactions), bank)
-    payments = payments.withColumnRenamed("transfer_value", "amount").where("is_fraud IS NOT NULL AND amount IS NOT NULL")
-    return look_up(with_card_payer(payments, bank), "payer_account", bank.accounts, funds=available_funds()).where("funds > 0")
+    payments = with_card_payer(payments.where(present("is_fraud", "transfer_value")), bank)
+    funded = look_up(payments, "payer_account", bank.accounts, funds=available_funds()).where("funds > 0")
+    return funded.withColumnRenamed("transfer_value", "amount")
 
 
 def _clipped(value: Column, lowest: float, highest: float) -> Column:

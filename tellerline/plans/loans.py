@@ -69,12 +69,17 @@ def loan_monthly_arrears(spark: SparkSession, source: Source, as_of: datetime =
         .withColumn("month_no", F.row_number().over(so_far))
         .withColumn("shortfall", F.sum(F.expr("monthly_payment - paid")).over(so_far).cast(TOTAL))
         .withColumn("arrears", (F.col("shortfall") - F.least(F.min("shortfall").over(so_far), F.lit(0))).cast(TOTAL))
-        .select("loan_id", "month_start", "paid", "arrears", (F.col("month_no") - last_clear_month).alias("months_behind"))
+        .withColumn("months_behind", F.col("month_no") - last_clear_month)
+        .select("loan_id", "month_start", "paid", "arrears", "months_behind")
     )
 
 
 def loan_payoff_projection(spark: SparkSession, source: Source) -> DataFrame:
-    """When each open loan is paid off at its current instalment, and the interest until then, by the annuity formula."""
+    """When each open loan is paid off at its current instalment, and the interest until then.
+
+    The part of an instalment that repays debt grows by the monthly rate each month, so both follow from the sum
+    of a geometric series.
+    """
     loans = (
         _open_loans(Bank(spark, source))
         .where((F.col("interest_rate") >= 0) & (F.col("interest_rate") < math.inf))

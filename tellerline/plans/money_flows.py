@@ -41,8 +41,12 @@ def mutual_transfer_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def money_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
-    """Each account's PageRank over the values transferred, within the relative ``tolerance``: hubs and collectors lead."""
-    edges = kept(_flows(Bank(spark, source)).where("source <> target").groupBy(*_ENDS).agg(total("value").alias("value")))
+    """Rank accounts by the money that flows through them, to find hubs and collectors.
+
+    ``flow_rank`` is the PageRank over the values transferred, within the relative ``tolerance``.
+    """
+    flows = _flows(Bank(spark, source)).where("source <> target")
+    edges = kept(flows.groupBy(*_ENDS).agg(total("value").alias("value")))
     turnover = (
         edges.selectExpr("stack(2, source, NULL, value, target, value, NULL) AS (node, received, sent)")
         .groupBy("node")
@@ -53,7 +57,10 @@ def money_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85,
 
 
 def trace_flagged_funds(spark: SparkSession, source: Source) -> DataFrame:
-    """The accounts that large transfers could have reached from one flagged for fraud: how soon, and by which transfer."""
+    """Follow large transfers onward from accounts flagged for fraud.
+
+    Each account that the money could have reached comes with the earliest such time, and the transfer that did it.
+    """
     bank = Bank(spark, source)
     seeds = kept(fraud_flags(bank).selectExpr("account_id AS node", "first_flag_at AS reached_at").dropna())
     large = kept(_large_flows(bank).drop("value"))
@@ -67,7 +74,8 @@ def trace_flagged_funds(spark: SparkSession, source: Source) -> DataFrame:
             F.min("reached_at").alias("reached_at"),
             F.min(F.when(F.isnotnull("at"), F.struct("at", "id"))).alias("first"),
         )
-        .selectExpr("account_id", "is_seed", "reached_at", "IF(first.at = reached_at, first.id, NULL) AS via_transfer_id")
+        .withColumn("via_transfer_id", F.expr("IF(first.at = reached_at, first.id, NULL)"))
+        .drop("first")
     )
 
 

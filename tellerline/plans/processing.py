@@ -7,10 +7,10 @@ with the same ``output``, they handle only the messages that are new to it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, QUOTE, TRANSFER
+from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, MESSAGE_TYPES, QUOTE, TRANSFER
 from tellerline.functions import fraud
 from tellerline.functions.columns import present
-from tellerline.functions.money import available_funds
+from tellerline.functions.money import available_funds, total
 from tellerline.ledger.books import Books
 from tellerline.ledger.judging import check_cards, judge_as_stored
 from tellerline.ledger.records import RECORDED_FIELDS
@@ -45,7 +45,7 @@ def process_card_payments(
     spark: SparkSession, source: Source, output: str | None = None, settings: FraudSettings = FraudSettings()
 ) -> DataFrame:
     """Authorise card payments in stream order: move the money, or freeze the account and alert its owner."""
-    return _processed(spark, source, output, CARD_PAYMENT, settings).selectExpr(
+    return _processed(spark, source, output, CARD_PAYMENT, settings=settings).selectExpr(
         *_VERDICT,
         "fraud_score",
         "card_num",
@@ -55,6 +55,17 @@ def process_card_payments(
     )
 
 
+def backlog_outcome_reasons(
+    spark: SparkSession, source: Source, output: str | None = None, settings: FraudSettings = FraudSettings()
+) -> DataFrame:
+    """Process a backlog of all types as one batch, and report how many messages ended how, and for which reason."""
+    return (
+        _processed(spark, source, output, *MESSAGE_TYPES, settings=settings)
+        .groupBy("message_type", "outcome", "status", "reason")
+        .agg(F.count("*").alias("messages"), total("amount").alias("total_amount"))
+    )
+
+
 def check_card_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Run the card checks that come before fraud scoring, against the tables as they stand."""
     bank = Bank(spark, source)
@@ -110,13 +121,9 @@ def snapshot_dry_run(spark: SparkSession, source: Source, settings: FraudSetting
 
 
 def _processed(
-    spark: SparkSession,
-    source: Source,
-    output: str | None,
-    message_type: str,
-    settings: FraudSettings = FraudSettings(),
+    spark: SparkSession, source: Source, output: str | None, *types: str, settings: FraudSettings = FraudSettings()
 ) -> DataFrame:
-    books = Books(spark, source, output, settings, types=(message_type,))
+    books = Books(spark, source, output, settings, types)
     books.handle(books.opening.stream_messages)
     return books.read()
 

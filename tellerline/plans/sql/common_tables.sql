@@ -31,8 +31,8 @@ WITH movements AS (
     WHERE p.card_num IS NOT NULL AND p.time_stamp IS NOT NULL
     GROUP BY p.id, p.card_num
 ), velocities AS (
-    SELECT *, CASE WHEN recent < 10 THEN 0 WHEN history < 100 THEN 0.5 ELSE 10 * recent::DOUBLE / history::DOUBLE - 1 END
-              AS velocity
+    SELECT *, CASE WHEN recent < 10 THEN 0 WHEN history < 100 THEN 0.5
+                   ELSE 10 * recent::DOUBLE / history::DOUBLE - 1 END AS velocity
     FROM spending
 ), priced_quotes AS (
     SELECT *, time_stamp::DATE AS quote_day

@@ -1,5 +1,6 @@
 WITH guesses AS (
-    SELECT *, time_stamp > lag(time_stamp) OVER (PARTITION BY card_num ORDER BY time_stamp) + INTERVAL 10 MINUTE AS opens
+    SELECT *, time_stamp > lag(time_stamp) OVER (PARTITION BY card_num ORDER BY time_stamp) + INTERVAL 10 MINUTE
+              AS opens
     FROM card_transactions WHERE status = -4 AND card_num IS NOT NULL AND time_stamp IS NOT NULL
 ), bursts AS (
     SELECT card_num, min(time_stamp) AS started_at, max(time_stamp) AS ended_at, count(*) AS attempts,

@@ -3,7 +3,8 @@ WITH RECURSIVE monthly AS (
     FROM loan_payments GROUP BY ALL
 ), carried (loan_id, instalment, month_start, paid, arrears, months_behind) AS (
     SELECT id, monthly_payment,
-           (least(DATE '2025-03-01', (SELECT min(month_start) FROM monthly WHERE loan_id = id)) - INTERVAL 1 MONTH)::DATE,
+           (least(DATE '2025-03-01', (SELECT min(month_start) FROM monthly WHERE loan_id = id))
+               - INTERVAL 1 MONTH)::DATE,
            NULL::DECIMAL(28,2), 0::DECIMAL(28,2), 0
     FROM loans WHERE active AND balance < 0 AND monthly_payment > 0
     UNION ALL

@@ -1,5 +1,6 @@
 WITH RECURSIVE sent AS (
-    SELECT origin_account AS a, destination_account AS b FROM transfers WHERE status = 1 AND transfer_value > 0 AND a <> b
+    SELECT origin_account AS a, destination_account AS b
+    FROM transfers WHERE status = 1 AND transfer_value > 0 AND a <> b
 ), links AS (
     SELECT a, b FROM sent INTERSECT SELECT b, a FROM sent
 ), chained AS (

@@ -8,7 +8,8 @@ WITH uses (link_name, named, found, status) AS (
     SELECT 'transfers.origin_account', origin_account, origin_account IN (SELECT id FROM accounts), status
     FROM transfers
     UNION ALL
-    SELECT 'transfers.destination_account', destination_account, destination_account IN (SELECT id FROM accounts), status
+    SELECT 'transfers.destination_account', destination_account,
+           destination_account IN (SELECT id FROM accounts), status
     FROM transfers
     UNION ALL
     SELECT 'card_transactions.merchant_account_id', merchant_account_id,

@@ -11,6 +11,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _TUNING = {
     # Split the partition of a busy join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -48,8 +50,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session, and tuning defaults where it has none of its own."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    local_tuning = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (_TUNING | (local_tuning if runs_on_one_machine(spark) else _CLUSTER_TUNING)).items():
+    for name, value in _tuning(spark).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -80,4 +81,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def _tuning(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    if runs_on_one_machine(spark):
+        return _TUNING | {_SHUFFLE_PARTITIONS: str(cores)}
+    return _TUNING | _CLUSTER_TUNING | {_SHUFFLE_PARTITIONS: str(max(shuffle_partitions(spark), 4 * cores))}

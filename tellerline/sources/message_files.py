@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerline.functions.columns import present
 from tellerline.session import prepare
 from tellerline.sources.tables import SCHEMAS
 
@@ -17,12 +18,13 @@ def write_message_files(deliveries: DataFrame, path: str) -> None:
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
     """The deliveries in the files at ``path``.
 
-    A damaged line stays, as the ``payload`` of a row without a ``message_id``; blank lines are ignored.
+    A damaged line stays, as the ``payload`` of a row with no ``arrived_at`` and a hash of the line for an id.
+    Blank lines are ignored.
     """
     lines = prepare(spark).read.text(path).where(F.col("value").rlike(r"\S"))
-    intact = F.expr("record.message_id IS NOT NULL AND record.arrived_at IS NOT NULL AND record.payload IS NOT NULL")
+    intact = present("record.message_id", "record.arrived_at", "record.payload")
     return lines.select("value", F.from_json("value", SCHEMAS["stream_messages"]).alias("record")).select(
-        F.when(intact, F.col("record.message_id")).alias("message_id"),
+        F.when(intact, F.col("record.message_id")).otherwise(F.xxhash64("value")).alias("message_id"),
         F.when(intact, F.col("record.arrived_at")).alias("arrived_at"),
         "record.partition_key",
         F.when(intact, F.col("record.payload")).otherwise(F.col("value")).alias("payload"),

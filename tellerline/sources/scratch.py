@@ -27,7 +27,7 @@ class Scratch(Folder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read from the files."""
         path = f"{self.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

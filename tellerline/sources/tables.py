@@ -1,6 +1,7 @@
 """The bank's tables and their declared schemas."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,10 @@ class Bank:
         self.source = source
         self._opened: dict[str, DataFrame] = {}
 
+    @cached_property
+    def account_count(self) -> int:
+        return self.accounts.count()
+
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(f"the bank has no table {table!r}")

@@ -14,7 +14,8 @@ from tellerline.functions.money import available_funds, total
 from tellerline.functions.times import DAY, MINUTE, SECOND, instant, period, span
 from tellerline.operators.decoding import pending_messages
 from tellerline.operators.incremental import Batch, MessageJob
-from tellerline.operators.lookups import look_up, matching, stacked
+from tellerline.operators.lookups import look_up, matching
+from tellerline.operators.narrowing import narrowed_to
 from tellerline.operators.timelines import latest_before
 from tellerline.operators.velocity import SPENDING, message_spends, recorded_spends, spending_on_arrival, still_counts
 from tellerline.sources.table_store import Change, Transaction
@@ -70,11 +71,10 @@ class ReviewFeed(CardJob):
         return super().select(deliveries).withColumn("channel", channel).drop("cvc1", "cvc2")
 
     def apply(self, batch: Batch, transaction: Transaction) -> None:
-        bank = self.bank
-        cards = matching(bank.cards, batch.messages, ["card_num"]).select("card_num", "accounts_id")
-        cards = look_up(
-            cards, "accounts_id", bank.accounts, account_type="account_type", available=available_funds(), owner="users_id"
-        )
+        tables = {name: getattr(self.bank, name) for name in ("cards", "accounts", "bank_users")}
+        bank = Bank(self.spark, narrowed_to(batch, tables, self.bank.account_count))
+        account_facts = {"account_type": "account_type", "available": available_funds(), "owner": "users_id"}
+        cards = look_up(bank.cards, "accounts_id", bank.accounts, **account_facts)
         cards = look_up(cards, "owner", bank.bank_users, owner_email="email")
         payments = look_up(batch.messages, "payee_account", bank.accounts, merchant_active="active")
         enriched = payments.join(cards, "card_num", "left").selectExpr(
@@ -131,7 +131,8 @@ class RefundMatcher(CardJob):
         payments = batch.messages.where(present(*self.fields))
         purchases = payments.where("amount > 0")
         refunds = payments.where("amount < 0").withColumn("amount", -F.col("amount"))
-        candidates = matching(stacked([purchases, self.store.read("purchases", purchases.limit(0))]), refunds, self.fields)
+        earlier_purchases = self.store.read("purchases", purchases.limit(0))
+        candidates = matching(purchases.union(earlier_purchases), refunds, self.fields)
         candidates = candidates.withColumn("match", F.struct("message_id", "arrived_at"))
         wait = span("match.arrived_at", "arrived_at")
         matched = latest_before(refunds, candidates, self.fields, ["arrived_at", "message_id"]).select(

@@ -59,7 +59,8 @@ class Router(Landing):
     def rows(self, messages: DataFrame) -> DataFrame:
         complete = F.col("complete")
         destination = F.when(F.col("pending"), F.col("message_type")).when(complete, PROCESSED).otherwise(REJECTED)
-        return decode(messages).withColumns({"payload": F.when(~complete, F.col("payload")), "destination": destination})
+        rejected_text = F.when(~complete, F.col("payload"))
+        return decode(messages).withColumns({"payload": rejected_text, "destination": destination})
 
     def pending(self, message_type: str) -> DataFrame:
         """The pending messages of one type, with that type's fields."""

@@ -10,6 +10,7 @@ from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, MONEY_TYPES, QUOTE, T
 from tellerline.functions.money import total
 from tellerline.functions.times import HOUR, MINUTE, span
 from tellerline.operators.decoding import decode, decode_only, is_of, may_be_of
+from tellerline.session import shuffle_partitions
 from tellerline.sources.table_store import TableStore
 from tellerline.sources.tables import Bank, Source
 from tellerline.streaming.landing import first_deliveries
@@ -53,7 +54,7 @@ class Throughput(Monitor):
     def totals(self, deliveries: DataFrame) -> DataFrame:
         counts = (F.count_if(is_of(message_type)).alias(name) for name, message_type in _TYPE_COUNTS.items())
         return (
-            decode(deliveries.repartition(F.xxhash64("message_id")), types=())
+            decode(deliveries.repartition(shuffle_partitions(deliveries.sparkSession)), types=())
             .groupBy(F.window("arrived_at", BATCH_LENGTH)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("deliveries"),

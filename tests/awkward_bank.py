@@ -1,7 +1,7 @@
 """A small random bank that is as awkward as the tables allow. Everything in it is made up for the tests.
 
 A third of all rows belong to one account, card, loan or ticker. Times fall on, or a microsecond beside, the
-boundaries that the jobs test. Amounts are round enough to empty an account exactly. Any column that may be
+boundaries that the jobs test. Amounts are even enough to empty an account exactly. Any column that may be
 null sometimes is, keys dangle, rows repeat, and some payloads are deliberately corrupted.
 """
 
@@ -166,12 +166,13 @@ def _stream(dice, count):
 
 
 def _payload(dice, arrived_at):
-    delay = dice.choice((0 * DAY,) * 8 + (HOUR, -MINUTE, DAY, -DAY, 3 * DAY, 33 * DAY)) + dice.choice((0, 0, 1, -1)) * MICROSECOND
+    delay = dice.choice((0 * DAY,) * 8 + (HOUR, -MINUTE, DAY, -DAY, 3 * DAY, 33 * DAY))
+    delay += dice.choice((0, 0, 1, -1)) * MICROSECOND
     claimed = dice.or_null((arrived_at - delay).replace(tzinfo=None).isoformat(dice.choice(" T")))
     message_type = dice.choice(("transaction",) * 3 + ("card_transaction",) * 4 + ("loan_payment", "stock", "stock"))
     if message_type == "transaction":
         fields = _transfer(dice)
-        fields |= {"origin_accounts_id": fields["origin_account"], "destination_accounts_id": fields["destination_account"]}
+        fields |= {f"{side}_accounts_id": fields[f"{side}_account"] for side in ("origin", "destination")}
     elif message_type == "card_transaction":
         fields = _card_payment(dice)
         fields |= {"location": fields["location_code"], "pin": dice.choice((1234, 1234, "1234", "\\N", "", 0))}

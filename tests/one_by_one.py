@@ -140,7 +140,8 @@ def funds_of(account):
 
 def score_parts(m, funds, spends):
     """Return (base score, what velocity adds)."""
-    base = 0.2 * (not (m["cvc1"] or m["cvc2"])) + float(m["transfer_value"]) / float(funds) + 0.6 * (m["location"] != "US")
+    share = float(m["transfer_value"]) / float(funds)
+    base = 0.2 * (not (m["cvc1"] or m["cvc2"])) + share + 0.6 * (m["location"] != "US")
     looked_at = base > 0.3 or m["message_id"] % 1048576 * 2654435761 % 1000000 < 100000
     return base, spending(spends, m["arrived_at"])[2] if looked_at else 0.0
 

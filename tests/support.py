@@ -70,6 +70,10 @@ def loan(loan_id, balance=-900, **columns):
     return {"id": loan_id, "users_id": 1, "balance": balance, "active": True, **columns}
 
 
+def recorded_transfer(origin, destination, value, time=APRIL):
+    return {"origin_account": origin, "destination_account": destination, "transfer_value": value, "time_stamp": time}
+
+
 def numbered(rows):
     """Accepted rows of a recorded table, with ids from 1."""
     return [{"id": number, "status": 1, **row} for number, row in enumerate(rows, 1)]
@@ -78,7 +82,8 @@ def numbered(rows):
 def payload(message_type, without=(), **fields):
     """A pending message of a type, with ``fields`` in place of the usual ones and ``without`` some keys."""
     time_key = "timestamp" if message_type == "stock" else "time_stamp"
-    body = {**_DEFAULT_FIELDS[message_type], time_key: "2025-04-01 00:00:00", "status": 0, "type": message_type, **fields}
+    envelope = {time_key: "2025-04-01 00:00:00", "status": 0, "type": message_type}
+    body = _DEFAULT_FIELDS[message_type] | envelope | fields
     return json.dumps({key: value for key, value in body.items() if key not in without})
 
 
@@ -104,7 +109,8 @@ def by_key(frame, key, *columns):
 
 def assert_same_rows(frame, expected):
     """``frame`` holds the ``expected`` tuples, in any order and with doubles equal to nine digits."""
-    actual, expected = (sorted(rows, key=_sortable) for rows in ([tuple(row.values()) for row in rows_of(frame)], expected))
+    actual = sorted((tuple(row.values()) for row in rows_of(frame)), key=_sortable)
+    expected = sorted(expected, key=_sortable)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"

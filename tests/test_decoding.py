@@ -1,6 +1,5 @@
 """Payloads are read strictly. The malformed ones here are made up for the tests."""
 
-import json
 import math
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -12,7 +11,7 @@ from hypothesis import strategies as st
 from tellerline import Bank
 from tellerline.formats import FORMATS
 from tellerline.operators.decoding import all_messages, decode, messages_of
-from tellerline.sources.message_streams import from_kafka_records
+from tellerline.sources.message_streams import from_kafka_records, from_kinesis_records
 from tests.one_by_one import read_payload
 from tests.support import APRIL, by_key, deliveries, payload, rows_of, write_bank
 
@@ -90,7 +89,10 @@ def test_only_one_whole_json_object_has_a_type(spark, tmp_path):
 
 @pytest.mark.parametrize(("message_type", "key"), READINGS)
 def test_a_value_of_the_wrong_kind_reads_as_null(spark, tmp_path, message_type, key):
-    expected = {f'{{"type": "{message_type}", "{key}": 5, "{key}": {text}}}': value for text, value in READINGS[message_type, key].items()}
+    expected = {
+        f'{{"type": "{message_type}", "{key}": 5, "{key}": {text}}}': value
+        for text, value in READINGS[message_type, key].items()
+    }
     messages = messages_of(stream_of(spark, tmp_path, expected), message_type)
     assert by_key(messages, "payload", FORMATS[message_type][key].column) == expected
 
@@ -121,12 +123,22 @@ def test_redeliveries_are_dropped_whether_parsing_comes_before_or_after_the_shuf
 def test_kafka_records_become_deliveries(spark):
     records = spark.sql(
         """SELECT *, timestamp'2025-04-01' AS timestamp
-        FROM VALUES (0, 7L, binary('key'), binary('{}')), (1, 7L, NULL, x'ff') AS records(partition, offset, key, value)"""
+        FROM VALUES (0, 7L, binary('key'), binary('{}')), (1, 7L, NULL, x'ff')
+        AS records(partition, offset, key, value)"""
     )
     delivered = by_key(from_kafka_records(records), "message_id", "arrived_at", "partition_key", "payload")
     assert sorted(delivered.values()) == [(APRIL, "", "�"), (APRIL, "key", "{}")]
 
 
+def test_kinesis_records_keep_their_id_when_delivered_again(spark):
+    records = spark.createDataFrame(
+        [("key", str(10**55 + number), APRIL, b"{}") for number in (1, 2, 1)],
+        "partitionKey string, sequenceNumber string, approximateArrivalTimestamp timestamp, data binary",
+    )
+    messages = rows_of(all_messages(from_kinesis_records(records)))
+    assert [(message["arrived_at"], message["payload"]) for message in messages] == [(APRIL, "{}")] * 2
+
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text() | st.from_regex(r"[0-9]{1,10}"),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.sampled_from(["type", "status"]), inner),

@@ -12,7 +12,8 @@ from tests.support import DAY, HOUR, by_key, rows_of, write_bank
 
 
 def card_payments(bank):
-    return [row for row in model.rows(bank, "card_transactions") if row["status"] == 1 and row["card_num"] and row["time_stamp"]]
+    payments = model.rows(bank, "card_transactions")
+    return [row for row in payments if row["status"] == 1 and row["card_num"] and row["time_stamp"]]
 
 
 def assert_about_as_many_cards(estimate, payments):
@@ -39,7 +40,8 @@ def test_merchant_reach(spark, bank):
 
 def test_rolling_active_cards(spark, bank):
     days = grouped(card_payments(bank), lambda row: row["time_stamp"].date())
-    found = by_key(estimates.approx_rolling_active_cards(spark, bank), "payment_day", "payments", "cards_1d", "cards_7d", "cards_30d")
+    result = estimates.approx_rolling_active_cards(spark, bank)
+    found = by_key(result, "payment_day", "payments", "cards_1d", "cards_7d", "cards_30d")
     assert found.keys() == days.keys()
     for day, (payments, *cards) in found.items():
         assert payments == len(days[day])
@@ -49,7 +51,9 @@ def test_rolling_active_cards(spark, bank):
 
 def test_amount_quantiles(spark, bank):
     tables = {"transfer": "transfers", "card": "card_transactions", "loan": "loan_payments"}
-    movements = [(kind, row["status"], model.amount_of(row)) for kind, table in tables.items() for row in model.rows(bank, table)]
+    movements = [
+        (kind, row["status"], model.amount_of(row)) for kind, table in tables.items() for row in model.rows(bank, table)
+    ]
     groups = grouped((movement for movement in movements if movement[2] is not None), lambda movement: movement[:2])
     for row in rows_of(estimates.approx_amount_quantiles(spark, bank)):
         amounts = sorted(amount for *_, amount in groups.pop((row["kind"], row["status"])))
@@ -60,10 +64,11 @@ def test_amount_quantiles(spark, bank):
 
 
 def test_arrival_lag(spark, bank):
-    dated = [(m, time) for m in model.pending(bank, *model.REQUIRED) if (time := m.get("time_stamp", m.get("timestamp")))]
-    groups = grouped(dated, lambda entry: (entry[0]["arrived_at"].date(), entry[0]["route"]))
+    messages = [m | {"sent_at": m.get("time_stamp", m.get("timestamp"))} for m in model.pending(bank, *model.REQUIRED)]
+    groups = grouped((m for m in messages if m["sent_at"]), lambda m: (m["arrived_at"].date(), m["route"]))
     for row in rows_of(capacity.approx_arrival_lag(spark, bank)):
-        lags = sorted((m["arrived_at"] - time).total_seconds() for m, time in groups.pop((row["arrival_day"], row["message_type"])))
+        group = groups.pop((row["arrival_day"], row["message_type"]))
+        lags = sorted((m["arrived_at"] - m["sent_at"]).total_seconds() for m in group)
         assert (row["messages"], row["ahead"], row["max_lag"]) == (len(lags), bisect_left(lags, 0), lags[-1])
         for percent in (50, 95, 99):
             assert_quantile(row[f"lag_p{percent}"], percent, lags)
@@ -92,8 +97,10 @@ def test_the_forecast_beats_last_week_without_seeing_the_test_week(spark, sample
     emptied = [m for m in messages if not week[-1] <= m["arrived_at"] < week[0]]
 
     found = by_key(capacity.message_volume_forecast(spark, sample_bank), "hour_start", "actual", "forecast")
-    blind = by_key(capacity.message_volume_forecast(spark, write_bank(tmp_path, stream_messages=emptied)), "hour_start", "forecast")
+    without_test_week = write_bank(tmp_path, stream_messages=emptied)
+    blind = by_key(capacity.message_volume_forecast(spark, without_test_week), "hour_start", "forecast")
 
     assert {hour: actual for hour, (actual, _) in found.items()} == {hour: counts[hour] for hour in week}
-    assert sum(abs(actual - forecast) for actual, forecast in found.values()) < sum(abs(counts[h] - counts[h - 7 * DAY]) for h in week)
+    error_of_last_week = sum(abs(counts[hour] - counts[hour - 7 * DAY]) for hour in week)
+    assert sum(abs(actual - forecast) for actual, forecast in found.values()) < error_of_last_week
     assert all(math.isclose(blind[hour], forecast) for hour, (_, forecast) in found.items())

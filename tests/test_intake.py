@@ -1,6 +1,7 @@
 """Jobs that inspect, park and reconcile messages agree with a plain pass over the payloads."""
 
 import json
+import math
 from collections import Counter
 
 from tellerline.plans import intake, parking
@@ -9,7 +10,7 @@ from tellerline.plans.quotes import quote_feed_quality
 from tellerline.sources.table_store import TableStore
 from tests import one_by_one as model
 from tests.one_by_one import MONEY, REQUIRED, amount_of, grouped, total
-from tests.support import APRIL, assert_same_rows, by_key, deliveries, numbered, payload, write_bank
+from tests.support import APRIL, assert_same_rows, by_key, deliveries, numbered, payload, recorded_transfer, write_bank
 
 NAMED_TABLES = {
     "transaction": {"origin_accounts_id": "accounts", "destination_accounts_id": "accounts"},
@@ -81,20 +82,21 @@ def test_schema_drift(spark, bank):
 
 
 def test_producer_retries(spark, bank):
-    expected = [
-        (m["message_id"], m["route"], first["message_id"], attempt, (m["arrived_at"] - first["arrived_at"]).total_seconds(), amount_of(m))
-        for first, *retries in grouped(model.pending(bank, *MONEY), lambda m: m["payload"]).values()
-        for attempt, m in enumerate(retries, 2)
-    ]
+    expected = []
+    for first, *retries in grouped(model.pending(bank, *MONEY), lambda m: m["payload"]).values():
+        for attempt, m in enumerate(retries, 2):
+            delay = (m["arrived_at"] - first["arrived_at"]).total_seconds()
+            expected.append((m["message_id"], m["route"], first["message_id"], attempt, delay, amount_of(m)))
     assert_same_rows(intake.producer_retry_duplicates(spark, bank), expected)
 
 
 def test_quote_feed_quality(spark, bank):
     def defects(m):
-        price, cap, volume, high, low = (float("nan") if m[key] is None else m[key] for key in ("price", "market_cap", "volume", "high", "low"))
-        unknown = any(figure != figure for figure in (price, volume, high, low))
+        figures = map(m.get, ("price", "market_cap", "volume", "high", "low"))
+        price, cap, volume, high, low = (math.nan if figure is None else figure for figure in figures)
+        unknown = any(map(math.isnan, (price, volume, high, low)))
         negative = any(figure < 0 for figure in (price, cap, volume, high, low))
-        found = (cap != cap, unknown, negative, high < price, low > price, m["timestamp"] is None)
+        found = (math.isnan(cap), unknown, negative, high < price, low > price, m["timestamp"] is None)
         return True, *found, not any(found)
 
     groups = grouped(model.pending(bank, "stock"), lambda m: m["ticker"] if (m["ticker"] or "").strip() else None)
@@ -107,7 +109,8 @@ def test_quarantine_is_the_same_after_a_rerun(spark, bank, tmp_path):
 
     def reason(m):
         if m["route"] not in MONEY:
-            return {"bad_json": "unreadable", "not_object": "unreadable", "stock": "archive"}.get(m["route"], "unroutable")
+            reasons = {"bad_json": "unreadable", "not_object": "unreadable", "stock": "archive"}
+            return reasons.get(m["route"], "unroutable")
         if m["missing"]:
             return "missing_key"
         lacking = tables_lacking_a_party(m["route"], m, tables)
@@ -145,7 +148,7 @@ def test_triage(spark, bank, tmp_path):
 
 def test_skipped_messages_are_matched_with_recorded_rows(spark, tmp_path):
     def transfer(value, status):
-        return {"origin_account": 1, "destination_account": 2, "transfer_value": value, "time_stamp": APRIL, "status": status}
+        return recorded_transfer(1, 2, value) | {"status": status}
 
     claims = {
         payload("transaction", status=1): (1, 3, "confirmed", 2),
@@ -165,5 +168,6 @@ def test_skipped_messages_are_matched_with_recorded_rows(spark, tmp_path):
         card_transactions=numbered([{"merchant_account_id": 2, "transfer_value": 20, "status": -7}]),
         loan_payments=numbered([{"loan_id": 1, "account_id": 1, "amount": 20, "date_time": APRIL}]),
     )
-    found = by_key(skipped_message_reconciliation(spark, bank), "message_id", "claimed_status", "match_count", "verdict", "recorded_id")
+    result = skipped_message_reconciliation(spark, bank)
+    found = by_key(result, "message_id", "claimed_status", "match_count", "verdict", "recorded_id")
     assert found == dict(enumerate(claims.values(), 1))

@@ -41,9 +41,9 @@ def test_a_day_that_is_loaded_again_is_replaced_in_all_tables(spark, tmp_path):
     first_day = deliveries([payload("transaction"), payload("transaction", status=1), payload("stock")])
     original = archive(spark, tmp_path / "original", first_day * 2 + on_second_day(["{", payload("stock")]))
     corrected = archive(spark, tmp_path / "corrected", on_second_day([payload("loan_payment", amount=None)]))
-    # This line is deliberately cut off.
+    # Deliberately damaged: a record that is cut off, and a payload without its record.
     for folder in (original, corrected):
-        Path(folder, "damaged.json").write_text('{"message_id": 77, "arr\n\n')
+        Path(folder, "damaged.json").write_text('{"message_id": 77, "arr\n\n' + payload("stock"))
     warehouse = MessageWarehouse(spark, str(tmp_path / "warehouse"))
 
     warehouse.load(original)
@@ -55,7 +55,7 @@ def test_a_day_that_is_loaded_again_is_replaced_in_all_tables(spark, tmp_path):
             (date(2025, 4, 1), "transaction", 2, 1, 40),
             (date(2025, 4, 1), "stock", 1, 1, None),
             (date(2025, 4, 2), "loan_payment", 1, 1, None),
-            (None, "quarantine", 1, 0, None),
+            (None, "quarantine", 2, 0, None),
         ],
     )
 
@@ -93,7 +93,8 @@ def test_the_outbox_holds_one_notice_per_flag(spark, awkward_bank, tmp_path):
             "date_text": flag["time_stamp"] and f"{flag['time_stamp']:%A, %d %B %Y at %I:%M %p}",
         }
         assert alert == alert | details | {"email": owner.get("email"), "subject": "Notification of Potential Fraud"}
-        assert all(str(text) in alert["body"] for text in ("frozen", flag["memo"], *details.values()) if text is not None)
+        for text in ("frozen", flag["memo"], *details.values()):
+            assert text is None or str(text) in alert["body"]
 
 
 def test_freezing_changes_nothing_but_the_active_flag(spark, awkward_bank, tmp_path):
@@ -129,7 +130,8 @@ def test_relational_books_are_the_same_after_a_second_delivery(spark, awkward_ba
 
 def test_a_refused_batch_is_rolled_back_and_parked(spark, tmp_path, relational):
     stream = deliveries([payload("transaction", memo="m" * 50_000)])
-    bank, database = Bank(spark, write_bank(tmp_path, accounts=[account(1), account(2)], stream_messages=stream)), relational.database
+    bank = Bank(spark, write_bank(tmp_path, accounts=[account(1), account(2)], stream_messages=stream))
+    database = relational.database
     relational.create_tables(bank.accounts)
     database.execute("ALTER TABLE accounts ADD CONSTRAINT balance_cap CHECK (balance <= 100)")
 

@@ -12,7 +12,19 @@ from tellerline.plans.fraud_models import fraud_classifier
 from tellerline.plans.fraud_rings import fraud_ring_discovery
 from tellerline.plans.fraud_tuning import fit_fraud_weights
 from tests import one_by_one as model
-from tests.support import APRIL, CARD, DAY, HOUR, account, by_key, card, numbered, rows_of, write_bank
+from tests.support import (
+    APRIL,
+    CARD,
+    DAY,
+    HOUR,
+    account,
+    by_key,
+    card,
+    numbered,
+    recorded_transfer,
+    rows_of,
+    write_bank,
+)
 
 MARCH = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -35,14 +47,16 @@ def spend(number, merchant=1, value=10, time=APRIL):
 
 
 def test_fitted_weights_leave_no_gradient(spark, bank):
-    accounts, cards, labels, spends = model.keyed(bank, "accounts"), model.keyed(bank, "cards"), labels_of(bank), model.recorded_spends(bank)
-    examples = []
+    accounts, cards = model.keyed(bank, "accounts"), model.keyed(bank, "cards")
+    labels, spends, examples = labels_of(bank), model.recorded_spends(bank), []
     for row in model.rows(bank, "card_transactions"):
-        funds, now = model.funds_of(accounts.get(cards.get(row["card_num"], {}).get("accounts_id"), {})), row["time_stamp"]
+        now, account_id = row["time_stamp"], cards.get(row["card_num"], {}).get("accounts_id")
+        funds = model.funds_of(accounts.get(account_id, {}))
         if row["id"] in labels and now and row["transfer_value"] is not None and (funds or 0) > 0:
-            velocity = model.spending([(at, value) for at, value in spends[row["card_num"]] if at and at < now], now)[2]
+            earlier = [(at, value) for at, value in spends[row["card_num"]] if at and at < now]
+            velocity = np.clip(model.spending(earlier, now)[2], -1, 5)
             share = np.clip(float(row["transfer_value"] / funds), 0, 1)
-            examples.append((without_code(row), row["location_code"] != "US", share, np.clip(velocity, -1, 5), 1, labels[row["id"]]))
+            examples.append((without_code(row), row["location_code"] != "US", share, velocity, 1, labels[row["id"]]))
     terms, truth = np.array(examples)[:, :5], np.array(examples)[:, 5]
 
     fitted = by_key(fit_fraud_weights(spark, bank), "term", "weight", "training_rows")
@@ -59,7 +73,8 @@ def test_one_label_is_not_enough_to_learn_from(spark, tmp_path):
     bank = write_bank(tmp_path, accounts=[account(1)], cards=[card(1)], card_transactions=payments, fraud_labels=labels)
 
     assert fit_fraud_weights(spark, bank).isEmpty()
-    assert by_key(fraud_classifier(spark, bank), "payment_id", "fraud_probability") == pytest.approx({2: 2 / 3, 3: 2 / 3})
+    scores = by_key(fraud_classifier(spark, bank), "payment_id", "fraud_probability")
+    assert scores == pytest.approx({2: 2 / 3, 3: 2 / 3})
 
 
 def test_the_classifier_beats_the_rules_without_seeing_later_labels(spark, sample_bank, tmp_path):
@@ -82,12 +97,13 @@ def test_the_classifier_scores_awkward_rows(spark, awkward_bank, finely_divided)
 
 def test_segments_are_tighter_than_bands_of_mean_value(spark, bank):
     cards = sorted(rows_of(card_spending_segments(spark, bank)), key=lambda row: (row["mean_value"], row["card_num"]))
-    paid = (row for row in model.rows(bank, "card_transactions") if row["status"] == 1 and (row["transfer_value"] or 0) > 0)
-    payments = model.grouped((row for row in paid if row["card_num"]), lambda row: row["card_num"])
+    paid = (row for row in model.rows(bank, "card_transactions") if row["status"] == 1 and row["card_num"])
+    payments = model.grouped((row for row in paid if (row["transfer_value"] or 0) > 0), lambda row: row["card_num"])
     habits = []
     for row in cards:
         own = payments.pop(row["card_num"])
-        means = np.mean([(float(p["transfer_value"]), bool(p["cvc1"]), p["location_code"] != "US") for p in own], axis=0)
+        traits = [(float(p["transfer_value"]), bool(p["cvc1"]), p["location_code"] != "US") for p in own]
+        means = np.mean(traits, axis=0)
         assert list(row.values())[1:5] == pytest.approx([len(own), *means])
         habits.append([math.log(len(own)), math.log(means[0]), *means[1:]])
     points = (habits - np.mean(habits, axis=0)) / np.std(habits, axis=0)
@@ -103,22 +119,21 @@ def test_segments_are_tighter_than_bands_of_mean_value(spark, bank):
 
 @pytest.mark.parametrize("habits", [1, 3])
 def test_there_are_no_more_segments_than_distinct_habits(spark, tmp_path, habits):
-    bank = write_bank(tmp_path, card_transactions=numbered(spend(number, value=1 + number % habits) for number in range(12)))
+    payments = numbered(spend(number, value=1 + number % habits) for number in range(12))
+    bank = write_bank(tmp_path, card_transactions=payments)
     assert set(by_key(card_spending_segments(spark, bank), "card_num", "segment").values()) == set(range(habits))
 
 
 def test_a_night_of_large_sums_to_strangers_is_the_most_unusual_day(spark, tmp_path):
-    def transfer(origin, destination, value, time):
-        return {"origin_account": origin, "destination_account": destination, "transfer_value": value, "time_stamp": time}
-
-    dice = random.Random(3)
+    dice, transfer = random.Random(3), recorded_transfer
     by_day = [transfer(1, 10, dice.randint(20, 60), APRIL - day * DAY + 13 * HOUR) for day in range(1, 30)]
     always_large_at_night = [transfer(2, 10, dice.randint(4000, 6000), APRIL - day * DAY) for day in range(30)] * 4
     planted = [transfer(origin, 20 + number, 5000, APRIL + HOUR) for number in range(4) for origin in (1, 3)]
     odd = [transfer(1, 10, None, APRIL), transfer(1, 10, 5, None), transfer(99, 10, 5, APRIL)]
-    bank = write_bank(tmp_path, accounts=list(map(account, (1, 2, 3))), transfers=numbered(by_day + always_large_at_night + planted + odd))
+    transfers = numbered(by_day + always_large_at_night + planted + odd)
+    bank = write_bank(tmp_path, accounts=list(map(account, (1, 2, 3))), transfers=transfers)
 
-    first, second, *others = sorted(rows_of(unusual_account_behaviour(spark, bank)), key=lambda row: row["unusual_rank"])
+    first, second, *others = rows_of(unusual_account_behaviour(spark, bank).orderBy("unusual_rank"))
 
     assert (first["account_id"], first["day"], first["attempts"], first["total_amount"]) == (1, APRIL.date(), 4, 20000)
     assert all(first[f"{name}_surprise"] > 1 for name in ("amount", "volume", "hour", "counterparty"))
@@ -127,11 +142,10 @@ def test_a_night_of_large_sums_to_strangers_is_the_most_unusual_day(spark, tmp_p
 
 def test_rings_form_at_small_merchants_collectors_and_owners_but_not_at_hubs(spark, tmp_path):
     hub, shop, collector = 100, 101, 102
-    frauds = [spend(1, shop), spend(2, shop), *(spend(number, hub) for number in (3, 4, 5, 6, 7)), spend(1, None), spend(77)]
-    transfers = [
-        {"origin_account": origin, "destination_account": collector, "transfer_value": 500, "time_stamp": APRIL + days * DAY}
-        for origin, days in ((2, 1), (3, 2), (4, 60))
-    ]
+    frauds = [spend(1, shop), spend(2, shop), spend(1, None), spend(77)]
+    frauds += [spend(number, hub) for number in (3, 4, 5, 6, 7)]
+    days_later = {2: 1, 3: 2, 4: 60}
+    transfers = [recorded_transfer(origin, collector, 500, APRIL + days * DAY) for origin, days in days_later.items()]
     bank = write_bank(
         tmp_path,
         accounts=[account(number, users_id=6 if number == 7 else number) for number in range(40)],
@@ -141,7 +155,8 @@ def test_rings_form_at_small_merchants_collectors_and_owners_but_not_at_hubs(spa
         transfers=numbered(transfers),
     )
 
-    rings = model.grouped(rows_of(fraud_ring_discovery(spark, bank)), lambda row: (row["ring_id"], row["ring_accounts"], row["ring_frauds"]))
+    members = rows_of(fraud_ring_discovery(spark, bank))
+    rings = model.grouped(members, lambda row: (row["ring_id"], row["ring_accounts"], row["ring_frauds"]))
 
     def holders(*numbers):
         return {member for number in numbers for member in (("account", number), ("card", CARD + number))}

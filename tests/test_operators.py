@@ -22,8 +22,8 @@ def test_a_key_with_a_third_of_all_rows_is_cut_even_if_all_its_times_tie(spark):
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id % 50000) AS key", "0 AS time", "id")
     ordering = Ordering(rows, ["key"], ["time", "id"])
 
-    slices = rows.groupBy(ordering.slice_number().alias("slice")).agg(F.count("*").alias("rows"), F.max("key").alias("key"))
-    sizes = by_key(slices.where("slice IS NOT NULL"), "slice", "key", "rows").values()
+    slices = ordering.with_slice(rows).groupBy("slice").agg(F.count("*").alias("rows"), F.max("key").alias("key"))
+    sizes = [size for number, size in by_key(slices, "slice", "key", "rows").items() if number is not None]
 
     assert {key for key, _ in sizes} == {-1}
     assert max(size for _, size in sizes) < 3_000_000 / 8
@@ -31,7 +31,9 @@ def test_a_key_with_a_third_of_all_rows_is_cut_even_if_all_its_times_tie(spark):
 
 def test_folds_carry_over_slices_with_null_keys_and_values(spark, finely_divided):
     dice = random.Random(1)
-    data = [(dice.choice([None, 1, 1, place]), place, place if dice.random() < 0.03 else None) for place in range(2, 600)]
+    data = [
+        (dice.choice([None, 1, 1, place]), place, place if dice.random() < 0.03 else None) for place in range(2, 600)
+    ]
     rows, expected = spark.createDataFrame(data, "key int, place int, value int"), []
     for group in model.grouped(data, lambda row: row[0]).values():
         sums, known = list(accumulate(row[2] or 0 for row in group)), []
@@ -44,19 +46,20 @@ def test_folds_carry_over_slices_with_null_keys_and_values(spark, finely_divided
     folds = {fold.__name__: fold("value") for fold in (sum_so_far, sum_overall, last_before, first_so_far)}
 
     assert ordering.has_busy_keys
-    assert_same_rows(ordering.annotate(rows, **folds), expected)
+    assert_same_rows(ordering.annotate(rows, **folds).select(*rows.columns, *folds), expected)
 
 
 def test_ties_share_a_rank_across_slices(spark, finely_divided):
     scores = [0.0 if number % 3 else number % 7 / 7 for number in range(300)]
     ranked = with_rank(spark.createDataFrame(list(enumerate(scores)), "id int, score double"), "rank", "score", "id")
-    assert by_key(ranked, "id", "rank") == {n: 1 + sum(other > score for other in scores) for n, score in enumerate(scores)}
+    expected = [1 + sum(other > score for other in scores) for score in scores]
+    assert by_key(ranked, "id", "rank") == dict(enumerate(expected))
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [(node, node + 1) for node in range(200)] + [(999, node) for node in range(500, 600)] + [(-1, -1)]
-    members = model.grouped(by_key(connected_components(edge_table(spark, edges)), "node", "component").items(), lambda item: item[1])
-    found = sorted(sorted(node for node, _ in component) for component in members.values())
+    components = by_key(connected_components(edge_table(spark, edges)), "node", "component")
+    found = sorted(model.grouped(sorted(components), components.get).values())
     assert found == [[-1], list(range(201)), [*range(500, 600), 999]]
 
 
@@ -78,7 +81,8 @@ def test_flow_ranks_solve_the_linear_system(spark, bank):
     flows = [
         (row["origin_account"], row["destination_account"], row["transfer_value"])
         for row in model.rows(bank, "transfers")
-        if row["status"] == 1 and (row["transfer_value"] or 0) > 0 and row["origin_account"] != row["destination_account"]
+        if row["status"] == 1 and (row["transfer_value"] or 0) > 0
+        if row["origin_account"] != row["destination_account"]
     ]
     places = {account: place for place, account in enumerate({account for flow in flows for account in flow[:2]})}
     size = len(places)
@@ -86,7 +90,8 @@ def test_flow_ranks_solve_the_linear_system(spark, bank):
     for origin, destination, value in flows:
         sent[places[origin], places[destination]] += float(value)
     passed = np.where(sent.any(axis=1, keepdims=True), sent, 1)
-    exact = np.linalg.solve(np.eye(size) - 0.85 * (passed / passed.sum(axis=1, keepdims=True)).T, np.full(size, 0.15 / size))
+    shares = passed / passed.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * shares.T, np.full(size, 0.15 / size))
 
     found = by_key(money_flow_rank(spark, bank), "account_id", "inflow", "outflow", "flow_rank")
 

@@ -23,6 +23,10 @@ JOBS = {
 }
 
 
+def transfer(origin, destination, value=20):
+    return payload("transaction", origin_accounts_id=origin, destination_accounts_id=destination, transfer_value=value)
+
+
 def assert_like_one_by_one(spark, bank, message_type):
     columns = ("message_id", "outcome", "status", *FIELDS[message_type])
     results = OneByOne(bank, [message_type]).results
@@ -41,11 +45,7 @@ def test_a_refusal_ripples_along_a_chain_of_accounts(spark, tmp_path, finely_div
     bank = write_bank(
         tmp_path,
         accounts=[account(number, 20 if number % 20 == 0 else 0) for chain in chains for number in chain],
-        stream_messages=deliveries(
-            payload("transaction", origin_accounts_id=number, destination_accounts_id=number + 1)
-            for chain in chains
-            for number in chain[:-1]
-        ),
+        stream_messages=deliveries(transfer(number, number + 1) for chain in chains for number in chain[:-1]),
     )
     with caplog.at_level(logging.INFO, "tellerline"):
         results = assert_like_one_by_one(spark, bank, "transaction")
@@ -55,8 +55,7 @@ def test_a_refusal_ripples_along_a_chain_of_accounts(spark, tmp_path, finely_div
 
 
 def test_a_busy_account_that_keeps_running_dry(spark, tmp_path, finely_divided):
-    top_up = payload("transaction", origin_accounts_id=2, destination_accounts_id=1, transfer_value=170)
-    payloads = [top_up if number % 25 == 0 else payload("transaction", transfer_value=number % 19) for number in range(300)]
+    payloads = [transfer(1, 2, number % 19) if number % 25 else transfer(2, 1, 170) for number in range(300)]
     bank = write_bank(tmp_path, accounts=[account(1), account(2, 10**6)], stream_messages=deliveries(payloads))
     assert {m["status"] for m in assert_like_one_by_one(spark, bank, "transaction")} == {1, -1}
 
@@ -64,7 +63,7 @@ def test_a_busy_account_that_keeps_running_dry(spark, tmp_path, finely_divided):
 def test_an_unscorable_refund_does_not_count_as_spending_in_later_slices(spark, tmp_path, finely_divided):
     refund = payload("card_transaction", transfer_value=-90)
     takings = payload("card_transaction", card_num=7, merchant_account_id=1, transfer_value=5000)
-    purchases = [payload("card_transaction", transfer_value=1, location="FR" if number == 199 else "US") for number in range(200)]
+    purchases = [payload("card_transaction", transfer_value=1, location=place) for place in ["US"] * 199 + ["FR"]]
     bank = write_bank(
         tmp_path,
         accounts=[account(1, 0), account(2, 10**6)],
@@ -77,21 +76,35 @@ def test_an_unscorable_refund_does_not_count_as_spending_in_later_slices(spark,
 
 def test_balances_beyond_64_bits_of_cents_stay_exact(spark, tmp_path):
     most = 9_999_999_999_999_999
-    gather = [payload("transaction", origin_accounts_id=n, destination_accounts_id=0, transfer_value=most) for n in range(1, 12)]
-    spend = payload("transaction", origin_accounts_id=0, transfer_value=most)
+    gather = [transfer(number, 0, most) for number in range(1, 12)]
+    spend = transfer(0, 2, most)
     accounts = [account(number, most if number else 0) for number in range(12)]
     bank = write_bank(tmp_path, accounts=accounts, stream_messages=deliveries(gather + [spend] * 12))
     assert [m["status"] for m in assert_like_one_by_one(spark, bank, "transaction")] == [1] * 22 + [-1]
 
 
 def test_a_second_run_handles_only_new_messages(spark, tmp_path):
-    output, spend = str(tmp_path / "books"), payload("transaction", transfer_value=40)
+    output, accounts = str(tmp_path / "books"), [account(1), account(2)]
     for count in (2, 3):
-        bank = write_bank(tmp_path / str(count), accounts=[account(1), account(2)], stream_messages=deliveries([spend] * count))
+        stream = deliveries([transfer(1, 2, 40)] * count)
+        bank = write_bank(tmp_path / str(count), accounts=accounts, stream_messages=stream)
         journal = processing.process_transfers(spark, bank, output)
     assert by_key(journal, "message_id", "status") == {1: 1, 2: 1, 3: -1}
 
 
+def test_a_backlog_is_summed_up_by_reason(spark, tmp_path):
+    stream = deliveries([transfer(1, 2, 40)] * 3 + [transfer(1, 9), payload("stock", price=None), "{", "{}"])
+    bank = write_bank(tmp_path, accounts=[account(1), account(2)], stream_messages=stream)
+    assert by_key(processing.backlog_outcome_reasons(spark, bank), "reason", "outcome", "messages", "total_amount") == {
+        "accepted": ("recorded", 2, 80),
+        "insufficient_funds": ("recorded", 1, 40),
+        "unknown_account": ("failed", 1, 20),
+        "no_figure": ("failed", 1, 0),
+        "unreadable": ("failed", 1, 0),
+        "unroutable": ("failed", 1, 0),
+    }
+
+
 def test_dry_run_moves_and_freezes_nothing(spark, bank):
     expected = [
         (m["message_id"], m["route"] if m["route"] in model.REQUIRED else None, m["outcome"], m["status"])
@@ -102,7 +115,9 @@ def test_dry_run_moves_and_freezes_nothing(spark, bank):
 
 def test_card_checks_stop_short_of_scoring(spark, bank):
     def verdict(m):
-        return ("passed", None) if m["status"] in (1, -8) else ("declined" if m["status"] else m["outcome"], m["status"])
+        if m["status"] in (1, -8):
+            return "passed", None
+        return "declined" if m["status"] else m["outcome"], m["status"]
 
     results = OneByOne(bank, ["card_transaction"], live=False).results
     assert_same_rows(processing.check_card_payments(spark, bank), [(m["message_id"], *verdict(m)) for m in results])

@@ -48,7 +48,7 @@ CASES = {
     "processed transfer": case("transaction", SKIPPED, ABSENT, status=1),
     "incomplete transfer": case("transaction", FAILED, without=["memo"], status=1),
     "card payment": case("card_transaction", 1),
-    "card payment on credit": case("card_transaction", 1, {"balance": -2600, "credit_limit": -4204}, transfer_value=400),
+    "card on credit": case("card_transaction", 1, {"balance": -2600, "credit_limit": -4204}, transfer_value=400),
     "card payment in person": case("card_transaction", 1, cvc1=111, pin="1234", cvc2=9),
     "card without a PIN": case("card_transaction", 1, card={"pin": 0}, cvc1=111, pin=9),
     "card payment without codes": case("card_transaction", 1, cvc1="\\N", cvc2=""),
@@ -102,8 +102,8 @@ def books(spark, tmp_path_factory):
         parties |= {"destination_accounts_id": -number, "merchant_account_id": -number, "card_num": CARD + number}
         payloads.append(payload(given["type"], **parties, **given["fields"]))
     # The customer is made up for the test.
-    users = [{"id": 1, "first_name": "Ada", "last_name": "Test", "email": "ada@example.com"}]
-    bank = write_bank(tmp_path_factory.mktemp("rules"), stream_messages=deliveries(payloads), bank_users=users, **tables)
+    tables["bank_users"] = [{"id": 1, "first_name": "Ada", "last_name": "Test", "email": "ada@example.com"}]
+    bank = write_bank(tmp_path_factory.mktemp("rules"), stream_messages=deliveries(payloads), **tables)
     books = Books(spark, bank)
     books.handle(books.opening.stream_messages)
     return books
@@ -120,15 +120,15 @@ def test_verdict(journal, name):
     assert (journal[name]["outcome"], journal[name]["status"]) == CASES[name]["verdict"]
 
 
-def test_only_accepted_messages_move_money(books, journal):
+def test_only_accepted_messages_move_money(books):
     accounts, loans = (by_key(books.balances(table), "id", "balance") for table in ("accounts", "loans"))
-    closing = {name: (accounts.get(number), accounts.get(-number), loans.get(number)) for name, number in NUMBERS.items()}
+    closing = {name: (accounts.get(key), accounts.get(-key), loans.get(key)) for name, key in NUMBERS.items()}
 
     assert closing["transfer"] == closing["card payment"] == (80, 120, -900)
     assert closing["transfer on credit"] == (Decimal("-3395.42"), 200, -900)
     assert closing["transfer to a null balance"] == (80, None, -900)
     assert closing["negative transfer"] == (600, -400, -900)
-    assert closing["card payment on credit"] == (-3000, 500, -900)
+    assert closing["card on credit"] == (-3000, 500, -900)
     assert closing["loan paid off"] == (0, 100, 0)
     assert closing["loan overpaid"] == (9900, 100, -900)
     assert closing["card payment abroad for most of the funds"] == closing["processed loan payment"] == (100, 100, -900)

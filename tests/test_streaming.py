@@ -11,7 +11,19 @@ from tellerline.streaming.current_quotes import latest_quote_upsert
 from tellerline.streaming.runner import start
 from tests import one_by_one as model
 from tests.one_by_one import grouped, total
-from tests.support import APRIL, DAY, HOUR, MINUTE, assert_same_rows, by_key, deliveries, payload, rows_of, write_bank, write_table
+from tests.support import (
+    APRIL,
+    DAY,
+    HOUR,
+    MINUTE,
+    assert_same_rows,
+    by_key,
+    deliveries,
+    payload,
+    rows_of,
+    write_bank,
+    write_table,
+)
 
 
 def floor(time, length):
@@ -32,9 +44,12 @@ def test_routing(spark, bank, tmp_path):
     routes = landing.route_message_stream(spark, bank, router.output)
 
     assert by_key(routes, "message_id", "route", "missing_keys", "pending") == {
-        m["message_id"]: (m["route"], None if m["missing"] is None else ",".join(m["missing"]), m["pending"]) for m in messages
+        m["message_id"]: (m["route"], None if m["missing"] is None else ",".join(m["missing"]), m["pending"])
+        for m in messages
+    }
+    assert by_key(router.rejected(), "message_id", "payload") == {
+        m["message_id"]: m["payload"] for m in messages if m["missing"] != []
     }
-    assert by_key(router.rejected(), "message_id", "payload") == {m["message_id"]: m["payload"] for m in messages if m["missing"] != []}
     assert by_key(router.pending("loan_payment"), "message_id", "amount") == {
         m["message_id"]: m["amount"] for m in model.pending(bank, "loan_payment")
     }
@@ -55,7 +70,8 @@ def test_hourly_totals_drop_nothing_for_being_late(spark, bank):
         if m["time_stamp"] is None:
             return None, m["route"], "undated"
         lag = m["arrived_at"] - m["time_stamp"]
-        return floor(m["time_stamp"], HOUR), m["route"], "late" if lag > HOUR else "ahead" if -lag > MINUTE else "on_time"
+        timing = "late" if lag > HOUR else "ahead" if -lag > MINUTE else "on_time"
+        return floor(m["time_stamp"], HOUR), m["route"], timing
 
     groups = grouped(model.pending(bank, *model.MONEY), group)
     expected = [(*key, len(messages), total(values(messages))) for key, messages in groups.items()]
@@ -91,8 +107,9 @@ def test_enriched_payments(spark, bank):
         account, merchant = accounts.get(account_id, {}), accounts.get(m["merchant_account_id"], {})
         last4 = None if m["card_num"] is None else str(m["card_num"])[-4:]
         channel = "in_person" if m["cvc1"] else "online" if m["cvc2"] else "no_code"
-        facts = account.get("account_type"), model.funds_of(account), users.get(account.get("users_id"), {}).get("email")
-        expected.append((m["message_id"], last4, m["transfer_value"], channel, account_id, *facts, merchant.get("active")))
+        email = users.get(account.get("users_id"), {}).get("email")
+        facts = account.get("account_type"), model.funds_of(account), email, merchant.get("active")
+        expected.append((m["message_id"], last4, m["transfer_value"], channel, account_id, *facts))
     assert_same_rows(cards.stream_enrich_card_payments(spark, bank), expected)
 
 
@@ -107,10 +124,10 @@ def test_sessions(spark, bank):
         if not last or last["card_num"] != m["card_num"] or m["time_stamp"] - last["time_stamp"] > 30 * MINUTE:
             sessions.append([])
         sessions[-1].append(last := m)
-    expected = [
-        (s[0]["card_num"], s[0]["time_stamp"], s[-1]["time_stamp"], len(s), total(values(s)), sum(m["location"] != "US" for m in s))
-        for s in sessions
-    ]
+    expected = []
+    for session in sessions:
+        times, abroad = [m["time_stamp"] for m in session], sum(m["location"] != "US" for m in session)
+        expected.append((session[0]["card_num"], times[0], times[-1], len(session), total(values(session)), abroad))
     assert_same_rows(cards.stream_card_sessions(spark, bank), expected)
 
 
@@ -128,13 +145,14 @@ def test_refund_matching(spark, bank):
 
 
 def test_current_quotes(spark, bank):
-    candidates = [(row["time_stamp"], False, row["id"], row) for row in model.rows(bank, "stocks") if row["status"] == 1]
-    candidates += [(m["timestamp"], True, m["message_id"], m) for m in model.OneByOne(bank, ["stock"]).results if m["status"] == 1]
+    recorded, judged = model.rows(bank, "stocks"), model.OneByOne(bank, ["stock"]).results
+    candidates = [(row["time_stamp"], False, row["id"], row) for row in recorded if row["status"] == 1]
+    candidates += [(m["timestamp"], True, m["message_id"], m) for m in judged if m["status"] == 1]
     current = {}
     for time, from_stream, _, quote in sorted(candidate for candidate in candidates if candidate[0]):
         if (quote["ticker"] or "").strip() and quote["price"] is not None and math.isfinite(quote["price"]):
-            market_cap = quote["market_cap"] or 0.0
-            current[quote["ticker"]] = (quote["price"], 0.0 if math.isnan(market_cap) else market_cap, time, from_stream)
+            market_cap = 0.0 if quote["market_cap"] is None or math.isnan(quote["market_cap"]) else quote["market_cap"]
+            current[quote["ticker"]] = (quote["price"], market_cap, time, from_stream)
     assert_same_rows(latest_quote_upsert(spark, bank), [(ticker, *quote) for ticker, quote in current.items()])
 
 
