@@ -1,6 +1,8 @@
 """The frame for jobs that take the message stream batch by batch and must see each message once."""
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tellerline.functions.times import instant
+from tellerline.operators.ordered import Ordering, sum_so_far
 from tellerline.sources.scratch import Scratch
 from tellerline.sources.table_store import Change, TableStore, Transaction
 
@@ -16,6 +19,14 @@ from tellerline.sources.table_store import Change, TableStore, Transaction
 Span = tuple[int, int]
 
 
+class BatchTooLarge(Exception):
+    """A job asks to be given its batch again, in this many ``parts``."""
+
+    def __init__(self, parts: int) -> None:
+        super().__init__(f"the batch should be handled in {parts} parts")
+        self.parts = parts
+
+
 @dataclass(frozen=True)
 class Batch:
     """Distinct messages, kept in a scratch folder that later steps may use too."""
@@ -31,6 +42,20 @@ class Batch:
         size, first, last = messages.agg(F.count("*"), *_arrival_span()).first()
         return cls(messages, size, (first or 0, last or 0), scratch)
 
+    def hand_to(self, commit: Callable[[Self], None]) -> None:
+        """Call ``commit`` with the batch or, if that finds it too large, with its parts in stream order."""
+        try:
+            return commit(self)
+        except BatchTooLarge as request:
+            parts = request.parts
+        ordering = Ordering(self.messages, [], ["arrived_at", "message_id"])
+        numbered = self.scratch.keep(ordering.annotate(self.messages, place=sum_so_far(F.lit(1))))
+        part_size = math.ceil(self.size / parts)
+        for start in range(0, self.size, part_size):
+            part = numbered.where(F.col("place").between(start + 1, start + part_size)).select(*self.messages.columns)
+            with Scratch(self.scratch.spark, "part") as scratch:
+                self.of(part, scratch).hand_to(commit)
+
 
 class MessageJob(ABC):
     """Keeps its results and its state in one table store, with the ids of the messages behind them.
@@ -60,8 +85,7 @@ class MessageJob(ABC):
         with Scratch(self.spark, "batch") as scratch:
             batch = Batch.of(self._new_messages(deliveries, scratch), scratch)
             if batch.size or not self.store.commits():
-                with self.store.transaction(arrivals=batch.arrivals) as transaction:
-                    self.apply(batch, transaction)
+                batch.hand_to(self._commit)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.handle(batch))
@@ -74,6 +98,10 @@ class MessageJob(ABC):
         """The ids of the batch, for a job whose results do not name every message."""
         return Change(self.handled_table, batch.messages.select("message_id"))
 
+    def _commit(self, batch: Batch) -> None:
+        with self.store.transaction(arrivals=batch.arrivals) as transaction:
+            self.apply(batch, transaction)
+
     def _new_messages(self, deliveries: DataFrame, scratch: Scratch) -> DataFrame:
         messages, commits = self.select(deliveries), self.store.commits()
         if not commits:

@@ -80,13 +80,14 @@ class Ordering:
     ``order`` lists integers, finite doubles, short texts or timestamps, ascending with nulls first. Rows that
     tie in all of them stay in one slice. A slice gets about ``min_rows`` rows, or a fraction of a shuffle
     partition if that is more. The sample of ``rows`` decides only where the cuts fall, never a result.
+    Without ``keys`` all rows form one line, and the first of ``order`` must not be null.
     """
 
     def __init__(
         self, rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], min_rows: int | None = None
     ) -> None:
         kinds = [kind for _, kind in rows.select(*order).dtypes]
-        self.keys = [as_column(key) for key in keys]
+        self.keys = [as_column(key) for key in keys] or [F.isnull(order[0])]
         self.order = [as_column(value) for value in order]
         self._ranks = [F.unix_micros(value) if kind == "timestamp" else value for value, kind in zip(self.order, kinds)]
         self._cuts = self._find_cuts(rows, min_rows or MIN_SLICE_ROWS.value(rows.sparkSession))
@@ -169,7 +170,7 @@ def with_rank(rows: DataFrame, name: str, score: str, *identity: ColumnOrName) -
 
     ``identity`` tells rows apart, so that even a huge tie is sliced. ``rows`` is read several times.
     """
-    ordering = Ordering(rows, [F.isnull(score)], [-F.col(score), *identity])
+    ordering = Ordering(rows, [], [-F.col(score), *identity])
     numbered = ordering.annotate(rows, place=sum_so_far(F.lit(1)), score_above=last_before(score))
     tie_start = F.when(~F.col(score).eqNullSafe(F.col("score_above")), F.col("place"))
     ranked = ordering.annotate(numbered, earlier_start=last_before(tie_start))

@@ -71,7 +71,7 @@ def unusual_account_behaviour(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("score", F.round(sum(map(F.col, surprises)), 6))
         .drop("baseline_days", *DAY_PARTS)
     )
-    ranking = Ordering(scored, [F.isnull("score")], [-F.col("score"), "account_id", F.unix_date("day")])
+    ranking = Ordering(scored, [], [-F.col("score"), "account_id", F.unix_date("day")])
     return ranking.annotate(scored, unusual_rank=sum_so_far(F.lit(1))).select(*scored.columns, "unusual_rank")
 
 

@@ -4,10 +4,11 @@ import logging
 
 import pytest
 
+from tellerline.ledger.books import Books
 from tellerline.plans import processing
 from tests import one_by_one as model
 from tests.one_by_one import OneByOne
-from tests.support import account, assert_same_rows, by_key, card, deliveries, payload, write_bank
+from tests.support import APRIL, account, assert_same_rows, by_key, card, deliveries, payload, write_bank
 
 FIELDS = {
     "transaction": ("origin_accounts_id", "destination_accounts_id", "memo", "transfer_value", "time_stamp"),
@@ -54,6 +55,25 @@ def test_a_refusal_ripples_along_a_chain_of_accounts(spark, tmp_path, finely_div
     assert len(caplog.records) > 1
 
 
+def test_refusals_that_go_in_circles_are_settled_in_parts(spark, tmp_path, finely_divided):
+    """Three empty accounts each count on the one before, while a fourth runs dry; all in the same microsecond."""
+    payloads = [transfer(number % 3, (number + 1) % 3) for number in range(80)]
+    for place in range(0, 80, 16):
+        payloads.insert(place, transfer(3, 4, 30))
+    bank = write_bank(
+        tmp_path,
+        accounts=[account(number, 100 if number == 3 else 0) for number in range(5)],
+        stream_messages=[message | {"arrived_at": APRIL} for message in deliveries(payloads)],
+    )
+    books = Books(spark, bank, types=("transaction",))
+
+    books.handle(books.opening.stream_messages)
+
+    expected = {m["message_id"]: m["status"] for m in OneByOne(bank).results}
+    assert by_key(books.read(), "message_id", "status") == expected
+    assert len(books.store.commits()) > 1
+
+
 def test_a_busy_account_that_keeps_running_dry(spark, tmp_path, finely_divided):
     payloads = [transfer(1, 2, number % 19) if number % 25 else transfer(2, 1, 170) for number in range(300)]
     bank = write_bank(tmp_path, accounts=[account(1), account(2, 10**6)], stream_messages=deliveries(payloads))
