@@ -29,18 +29,21 @@ def decode(rows: DataFrame, types: tuple[str, ...] = MESSAGE_TYPES) -> DataFrame
 
 
 def decode_only(rows: DataFrame, *types: str) -> DataFrame:
-    """The rows of ``types``, decoded. Most others are never parsed."""
-    return decode(rows.where(may_be_of(*types)), types).where(is_of(*types))
+    """The rows of ``types``, decoded. Filter by ``may_be_of`` as early as possible, to spare most others the parse."""
+    return decode(rows, types).where(is_of(*types))
 
 
-def all_messages(deliveries: DataFrame, types: tuple[str, ...] = MESSAGE_TYPES) -> DataFrame:
+def all_messages(
+    deliveries: DataFrame, types: tuple[str, ...] = MESSAGE_TYPES, keep_payload: bool = False
+) -> DataFrame:
     """One row per message, readable or not, with the fields of ``types`` decoded."""
-    return _once_per_message(deliveries, lambda rows: decode(rows, types))
+    return _once_per_message(deliveries, lambda rows: decode(rows, types), keep_payload)
 
 
-def messages_of(deliveries: DataFrame, *types: str, where: str = "true") -> DataFrame:
+def messages_of(deliveries: DataFrame, *types: str, where: str = "true", keep_payload: bool = False) -> DataFrame:
     """One decoded row per message of ``types`` that meets ``where``."""
-    return _once_per_message(deliveries, lambda rows: decode_only(rows, *types).where(where))
+    candidates = deliveries.where(may_be_of(*types))
+    return _once_per_message(candidates, lambda rows: decode_only(rows, *types).where(where), keep_payload)
 
 
 def pending_messages(deliveries: DataFrame, *types: str) -> DataFrame:
@@ -52,7 +55,7 @@ def payload_entries(deliveries: DataFrame) -> DataFrame:
     """One row per message of the four types and top-level ``key``, with its ``value`` as a variant."""
     entries = payloads.whole_variant(F.col("parsed")).try_cast("map<string, variant>")
     return (
-        _once_per_message(deliveries, lambda rows: rows)
+        _once_per_message(deliveries, lambda rows: rows, keep_payload=True)
         .withColumn("parsed", payloads.parse(F.col("payload"), "variant"))
         .withColumn("entries", _computed_once(entries))
         .withColumn("message_type", F.col("entries")["type"].cast("string"))
@@ -71,17 +74,21 @@ def may_be_of(*types: str) -> Column:
     return any_of(map(F.col("payload").contains, clues))
 
 
-def _once_per_message(deliveries: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _once_per_message(deliveries: DataFrame, read: Callable[[DataFrame], DataFrame], keep_payload: bool) -> DataFrame:
     """Apply ``read`` and drop redeliveries, which repeat their message unchanged.
 
-    A large input is parsed where it lies, so that only the decoded columns in use are shuffled. One with too
-    few splits to keep all cores busy is shuffled first.
+    A large input is parsed where it lies, so that only the decoded columns in use are shuffled. The shuffle comes
+    first if the payload has to go through it anyway, or if the input has too few splits to keep all cores busy.
     """
-    rows = deliveries.select("message_id", "arrived_at", "payload")
+    rows = deliveries.select(*_IDENTITY, "payload")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores:
-        return read(rows).dropDuplicates(_IDENTITY)
-    return read(rows.repartition(cores, "message_id").dropDuplicates(_IDENTITY))
+    if rows.rdd.getNumPartitions() <= cores:
+        messages = read(rows.repartition(cores, "message_id").dropDuplicates(_IDENTITY))
+    elif keep_payload:
+        messages = read(rows.dropDuplicates(_IDENTITY))
+    else:
+        messages = read(rows).dropDuplicates(_IDENTITY)
+    return messages if keep_payload else messages.drop("payload")
 
 
 def _computed_once(value: Column) -> Column:

@@ -9,6 +9,7 @@ is a single ordinary window.
 import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,6 +25,8 @@ _DRAWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _SAMPLING_TASKS = 4
 
+_serial_numbers = count()
+
 
 class Fold(NamedTuple):
     """A value that builds up along a key's rows, and how it passes from slice to slice."""
@@ -89,6 +92,7 @@ class Ordering:
         kinds = [kind for _, kind in rows.select(*order).dtypes]
         self.keys = [as_column(key) for key in keys] or [F.isnull(order[0])]
         self.order = [as_column(value) for value in order]
+        self.slice = f"slice_{next(_serial_numbers)}"
         self._ranks = [F.unix_micros(value) if kind == "timestamp" else value for value, kind in zip(self.order, kinds)]
         self._cuts = self._find_cuts(rows, min_rows or MIN_SLICE_ROWS.value(rows.sparkSession))
         self._cut_type = rows.select(self._position(self.keys)).schema[0].dataType
@@ -102,32 +106,34 @@ class Ordering:
         return F.xxhash64(*(keys or self.keys)).isin(sorted({cut[0] for cut in self._cuts}))
 
     def with_slice(self, rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-        """Add ``slice``, a number that rises from slice to slice of a busy key and is null for other keys.
+        """Add the column ``self.slice``, which rises from slice to slice of a busy key and is null for other keys.
 
         It is the number of cuts up to the row, found by a binary search with one projection per halving.
         """
         busy = self.is_busy(*keys)
-        rows = rows.withColumns({"position": F.when(busy, self._position(keys or self.keys)), "slice": F.when(busy, 0)})
+        position = F.when(busy, self._position(keys or self.keys))
+        rows = rows.withColumns({"position": position, self.slice: F.when(busy, 0)})
         for stride in (1 << bit for bit in reversed(range(len(self._cuts).bit_length()))):
             midpoints = [dict(zip(self._cut_type.names, cut)) for cut in self._cuts[stride - 1 :: 2 * stride]]
-            midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), ArrayType(self._cut_type)), "slice")
-            rows = rows.withColumn("slice", 2 * F.col("slice") + F.when(midpoint <= F.col("position"), 1).otherwise(0))
+            midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), ArrayType(self._cut_type)), self.slice)
+            in_upper_half = F.when(midpoint <= F.col("position"), 1).otherwise(0)
+            rows = rows.withColumn(self.slice, 2 * F.col(self.slice) + in_upper_half)
         return rows.drop("position")
 
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add ``folds`` to ``rows``, which need not be the sampled ones. Rows of busy keys are computed twice.
 
-        With busy keys the result keeps the column ``slice``, so that a further call needs no new shuffle.
+        With busy keys the result keeps the slice column, so that a further call needs no new shuffle.
         """
         if not self._cuts:
             by_key = Window.partitionBy(*self.keys).orderBy(*self.order)
             folded = rows.withColumns({name: fold.in_slice(by_key) for name, fold in folds.items()})
             return folded.withColumns({name: fold.combined(F.lit(None), F.col(name)) for name, fold in folds.items()})
 
-        sliced = rows if "slice" in rows.columns else self.with_slice(rows)
-        by_slice = Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
+        sliced = rows if self.slice in rows.columns else self.with_slice(rows)
+        by_slice = Window.partitionBy(*self.keys, self.slice).orderBy(*self.order)
         carried = self._carried(sliced.where(self.is_busy()), folds)
-        own_slice = (F.col("slice") == F.col("slice_number")) & (_tuple(self.keys) == F.col("slice_key"))
+        own_slice = (F.col(self.slice) == F.col("slice_number")) & (_tuple(self.keys) == F.col("slice_key"))
         # There is one carried row per slice, so at most twice MAX_CUTS rows are broadcast.
         return (
             sliced.withColumns({name: fold.in_slice(by_slice) for name, fold in folds.items()})
@@ -140,7 +146,7 @@ class Ordering:
         """For each slice, what the other slices of its key contribute to ``folds``."""
         slices = Window.partitionBy("slice_key").orderBy("slice_number")
         return (
-            sliced.groupBy(_tuple(self.keys).alias("slice_key"), F.col("slice").alias("slice_number"))
+            sliced.groupBy(_tuple(self.keys).alias("slice_key"), F.col(self.slice).alias("slice_number"))
             .agg(*(fold.slice_summary(_tuple(self._ranks)).alias(name) for name, fold in folds.items()))
             .withColumns({f"carried_{name}": fold.over_summaries(F.col(name), slices) for name, fold in folds.items()})
             .drop(*folds)

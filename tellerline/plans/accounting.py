@@ -59,12 +59,10 @@ def account_statements(spark: SparkSession, source: Source) -> DataFrame:
     bank = Bank(spark, source)
     lines = account_postings(bank)
     debit_first = (F.col("leg") == "credit").cast("int")
-    statements = Ordering(lines, ["account_id"], ["posted_at", "kind", "movement_id", debit_first]).annotate(
-        lines.join(bank.accounts.selectExpr("id AS account_id", "balance"), "account_id"),
-        line_no=sum_so_far(F.lit(1)),
-        posted_so_far=sum_so_far("amount"),
-        posted_overall=sum_overall("amount"),
+    numbered = Ordering(lines, ["account_id"], ["posted_at", "kind", "movement_id", debit_first]).annotate(
+        lines, line_no=sum_so_far(F.lit(1)), posted_so_far=sum_so_far("amount"), posted_overall=sum_overall("amount")
     )
+    statements = numbered.join(bank.accounts.selectExpr("id AS account_id", "balance"), "account_id")
     balance_after = F.expr("balance - (posted_overall - posted_so_far)").cast(TOTAL)
     return statements.withColumn("balance_after", balance_after).select(
         "account_id", "line_no", "kind", "movement_id", "leg", "posted_at", "amount", "balance_after"

@@ -32,7 +32,7 @@ class MessageWarehouse:
     def load(self, path: str) -> None:
         """Load the JSON-lines files at ``path``, which must hold whole days."""
         messages = (
-            all_messages(read_message_files(self.spark, path))
+            all_messages(read_message_files(self.spark, path), keep_payload=True)
             .withColumn("arrival_day", F.to_date("arrived_at"))
             .withColumn("complete", F.expr("complete AND arrived_at IS NOT NULL"))
             .withColumn("payload", F.expr("IF(complete, NULL, payload)"))

@@ -38,7 +38,7 @@ class Quarantine(MessageJob):
                 (~F.col("complete"), "missing_key"),
             ]
         )
-        return all_messages(deliveries, MONEY_TYPES).select(
+        return all_messages(deliveries, MONEY_TYPES, keep_payload=True).select(
             "message_id", "arrived_at", "payload", "message_type", "pending", *_PARTY_IDS, reason.alias("reason")
         )
 

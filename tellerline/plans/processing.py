@@ -114,7 +114,7 @@ def explain_fraud_scores(spark: SparkSession, source: Source, settings: FraudSet
 def snapshot_dry_run(spark: SparkSession, source: Source, settings: FraudSettings = FraudSettings()) -> DataFrame:
     """Preview a backlog: judge every message against the stored tables, moving and freezing nothing."""
     bank = Bank(spark, source)
-    unread = ("payload", "memo", "company_name", "volatility", "percent_change")
+    unread = ("memo", "company_name", "volatility", "percent_change")
     batch = Batch.of(all_messages(bank.stream_messages).drop(*unread), Scratch(spark, "preview"))
     judged = judge_as_stored(batch, bank, recorded_spends(bank.card_transactions), settings)
     return judged.select("message_id", "message_type", "outcome", "status")

@@ -43,7 +43,7 @@ class SizeSetting:
 
 # A key with fewer rows than this is left to a single task.
 MIN_SLICE_ROWS = SizeSetting("spark.tellerline.minSliceRows", 100_000)
-# Settlement gives a task at least this many payment legs: larger tasks need fewer passes.
-MIN_SETTLEMENT_LEGS = SizeSetting("spark.tellerline.minSettlementLegs", 200_000)
+# Settlement gives a task, or a slice of a busy account, at least this many payment legs.
+MIN_SETTLEMENT_LEGS = SizeSetting("spark.tellerline.minSettlementLegs", 50_000)
 # A stored backlog is replayed in micro-batches of about this many deliveries per shuffle partition.
 REPLAY_ROWS_PER_PARTITION = SizeSetting("spark.tellerline.replayRowsPerPartition", 2_000_000)

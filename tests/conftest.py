@@ -8,7 +8,7 @@ from tellerline.settings import MIN_SETTLEMENT_LEGS, MIN_SLICE_ROWS, REPLAY_ROWS
 from tests.awkward_bank import write_awkward_bank
 
 # Sizes at which the awkward bank takes the paths of a large one: sliced keys, several passes and three batches.
-LIKE_A_LARGE_BANK = {MIN_SLICE_ROWS.name: 20, MIN_SETTLEMENT_LEGS.name: 60, REPLAY_ROWS_PER_PARTITION.name: 200}
+LIKE_A_LARGE_BANK = {MIN_SLICE_ROWS.name: 20, MIN_SETTLEMENT_LEGS.name: 20, REPLAY_ROWS_PER_PARTITION.name: 200}
 
 
 @pytest.fixture(scope="session")

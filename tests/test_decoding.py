@@ -93,7 +93,7 @@ def test_a_value_of_the_wrong_kind_reads_as_null(spark, tmp_path, message_type,
         f'{{"type": "{message_type}", "{key}": 5, "{key}": {text}}}': value
         for text, value in READINGS[message_type, key].items()
     }
-    messages = messages_of(stream_of(spark, tmp_path, expected), message_type)
+    messages = messages_of(stream_of(spark, tmp_path, expected), message_type, keep_payload=True)
     assert by_key(messages, "payload", FORMATS[message_type][key].column) == expected
 
 
@@ -113,10 +113,10 @@ def test_a_key_that_the_type_does_not_require_is_ignored(spark, tmp_path):
     assert (message["memo"], message["amount"]) == (None, 20)
 
 
-@pytest.mark.parametrize("splits", [1, 12])
-def test_redeliveries_are_dropped_whether_parsing_comes_before_or_after_the_shuffle(spark, tmp_path, splits):
+@pytest.mark.parametrize(("splits", "keep_payload"), [(1, False), (12, False), (12, True)])
+def test_redeliveries_are_dropped_before_or_after_parsing(spark, tmp_path, splits, keep_payload):
     stream = stream_of(spark, tmp_path, [TRANSFER, TRANSFER, "{"])
-    messages = all_messages(stream.union(stream).repartition(splits))
+    messages = all_messages(stream.union(stream).repartition(splits), keep_payload=keep_payload)
     assert by_key(messages, "message_id", "route") == {1: "transaction", 2: "transaction", 3: "bad_json"}
 
 

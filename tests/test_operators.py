@@ -5,7 +5,6 @@ from itertools import accumulate, permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tellerline.operators.graphs import connected_components, directed_triangles, earliest_reach
 from tellerline.operators.ordered import Ordering, first_so_far, last_before, sum_overall, sum_so_far, with_rank
@@ -22,8 +21,9 @@ def test_a_key_with_a_third_of_all_rows_is_cut_even_if_all_its_times_tie(spark):
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id % 50000) AS key", "0 AS time", "id")
     ordering = Ordering(rows, ["key"], ["time", "id"])
 
-    slices = ordering.with_slice(rows).groupBy("slice").agg(F.count("*").alias("rows"), F.max("key").alias("key"))
-    sizes = [size for number, size in by_key(slices, "slice", "key", "rows").items() if number is not None]
+    sliced = ordering.with_slice(rows).where(ordering.is_busy())
+    slices = sliced.groupBy(ordering.slice, "key").count()
+    sizes = by_key(slices, ordering.slice, "key", "count").values()
 
     assert {key for key, _ in sizes} == {-1}
     assert max(size for _, size in sizes) < 3_000_000 / 8

@@ -4,6 +4,7 @@ import logging
 
 import pytest
 
+from tellerline.ledger import settlement
 from tellerline.ledger.books import Books
 from tellerline.plans import processing
 from tests import one_by_one as model
@@ -55,8 +56,9 @@ def test_a_refusal_ripples_along_a_chain_of_accounts(spark, tmp_path, finely_div
     assert len(caplog.records) > 1
 
 
-def test_refusals_that_go_in_circles_are_settled_in_parts(spark, tmp_path, finely_divided):
+def test_a_batch_that_outlasts_the_work_budget_is_settled_in_parts(spark, tmp_path, finely_divided, monkeypatch):
     """Three empty accounts each count on the one before, while a fourth runs dry; all in the same microsecond."""
+    monkeypatch.setattr(settlement, "WORK_BUDGET", 1)
     payloads = [transfer(number % 3, (number + 1) % 3) for number in range(80)]
     for place in range(0, 80, 16):
         payloads.insert(place, transfer(3, 4, 30))
@@ -74,8 +76,9 @@ def test_refusals_that_go_in_circles_are_settled_in_parts(spark, tmp_path, finel
     assert len(books.store.commits()) > 1
 
 
-def test_a_busy_account_that_keeps_running_dry(spark, tmp_path, finely_divided):
-    payloads = [transfer(1, 2, number % 19) if number % 25 else transfer(2, 1, 170) for number in range(300)]
+@pytest.mark.parametrize("count", [78, 160], ids=["within one task", "in slices"])
+def test_a_busy_account_that_keeps_running_dry(spark, tmp_path, finely_divided, count):
+    payloads = [transfer(1, 2, number % 19) if number % 25 else transfer(2, 1, 170) for number in range(count)]
     bank = write_bank(tmp_path, accounts=[account(1), account(2, 10**6)], stream_messages=deliveries(payloads))
     assert {m["status"] for m in assert_like_one_by_one(spark, bank, "transaction")} == {1, -1}
 
