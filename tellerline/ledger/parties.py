@@ -10,6 +10,12 @@ from tellerline.operators.lookups import look_up, stacked
 from tellerline.sources.tables import Bank
 
 
+def party_tables(types: tuple[str, ...]) -> list[str]:
+    """The tables that ``with_parties`` reads for ``types``."""
+    needed = {TRANSFER: ["accounts"], CARD_PAYMENT: ["accounts", "cards"], LOAN_PAYMENT: ["accounts", "loans"]}
+    return sorted({table for name in types for table in needed.get(name, [])})
+
+
 def with_parties(messages: DataFrame, bank: Bank, *types: str) -> DataFrame:
     """The ``messages`` of the money ``types``, read once per type, with the columns that their rules need.
 

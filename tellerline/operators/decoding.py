@@ -69,9 +69,12 @@ def is_of(*types: str) -> Column:
 
 
 def may_be_of(*types: str) -> Column:
-    """A cheap test that every payload of one of ``types`` passes: it spells the name out, or uses escapes."""
-    clues = [*(f'"{name}"' for name in types), "\\u00"]
-    return any_of(map(F.col("payload").contains, clues))
+    """A cheap test that every payload of one of ``types`` passes: it spells the name out, or uses escapes.
+
+    A pattern that is a plain text is searched for in long strides, where ``contains`` would stop at every quote.
+    """
+    clues = [*(f'"{name}"' for name in types), r"\\u00"]
+    return any_of(map(F.col("payload").rlike, clues))
 
 
 def _once_per_message(deliveries: DataFrame, read: Callable[[DataFrame], DataFrame], keep_payload: bool) -> DataFrame:

@@ -13,7 +13,7 @@ from tellerline.operators.lookups import look_up, matching, splittable, stacked
 from tellerline.operators.movements import account_postings, movements
 from tellerline.operators.ordered import Ordering, first_so_far, last_before, sum_so_far
 from tellerline.sources.scratch import kept
-from tellerline.sources.tables import Bank, Source
+from tellerline.sources.tables import Bank, Source, key_of
 from tellerline.statuses import accepted
 
 
@@ -36,7 +36,6 @@ LINKS = (
     Link("loan_payments", "account_id", "accounts"),
     Link("loan_payments", "loan_id", "loans"),
 )
-_KEYS = {"bank_users": "id", "accounts": "id", "cards": "card_num", "loans": "id"}
 _MESSAGE_TYPES = {"transfer": TRANSFER, "card": CARD_PAYMENT, "loan": LOAN_PAYMENT}
 _PARTIES = ("payer_account", "payee_account", "card_num", "loan_id")
 
@@ -126,8 +125,8 @@ def table_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each of ``LINKS``, how many rows hold no key or one that does not exist: the cause of failed lookups."""
     bank = Bank(spark, source)
     keys = stacked(
-        getattr(bank, table).select(F.lit(table).alias("target"), F.col(key).alias("key"), F.lit(True).alias("found"))
-        for table, key in _KEYS.items()
+        getattr(bank, table).select(F.lit(table), key_of(table), F.lit(True)).toDF("target", "key", "found")
+        for table in sorted({link.target for link in LINKS})
     )
     # A row that counts for nothing keeps the link of an empty table in the report.
     placeholders = spark.range(1).select(F.inline(F.array(*(F.struct(*_describe(bank, link)) for link in LINKS))))

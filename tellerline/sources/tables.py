@@ -44,6 +44,11 @@ SCHEMAS = {
 Source = str | Mapping[str, DataFrame]
 
 
+def key_of(table: str) -> str:
+    """The column that identifies a row of a table of parties or records."""
+    return "card_num" if table == "cards" else "id"
+
+
 class Bank:
     """The tables of a source as attributes: ``Bank(spark, folder).accounts``."""
 

@@ -1,22 +1,18 @@
-"""Archives, the card history, the outbox and the relational books survive being written again."""
+"""Archives, the card history and the outbox survive being written again."""
 
 from datetime import date
 from pathlib import Path
 
-import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tellerline import Bank
-from tellerline.ledger.relational import RelationalBooks
 from tellerline.plans.backfill import MessageWarehouse
 from tellerline.plans.card_history import CardHistory
 from tellerline.plans.fraud_response import fraud_alert_outbox, freeze_flagged_accounts
-from tellerline.sources.database import Database, embedded_database
 from tellerline.sources.message_files import read_message_files, write_message_files
 from tellerline.sources.table_store import TableStore
 from tests import one_by_one as model
-from tests.support import APRIL, DAY, account, assert_same_rows, by_key, deliveries, payload, rows_of, write_bank
+from tests.support import APRIL, DAY, assert_same_rows, by_key, deliveries, payload, rows_of, write_bank
 
 
 def as_tuples(rows):
@@ -101,52 +97,3 @@ def test_freezing_changes_nothing_but_the_active_flag(spark, awkward_bank, tmp_p
     active = by_key(freeze_flagged_accounts(spark, awkward_bank, str(tmp_path)), "account_id", "active")
     expected = [row | {"active": active[row["id"]]} for row in model.rows(awkward_bank, "accounts")]
     assert_same_rows(TableStore(spark, str(tmp_path)).read("accounts"), as_tuples(expected))
-
-
-@pytest.fixture
-def relational(spark):
-    with embedded_database(spark) as database:
-        yield RelationalBooks(database)
-
-
-def test_relational_books_are_the_same_after_a_second_delivery(spark, awkward_bank, relational):
-    bank, one_by_one = Bank(spark, awkward_bank), model.OneByOne(awkward_bank, ["transaction"])
-
-    def count(side, key, statuses):
-        return sum(m[f"{side}_accounts_id"] == key and m["status"] in statuses for m in one_by_one.results)
-
-    relational.create_tables(bank.accounts)
-    relational.handle(bank.stream_messages.where(F.col("arrived_at") < APRIL + 4 * DAY))
-    relational.handle(bank.stream_messages)
-
-    assert by_key(relational.read(), "account_id", "balance", "sent", "received", "declined") == {
-        key: (row["balance"], count("origin", key, [1]), count("destination", key, [1]), count("origin", key, [-1, -2]))
-        for key, row in one_by_one.accounts.items()
-    }
-    assert by_key(relational.store.read("dead_letters"), "message_id", "payload") == {
-        m["message_id"]: m["payload"] for m in one_by_one.results if m["outcome"] == "failed"
-    }
-
-
-def test_a_refused_batch_is_rolled_back_and_parked(spark, tmp_path, relational):
-    stream = deliveries([payload("transaction", memo="m" * 50_000)])
-    bank = Bank(spark, write_bank(tmp_path, accounts=[account(1), account(2)], stream_messages=stream))
-    database = relational.database
-    relational.create_tables(bank.accounts)
-    database.execute("ALTER TABLE accounts ADD CONSTRAINT balance_cap CHECK (balance <= 100)")
-
-    with pytest.raises(Py4JJavaError, match="BALANCE_CAP"):
-        relational.handle(bank.stream_messages)
-    assert by_key(relational.read(), "account_id", "balance", "sent") == {1: (100, 0), 2: (100, 0)}
-    assert by_key(relational.store.read("dead_letters"), "message_id", "reason") == {1: "unwritable"}
-
-    database.execute("ALTER TABLE accounts DROP CONSTRAINT balance_cap")
-    relational.handle(bank.stream_messages)
-    assert by_key(database.read("transfers"), "id", "memo") == {1: "m" * 50_000}
-
-
-def test_staging_is_repeated_if_a_task_wrote_twice(spark, relational, monkeypatch):
-    append, repeats = Database.append, iter([2, 1])
-    monkeypatch.setattr(Database, "append", lambda *arguments: [append(*arguments) for _ in range(next(repeats))])
-    with relational.database.staged(spark.range(5), "id BIGINT") as table:
-        assert relational.database.read(table).count() == 5

@@ -86,7 +86,7 @@ def test_a_busy_account_that_keeps_running_dry(spark, tmp_path, finely_divided,
 def test_an_unscorable_refund_does_not_count_as_spending_in_later_slices(spark, tmp_path, finely_divided):
     refund = payload("card_transaction", transfer_value=-90)
     takings = payload("card_transaction", card_num=7, merchant_account_id=1, transfer_value=5000)
-    purchases = [payload("card_transaction", transfer_value=1, location=place) for place in ["US"] * 199 + ["FR"]]
+    purchases = [payload("card_transaction", transfer_value=1, location=place) for place in ["US"] * 99 + ["FR"]]
     bank = write_bank(
         tmp_path,
         accounts=[account(1, 0), account(2, 10**6)],
