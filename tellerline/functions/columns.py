@@ -1,5 +1,6 @@
 """General-purpose column helpers."""
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
@@ -26,6 +27,11 @@ def present(*names: str) -> Column:
     return reduce(and_, map(F.isnotnull, names))
 
 
+def is_finite(figure: str) -> Column:
+    """Neither NaN nor infinite."""
+    return F.abs(figure) < math.inf
+
+
 def first_match(cases: Iterable[tuple[Column, Any]]) -> Column:
     """The value of the first case whose condition holds; null if none does."""
     (condition, value), *others = cases

@@ -1,7 +1,5 @@
 """Tests and repairs for the figures of stock quotes."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +16,6 @@ def blank_ticker() -> Column:
     return F.col("ticker").rlike(r"\A\p{IsWhite_Space}*\z")
 
 
-def is_finite(figure: str) -> Column:
-    return F.abs(figure) < math.inf
-
-
 def is_unknown(figure: str) -> Column:
     return F.isnull(figure) | F.isnan(figure)
 

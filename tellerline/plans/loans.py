@@ -1,11 +1,11 @@
 """How loans are being repaid."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tellerline.functions.columns import is_finite
 from tellerline.functions.money import TOTAL, or_zero, ratio, total
 from tellerline.functions.times import epoch_micros, instant, month_of
 from tellerline.operators.lookups import look_up
@@ -82,7 +82,7 @@ def loan_payoff_projection(spark: SparkSession, source: Source) -> DataFrame:
     """
     loans = (
         _open_loans(Bank(spark, source))
-        .where((F.col("interest_rate") >= 0) & (F.col("interest_rate") < math.inf))
+        .where((F.col("interest_rate") >= 0) & is_finite("interest_rate"))
         .selectExpr("loan_id", "double(-balance) AS debt", "double(monthly_payment) AS payment", "interest_rate")
         .selectExpr("*", "interest_rate / 12 AS rate", "payment - debt * interest_rate / 12 AS first_repayment")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerline.formats import QUOTE
-from tellerline.functions.columns import any_of
-from tellerline.functions.quotes import CHECKED_FIGURES, blank_ticker, is_below, is_finite, is_unknown
+from tellerline.functions.columns import any_of, is_finite
+from tellerline.functions.quotes import CHECKED_FIGURES, blank_ticker, is_below, is_unknown
 from tellerline.functions.times import HOUR, span
 from tellerline.operators.decoding import pending_messages
 from tellerline.operators.lookups import stacked

@@ -14,7 +14,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, subfolder: str = "") -> list[str]:
+    def names(self, subfolder: str) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self.holds(subfolder):
             return []

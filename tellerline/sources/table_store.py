@@ -6,10 +6,12 @@ halfway. Nothing is overwritten or deleted. A store has one writer at a time.
 """
 
 import json
+import sys
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -36,14 +38,29 @@ class Change:
     partition_by: Sequence[str] = ()
 
 
+class Layout(NamedTuple):
+    """How a commit wrote one table; see ``Change``."""
+
+    schema_json: str
+    key: Sequence[str]
+    replaces: bool
+
+
 @dataclass(frozen=True)
 class Commit:
     """What one commit wrote, and the writer's own ``notes`` on it."""
 
     name: str
-    tables: dict[str, dict]
+    tables: dict[str, Layout]
     notes: dict
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """A long-running job remembers all its commits, so they share one copy of each schema."""
+        entry = json.loads(text)
+        tables = {table: Layout(sys.intern(schema), *rest) for table, (schema, *rest) in entry["tables"].items()}
+        return cls(entry["name"], tables, entry["notes"])
+
 
 class TableStore:
     """The tables in ``root``; without one, in a new folder that lasts as long as the application."""
@@ -57,7 +74,7 @@ class TableStore:
     def commits(self) -> list[Commit]:
         """All commits so far, oldest first."""
         while self._log.holds(entry := _log_entry(len(self._commits))):
-            self._commits.append(Commit(**json.loads(self._log.read_text(entry))))
+            self._commits.append(Commit.from_json(self._log.read_text(entry)))
         return self._commits
 
     @contextmanager
@@ -82,7 +99,7 @@ class TableStore:
             if opening is None:
                 raise LookupError(f"{self.root} has no table {table!r} yet")
             return opening
-        key = parts[-1].tables[table]["key"]
+        key = parts[-1].tables[table].key
         if not key or len(parts) == 1:
             return self.read_commits(table, parts).drop("commit")
         base, updates = self.read_commits(table, parts[:1]).drop("commit"), self.read_commits(table, parts[1:])
@@ -91,7 +108,7 @@ class TableStore:
 
     def read_commits(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         """The rows that ``commits`` wrote to the table, with the name of each row's ``commit``."""
-        schema = StructType.fromJson(commits[-1].tables[table]["schema"]).add("commit", StringType())
+        schema = StructType.fromJson(json.loads(commits[-1].tables[table].schema_json)).add("commit", StringType())
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
         return reader.parquet(*(self.folder_of(table, commit) for commit in commits)).selectExpr(*schema.names)
 
@@ -124,7 +141,7 @@ class TableStore:
         unused = []
         for table in sorted({table for commit in self._commits for table in commit.tables}):
             live = {f"commit={commit.name}" for commit in self._live_parts(table)}
-            found = Folder(self.spark, f"{self.root}/{table}").names()
+            found = Folder(self.spark, self.root).names(table)
             unused += [f"{self.root}/{table}/{name}" for name in found if name < in_progress and name not in live]
         return unused
 
@@ -133,7 +150,7 @@ class TableStore:
         for commit in reversed(self.commits()):
             if table in commit.tables:
                 parts.append(commit)
-                if commit.tables[table]["replaces"]:
+                if commit.tables[table].replaces:
                     break
         return parts[::-1]
 
@@ -162,8 +179,7 @@ class Transaction:
         # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
         rows = change.rows.hint("rebalance", *change.partition_by) if change.partition_by else change.rows
         rows.write.partitionBy(*change.partition_by).parquet(self._store.folder_of(change.table, self._commit))
-        written = {"schema": rows.schema.jsonValue(), "key": change.key, "replaces": change.replaces}
-        self._commit.tables[change.table] = written
+        self._commit.tables[change.table] = Layout(rows.schema.json(), change.key, change.replaces)
 
 
 def _log_entry(number: int) -> str:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tellerline.formats import QUOTE
-from tellerline.functions.columns import present
-from tellerline.functions.quotes import blank_ticker, is_finite, known_market_cap
+from tellerline.functions.columns import is_finite, present
+from tellerline.functions.quotes import blank_ticker, known_market_cap
 from tellerline.ledger.rules import with_verdict
 from tellerline.operators.decoding import pending_messages
 from tellerline.sources.table_store import Change, TableStore

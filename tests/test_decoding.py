@@ -135,7 +135,7 @@ def test_kinesis_records_keep_their_id_when_delivered_again(spark):
         [("key", str(10**55 + number), APRIL, b"{}") for number in (1, 2, 1)],
         "partitionKey string, sequenceNumber string, approximateArrivalTimestamp timestamp, data binary",
     )
-    messages = rows_of(all_messages(from_kinesis_records(records)))
+    messages = rows_of(all_messages(from_kinesis_records(records), keep_payload=True))
     assert [(message["arrived_at"], message["payload"]) for message in messages] == [(APRIL, "{}")] * 2
 
 

@@ -89,8 +89,8 @@ def test_an_unscorable_refund_does_not_count_as_spending_in_later_slices(spark,
     purchases = [payload("card_transaction", transfer_value=1, location=place) for place in ["US"] * 99 + ["FR"]]
     bank = write_bank(
         tmp_path,
-        accounts=[account(1, 0), account(2, 10**6)],
-        cards=[card(1), card(2, 7)],
+        accounts=[account(1, 0), account(2), account(3, 10**6)],
+        cards=[card(1), card(3, 7)],
         stream_messages=deliveries([refund] * 3 + [takings, *purchases]),
     )
     results = assert_like_one_by_one(spark, bank, "card_transaction")
