@@ -86,16 +86,20 @@ def round_trip_transfers(spark: SparkSession, source: Source) -> DataFrame:
     only within neighbouring weeks, so that what a hub receives is never paired with all that it sends.
     """
     large = kept(_large_flows(Bank(spark, source)).where("source <> target"))
-    week = period("at", ROUND_TRIP_WITHIN)
+    first_week = period("first.at", ROUND_TRIP_WITHIN)
+    reachable_week = F.explode(F.array(first_week, first_week + ROUND_TRIP_WITHIN))
 
-    def leg(name: str, start: str, end: str, weeks=week) -> DataFrame:
-        return large.select(*_ENDS, weeks, F.struct("id", "at", "value")).toDF(start, end, "week", name)
+    def leg(name: str, start: str, end: str) -> DataFrame:
+        week = period("at", ROUND_TRIP_WITHIN)
+        return large.select(*_ENDS, week, F.struct("id", "at", "value")).toDF(start, end, "week", name)
 
-    outbound = leg("first", "a", "b", F.explode(F.array(week, week + ROUND_TRIP_WITHIN)))
-    direct = outbound.join(leg("last", "b", "a"), ["a", "b", "week"])
+    outbound = leg("first", "a", "b")
+    direct = outbound.withColumn("week", reachable_week).join(leg("last", "b", "a"), ["a", "b", "week"])
     detours = (
         outbound.join(directed_triangles(kept(large.select(*_ENDS).distinct())), ["a", "b"])
+        .withColumn("week", reachable_week)
         .join(leg("middle", "b", "c"), ["b", "c", "week"])
+        .withColumn("week", reachable_week)
         .join(leg("last", "c", "a"), ["c", "a", "week"])
         .where("first.at < middle.at AND middle.at < last.at")
     )

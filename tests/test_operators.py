@@ -8,9 +8,9 @@ import pytest
 
 from tellerline.operators.graphs import connected_components, directed_triangles, earliest_reach
 from tellerline.operators.ordered import Ordering, first_so_far, last_before, sum_overall, sum_so_far, with_rank
-from tellerline.plans.money_flows import money_flow_rank
+from tellerline.plans.money_flows import money_flow_rank, round_trip_transfers
 from tests import one_by_one as model
-from tests.support import assert_same_rows, by_key
+from tests.support import APRIL, DAY, MICROSECOND, assert_same_rows, by_key, numbered, recorded_transfer, write_bank
 
 
 def edge_table(spark, edges):
@@ -77,6 +77,19 @@ def test_triangles_around_a_hub(spark):
     assert_same_rows(directed_triangles(edge_table(spark, sorted(edges))), expected)
 
 
+def test_a_trip_of_exactly_a_week_is_found_on_whatever_day_it_starts(spark, tmp_path):
+    def trip(first_account, start, length):
+        times = (start, start + 2 * DAY, start + length)
+        return [recorded_transfer(first_account + n, first_account + (n + 1) % 3, 1000, times[n]) for n in range(3)]
+
+    in_time = [transfer for day in range(7) for transfer in trip(10 * day, APRIL + day * DAY, 7 * DAY)]
+    bank = write_bank(tmp_path, transfers=numbered(in_time + trip(100, APRIL, 7 * DAY + MICROSECOND)))
+
+    found = by_key(round_trip_transfers(spark, bank), "first_id", "middle_id", "last_id")
+
+    assert found == {first: (first + 1, first + 2) for first in range(1, 22, 3)}
+
+
 def test_flow_ranks_solve_the_linear_system(spark, bank):
     flows = [
         (row["origin_account"], row["destination_account"], row["transfer_value"])
