@@ -16,6 +16,8 @@ from tellerline.sources.scratch import Scratch, kept
 
 _HOPS_PER_MERGE = 4
 _RANK_STEPS_PER_PASS = 6
+# Earlier frontiers are merged beyond this number, so that a long chain does not make ever larger plans.
+_MAX_SEPARATE_FRONTIERS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -86,7 +88,9 @@ def earliest_reach(seeds: DataFrame, edges: DataFrame) -> DataFrame:
                 .where("reached_at IS NULL OR offered_at < reached_at")
             )
             frontiers.append(scratch.keep(sooner.selectExpr("node", "offered_at AS reached_at")))
-        return kept(stacked(frontiers).groupBy("node").agg(F.min("reached_at").alias("reached_at")))
+            if len(frontiers) > _MAX_SEPARATE_FRONTIERS:
+                frontiers[:-1] = [scratch.keep(_earliest(frontiers[:-1]))]
+        return kept(_earliest(frontiers))
 
 
 def directed_triangles(edges: DataFrame) -> DataFrame:
@@ -125,5 +129,9 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return edges.selectExpr("least(one_end, other_end) AS source", "greatest(one_end, other_end) AS target").distinct()
 
 
+def _earliest(frontiers: list[DataFrame]) -> DataFrame:
+    return stacked(frontiers).groupBy("node").agg(F.min("reached_at").alias("reached_at"))
+
+
 def _summed(gains: DataFrame) -> DataFrame:
     return gains.groupBy("node").agg(F.sum("gain").alias("gain"))

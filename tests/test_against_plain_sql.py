@@ -1,24 +1,41 @@
 """Every job that SQL can state returns what its straightforward statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
 from tellerline.jobs import all_jobs
 from tellerline.plans.plain_sql import plain_sql
+from tellerline.session import configured
+from tellerline.sources.scratch import kept
 from tellerline.sources.tables import SCHEMAS
+from tests.conftest import LIKE_A_LARGE_BANK
 from tests.support import assert_same_rows
 
+JOBS, STATEMENTS = all_jobs(), plain_sql()
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def bank_and_results(request, spark):
+    """Small jobs mostly wait for their planning, so they are run side by side."""
+    bank = request.getfixturevalue(f"{request.param}_bank")
+    sizes = LIKE_A_LARGE_BANK if request.param == "awkward" else {}
+    with configured(spark, sizes), ThreadPoolExecutor(6) as pool:
+        return bank, {job: pool.submit(lambda run: kept(run(spark, bank)), JOBS[job]) for job in STATEMENTS}
+
 
-@pytest.mark.parametrize("job", plain_sql())
-def test_job_matches_its_plain_sql(spark, bank, job):
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_plain_sql(bank_and_results, job):
+    bank, results = bank_and_results
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{bank}/{table}.parquet'")
-        statement = database.sql(plain_sql()[job])
+        statement = database.sql(STATEMENTS[job])
         columns, expected = statement.columns, statement.fetchall()
 
-    result = all_jobs()[job](spark, bank)
+    result = results[job].result()
 
     assert expected, "the comparison would prove nothing"
     assert result.columns == columns

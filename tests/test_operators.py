@@ -65,9 +65,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 def test_a_longer_path_can_arrive_sooner_and_open_further_edges(spark):
     edges = [(1, 2, 50), (1, 3, 11), (3, 4, 12), (4, 2, 13), (2, 5, 14), (5, 6, 14), (1, 7, 10)]
+    edges += [(5, 20, 20), *((node - 1, node, node) for node in range(21, 26)), (25, 2, 30)]
     seeds = spark.createDataFrame([(1, 10)], "node bigint, reached_at bigint")
     reached = earliest_reach(seeds, spark.createDataFrame(edges, "source bigint, target bigint, at bigint"))
-    assert by_key(reached, "node", "reached_at") == {1: 10, 2: 13, 3: 11, 4: 12, 5: 14}
+    expected = {1: 10, 2: 13, 3: 11, 4: 12, 5: 14} | {node: node for node in range(20, 26)}
+    assert by_key(reached, "node", "reached_at") == expected
 
 
 def test_triangles_around_a_hub(spark):
