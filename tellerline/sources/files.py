@@ -14,6 +14,14 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._files.makeQualified(self._entry("")).toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._entry(""))
+
     def names(self, subfolder: str) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self.holds(subfolder):

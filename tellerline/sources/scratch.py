@@ -20,7 +20,7 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         super().__init__(spark, f"{shared_folder(spark)}/{purpose}-{uuid4().hex}")
-        self._files.mkdirs(self._entry(""))
+        self.create()
         self._files.deleteOnExit(self._entry(""))
         self._numbers = count()
 
