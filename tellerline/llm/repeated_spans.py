@@ -71,6 +71,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, whole_characters:
     spark = documents.sparkSession
     added = StructType.fromDDL(_ADDED)
     documents = documents.drop(*added.names).withColumn("text", F.col("text").cast("string"))
+    # Python tasks cannot take every column name, so the others travel under their numbers.
+    names = documents.columns
+    documents = documents.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(names)))
     scratch = Scratch(spark, "repeats")
     blocks = Blocks(documents, scratch)
     anchoring = _Anchoring(min_bytes, MAX_ANCHOR_SEGMENTS.value(spark))
@@ -85,7 +88,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, whole_characters:
     )
     schema = "block BIGINT, bucket INT, content BINARY"
     spans = keep_wide(scratch, per_group(partial(_search_bucket, min_bytes), parcels, ["bucket"], schema, blocks.tasks))
-    return blocks.map(partial(_cut_out, whole_characters), StructType([*documents.schema, *added]), spans=spans)
+    cut = blocks.map(partial(_cut_out, whole_characters), StructType([*documents.schema, *added]), spans=spans)
+    return cut.toDF(*names, *added.names)
 
 
 class _Segments(NamedTuple):

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tellerline.llm.arrays import byte_lengths, groups, portions
 from tellerline.session import configured, prepare, shuffle_partitions
 from tellerline.sources.scratch import Scratch
+from tellerline.sources.shipping import ship_package
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,7 +24,8 @@ _WRITING_WIDE_ROWS = {
 
 
 def prepared(spark: SparkSession) -> SparkSession:
-    """The session with the library's settings, and with Arrow batches that stay small however wide the rows are."""
+    """The session, ready for Python tasks whose Arrow batches stay small however wide the rows are."""
+    ship_package(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(4 << 20))
     return prepare(spark)
