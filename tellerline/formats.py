@@ -16,7 +16,7 @@ class Field(NamedTuple):
     """The column that a payload key fills, and how its value is read."""
 
     column: str
-    read: Callable[[Column], Column]
+    read: Callable[..., Column]
 
 
 FORMATS = {

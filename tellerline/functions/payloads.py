@@ -5,25 +5,35 @@ cannot tell an absent key from a null. Money deserves better, so fields are pars
 keep their JSON kind, and are converted only if that kind is the expected one. Anything else reads as null.
 """
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tellerline.functions.money import AMOUNT
 
-END_KEY = "end_of_payload"
+SEAL_KEY = "payload_seal"
 
+# Drawn anew in every process and never written to a table, so no sender can put it into a payload.
+_SEAL = secrets.token_hex(8)
 _CODE_PATTERN = r"\A\d{1,9}\z"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:[0-5]\d(\.\d{1,6})?\z"
 _STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# A double outside these bounds rounds to no cent, or overflows, whatever its further digits are.
+_DOUBTFUL_DOUBLES = (1e-3, 1e17)
 
 
 def parse(payload: Column, value_type: str) -> Column:
-    """Parse ``payload`` as the first item of a list that an object with the key ``END_KEY`` closes.
+    """Parse ``payload`` as the middle item of a list, between two objects that hold a secret under ``SEAL_KEY``.
 
-    That object comes second only if the payload is exactly one JSON value. ``value_type`` is ``variant``, or a
-    struct with ``END_KEY`` among its fields; unwrap the result with ``whole_variant`` or ``whole_struct``.
+    The seals come first and third only if the payload is exactly one JSON value. One that closes the list loses the
+    second seal, and one that opens another list loses the first. ``value_type`` is ``variant``, or a struct with the
+    string ``SEAL_KEY`` among its fields; unwrap the result with ``whole_variant`` or ``whole_struct``.
     """
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"' + END_KEY + '":true}]}'))
+    seal = f'{{"{SEAL_KEY}":"{_SEAL}"}}'
+    wrapped = F.concat(F.lit(f'{{"items":[{seal},'), payload, F.lit(f",{seal}]}}"))
     return F.from_json(
         F.when(~_has_nonstandard_number(payload), wrapped),
         f"items array<{value_type}>, unparsed string",
@@ -33,12 +43,17 @@ def parse(payload: Column, value_type: str) -> Column:
 
 def whole_struct(parsed: Column) -> Column:
     """The payload's fields; null unless all of it is one JSON object."""
-    return _only_item(parsed, F.get(parsed["items"], 1)[END_KEY])
+    return _sealed_item(parsed, lambda item: item[SEAL_KEY])
 
 
 def whole_variant(parsed: Column) -> Column:
     """The payload's value; null unless all of it is one JSON value."""
-    return _only_item(parsed, F.try_variant_get(F.get(parsed["items"], 1), f"$.{END_KEY}", "boolean"))
+    return _sealed_item(parsed, lambda item: F.try_variant_get(item, f"$.{SEAL_KEY}", "string"))
+
+
+def spelling(payload: Column, key: str) -> Column:
+    """The number under ``key`` in a valid payload, digit for digit. All numbers are put in quotes to read it."""
+    return F.from_json(F.regexp_replace(payload, _STRING_OR_NUMBER, '"$1$2"'), f"{key} string")[key]
 
 
 def is_number(value: Column) -> Column:
@@ -61,9 +76,14 @@ def code(value: Column) -> Column:
     return F.coalesce(integer(value).try_cast("int"), digits)
 
 
-def money(value: Column) -> Column:
-    """A finite number, rounded to cents."""
-    return F.when(is_number(value), _digits(value).try_cast(AMOUNT))
+def money(value: Column, written: Column) -> Column:
+    """A finite number, rounded to cents.
+
+    A variant holds a number with an exponent or very many digits as a double. Only then is it read as ``written``.
+    """
+    exact = F.when(F.abs(figure(value)).between(*_DOUBTFUL_DOUBLES), written).otherwise(_digits(value))
+    digits = F.when(F.schema_of_variant(value) == "DOUBLE", exact).when(is_number(value), _digits(value))
+    return digits.try_cast(AMOUNT)
 
 
 def figure(value: Column) -> Column:
@@ -85,9 +105,10 @@ def _digits(number: Column) -> Column:
     return F.to_json(number)
 
 
-def _only_item(parsed: Column, end_mark: Column) -> Column:
-    whole = parsed["unparsed"].isNull() & (F.size(parsed["items"]) == 2) & end_mark.isNotNull()
-    return F.when(whole, F.get(parsed["items"], 0))
+def _sealed_item(parsed: Column, seal_of: Callable[[Column], Column]) -> Column:
+    before, item, after = (F.get(parsed["items"], place) for place in range(3))
+    sealed = (seal_of(before) == _SEAL) & (seal_of(after) == _SEAL)
+    return F.when(parsed["unparsed"].isNull() & sealed, item)
 
 
 def _has_nonstandard_number(payload: Column) -> Column:

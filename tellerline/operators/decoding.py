@@ -101,8 +101,8 @@ def _computed_once(value: Column) -> Column:
 
 @cache
 def _decoding_steps(types: tuple[str, ...]) -> list[list[Column]]:
-    keys = dict.fromkeys([payloads.END_KEY, *(key for name in types for key in FORMATS[name])])
-    body_type = f"struct<type: string, {', '.join(f'{key}: variant' for key in keys)}>"
+    keys = dict.fromkeys(key for name in types for key in FORMATS[name])
+    body_type = f"struct<type: string, {payloads.SEAL_KEY}: string{''.join(f', {key}: variant' for key in keys)}>"
     stated_type = F.col("body.type")
     envelope = [
         [payloads.parse(F.col("payload"), body_type).alias("parsed")],
@@ -150,5 +150,8 @@ def _fields(types: tuple[str, ...]) -> list[Column]:
 
 
 def _field(field: Field, types_by_key: dict[str, list[str]]) -> Column:
-    readings = ((is_of(*types), field.read(F.col(f"body.{key}"))) for key, types in types_by_key.items())
-    return first_match(readings).alias(field.column)
+    def reading(key: str) -> Column:
+        written = [payloads.spelling(F.col("payload"), key)] if field.read is payloads.money else []
+        return field.read(F.col(f"body.{key}"), *written)
+
+    return first_match((is_of(*types), reading(key)) for key, types in types_by_key.items()).alias(field.column)

@@ -10,13 +10,21 @@ from hypothesis import strategies as st
 
 from tellerline import Bank
 from tellerline.formats import FORMATS
+from tellerline.functions.payloads import SEAL_KEY
 from tellerline.operators.decoding import all_messages, decode, messages_of
+from tellerline.plans.processing import process_transfers
 from tellerline.sources.message_streams import from_kafka_records, from_kinesis_records
 from tests.one_by_one import read_payload
-from tests.support import APRIL, by_key, deliveries, payload, rows_of, write_bank
+from tests.support import APRIL, account, by_key, deliveries, payload, rows_of, write_bank
 
 TRANSFER = payload("transaction")
 
+# Made-up attempts to close or reopen the list in which the parser wraps a payload.
+FALSE_SEALS = ('{"end_of_payload":true}', f'{{"{SEAL_KEY}":"0123456789abcdef"}}')
+CLOSERS = [closer for seal in FALSE_SEALS for closer in (f",{seal}]}}", f',{seal}],"x":[0', f",{seal}")] + ['],"x":[0']
+OPENERS = ['0],"items":[', '0],"items":[0,', *(f'0],"items":[{seal},' for seal in FALSE_SEALS)]
+FORGERIES = [opener + TRANSFER + closer for opener in ["", *OPENERS] for closer in ["", *CLOSERS] if opener or closer]
+
 ROUTES = {
     TRANSFER: "transaction",
     f" \n{TRANSFER}\t": "transaction",
@@ -30,6 +38,7 @@ ROUTES = {
     TRANSFER + TRANSFER: "bad_json",
     f"{TRANSFER},{TRANSFER}": "bad_json",
     TRANSFER + "]}": "bad_json",
+    **dict.fromkeys(FORGERIES, "bad_json"),
     "{'type': 'stock'}": "bad_json",
     '{"type": "stock",}': "bad_json",
     '{"type": "stock", "a": 01}': "bad_json",
@@ -63,7 +72,11 @@ READINGS = {
     ("loan_payment", "amount"): {
         **{"1": Decimal(1), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1.25e1": Decimal("12.5")},
         "9999999999999999.99": Decimal("9999999999999999.99"),
-        **dict.fromkeys(("9999999999999999.995", "1e400", "NaN", "Infinity", '"1.00"', "false")),
+        "1234567890123456.78e0": Decimal("1234567890123456.78"),
+        "-99999999999999999949E-4": Decimal("-9999999999999999.99"),
+        '5e-3, "nested": {"amount": 7e0}, "text": "\\"amount\\": 8e0"': Decimal("0.01"),
+        **dict.fromkeys(("0.00499999999999999999e0", "0.004" + "9" * 50, "1e-99999999", "0e5"), Decimal(0)),
+        **dict.fromkeys(("9999999999999999.995", "1e400", "1e99999999", "NaN", "Infinity", '"1.00"', "false")),
     },
     ("stock", "price"): {
         **{"1": 1.0, "0.1": 0.1, "-Infinity": -math.inf, "1e400": math.inf},
@@ -87,6 +100,11 @@ def test_only_one_whole_json_object_has_a_type(spark, tmp_path):
     assert by_key(decode(stream_of(spark, tmp_path, ROUTES)), "payload", "route") == ROUTES
 
 
+def test_a_forged_payload_moves_no_money(spark, tmp_path):
+    bank = write_bank(tmp_path, accounts=[account(1), account(2)], stream_messages=deliveries(FORGERIES))
+    assert process_transfers(spark, bank).count() == 0
+
+
 @pytest.mark.parametrize(("message_type", "key"), READINGS)
 def test_a_value_of_the_wrong_kind_reads_as_null(spark, tmp_path, message_type, key):
     expected = {
@@ -149,13 +167,15 @@ PAYLOADS = st.sampled_from(list(FORMATS)).flatmap(
         lambda fields: payload(name, **fields)
     )
 )
-DAMAGE = st.tuples(st.integers(0, 600), st.sampled_from(['"', "\\", "}", "]", ",", ":", "-", " ", ""]))
+MARKS = ['"', "\\", "}", "]", ",", ":", "-", " ", "", *OPENERS, *CLOSERS]
+DAMAGE = st.tuples(st.integers(0, 600), st.sampled_from(MARKS))
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(PAYLOADS, DAMAGE), min_size=60, max_size=60))
 def test_random_payloads_read_as_they_do_with_the_standard_parser(spark, tmp_path_factory, drawn):
     texts = [text[:place] + mark + text[place + 1 :] if place < len(text) else text for text, (place, mark) in drawn]
+    texts += [text + mark if place % 2 else mark + text for text, (place, mark) in drawn]
     for message in rows_of(decode(stream_of(spark, tmp_path_factory.mktemp("random"), texts))):
         route, missing, fields = read_payload(message["payload"])
         assert (message["route"], message["missing_keys"]) == (route, None if missing is None else ",".join(missing))
