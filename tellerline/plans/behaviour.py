@@ -1,7 +1,5 @@
 """Habits of cards and accounts, learned without labels."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +15,8 @@ from tellerline.sources.tables import Bank, Source
 from tellerline.statuses import accepted
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
-# An account needs this many other days with payments before one of its days can be called unusual.
-MIN_BASELINE_DAYS = 5
+# Every baseline also holds so many average days of the whole bank. They decide while an account has few of its own.
+PRIOR_DAYS = 2
 # The least spread assumed for a logarithm, so that a very regular account is not alarmed by small changes.
 MIN_LOG_SPREAD = 0.5
 
@@ -44,10 +42,13 @@ def card_spending_segments(spark: SparkSession, source: Source, segments: int =
     if segments < 2:
         return cards.withColumn("segment", F.lit(0))
     points = cards.withColumn("features", array_to_vector(habits))
-    models = (KMeans(k=segments, seed=attempt, tol=0.01, maxIter=100).fit(points) for attempt in count(seed))
-    # An unlucky start can leave a segment empty.
-    model = next(model for model in models if sum(map(bool, model.summary.clusterSizes)) == segments)
-    return model.transform(points).select(*cards.columns, F.col("prediction").alias("segment"))
+    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100).fit(points)
+    assigned = model.transform(points).select(*cards.columns, habits.alias("habits"), F.col("prediction").alias("segment"))
+    sizes = dict(enumerate(model.summary.clusterSizes))
+    for segment in range(segments):
+        if not sizes.get(segment):
+            assigned = kept(_with_segment_filled(assigned, segment))
+    return assigned.drop("habits")
 
 
 def unusual_account_behaviour(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,26 +56,37 @@ def unusual_account_behaviour(spark: SparkSession, source: Source) -> DataFrame:
 
     Four surprises add up to ``score``: how far the largest amount and the number of attempts exceed the usual, in
     standard deviations; how rare the times of day are for the account; and how many more counterparties than
-    usual it paid on this day alone.
+    usual it paid on this day alone. Every such day is ranked: an account with little history is measured mostly
+    against the average day of all accounts.
     """
     bank = Bank(spark, source)
-    days = _account_days(bank).join(bank.accounts.selectExpr("id AS account_id"), "account_id", "left_semi")
+    days = kept(_account_days(bank).join(bank.accounts.selectExpr("id AS account_id"), "account_id", "left_semi"))
+    levels = [F.log1p(F.col("largest_amount").cast("double")), F.log("attempts"), F.log1p("one_off_counterparties")]
+    shares = [F.col(part) / F.col("attempts") for part in DAY_PARTS]
+    moments = (F.struct(F.avg(level), F.var_pop(level)) for level in levels)
+    usual_levels, usual_shares = days.agg(F.struct(*moments), F.struct(*map(F.avg, shares))).first()
+    amount, volume, counterparties = (_excess(level, *usual) for level, usual in zip(levels, usual_levels))
+    rarities = map(_rarity, DAY_PARTS, usual_shares)
     surprises = {
-        "amount_surprise": _excess(F.log1p(F.col("largest_amount").cast("double"))),
-        "volume_surprise": _excess(F.log("attempts")),
-        "hour_surprise": sum(F.col(part) / F.col("attempts") * _rarity(part) for part in DAY_PARTS),
-        "counterparty_surprise": _excess(F.log1p("one_off_counterparties")),
+        "amount_surprise": amount,
+        "volume_surprise": volume,
+        "hour_surprise": sum(share * rarity for share, rarity in zip(shares, rarities)),
+        "counterparty_surprise": counterparties,
     }
-    scored = kept(
-        days.withColumns({"baseline_days": _on_other_days(F.lit(1)), **surprises})
-        .where(F.col("baseline_days") >= MIN_BASELINE_DAYS)
-        .withColumn("score", F.round(sum(map(F.col, surprises)), 6))
-        .drop("baseline_days", *DAY_PARTS)
-    )
+    score = F.round(sum(map(F.col, surprises)), 6)
+    scored = kept(days.withColumns(surprises).withColumn("score", score).drop(*DAY_PARTS))
     ranking = Ordering(scored, [], [-F.col("score"), "account_id", F.unix_date("day")])
     return ranking.annotate(scored, unusual_rank=sum_so_far(F.lit(1))).select(*scored.columns, "unusual_rank")
 
 
+def _with_segment_filled(cards: DataFrame, empty: int) -> DataFrame:
+    """Give the ``empty`` segment the most outlying habit of those segments that have more than one."""
+    mixed = cards.groupBy("segment").agg((F.min("habits") != F.max("habits")).alias("mixed")).where("mixed")
+    extremity = F.aggregate("habits", F.lit(0.0), lambda squares, value: squares + value * value)
+    outlier = cards.join(mixed, "segment").agg(F.max(F.struct(extremity, "habits"))["habits"]).scalar()
+    return cards.withColumn("segment", F.when(F.col("habits") == outlier, empty).otherwise(F.col("segment")))
+
+
 def _standardised(rows: DataFrame, features: list[Column]) -> Column:
     moments = rows.agg(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
     return F.array(
@@ -116,14 +128,16 @@ def _on_other_days(value: Column) -> Column:
     return F.sum(value).over(Window.partitionBy("account_id")) - value
 
 
-def _excess(value: Column) -> Column:
-    days = _on_other_days(F.lit(1))
-    mean = F.try_divide(_on_other_days(value), days)
-    variance = F.try_divide(_on_other_days(value * value), days) - mean * mean
+def _excess(value: Column, bank_mean: float | None, bank_variance: float | None) -> Column:
+    days, summed = _on_other_days(F.lit(1)), _on_other_days(value)
+    scatter = F.coalesce(_on_other_days(value * value) - F.try_divide(summed * summed, days), F.lit(0.0))
+    mean = (summed + PRIOR_DAYS * (bank_mean or 0)) / (days + PRIOR_DAYS)
+    variance = (scatter + PRIOR_DAYS * (bank_variance or 0)) / (days + PRIOR_DAYS)
     return F.greatest((value - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_LOG_SPREAD**2))), F.lit(0.0))
 
 
-def _rarity(part: str) -> Column:
+def _rarity(part: str, bank_share: float | None) -> Column:
     """0 for a part of the day that has at least its even share of the account's attempts."""
-    smoothed_share = (_on_other_days(F.col(part)) + 1) / (_on_other_days(F.col("attempts")) + len(DAY_PARTS))
+    attempts = _on_other_days(F.col(part)) + PRIOR_DAYS * (bank_share or 0) + 1
+    smoothed_share = attempts / (_on_other_days(F.col("attempts")) + PRIOR_DAYS + len(DAY_PARTS))
     return F.greatest(-F.log(smoothed_share * len(DAY_PARTS)), F.lit(0.0))

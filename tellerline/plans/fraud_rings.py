@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tellerline.functions.columns import present
 from tellerline.functions.money import total
-from tellerline.functions.times import DAY, period, span
+from tellerline.functions.times import DAY, span
 from tellerline.operators.graphs import connected_components
 from tellerline.operators.lookups import look_up, matching, splittable, stacked
 from tellerline.operators.movements import labelled_payments, with_card_payer
+from tellerline.operators.timelines import latest_before, with_run_start
 from tellerline.sources.scratch import kept
 from tellerline.sources.tables import Bank, Source
 from tellerline.statuses import accepted
 
-# Frauds at one merchant belong together if they fall in the same period of this length.
-SPREE_LENGTH = 3 * DAY
+# Frauds at one merchant belong to one spree while no longer pause lies between them.
+SPREE_GAP = 3 * DAY
 # Transfers count from this long before an account's first confirmed fraud to this long after its last.
 CASH_OUT_WITHIN = 7 * DAY
 # A place ties accounts together only if at least this share of its visitors are involved in fraud. Everyone
@@ -57,14 +58,26 @@ def _confirmed_frauds(bank: Bank) -> DataFrame:
     return (
         with_card_payer(frauds, bank)
         .where(present("payer_account", "time_stamp"))
-        .selectExpr("payer_account AS account", "card_num", "merchant_account_id", "transfer_value", "time_stamp")
+        .withColumnsRenamed({"payer_account": "account", "merchant_account_id": "place"})
+        .select("id", "account", "card_num", "place", "transfer_value", "time_stamp")
     )
 
 
 def _at_merchants(bank: Bank, frauds: DataFrame) -> DataFrame:
-    spot = F.col("merchant_account_id").alias("place"), period("time_stamp", SPREE_LENGTH).alias("period")
-    crowds = bank.card_transactions.groupBy(*spot).agg(F.count_distinct("card_num").alias("visitors"))
-    return _ties("merchant", frauds.select(*spot, "account"), crowds)
+    """A spree's crowd is whoever paid there during it, or up to half a gap before or after. No two crowds overlap."""
+    involved = kept(with_run_start(frauds.where(present("place")), "place", "time_stamp", "id", SPREE_GAP))
+    spot, margin = ["place", "started_at"], SPREE_GAP // 2
+    sprees = involved.groupBy(*spot).agg((F.unix_micros(F.max("time_stamp")) + margin).alias("closes"))
+    sprees = sprees.select(
+        "place", (F.unix_micros("started_at") - margin).alias("at"), F.struct("started_at", "closes").alias("match")
+    )
+    visits = bank.card_transactions.where(present("time_stamp")).selectExpr(
+        "id", "card_num", "merchant_account_id AS place", "unix_micros(time_stamp) AS at"
+    )
+    visits = latest_before(matching(visits, sprees, ["place"]), sprees, ["place"], ["at", "id"])
+    during = visits.where("at <= match.closes").select("place", "match.started_at", "card_num")
+    crowds = during.groupBy(*spot).agg(F.count_distinct("card_num").alias("visitors"))
+    return _ties("merchant", involved.select(*spot, "account"), crowds)
 
 
 def _at_collectors(bank: Bank, frauds: DataFrame) -> DataFrame:

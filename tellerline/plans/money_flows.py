@@ -82,8 +82,8 @@ def trace_flagged_funds(spark: SparkSession, source: Source) -> DataFrame:
 def round_trip_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """Large sums that come back to their sender through one or two other accounts within a week.
 
-    The routes that close are found among accounts first. Transfers are then matched along those routes only, and
-    only within neighbouring weeks, so that what a hub receives is never paired with all that it sends.
+    The routes that close within two neighbouring weeks are found among accounts first. Transfers are then matched
+    along those routes only, so that what a hub receives is never paired with all that it sends.
     """
     large = kept(_large_flows(Bank(spark, source)).where("source <> target"))
     first_week = period("first.at", ROUND_TRIP_WITHIN)
@@ -96,7 +96,7 @@ def round_trip_transfers(spark: SparkSession, source: Source) -> DataFrame:
     outbound = leg("first", "a", "b")
     direct = outbound.withColumn("week", reachable_week).join(leg("last", "b", "a"), ["a", "b", "week"])
     detours = (
-        outbound.join(directed_triangles(kept(large.select(*_ENDS).distinct())), ["a", "b"])
+        outbound.join(_timely_routes(large), ["a", "b", "week"])
         .withColumn("week", reachable_week)
         .join(leg("middle", "b", "c"), ["b", "c", "week"])
         .withColumn("week", reachable_week)
@@ -135,6 +135,20 @@ def pass_through_accounts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _timely_routes(flows: DataFrame) -> DataFrame:
+    """The cycles ``a``, ``b``, ``c`` that money sent in ``week`` could travel by the end of the next, in rising time."""
+    week = period("at", ROUND_TRIP_WITHIN)
+    fortnights = flows.withColumn("week", F.explode(F.array(week - ROUND_TRIP_WITHIN, week)))
+    ends = (F.struct(F.col(end).alias("account"), "week").alias(end) for end in _ENDS)
+    edges = kept(fortnights.groupBy(*ends).agg(F.min("at").alias("earliest"), F.max("at").alias("latest")))
+    routes = directed_triangles(edges.select(*_ENDS))
+    for start, end in ("ab", "bc", "ca"):
+        routes = routes.join(edges.toDF(start, end, f"{start}_earliest", f"{start}_latest"), [start, end])
+    in_order = routes.where("a_earliest < b_latest AND greatest(a_earliest, b_earliest) < c_latest")
+    in_time = in_order.where(span("a_latest", F.greatest("b_earliest", "c_earliest")) <= ROUND_TRIP_WITHIN)
+    return in_time.selectExpr("a.account AS a", "b.account AS b", "c.account AS c", "a.week AS week")
+
+
 def _flows(bank: Bank) -> DataFrame:
     return bank.transfers.where(accepted() & (F.col("transfer_value") > 0)).selectExpr(
         "id", "origin_account AS source", "destination_account AS target", "transfer_value AS value", "time_stamp AS at"

@@ -6,7 +6,9 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
+from tellerline.plans import behaviour
 from tellerline.plans.behaviour import card_spending_segments, unusual_account_behaviour
 from tellerline.plans.fraud_models import fraud_classifier
 from tellerline.plans.fraud_rings import fraud_ring_discovery
@@ -17,6 +19,7 @@ from tests.support import (
     CARD,
     DAY,
     HOUR,
+    MINUTE,
     account,
     by_key,
     card,
@@ -124,6 +127,12 @@ def test_there_are_no_more_segments_than_distinct_habits(spark, tmp_path, habits
     assert set(by_key(card_spending_segments(spark, bank), "card_num", "segment").values()) == set(range(habits))
 
 
+def test_a_segment_that_clustering_leaves_empty_is_filled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(behaviour, "KMeans", lambda k, **settings: KMeans(k=2, **settings))
+    bank = write_bank(tmp_path, card_transactions=numbered(spend(number, value=1 + number % 6) for number in range(12)))
+    assert set(by_key(card_spending_segments(spark, bank), "card_num", "segment").values()) == set(range(5))
+
+
 def test_a_night_of_large_sums_to_strangers_is_the_most_unusual_day(spark, tmp_path):
     dice, transfer = random.Random(3), recorded_transfer
     by_day = [transfer(1, 10, dice.randint(20, 60), APRIL - day * DAY + 13 * HOUR) for day in range(1, 30)]
@@ -133,11 +142,12 @@ def test_a_night_of_large_sums_to_strangers_is_the_most_unusual_day(spark, tmp_p
     transfers = numbered(by_day + always_large_at_night + planted + odd)
     bank = write_bank(tmp_path, accounts=list(map(account, (1, 2, 3))), transfers=transfers)
 
-    first, second, *others = rows_of(unusual_account_behaviour(spark, bank).orderBy("unusual_rank"))
+    first, newcomer, third, *others = rows_of(unusual_account_behaviour(spark, bank).orderBy("unusual_rank"))
 
     assert (first["account_id"], first["day"], first["attempts"], first["total_amount"]) == (1, APRIL.date(), 4, 20000)
     assert all(first[f"{name}_surprise"] > 1 for name in ("amount", "volume", "hour", "counterparty"))
-    assert first["score"] > 10 * second["score"] and len(others) == 58
+    assert first["score"] > 10 * third["score"] and len(others) == 58
+    assert newcomer["account_id"] == 3 and newcomer["score"] > 3 * third["score"]
 
 
 def test_rings_form_at_small_merchants_collectors_and_owners_but_not_at_hubs(spark, tmp_path):
@@ -165,3 +175,17 @@ def test_rings_form_at_small_merchants_collectors_and_owners_but_not_at_hubs(spa
         (1, 3, 4): holders(1, 2, 3) | {("merchant", shop), ("collector", collector)},
         (6, 2, 2): holders(6, 7),
     }
+
+
+def test_frauds_a_minute_apart_are_tied_on_any_midnight_and_those_a_week_apart_never(spark, tmp_path):
+    moments = [APRIL + day * DAY + side * MINUTE / 2 for day in range(3) for side in (-1, 1)] + [APRIL, APRIL + 7 * DAY]
+    frauds = [spend(number, 100 + number // 2) | {"time_stamp": moment} for number, moment in enumerate(moments)]
+    bank = write_bank(
+        tmp_path,
+        accounts=[account(number, users_id=number) for number in range(8)],
+        cards=[card(number, CARD + number) for number in range(8)],
+        card_transactions=numbered(frauds),
+        fraud_labels=[{"card_transaction_id": number + 1, "is_fraud": True} for number in range(8)],
+    )
+    members = fraud_ring_discovery(spark, bank).where("role = 'account'")
+    assert by_key(members, "member_id", "ring_id") == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
