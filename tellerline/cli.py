@@ -2,13 +2,19 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import SparkSession
 
 from tellerline.jobs import all_jobs
+from tellerline.ledger.relational import RelationalBooks
 from tellerline.session import build_session
 from tellerline.settings import FraudSettings
+from tellerline.sources.database import Database
 from tellerline.sources.message_streams import file_stream, kafka_stream
 from tellerline.streaming.consumer import start_consumer
 from tellerline.streaming.runner import BATCH_LENGTH
@@ -45,7 +51,21 @@ def _consume(arguments: argparse.Namespace) -> None:
         deliveries = file_stream(spark, arguments.files, arguments.file_format)
     batch_length = None if arguments.once else arguments.batch_length
     settings = _fraud_settings(arguments) or FraudSettings()
-    start_consumer(deliveries, arguments.tables, arguments.output, batch_length, settings).awaitTermination()
+    source = _database(spark, arguments) if arguments.database else arguments.tables
+    start_consumer(deliveries, source, arguments.output, batch_length, settings).awaitTermination()
+
+
+def _create_database(arguments: argparse.Namespace) -> None:
+    RelationalBooks(_database(build_session(), arguments)).create_tables(arguments.tables)
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
+    """A mistyped URL would look like an outage and park every message, so the database has to answer at the start."""
+    properties = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {}
+    database = Database(spark, arguments.database, properties, text_type=arguments.text_type)
+    if not database.answers():
+        raise SystemExit("the database does not answer")
+    return database
 
 
 def _fraud_settings(arguments: argparse.Namespace) -> FraudSettings | None:
@@ -56,11 +76,15 @@ def _fraud_settings(arguments: argparse.Namespace) -> FraudSettings | None:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--tables", required=True, help="folder with <table>.parquet for each of the bank's tables")
     fraud = shared.add_argument_group("fraud settings")
     for field in fields(FraudSettings):
         option = "--" + field.name.replace("_", "-")
         fraud.add_argument(option, type=float, metavar="X", help=f"default {field.default}")
+    connection = argparse.ArgumentParser(add_help=False)
+    connection.add_argument("--jdbc-options", type=Path, help="JSON file with the user, password and other options")
+    connection.add_argument("--text-type", default="TEXT", help="the database's type for text of any length")
+    tables = {"help": "folder with <table>.parquet for each of the bank's tables"}
+    database = {"metavar": "URL", "help": "JDBC URL of the database that holds the bank's tables"}
 
     parser = argparse.ArgumentParser("tellerline", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -68,12 +92,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run one job to its end")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("--tables", required=True, **tables)
     run.add_argument("--result", help="new folder for the result as Parquet; without it the first rows are shown")
     run.add_argument("--output", help="folder of the tables that the job maintains")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="instant of a point-in-time report, in UTC")
     run.set_defaults(command=_run_job)
 
-    consume = commands.add_parser("consume", parents=[shared], help="run the always-on consumer")
+    create = commands.add_parser("create-database", parents=[connection], help="set up an empty database to consume into")
+    create.add_argument("--tables", required=True, **tables)
+    create.add_argument("--database", required=True, **database)
+    create.set_defaults(command=_create_database)
+
+    consume = commands.add_parser("consume", parents=[shared, connection], help="run the always-on consumer")
+    books = consume.add_mutually_exclusive_group(required=True)
+    books.add_argument("--tables", **tables)
+    books.add_argument("--database", **database)
     source = consume.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="folder or glob in which files of deliveries appear")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))

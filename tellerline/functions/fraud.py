@@ -1,5 +1,13 @@
-"""The parts of a card payment's fraud score."""
+"""The parts of a card payment's fraud score.
 
+The functions whose names end in ``_of`` are the formula itself. They take Columns or arrays of doubles alike, so
+dry runs in Spark and the live walk of settlement share it.
+"""
+
+from collections.abc import Callable
+from typing import TypeVar
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +26,27 @@ MIN_RECENT_SPEND = 10
 MIN_HISTORY_SPEND = 100
 VELOCITY_WITHOUT_HISTORY = 0.5
 
+Values = TypeVar("Values", Column, np.ndarray)
+
+
+def _either(condition: Column, then: Column | float, otherwise: Column | float) -> Column:
+    return F.when(condition, then).otherwise(otherwise)
+
+
+def velocity_of(recent: Values, history: Values, either: Callable = _either) -> Values:
+    pace = RECENT_SPANS_IN_HISTORY * recent / history - 1
+    return either(recent < MIN_RECENT_SPEND, 0.0, either(history < MIN_HISTORY_SPEND, VELOCITY_WITHOUT_HISTORY, pace))
+
+
+def base_score_of(code: Values, share_of_funds: Values, location: Values, settings: FraudSettings) -> Values:
+    return code + settings.amount_weight * share_of_funds + location
+
+
+def velocity_risk_of(
+    base: Values, spot_checked: Values, pace: Values, settings: FraudSettings, either: Callable = _either
+) -> Values:
+    return either((base > settings.velocity_gate) | spot_checked, settings.velocity_weight * pace, 0.0)
+
 
 def given(code: str) -> Column:
     """Terminals send null or 0 for a code that was not entered."""
@@ -38,12 +67,7 @@ def abroad() -> Column:
 
 def velocity() -> Column:
     """How far ``recent_spend`` exceeds the pace of ``history_spend``: 0 at the same pace, 1 at twice the pace."""
-    recent, history = F.col("recent_spend"), F.col("history_spend")
-    return (
-        F.when(recent < MIN_RECENT_SPEND, 0.0)
-        .when(history < MIN_HISTORY_SPEND, VELOCITY_WITHOUT_HISTORY)
-        .otherwise(ratio(RECENT_SPANS_IN_HISTORY * recent.cast("double"), history) - 1)
-    )
+    return velocity_of(F.col("recent_spend").cast("double"), F.col("history_spend").cast("double"))
 
 
 def code_risk(settings: FraudSettings) -> Column:
@@ -60,7 +84,7 @@ def location_risk(settings: FraudSettings) -> Column:
 
 def base_score(settings: FraudSettings) -> Column:
     """The score before velocity, from the codes, ``amount`` as a share of ``funds``, and the location."""
-    return code_risk(settings) + amount_risk(settings) + location_risk(settings)
+    return base_score_of(code_risk(settings), ratio("amount", "funds"), location_risk(settings), settings)
 
 
 def spot_check(settings: FraudSettings) -> Column:
@@ -71,8 +95,7 @@ def spot_check(settings: FraudSettings) -> Column:
 
 def velocity_risk(settings: FraudSettings) -> Column:
     """What velocity adds to the base score."""
-    looked_at = (base_score(settings) > settings.velocity_gate) | spot_check(settings)
-    return F.when(looked_at, settings.velocity_weight * velocity()).otherwise(0.0)
+    return velocity_risk_of(base_score(settings), spot_check(settings), velocity(), settings)
 
 
 def fraud_score(settings: FraudSettings) -> Column:

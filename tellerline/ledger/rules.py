@@ -20,6 +20,9 @@ from tellerline.statuses import QuoteStatus, Status, accepted
 DEPOSIT_ACCOUNT_TYPES = ("Savings", "Checking")
 
 RECORDED, SKIPPED, DROPPED, FAILED = "recorded", "skipped", "dropped", "failed"
+# What becomes of a message whose write a database refuses, or that meets no database, and the reasons for both.
+REFUSED, PARKED = "refused", "parked"
+UNWRITABLE, UNREACHABLE = "unwritable", "database_unreachable"
 
 # Each reason's outcome and status. Any other reason says that the message could not be judged: it has FAILED.
 VERDICTS = {
@@ -35,6 +38,8 @@ VERDICTS = {
     "negative_figure": (RECORDED, QuoteStatus.NEGATIVE_FIGURE),
     "blank_ticker": (DROPPED, QuoteStatus.BLANK_TICKER),
     "already_processed": (SKIPPED, None),
+    UNWRITABLE: (REFUSED, None),
+    UNREACHABLE: (PARKED, None),
 }
 
 # The reasons that a different balance could take away.
@@ -47,10 +52,15 @@ def with_verdict(messages: DataFrame, *types: str) -> DataFrame:
     """Add ``reason``, ``outcome`` and ``status``, and repair quotes. Pending messages must be of ``types``."""
     if QUOTE in types:
         messages = messages.withColumn("market_cap", F.when(is_of(QUOTE), known_market_cap()))
-    judged = messages.withColumn("reason", _reason(types)).withColumns(_verdict())
+    judged = with_reason(messages, _reason(types))
     return _with_price_in_range(judged) if QUOTE in types else judged
 
 
+def with_reason(messages: DataFrame, reason: Column) -> DataFrame:
+    """Set ``reason``, and the ``outcome`` and ``status`` that follow from it."""
+    return messages.withColumn("reason", reason).withColumns(_verdict())
+
+
 def with_prospects(payments: DataFrame, *types: str) -> DataFrame:
     """Add whether a payment is ``eligible`` to move money, and ``recordable``, if no balance stands in its way."""
     prospects = {"eligible": F.col("reason") == "accepted", "recordable": _verdict()["outcome"] == RECORDED}
@@ -61,9 +71,13 @@ def has_outcome(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
 
+def unreadable() -> Column:
+    return F.col("route").isin("bad_json", "not_object")
+
+
 def _envelope_rules() -> Rules:
     return [
-        (F.expr("route IN ('bad_json', 'not_object')"), "unreadable"),
+        (unreadable(), "unreadable"),
         (F.expr("message_type IS NULL"), "unroutable"),
         (F.expr("NOT complete"), "missing_key"),
         (F.expr("NOT pending"), "already_processed"),

@@ -4,6 +4,7 @@ Each runs until its answer is certain, with no cap on the number of passes. Ever
 aggregate, so a node with a large share of the edges is spread over tasks like any busy join key.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -20,12 +21,12 @@ _RANK_STEPS_PER_PASS = 6
 _MAX_SEPARATE_FRONTIERS = 6
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = kept) -> DataFrame:
     """Every ``node`` with its ``component``, which is named after one of its nodes. Direction is ignored.
 
     In each pass every node joins a nearby node that comes earlier in a pseudo-random order, and the graph is
     contracted. It shrinks by a constant share each time, however long its chains are, and a component drops
-    out as soon as it is a single node.
+    out as soon as it is a single node. The result is stored by ``keep``.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
         merges = []
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merges.append(scratch.keep(reduce(_followed, [first] * _HOPS_PER_MERGE)))
             edges = scratch.keep(_contracted(edges, merges[-1]))
             if edges.isEmpty():
-                return kept(reduce(lambda later, earlier: _followed(earlier, later), reversed(merges)))
+                return keep(reduce(lambda later, earlier: _followed(earlier, later), reversed(merges)))
 
 
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,26 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tellerline.functions.columns import any_of
 from tellerline.functions.times import instant
 from tellerline.operators.ordered import Ordering, sum_so_far
 from tellerline.sources.scratch import Scratch
-from tellerline.sources.table_store import Change, TableStore, Transaction
+from tellerline.sources.table_store import Change, Span, TableStore, Transaction, hull
 
-# A first and a last microsecond.
-Span = tuple[int, int]
-
-
-class BatchTooLarge(Exception):
-    """A job asks to be given its batch again, in this many ``parts``."""
-
-    def __init__(self, parts: int) -> None:
-        super().__init__(f"the batch should be handled in {parts} parts")
-        self.parts = parts
+_MAX_PUSHED_RANGES = 64
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Distinct messages, kept in a scratch folder that later steps may use too."""
+    """Distinct messages, kept in a scratch folder that later steps may use too. ``arrivals`` are microseconds."""
 
     messages: DataFrame
     size: int
@@ -42,26 +34,21 @@ class Batch:
         size, first, last = messages.agg(F.count("*"), *_arrival_span()).first()
         return cls(messages, size, (first or 0, last or 0), scratch)
 
-    def hand_to(self, commit: Callable[[Self], None]) -> None:
-        """Call ``commit`` with the batch or, if that finds it too large, with its parts in stream order."""
-        try:
-            return commit(self)
-        except BatchTooLarge as request:
-            parts = request.parts
+    def halves(self) -> Iterator[Self]:
+        """The earlier and the later half of the messages."""
         ordering = Ordering(self.messages, [], ["arrived_at", "message_id"])
         numbered = self.scratch.keep(ordering.annotate(self.messages, place=sum_so_far(F.lit(1))))
-        part_size = math.ceil(self.size / parts)
-        for start in range(0, self.size, part_size):
-            part = numbered.where(F.col("place").between(start + 1, start + part_size)).select(*self.messages.columns)
-            with Scratch(self.scratch.spark, "part") as scratch:
-                self.of(part, scratch).hand_to(commit)
+        early = F.col("place") <= self.size // 2
+        for half in (early, ~early):
+            yield self.of(numbered.where(half).select(*self.messages.columns), self.scratch)
 
 
 class MessageJob(ABC):
     """Keeps its results and its state in one table store, with the ids of the messages behind them.
 
-    A redelivered message, or a whole batch that is repeated after a crash, is recognised by those ids however
-    late it comes. Only the commits whose arrival times overlap the batch's are searched.
+    A redelivered message, or a whole batch that is repeated after a crash, is recognised by those ids however late
+    it comes, and a first delivery is handled however late it comes. Only deliveries that are no newer than the last
+    handled message are looked for, and only in the files that cover their times and ids.
     """
 
     # The table to which ``apply`` adds the message_id of every message that it handles.
@@ -84,8 +71,9 @@ class MessageJob(ABC):
         """Apply the new messages among ``deliveries``, all or nothing."""
         with Scratch(self.spark, "batch") as scratch:
             batch = Batch.of(self._new_messages(deliveries, scratch), scratch)
-            if batch.size or not self.store.commits():
-                batch.hand_to(self._commit)
+            if batch.size or not self.store.holds(self.handled_table):
+                with self.store.transaction(batch.arrivals) as transaction:
+                    self.apply(batch, transaction)
 
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         return deliveries.writeStream.foreachBatch(lambda batch, _: self.handle(batch))
@@ -98,29 +86,28 @@ class MessageJob(ABC):
         """The ids of the batch, for a job whose results do not name every message."""
         return Change(self.handled_table, batch.messages.select("message_id"))
 
-    def _commit(self, batch: Batch) -> None:
-        with self.store.transaction(arrivals=batch.arrivals) as transaction:
-            self.apply(batch, transaction)
-
     def _new_messages(self, deliveries: DataFrame, scratch: Scratch) -> DataFrame:
-        messages, commits = self.select(deliveries), self.store.commits()
-        if not commits:
+        messages, parts = self.select(deliveries), self.store.parts(self.handled_table)
+        if not parts:
             return messages
-        high_water = instant(max(commit.notes["arrivals"][1] for commit in commits))
-        old = deliveries.where(F.col("arrived_at") <= high_water).select("message_id", "arrived_at")
+        old = deliveries.where(F.col("arrived_at") <= instant(hull(parts)[1])).select("message_id", "arrived_at")
         old = scratch.keep(old.distinct())
-        hours = old.groupBy(F.date_trunc("hour", "arrived_at").alias("hour")).agg(*_arrival_span())
-        spans = hours.drop("hour").collect()
-        suspects = [commit for commit in commits if _overlaps(commit.notes["arrivals"], spans)]
+        spans = F.struct(*_arrival_span()), F.struct(F.min("message_id"), F.max("message_id"))
+        hours = old.groupBy(F.date_trunc("hour", "arrived_at")).agg(*spans).collect()
+        suspects = self.store.parts(self.handled_table, overlapping=[arrivals for _, arrivals, _ in hours])
         if not suspects:
             return messages
-        handled = self.store.read_commits(self.handled_table, suspects).select("message_id")
-        return messages.join(scratch.keep(handled.join(old, "message_id", "left_semi")), "message_id", "left_anti")
+        handled = self.store.read_parts(self.handled_table, suspects).select("message_id")
+        handled = handled.where(_id_may_be_in([ids for *_, ids in hours])).join(old, "message_id", "left_semi")
+        return messages.join(scratch.keep(handled), "message_id", "left_anti")
 
 
 def _arrival_span() -> tuple[Column, Column]:
     return F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(first <= span[1] and span[0] <= last for first, last in others)
+def _id_may_be_in(spans: list[Span]) -> Column:
+    """A test for the Parquet scan. Neighbouring spans are joined until it is short enough."""
+    spans, step = sorted(spans), math.ceil(len(spans) / _MAX_PUSHED_RANGES)
+    joined = (spans[first : first + step] for first in range(0, len(spans), step))
+    return any_of(F.col("message_id").between(some[0][0], max(high for _, high in some)) for some in joined)

@@ -7,10 +7,11 @@ moment it is known, turns into history at the age of three days and stops counti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerline.functions.columns import present
+from tellerline.functions.columns import any_of, present
 from tellerline.functions.fraud import LOOKBACK_SPAN, RECENT_SPAN
 from tellerline.functions.money import AMOUNT, TOTAL, total
 from tellerline.functions.times import instant
+from tellerline.operators.incremental import Batch
 from tellerline.operators.lookups import matching, stacked
 from tellerline.operators.timelines import Reach, levels_at, sliding_sums
 
@@ -54,22 +55,31 @@ def spending_before(card_transactions: DataFrame) -> DataFrame:
     ).transform(_as_totals)
 
 
-def spending_on_arrival(
-    payments: DataFrame, counted: DataFrame, earlier_spends: DataFrame, arrivals: tuple[int, int]
-) -> DataFrame:
-    """Add ``recent_spend`` and ``history_spend`` to the card messages ``payments``, as they stand on arrival.
+def spending_during(spends: DataFrame, cards: DataFrame, arrivals: tuple[int, int]) -> DataFrame:
+    """For ``cards`` alone, the two sums at the first of ``arrivals``, and how ageing changes them until the last.
 
-    A payment sees all ``earlier_spends`` and the ``counted`` messages before it in stream order, whatever time
-    they claim. All messages arrive within ``arrivals``, a first and last microsecond.
+    All time bounds reach the scan. Only the spends of two stretches as long as ``arrivals`` age, and are read singly.
     """
     first, last = arrivals
-    opening = spending_at(matching(earlier_spends, payments, ["card_num"]), first).withColumns(
+    opening = spending_at(matching(spends, cards, ["card_num"]), first).withColumns(
         {"at": F.lit(first).cast("bigint"), "source_id": F.col("card_num")}
     )
-    ageing = _changes(earlier_spends.where(still_counts(first)), "id").where(F.col("at") > first)
+    ages = (RECENT_SPAN, LOOKBACK_SPAN + 1)
+    comes_of_age = any_of(F.col("time_stamp").between(instant(first - age + 1), instant(last - age)) for age in ages)
+    ageing = _changes(matching(spends.where(comes_of_age), cards, ["card_num"]), "id")
+    return stacked([opening, ageing.where(F.col("at").between(first + 1, last))])
+
+
+def spending_on_arrival(payments: DataFrame, counted: DataFrame, earlier_spends: DataFrame, batch: Batch) -> DataFrame:
+    """Add ``recent_spend`` and ``history_spend`` to the card messages ``payments``, as they stand on arrival.
+
+    A payment sees all ``earlier_spends`` and the ``counted`` messages before it in stream order, whatever time
+    they claim. All messages belong to ``batch``.
+    """
+    earlier = batch.scratch.keep(spending_during(earlier_spends, payments, batch.arrivals))
     on_arrival = _moment(F.unix_micros("arrived_at"), "message_id")
     arriving = _changes(counted.where(_countable()), "message_id", known=on_arrival)
-    changes = stacked([opening, ageing, arriving]).where(F.col("at") <= last)
+    changes = stacked([earlier, arriving.where(F.col("at") <= batch.arrivals[1])])
     points = payments.withColumns({"at": F.unix_micros("arrived_at"), "turn": F.col("message_id")})
     return _as_totals(levels_at(points, changes, "card_num", ["at", "turn", "source_id"], SPENDING)).drop("at", "turn")
 

@@ -31,9 +31,10 @@ class MessageWarehouse:
 
     def load(self, path: str) -> None:
         """Load the JSON-lines files at ``path``, which must hold whole days."""
+        before = self.store.snapshot()
         messages = (
             all_messages(read_message_files(self.spark, path), keep_payload=True)
-            .withColumn("arrival_day", F.to_date("arrived_at"))
+            .withColumns({"arrival_day": F.to_date("arrived_at"), "load_number": F.lit(before.commits)})
             .withColumn("complete", F.expr("complete AND arrived_at IS NOT NULL"))
             .withColumn("payload", F.expr("IF(complete, NULL, payload)"))
         )
@@ -43,19 +44,17 @@ class MessageWarehouse:
             tables = {name: messages.where(F.col("complete") & is_of(name)) for name in MESSAGE_TYPES}
             changes = [_by_day(name, rows, *columns_of(name)) for name, rows in tables.items()]
             changes.append(_by_day(QUARANTINE, messages.where("NOT complete"), "route", "missing_keys", "payload"))
-            self.store.commit(*changes, days=days)
+            self.store.commit(*changes, loads=before.notes.get("loads", {}) | dict.fromkeys(days, before.commits))
 
     def read(self, table: str) -> DataFrame:
         """A type's table or the quarantine. Only the files of each day's latest load are opened."""
-        latest = {day: commit.name for commit in self.store.commits() for day in commit.notes["days"]}
         days_of = defaultdict(list)
-        for day, commit in latest.items():
-            days_of[commit].append(day)
+        for day, number in self.store.snapshot().notes.get("loads", {}).items():
+            days_of[number].append(day)
         day = F.col("arrival_day").cast("string")
-        current = any_of((F.col("commit") == name) & day.isin(days) for name, days in days_of.items())
-        rows = self.store.read_commits(table, self.store.commits())
-        dated = rows.where(current).drop("commit")
-        return dated.union(rows.where(day.isNull()).drop("commit").distinct()) if table == QUARANTINE else dated
+        current = any_of((F.col("load_number") == number) & day.isin(days) for number, days in days_of.items())
+        dated, undated = (self.store.read(table).where(chosen).drop("load_number") for chosen in (current, day.isNull()))
+        return dated.union(undated.distinct()) if table == QUARANTINE else dated
 
     def summary(self) -> DataFrame:
         """Per day and table, the number of messages, those that are pending, and the money that they name."""
@@ -72,5 +71,5 @@ class MessageWarehouse:
 
 
 def _by_day(table: str, messages: DataFrame, *columns: str) -> Change:
-    rows = messages.select("message_id", "arrived_at", *columns, "arrival_day")
-    return Change(table, rows, partition_by=["arrival_day"])
+    rows = messages.select("message_id", "arrived_at", *columns, "arrival_day", "load_number")
+    return Change(table, rows, partition_by=["arrival_day", "load_number"])

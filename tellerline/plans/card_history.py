@@ -21,11 +21,11 @@ class CardHistory:
     def add(self, increment: DataFrame) -> None:
         """Store the rows whose id is new. Ids rise, so only a repeated increment has to be compared with another."""
         low, high = increment.agg(F.min("id"), F.max("id")).fillna(0).first()
-        earlier = [c for c in self.store.commits() if c.notes["lowest_id"] <= high and low <= c.notes["highest_id"]]
-        if earlier:
-            increment = increment.join(self.store.read_commits(_TABLE, earlier), "id", "left_anti")
+        if earlier := self.store.parts(_TABLE, overlapping=[(low, high)]):
+            stored = self.store.read_parts(_TABLE, earlier).where(F.col("id").between(low, high))
+            increment = increment.join(stored, "id", "left_anti")
         dated = increment.withColumn("payment_day", F.to_date("time_stamp"))
-        self.store.commit(Change(_TABLE, dated, partition_by=["payment_day"]), lowest_id=low, highest_id=high)
+        self.store.commit(Change(_TABLE, dated, partition_by=["payment_day"]), span=(low, high))
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """All payments, or those of a range of days, for which no other day's files are opened."""

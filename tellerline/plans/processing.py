@@ -135,6 +135,6 @@ def _scorable_payments(bank: Bank) -> DataFrame:
     )
     batch = Batch.of(pending, Scratch(bank.spark, "scoring"))
     payments = batch.messages.where(present("card_num", "amount"))
-    payments = spending_on_arrival(payments, payments, recorded_spends(bank.card_transactions), batch.arrivals)
+    payments = spending_on_arrival(payments, payments, recorded_spends(bank.card_transactions), batch)
     cards = look_up(bank.cards, "accounts_id", bank.accounts, funds=available_funds())
     return look_up(payments, "card_num", cards, "card_num", funds="funds").where("funds <> 0")

@@ -32,6 +32,14 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has made itself, with all that it holds."""
+        self._files.delete(self._entry(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -1,16 +1,20 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes each commit's rows to new folders, ``<table>/commit=<name>``. One small file in ``_commits``
-then lists them. Readers follow those files, so they never see the output of an attempt that failed
-halfway. Nothing is overwritten or deleted. A store has one writer at a time.
+Spark writes each commit's rows to new folders, ``<table>/part=<name>``. One small file in ``_commits`` then lists all
+live parts. Readers follow the newest of those files, so they never see the output of an attempt that failed halfway,
+and a restart reads one file however long the job has run. A store has one writer at a time.
+
+A table never has more than ``MAX_PARTS`` parts. The newest are merged, together with every older one that is no
+larger than they are. A row is thus rewritten only when its part doubles, and a large table only once as many
+bytes of changes have come together.
 """
 
 import json
-import sys
+import time
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -23,94 +27,139 @@ from tellerline.session import prepare
 from tellerline.sources.files import Folder
 from tellerline.sources.scratch import Scratch
 
-# A merged table is written whole again once it is spread over this many commits.
-COMPACT_AFTER = 20
+MAX_PARTS = 20
+# So long may a reader still use what a later commit has superseded.
+RETENTION_SECONDS = 3600
+
+_LOG = "_commits"
+
+# A lowest and a highest value, both included.
+Span = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows for a table. They are appended, or supersede stored rows with their ``key``, or replace all."""
+    """Rows for a table. They are appended, or supersede stored rows with their ``key``, or replace all.
+
+    Stored rows that do not meet ``keep`` may be forgotten.
+    """
 
     table: str
     rows: DataFrame
     key: Sequence[str] = ()
     replaces: bool = False
     partition_by: Sequence[str] = ()
+    keep: Column | None = None
 
 
-class Layout(NamedTuple):
-    """How a commit wrote one table; see ``Change``."""
+class Part(NamedTuple):
+    """A folder of rows, with its size in bytes and the ``span`` of the commits that it holds."""
 
+    name: str
+    size: int
+    span: Span
+
+
+class Table(NamedTuple):
     schema_json: str
     key: Sequence[str]
-    replaces: bool
+    parts: Sequence[Part]
 
 
 @dataclass(frozen=True)
-class Commit:
-    """What one commit wrote, and the writer's own ``notes`` on it."""
+class Snapshot:
+    """The store after so many ``commits``, and the writer's own ``notes``, which last until they are overwritten."""
 
-    name: str
-    tables: dict[str, Layout]
-    notes: dict
+    commits: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Self:
-        """A long-running job remembers all its commits, so they share one copy of each schema."""
         entry = json.loads(text)
-        tables = {table: Layout(sys.intern(schema), *rest) for table, (schema, *rest) in entry["tables"].items()}
-        return cls(entry["name"], tables, entry["notes"])
+        tables = {
+            table: Table(schema, key, [Part(name, size, tuple(span)) for name, size, span in parts])
+            for table, (schema, key, parts) in entry["tables"].items()
+        }
+        return cls(entry["commits"], tables, entry["notes"])
+
+    def entries(self) -> set[str]:
+        """The names of everything that a reader of this snapshot needs."""
+        folders = {_folder(table, part.name) for table, layout in self.tables.items() for part in layout.parts}
+        return folders | {_log_entry(self.commits)}
 
 
 class TableStore:
-    """The tables in ``root``; without one, in a new folder that lasts as long as the application."""
+    """The tables in ``root``; without one, in a new folder that lasts as long as the application.
+
+    What this object wrote is removed ``RETENTION_SECONDS`` after it was superseded. It removes nothing else.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = prepare(spark)
         self.root = root or Scratch(spark, "tables").path
-        self._log = Folder(spark, f"{self.root}/_commits")
-        self._commits: list[Commit] = []
-
-    def commits(self) -> list[Commit]:
-        """All commits so far, oldest first."""
-        while self._log.holds(entry := _log_entry(len(self._commits))):
-            self._commits.append(Commit.from_json(self._log.read_text(entry)))
-        return self._commits
+        self._files = Folder(spark, self.root)
+        self._snapshot, self._checked_at = Snapshot(), float("-inf")
+        # What this object wrote, and since when each is unused.
+        self._written: dict[str, float | None] = {}
+
+    def snapshot(self) -> Snapshot:
+        """The state after the last commit."""
+        now, known = time.monotonic(), self._snapshot.commits
+        # After a long pause, the entry that followed the known one may be gone again.
+        if now - self._checked_at >= RETENTION_SECONDS / 2 or self._files.holds(_log_entry(known + 1)):
+            for newest in self._files.names(_LOG)[-1:]:
+                self._snapshot = Snapshot.from_json(self._files.read_text(f"{_LOG}/{newest}"))
+        self._checked_at = now
+        return self._snapshot
 
     @contextmanager
-    def transaction(self, **notes) -> Iterator["Transaction"]:
-        """Everything written in the block becomes visible at its end, unless the block fails."""
-        number = len(self.commits())
-        commit = Commit(f"{number:010d}-{uuid4().hex[:12]}", {}, notes)
-        yield Transaction(self, commit)
-        self._log.publish_text(_log_entry(number), json.dumps(asdict(commit)))
-
-    def commit(self, *changes: Change, **notes) -> None:
-        with self.transaction(**notes) as transaction:
+    def transaction(self, span: Span = (0, 0), **notes) -> Iterator["Transaction"]:
+        """Everything written in the block becomes visible at its end, unless the block fails.
+
+        ``span`` says which times or ids the commit covers, so that a later search can leave out other ``parts``.
+        """
+        before = self.snapshot()
+        after = Snapshot(before.commits + 1, dict(before.tables), before.notes | notes)
+        yield Transaction(self, after, span)
+        Folder(self.spark, f"{self.root}/{_LOG}").publish_text(_log_name(after.commits), json.dumps(vars(after)))
+        self._snapshot, self._written[_log_entry(after.commits)] = after, None
+        self._remove_expired()
+
+    def commit(self, *changes: Change, span: Span = (0, 0), **notes) -> None:
+        with self.transaction(span, **notes) as transaction:
             transaction.write(*changes)
 
     def holds(self, table: str) -> bool:
-        return any(table in commit.tables for commit in self.commits())
+        return table in self.snapshot().tables
+
+    def parts(self, table: str, overlapping: Sequence[Span] | None = None) -> list[Part]:
+        """The table's parts, oldest first; if spans are given, only those that touch one."""
+        parts = self.snapshot().tables[table].parts if self.holds(table) else []
+        return [part for part in parts if overlapping is None or _touches(part.span, overlapping)]
 
     def read(self, table: str, opening: DataFrame | None = None) -> DataFrame:
         """The table as of the last commit; ``opening`` stands in until it is first written."""
-        parts = self._live_parts(table)
-        if not parts:
-            if opening is None:
-                raise LookupError(f"{self.root} has no table {table!r} yet")
-            return opening
-        key = parts[-1].tables[table].key
-        if not key or len(parts) == 1:
-            return self.read_commits(table, parts).drop("commit")
-        base, updates = self.read_commits(table, parts[:1]).drop("commit"), self.read_commits(table, parts[1:])
-        newest = updates.groupBy(*key).agg(F.max_by(F.struct(*base.columns), "commit").alias("row"))
-        return _overlay(base, newest.select("row.*"), key)
-
-    def read_commits(self, table: str, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that ``commits`` wrote to the table, with the name of each row's ``commit``."""
-        schema = StructType.fromJson(json.loads(commits[-1].tables[table].schema_json)).add("commit", StringType())
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*(self.folder_of(table, commit) for commit in commits)).selectExpr(*schema.names)
+        if self.holds(table):
+            return self.read_parts(table, self.parts(table))
+        if opening is None:
+            raise LookupError(f"{self.root} has no table {table!r} yet")
+        return opening
+
+    def read_parts(self, table: str, parts: Sequence[Part], layout: Table | None = None) -> DataFrame:
+        """The rows of some ``parts``, but for those that a later one among them supersedes."""
+        layout = layout or self.snapshot().tables[table]
+        schema = StructType.fromJson(json.loads(layout.schema_json)).add("part", StringType())
+
+        def rows_of(some: Sequence[Part]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+            return reader.parquet(*(f"{self.root}/{_folder(table, part.name)}" for part in some)).select(*schema.names)
+
+        if not layout.key or len(parts) == 1:
+            return rows_of(parts).drop("part")
+        base = rows_of(parts[:1]).drop("part")
+        newest = rows_of(parts[1:]).groupBy(*layout.key).agg(F.max_by(F.struct(*base.columns), "part").alias("row"))
+        return _overlay(base, newest.select("row.*"), layout.key)
 
     def merge(
         self,
@@ -121,46 +170,45 @@ class TableStore:
         opening: DataFrame | None = None,
         keep: Column | None = None,
     ) -> Change:
-        """The change that adds ``rows`` to a table of state, superseding rows with the same ``key``.
-
-        Most commits write only ``rows``. The first writes them over ``opening``, and one in ``COMPACT_AFTER``
-        writes the table whole, with only the rows that still meet ``keep``.
-        """
-        parts = self._live_parts(table)
-        if 0 < len(parts) < COMPACT_AFTER:
-            return Change(table, rows, key)
-        merged = _overlay(self.read(table, opening), rows, key) if parts or opening is not None else rows
-        return Change(table, merged if keep is None else merged.where(keep), key, replaces=True)
-
-    def folder_of(self, table: str, commit: Commit) -> str:
-        return f"{self.root}/{table}/commit={commit.name}"
+        """The change that adds ``rows`` to a table of state; see ``Change``. The first writes them over ``opening``."""
+        if not self.holds(table):
+            rows = rows if opening is None else _overlay(opening, rows, key)
+            rows = rows if keep is None else rows.where(keep)
+        return Change(table, rows, key, keep=keep)
+
+    def write_part(self, change: Change, name: str, span: Span) -> Part:
+        """Write the rows of ``change`` to a new folder, which no reader sees until a commit lists it."""
+        folder = _folder(change.table, name)
+        self._written[folder] = None
+        # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
+        rows = change.rows.hint("rebalance", *change.partition_by) if change.partition_by else change.rows
+        rows.write.partitionBy(*change.partition_by).parquet(f"{self.root}/{folder}")
+        return Part(name, self._files.size_of(folder), span)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or failed commits, for a retention job to remove once readers have moved on."""
-        in_progress = f"commit={len(self.commits()):010d}"
-        unused = []
-        for table in sorted({table for commit in self._commits for table in commit.tables}):
-            live = {f"commit={commit.name}" for commit in self._live_parts(table)}
-            found = Folder(self.spark, self.root).names(table)
-            unused += [f"{self.root}/{table}/{name}" for name in found if name < in_progress and name not in live]
-        return unused
-
-    def _live_parts(self, table: str) -> list[Commit]:
-        parts = []
-        for commit in reversed(self.commits()):
-            if table in commit.tables:
-                parts.append(commit)
-                if commit.tables[table].replaces:
-                    break
-        return parts[::-1]
+        """Folders of superseded or failed commits. Those that an earlier run left are for an operator to remove."""
+        snapshot = self.snapshot()
+        in_progress, live = f"part={snapshot.commits + 1:010d}", snapshot.entries()
+        found = (f"{table}/{name}" for table in snapshot.tables for name in self._files.names(table) if name < in_progress)
+        return sorted(f"{self.root}/{folder}" for folder in found if folder not in live)
+
+    def _remove_expired(self) -> None:
+        now = time.monotonic()
+        for entry in self._written.keys() - self._snapshot.entries():
+            self._written[entry] = self._written[entry] or now
+            if now - self._written[entry] >= RETENTION_SECONDS:
+                self._files.remove(entry)
+                del self._written[entry]
 
 
 class Transaction:
     """The writes of a commit that is not visible yet. It writes each table at most once."""
 
-    def __init__(self, store: TableStore, commit: Commit) -> None:
+    def __init__(self, store: TableStore, result: Snapshot, span: Span) -> None:
         self._store = store
-        self._commit = commit
+        self._tables = result.tables
+        self._name = f"{result.commits:010d}-{uuid4().hex[:12]}"
+        self._span = span
 
     def write(self, *changes: Change) -> None:
         """Write ``changes`` side by side."""
@@ -173,17 +221,46 @@ class Transaction:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read from the files, for further changes to build on."""
         self._write(Change(table, rows))
-        return self._store.read_commits(table, [self._commit]).drop("commit")
+        return self._store.read_parts(table, self._tables[table].parts[-1:], self._tables[table])
 
     def _write(self, change: Change) -> None:
-        # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-        rows = change.rows.hint("rebalance", *change.partition_by) if change.partition_by else change.rows
-        rows.write.partitionBy(*change.partition_by).parquet(self._store.folder_of(change.table, self._commit))
-        self._commit.tables[change.table] = Layout(rows.schema.json(), change.key, change.replaces)
+        parts = [] if change.replaces or change.table not in self._tables else self._tables[change.table].parts
+        if len(parts) >= MAX_PARTS:
+            parts = self._compacted(change, parts)
+        new = self._store.write_part(change, f"{self._name}-new", self._span)
+        self._tables[change.table] = Table(change.rows.schema.json(), change.key, [*parts, new])
+
+    def _compacted(self, change: Change, parts: Sequence[Part]) -> list[Part]:
+        first = len(parts) - 2
+        while first and parts[first - 1].size <= sum(part.size for part in parts[first:]):
+            first -= 1
+        rows = self._store.read_parts(change.table, parts[first:], self._tables[change.table])
+        # Forgetting a row that supersedes one in an older part would bring that one back.
+        if change.keep is not None and not (change.key and first):
+            rows = rows.where(change.keep)
+        merged = Change(change.table, rows, partition_by=change.partition_by)
+        return [*parts[:first], self._store.write_part(merged, f"{self._name}-merged", hull(parts[first:]))]
+
+
+def hull(parts: Sequence[Part]) -> Span:
+    """The span that covers those of all ``parts``."""
+    return min(part.span[0] for part in parts), max(part.span[1] for part in parts)
+
+
+def _touches(span: Span, others: Sequence[Span]) -> bool:
+    return any(low <= span[1] and span[0] <= high for low, high in others)
+
+
+def _log_name(commits: int) -> str:
+    return f"{commits:010d}.json"
+
+
+def _log_entry(commits: int) -> str:
+    return f"{_LOG}/{_log_name(commits)}"
 
 
-def _log_entry(number: int) -> str:
-    return f"{number:010d}.json"
+def _folder(table: str, part: str) -> str:
+    return f"{table}/part={part}"
 
 
 def _overlay(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

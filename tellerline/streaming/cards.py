@@ -50,7 +50,7 @@ class CardVelocity(CardJob):
     def apply(self, batch: Batch, transaction: Transaction) -> None:
         payments = batch.messages.where(present("card_num"))
         spends = self.store.read("card_spending", recorded_spends(self.bank.card_transactions))
-        velocities = spending_on_arrival(payments, payments, spends, batch.arrivals).select(
+        velocities = spending_on_arrival(payments, payments, spends, batch).select(
             "message_id", "card_num", *SPENDING, velocity().alias("velocity")
         )
         unexpired = still_counts(batch.arrivals[0])

@@ -1,54 +1,29 @@
-"""Land and route the raw stream exactly once, with Spark's own state and file sink."""
+"""Land and route the raw stream exactly once, however late or out of order its messages come."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tellerline.formats import columns_of
-from tellerline.operators.decoding import decode
-from tellerline.sources.scratch import Scratch
-from tellerline.sources.tables import SCHEMAS, Bank, Source
+from tellerline.operators.decoding import all_messages
+from tellerline.operators.incremental import Batch, MessageJob
+from tellerline.sources.table_store import Change, Transaction
+from tellerline.sources.tables import Bank, Source
 from tellerline.streaming.runner import replay
 
-# How far out of stream order a message's first delivery may come.
-DISORDER = "1 hour"
 REJECTED, PROCESSED = "rejected", "processed"
 
 
-def first_deliveries(deliveries: DataFrame, disorder: str = DISORDER) -> DataFrame:
-    """A stream without its redeliveries, however late they come.
-
-    A redelivery repeats its time of arrival. While that is recent its id is remembered, and later it falls behind
-    the watermark, so only the ids of the last ``disorder`` are held in state.
-    """
-    return deliveries.withWatermark("arrived_at", disorder).dropDuplicates(["message_id", "arrived_at"])
-
-
-class Landing:
-    """Appends each message once, unread, to a table in ``output``."""
+class Landing(MessageJob):
+    """Appends each message once, unread, to the table ``messages`` in ``output``."""
 
+    handled_table = "messages"
     partition_by: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, output: str | None = None, disorder: str = DISORDER) -> None:
-        self.spark = spark
-        self.output = output or Scratch(spark, "landing").path
-        self.disorder = disorder
-
-    def rows(self, messages: DataFrame) -> DataFrame:
-        return messages
-
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
-        rows = self.rows(first_deliveries(deliveries, self.disorder))
-        return rows.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self._table)
-
-    def read(self) -> DataFrame:
-        """The rows of all completed batches."""
-        schema = self.rows(self.spark.createDataFrame([], SCHEMAS["stream_messages"])).schema
-        return self.spark.read.schema(schema).parquet(self._table)
+    def select(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.distinct()
 
-    @property
-    def _table(self) -> str:
-        return f"{self.output}/messages"
+    def apply(self, batch: Batch, transaction: Transaction) -> None:
+        transaction.write(Change(self.handled_table, batch.messages, partition_by=self.partition_by))
 
 
 class Router(Landing):
@@ -56,11 +31,11 @@ class Router(Landing):
 
     partition_by = ("destination",)
 
-    def rows(self, messages: DataFrame) -> DataFrame:
+    def select(self, deliveries: DataFrame) -> DataFrame:
         complete = F.col("complete")
         destination = F.when(F.col("pending"), F.col("message_type")).when(complete, PROCESSED).otherwise(REJECTED)
-        rejected_text = F.when(~complete, F.col("payload"))
-        return decode(messages).withColumns({"payload": rejected_text, "destination": destination})
+        routing = {"payload": F.when(~complete, F.col("payload")), "destination": destination}
+        return all_messages(deliveries, keep_payload=True).withColumns(routing)
 
     def pending(self, message_type: str) -> DataFrame:
         """The pending messages of one type, with that type's fields."""

@@ -1,57 +1,43 @@
 """Streaming aggregates that keep a table of totals up to date."""
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, MONEY_TYPES, QUOTE, TRANSFER
 from tellerline.functions.money import total
-from tellerline.functions.times import HOUR, MINUTE, span
-from tellerline.operators.decoding import decode, decode_only, is_of, may_be_of
+from tellerline.functions.times import DAY, HOUR, MINUTE, instant, span
+from tellerline.operators.decoding import decode, is_of, pending_messages
+from tellerline.operators.incremental import Batch, MessageJob
 from tellerline.session import shuffle_partitions
-from tellerline.sources.table_store import TableStore
+from tellerline.sources.table_store import TableStore, Transaction
 from tellerline.sources.tables import Bank, Source
-from tellerline.streaming.landing import first_deliveries
 from tellerline.streaming.runner import BATCH_LENGTH, replay
 
 LATE_AFTER = HOUR
 AHEAD_BY = MINUTE
 OUTFLOW_LIMIT = 5000
 
+_TOTALS = "totals"
 _TYPE_COUNTS = {"n_transfer": TRANSFER, "n_card": CARD_PAYMENT, "n_loan": LOAN_PAYMENT, "n_stock": QUOTE}
 
 
-class Monitor(ABC):
-    """Upserts the groups that each batch changed into the table ``totals``; a repeated batch writes the same rows."""
+class Throughput:
+    """Load per batch interval. Every delivery counts however late it comes, so there is no watermark.
 
-    key: tuple[str, ...]
+    The windows that a batch changed are upserted into the table ``totals``; a repeated batch writes the same rows.
+    """
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:
         self.store = TableStore(spark, output)
         self.output = self.store.root
 
-    @abstractmethod
-    def totals(self, deliveries: DataFrame) -> DataFrame:
-        """The aggregate of the stream, with one row per ``key``."""
-
     def writer(self, deliveries: DataFrame) -> DataStreamWriter:
         def upsert(changed: DataFrame, _: int) -> None:
-            self.store.commit(self.store.merge("totals", changed, key=self.key))
-
-        return self.totals(deliveries).writeStream.outputMode("update").foreachBatch(upsert)
-
-    def read(self) -> DataFrame:
-        return self.store.read("totals")
-
-
-class Throughput(Monitor):
-    """Load per batch interval. Every delivery counts however late it comes, so there is no watermark."""
-
-    key = ("window_start",)
+            self.store.commit(self.store.merge(_TOTALS, changed, key=["window_start"]))
 
-    def totals(self, deliveries: DataFrame) -> DataFrame:
         counts = (F.count_if(is_of(message_type)).alias(name) for name, message_type in _TYPE_COUNTS.items())
         return (
             decode(deliveries.repartition(shuffle_partitions(deliveries.sparkSession)), types=())
@@ -62,48 +48,93 @@ class Throughput(Monitor):
                 *counts,
                 F.count_if(F.isnull("message_type")).alias("n_other"),
             )
+            .writeStream.outputMode("update")
+            .foreachBatch(upsert)
         )
 
+    def read(self) -> DataFrame:
+        return self.store.read(_TOTALS)
+
+
+class MessageTotals(MessageJob):
+    """Adds what each batch of distinct messages contributes to its groups in the table ``totals``."""
+
+    key: tuple[str, ...]
+
+    @abstractmethod
+    def contributions(self, messages: DataFrame) -> DataFrame:
+        """Rows with the columns of the totals, each as if its message were alone in its group."""
+
+    @abstractmethod
+    def measures(self) -> list[Column]:
+        """The aggregates that make one such row out of many."""
 
-class HourlyTotals(Monitor):
+    def within_reach(self, batch: Batch) -> Column:
+        """A test for the scan that all stored groups pass to which ``batch`` could add."""
+        return F.lit(True)
+
+    def apply(self, batch: Batch, transaction: Transaction) -> None:
+        totals = self.contributions(batch.messages).groupBy(*self.key).agg(*self.measures())
+        if self.store.holds(_TOTALS):
+            added, stored = batch.scratch.keep(totals), self.store.read(_TOTALS).where(self.within_reach(batch))
+            touched = stored.join(added, [stored[name].eqNullSafe(added[name]) for name in self.key], "left_semi")
+            totals = added.unionByName(touched).groupBy(*self.key).agg(*self.measures())
+        transaction.write(self.store.merge(_TOTALS, totals, key=self.key), self.receipts(batch))
+
+    def read(self) -> DataFrame:
+        return self.store.read(_TOTALS)
+
+
+class HourlyTotals(MessageTotals):
     """Requested money by the hour that a message claims. Late ones are shown apart, and their hour stays open."""
 
     key = ("hour_start", "message_type", "timing")
 
-    def totals(self, deliveries: DataFrame) -> DataFrame:
+    def select(self, deliveries: DataFrame) -> DataFrame:
+        requests = pending_messages(deliveries, *MONEY_TYPES)
+        return requests.select("message_id", "arrived_at", "message_type", "time_stamp", "amount")
+
+    def contributions(self, messages: DataFrame) -> DataFrame:
         lag = span("time_stamp", "arrived_at")
         timing = F.when(lag.isNull(), "undated").when(lag > LATE_AFTER, "late").when(lag < -AHEAD_BY, "ahead")
-        return (
-            _pending(deliveries, *MONEY_TYPES)
-            .withColumns({"hour_start": F.date_trunc("hour", "time_stamp"), "timing": timing.otherwise("on_time")})
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("messages"), total("amount").alias("total_amount"))
+        return messages.select(
+            F.date_trunc("hour", "time_stamp").alias("hour_start"),
+            "message_type",
+            timing.otherwise("on_time").alias("timing"),
+            F.lit(1).alias("messages"),
+            F.col("amount").alias("total_amount"),
         )
 
+    def measures(self) -> list[Column]:
+        return [F.sum("messages").alias("messages"), total("total_amount").alias("total_amount")]
 
-class SlidingOutflow(Monitor):
-    """Accounts that ask to transfer more than the limit within a day, in windows that start every six hours.
 
-    Totals only grow, so a window is reported as soon as it passes the limit and never has to be withdrawn.
-    """
+class SlidingOutflow(MessageTotals):
+    """Accounts that ask to transfer more than the limit within a day, in windows that start every six hours."""
 
     key = ("origin_account", "window_start")
 
-    def totals(self, deliveries: DataFrame) -> DataFrame:
-        return (
-            _pending(deliveries, TRANSFER)
-            .where("payer_account IS NOT NULL AND amount > 0")
-            .groupBy(F.col("payer_account").alias("origin_account"), F.window("arrived_at", "24 hours", "6 hours"))
-            .agg(
-                F.col("window.start").alias("window_start"),
-                F.count("*").alias("requests"),
-                total("amount").alias("total_value"),
-                F.max("amount").alias("largest_value"),
-            )
-            .where(F.col("total_value") > OUTFLOW_LIMIT)
-            .drop("window")
+    def select(self, deliveries: DataFrame) -> DataFrame:
+        requests = pending_messages(deliveries, TRANSFER).where("payer_account IS NOT NULL AND amount > 0")
+        return requests.select("message_id", "arrived_at", "payer_account", "amount")
+
+    def contributions(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("day", F.window("arrived_at", "24 hours", "6 hours")).selectExpr(
+            "payer_account AS origin_account",
+            "day.start AS window_start",
+            *("1 AS requests", "amount AS total_value", "amount AS largest_value"),
         )
 
+    def measures(self) -> list[Column]:
+        merges = {"requests": F.sum, "total_value": total, "largest_value": F.max}
+        return [merge(name).alias(name) for name, merge in merges.items()]
+
+    def within_reach(self, batch: Batch) -> Column:
+        return F.col("window_start") > instant(batch.arrivals[0] - DAY)
+
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("total_value") > OUTFLOW_LIMIT)
+
 
 def stream_throughput_windows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Deliveries, bytes and the mix of message types in every ten seconds of the stored stream."""
@@ -118,7 +149,3 @@ def stream_hourly_totals_late_split(spark: SparkSession, source: Source, output:
 def stream_sliding_outflow(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The sliding days in which an account asked to transfer more than 5,000."""
     return replay(SlidingOutflow(spark, output), Bank(spark, source))
-
-
-def _pending(deliveries: DataFrame, *types: str) -> DataFrame:
-    return decode_only(first_deliveries(deliveries.where(may_be_of(*types))), *types).where("pending")

@@ -88,9 +88,9 @@ def read_payload(payload):
     return body["type"], sorted(set(keys) - set(body)), {key: READERS[key](body.get(key)) for key in keys}
 
 
-def messages(folder):
+def messages(folder, stream=None):
     """Distinct messages in stream order, each with its route, missing keys and fields."""
-    distinct = {row["message_id"]: row for row in rows(folder, "stream_messages")}
+    distinct = {row["message_id"]: row for row in (rows(folder, "stream_messages") if stream is None else stream)}
     for row in sorted(distinct.values(), key=lambda row: (row["arrived_at"], row["message_id"])):
         route, missing, fields = read_payload(row["payload"])
         yield {**row, **fields, "route": route, "missing": missing, "pending": missing == [] and fields["status"] == 0}
@@ -147,13 +147,13 @@ def score_parts(m, funds, spends):
 
 
 class OneByOne:
-    """Handles messages singly. With ``live=False`` nothing moves and nothing is frozen."""
+    """Handles messages singly: those of ``stream``, or else the stored ones. Unless ``live``, nothing changes."""
 
-    def __init__(self, folder, types=tuple(REQUIRED), live=True):
+    def __init__(self, folder, types=tuple(REQUIRED), live=True, stream=None):
         self.live = live
         self.accounts, self.loans, self.cards = (keyed(folder, table) for table in ("accounts", "loans", "cards"))
         self.spends = recorded_spends(folder)
-        self.results = [self.handle(m) for m in messages(folder) if types is None or m["route"] in types]
+        self.results = [self.handle(m) for m in messages(folder, stream) if types is None or m["route"] in types]
 
     def handle(self, m):
         m["fraud_score"] = None
@@ -249,3 +249,26 @@ class OneByOne:
         m["high"] = m["price"] if m["high"] < m["price"] else m["high"]
         m["low"] = m["price"] if m["low"] > m["price"] else m["low"]
         return 1
+
+
+class Refusing(OneByOne):
+    """Rolls back every message that would be recorded with a row that ``is_refused`` holds for."""
+
+    def __init__(self, folder, is_refused):
+        self.is_refused = is_refused
+        super().__init__(folder, None)
+
+    def payer_of(self, m):
+        card = self.cards.get(m.get("card_num"), {})
+        return self.accounts.get(card.get("accounts_id", m.get("origin_accounts_id", m.get("account_id"))), {})
+
+    def handle(self, m):
+        payee = self.accounts.get(m.get("destination_accounts_id", m.get("merchant_account_id")), {})
+        before = [(row, dict(row)) for row in (self.payer_of(m), payee, self.loans.get(m.get("loan_id"), {}))]
+        if super().handle(m)["outcome"] == "recorded" and self.is_refused(m):
+            for row, values in before:
+                row.update(values)
+            if m["route"] == "card_transaction":
+                self.spends[m["card_num"]].pop()
+            m["outcome"], m["status"] = "refused", None
+        return m

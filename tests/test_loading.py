@@ -19,6 +19,13 @@ def as_tuples(rows):
     return [tuple(row.values()) for row in rows]
 
 
+def daily_totals(payments):
+    for day, rows in model.grouped(payments, lambda row: row["time_stamp"] and row["time_stamp"].date()).items():
+        accepted, cards = sum(row["status"] == 1 for row in rows), {row["card_num"] for row in rows} - {None}
+        value, last_id = model.total(row["transfer_value"] for row in rows), max(row["id"] for row in rows)
+        yield day, len(rows), accepted, len(cards), value, last_id
+
+
 def archive(spark, folder, messages):
     path = str(folder / "files")
     write_message_files(Bank(spark, write_bank(folder, stream_messages=messages)).stream_messages, path)
@@ -63,6 +70,7 @@ def test_card_history_stores_overlapping_increments_once_and_reads_single_days(s
     day = (APRIL - 3 * DAY).date()
 
     assert_same_rows(history.read().drop("payment_day"), as_tuples(model.rows(awkward_bank, "card_transactions")))
+    assert_same_rows(history.summary(), daily_totals(model.rows(awkward_bank, "card_transactions")))
     for file in tmp_path.rglob("*.parquet"):
         if file.parent.name != f"payment_day={day}":
             file.write_text("deliberately corrupted")

@@ -1,16 +1,18 @@
 """Parallel processing gives the result of handling one message after another."""
 
 import logging
+import random
 
 import pytest
 
-from tellerline.ledger import settlement
 from tellerline.ledger.books import Books
 from tellerline.plans import processing
+from tellerline.session import configured
 from tests import one_by_one as model
 from tests.one_by_one import OneByOne
 from tests.support import APRIL, account, assert_same_rows, by_key, card, deliveries, payload, write_bank
 
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 FIELDS = {
     "transaction": ("origin_accounts_id", "destination_accounts_id", "memo", "transfer_value", "time_stamp"),
     "card_transaction": ("fraud_score", "card_num", "merchant_account_id", "transfer_value", "time_stamp"),
@@ -56,27 +58,30 @@ def test_a_refusal_ripples_along_a_chain_of_accounts(spark, tmp_path, finely_div
     assert len(caplog.records) > 1
 
 
-def test_a_batch_that_outlasts_the_work_budget_is_settled_in_parts(spark, tmp_path, finely_divided, monkeypatch):
-    """Three empty accounts each count on the one before, while a fourth runs dry; all in the same microsecond."""
-    monkeypatch.setattr(settlement, "WORK_BUDGET", 1)
-    payloads = [transfer(number % 3, (number + 1) % 3) for number in range(80)]
-    for place in range(0, 80, 16):
-        payloads.insert(place, transfer(3, 4, 30))
+def test_only_a_tangled_group_is_seated_together_and_the_batch_stays_one_commit(spark, tmp_path, finely_divided, caplog):
+    """Poor accounts pay each other at random, all in the same microsecond, while others merely run dry."""
+    dice = random.Random(0)
+    tangled = [transfer(dice.randrange(20), dice.randrange(20), dice.randrange(100)) for _ in range(1500)]
     bank = write_bank(
         tmp_path,
-        accounts=[account(number, 100 if number == 3 else 0) for number in range(5)],
-        stream_messages=[message | {"arrived_at": APRIL} for message in deliveries(payloads)],
+        accounts=[account(number) for number in range(60)],
+        stream_messages=[
+            message | {"arrived_at": APRIL}
+            for message in deliveries(tangled + [transfer(number, 59, 30) for number in range(20, 59)] * 5)
+        ],
     )
     books = Books(spark, bank, types=("transaction",))
 
-    books.handle(books.opening.stream_messages)
+    with caplog.at_level(logging.INFO, "tellerline"), configured(spark, {ARROW_BATCH_ROWS: 501}):
+        books.handle(books.opening.stream_messages)
 
     expected = {m["message_id"]: m["status"] for m in OneByOne(bank).results}
     assert by_key(books.read(), "message_id", "status") == expected
-    assert len(books.store.commits()) > 1
+    assert caplog.messages[-1].endswith(f"walked {2 * len(tangled)} legs in groups")
+    assert books.store.snapshot().commits == 1
 
 
-@pytest.mark.parametrize("count", [78, 160], ids=["within one task", "in slices"])
+@pytest.mark.parametrize("count", [78, 160], ids=["in one lane", "in slices"])
 def test_a_busy_account_that_keeps_running_dry(spark, tmp_path, finely_divided, count):
     payloads = [transfer(1, 2, number % 19) if number % 25 else transfer(2, 1, 170) for number in range(count)]
     bank = write_bank(tmp_path, accounts=[account(1), account(2, 10**6)], stream_messages=deliveries(payloads))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerline.session import configured, prepare
 from tellerline.sources import scratch, table_store
+from tellerline.sources.files import Folder
 from tellerline.sources.table_store import Change, TableStore
 from tests.support import by_key
 
@@ -42,8 +43,8 @@ def test_of_two_writers_only_the_first_commits(spark, store):
 
 
 def test_merging_supersedes_rows_and_compaction_forgets_expired_ones(spark, store, monkeypatch):
-    monkeypatch.setattr(table_store, "COMPACT_AFTER", 3)
-    opening = pairs(spark, "(1, 'expired'), (2, 'a'), (NULL, 'a')")
+    monkeypatch.setattr(table_store, "MAX_PARTS", 3)
+    opening = pairs(spark, "(1, 'expired'), (2, 'a'), (NULL, 'a')").coalesce(1)
 
     def merged(values):
         unexpired = F.col("value") != "expired"
@@ -58,6 +59,34 @@ def test_merging_supersedes_rows_and_compaction_forgets_expired_ones(spark, stor
     assert len(store.unused_folders()) == 3
 
 
+def test_a_long_run_stays_small_and_leaves_a_large_part_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(table_store, "MAX_PARTS", 4)
+    monkeypatch.setattr(table_store, "RETENTION_SECONDS", 0)
+    root, reader = Path(store.root), TableStore(spark, store.root)
+    store.commit(store.merge("state", spark.range(50_000).withColumn("value", F.lit(0)), key=["id"]))
+    [large] = reader.parts("state")
+    (root / "state" / "made by someone else").mkdir()
+
+    for value in range(1, 11):
+        changed = spark.range(value, value + 2, numPartitions=1).withColumn("value", F.lit(value))
+        store.commit(store.merge("state", changed, key=["id"]), span=(value, value))
+
+    assert by_key(reader.read("state").where("value > 0"), "id", "value") == {id_: min(id_, 10) for id_ in range(1, 12)}
+    parts = reader.parts("state")
+    assert parts[0] == large and len(parts) <= 4 and reader.parts("state", overlapping=[(10, 12)]) == parts[-1:]
+    assert len(list((root / "state").iterdir())) == len(parts) + 1
+    assert len(list((root / "_commits").glob("*.json"))) == 1
+
+
+def test_a_restart_reads_one_log_entry(spark, store, monkeypatch):
+    for _ in range(3):
+        store.commit(Change("numbers", spark.range(1)))
+    read_text, opened = Folder.read_text, []
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    assert TableStore(spark, store.root).read("numbers").count() == 3
+    assert len(opened) == 1
+
+
 def test_an_unwritten_table_is_an_error(store):
     with pytest.raises(LookupError, match="no table 'missing'"):
         store.read("missing")

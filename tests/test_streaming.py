@@ -1,11 +1,21 @@
 """The streaming jobs end with what a plain pass over all messages gives."""
 
 import math
+import os
 from datetime import timedelta
 
 import pytest
-
+from pyspark.errors import StreamingQueryException
+
+from tellerline import Bank
+from tellerline.functions.times import epoch_micros
+from tellerline.operators.velocity import recorded_spends, spending_during
+from tellerline.session import configured
+from tellerline.settings import REPLAY_ROWS_PER_PARTITION
+from tellerline.sources import table_store
 from tellerline.sources.message_streams import file_stream
+from tellerline.sources.scratch import kept
+from tellerline.sources.table_store import TableStore
 from tellerline.streaming import cards, landing, monitors
 from tellerline.streaming.current_quotes import latest_quote_upsert
 from tellerline.streaming.runner import start
@@ -178,6 +188,81 @@ def test_a_redelivery_may_come_months_and_restarts_later(spark, tmp_path, make_j
     assert sorted(row[column] for row in rows_of(job.read())) == expected
 
 
+@pytest.mark.parametrize(
+    ("make_job", "column", "expected"),
+    [
+        (landing.Landing, "message_id", [1, 2]),
+        (monitors.HourlyTotals, "messages", [1, 1]),
+        (monitors.SlidingOutflow, "requests", [1, 1, 2, 2, 2]),
+    ],
+)
+def test_a_first_delivery_counts_although_it_is_six_hours_late_in_a_nine_day_old_file(
+    spark, tmp_path, make_job, column, expected
+):
+    inbox, job = tmp_path / "inbox", make_job(spark, str(tmp_path / "output"))
+    inbox.mkdir()
+    late, punctual = deliveries([payload("transaction", transfer_value=6000)] * 2)
+    punctual["arrived_at"] += 6 * HOUR
+    for age, messages in ((0, [punctual]), (9, [late, punctual, late])):
+        write_table(inbox / f"{age}.parquet", "stream_messages", messages)
+        os.utime(inbox / f"{age}.parquet", (0, (APRIL - age * DAY).timestamp()))
+        start(job, file_stream(spark, str(inbox)), batch_length=None).awaitTermination()
+    assert sorted(row[column] for row in rows_of(job.read())) == expected
+
+
+@pytest.mark.parametrize("rows_per_partition", [1, 1000])
+def test_a_replay_that_is_interrupted_repeated_or_extended_counts_each_row_once(
+    spark, tmp_path, monkeypatch, rows_per_partition
+):
+    messages, commit = deliveries([payload("stock")] * 10), TableStore.commit
+
+    def counted(rows):
+        bank = write_bank(tmp_path / "bank", stream_messages=rows)
+        with configured(spark, {REPLAY_ROWS_PER_PARTITION.name: rows_per_partition}):
+            windows = monitors.stream_throughput_windows(spark, bank, str(tmp_path / "output"))
+        return sum(row["deliveries"] for row in rows_of(windows))
+
+    def commit_and_crash(*arguments):
+        commit(*arguments)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(TableStore, "commit", commit_and_crash)
+        counted(messages[:6] + messages[:2])
+    assert counted(messages[:6] + messages[:2]) == counted(messages[:6] + messages[:2]) == 8
+    assert counted(messages[:8] + messages[:3]) == 11
+
+
+def test_an_empty_table_that_grows_lands_its_new_rows(spark, tmp_path):
+    for count in (0, 2, 5):
+        bank = write_bank(tmp_path / "bank", stream_messages=deliveries(["{}"] * count))
+        assert landing.stream_drop_redeliveries(spark, bank, str(tmp_path / "output")).count() == count
+
+
+def test_velocity_forgets_spending_that_is_too_old_to_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "MAX_PARTS", 2)
+    job = cards.CardVelocity(spark, write_bank(tmp_path / "bank"))
+    for number, days in enumerate((0, 20, 40)):
+        time = APRIL + days * DAY
+        [message] = deliveries([payload("card_transaction", time_stamp=f"{time:%Y-%m-%d %H:%M:%S}")], number)
+        stream = write_bank(tmp_path / str(number), stream_messages=[message | {"arrived_at": time}])
+        job.handle(Bank(spark, stream).stream_messages)
+    assert by_key(job.store.read("card_spending"), "id", "amount") == {1: 20, 2: 20}
+
+
+def test_history_is_read_within_pushed_time_bounds_and_for_the_batch_s_cards_only(spark, sample_bank):
+    bank, now = Bank(spark, sample_bank), epoch_micros(APRIL)
+    few_cards = kept(bank.cards.limit(3))
+    changes = spending_during(recorded_spends(bank.card_transactions), few_cards, (now, now + 10**7))
+
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 5000}):
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+
+    scans = [line.partition("PushedFilters")[2] for line in plan.splitlines() if "card_transactions" in line]
+    assert all("GreaterThanOrEqual(time_stamp" in scan for scan in scans) and "LessThanOrEqual(time_stamp" in scans[1]
+    assert plan.count("LeftSemi") == len(scans) == 2
+
+
 def test_a_running_job_takes_files_as_they_appear(spark, tmp_path):
     inbox, job = tmp_path / "inbox", landing.Landing(spark, str(tmp_path / "output"))
     inbox.mkdir()
