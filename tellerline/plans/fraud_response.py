@@ -1,14 +1,14 @@
-"""What follows a fraud flag: the notice, the freeze, the check that it held, and manual review."""
+"""What follows a fraud flag: the notice, the freeze, the check that it held, manual review and the release."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerline.functions.columns import drawn
+from tellerline.functions.columns import drawn, first_match
 from tellerline.functions.money import total
 from tellerline.functions.times import DAY, span
-from tellerline.ledger.alerts import ALERTS, fraud_alerts
+from tellerline.ledger.alerts import ALERTS, REOPENING_NOTICES, fraud_alerts, reopening_notices
 from tellerline.operators.lookups import look_up, stacked
-from tellerline.operators.movements import fraud_flags, movements, with_card_payer
+from tellerline.operators.movements import fraud_flags, labelled_payments, movements, with_card_payer
 from tellerline.sources.scratch import kept
 from tellerline.sources.table_store import Change, TableStore
 from tellerline.sources.tables import Bank, Source
@@ -42,6 +42,44 @@ def freeze_flagged_accounts(spark: SparkSession, source: Source, output: str | N
     return merged.selectExpr("id AS account_id", "balance", "active", "flags", "first_flag_at", "newly_frozen")
 
 
+def reactivate_cleared_accounts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Reopen the frozen accounts whose fraud flags reviewers have all cleared, and give each flagged one a decision.
+
+    One confirmed fraud, flagged or not, keeps an account frozen. The whole table ``accounts`` and a notice to each
+    owner, in ``reopening_notices``, are committed to ``output`` together; nothing is sent. Accounts that ``output``
+    already holds count instead of those of ``source``, so a second run reopens nothing.
+    """
+    bank, store = Bank(spark, source), TableStore(spark, output)
+    accounts = store.read("accounts", bank.accounts)
+    evidence = labelled_payments(bank.card_transactions, bank).where(flagged() | F.col("is_fraud"))
+    cases = (
+        with_card_payer(evidence, bank)
+        .groupBy(F.col("payer_account").alias("id"))
+        .agg(
+            F.count_if(flagged()).alias("flags"),
+            F.count_if(F.isnull("is_fraud")).alias("unreviewed"),
+            F.count_if("is_fraud").alias("confirmed_frauds"),
+        )
+        .where("flags > 0")
+    )
+    decision = first_match(
+        [
+            (~F.col("active").eqNullSafe(False), "not_frozen"),
+            (F.col("confirmed_frauds") > 0, "keep_frozen"),
+            (F.col("unreviewed") > 0, "await_review"),
+        ]
+    )
+    reopens = F.col("decision") == "reopen"
+    decided = accounts.join(cases, "id").withColumn("decision", decision.otherwise("reopen"))
+    decided = kept(decided.withColumns({"active": reopens | F.col("active"), "account_id": F.col("id")}))
+    notices = kept(reopening_notices(decided.where(reopens), bank.bank_users))
+    reopened = decided.where(reopens).select(*accounts.columns)
+    store.commit(store.merge("accounts", reopened, key=["id"], opening=accounts), Change(REOPENING_NOTICES, notices))
+    return look_up(decided, "account_id", notices, "account_id", email="email").select(
+        "account_id", "flags", "unreviewed", "confirmed_frauds", "decision", "active", "email"
+    )
+
+
 def activity_after_fraud_flag(spark: SparkSession, source: Source) -> DataFrame:
     """How well freezes held: what each flagged account had blocked, and still paid, in the day after its first flag."""
     bank = Bank(spark, source)

@@ -1,21 +1,29 @@
-"""Park the messages that cannot be handled, and sort out those that were parked earlier."""
+"""Park the messages that cannot be handled, and sort out and resubmit those that were parked earlier."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.formats import CARD_PAYMENT, LOAN_PAYMENT, MONEY_TYPES, QUOTE, TRANSFER
 from tellerline.functions.columns import first_match
+from tellerline.functions.times import epoch_micros, instant
+from tellerline.ledger.books import Books
 from tellerline.ledger.dead_letters import ARCHIVE, DEAD_LETTERS, dead_letters, with_payload
 from tellerline.ledger.parties import with_parties
+from tellerline.ledger.rules import FAILED, has_outcome, unreadable
 from tellerline.operators.decoding import all_messages, decode, is_of
 from tellerline.operators.incremental import Batch, MessageJob
 from tellerline.operators.lookups import stacked
-from tellerline.sources.scratch import Scratch
+from tellerline.operators.ordered import Ordering, sum_so_far
+from tellerline.settings import DEFAULT_AS_OF, FraudSettings
+from tellerline.sources.scratch import Scratch, kept
 from tellerline.sources.table_store import Change, TableStore, Transaction
 from tellerline.sources.tables import Bank, Source
 
 REPLAY = "replay"
 
+_NUMBERS = "replay_numbers"
 _PARTY_IDS = ("payer_account", "payee_account", "card_num")
 _UNKNOWN_PARTY = "payer_active IS NULL OR payee_active IS NULL"
 
@@ -32,7 +40,7 @@ class Quarantine(MessageJob):
     def select(self, deliveries: DataFrame) -> DataFrame:
         reason = first_match(
             [
-                (F.col("route").isin("bad_json", "not_object"), "unreadable"),
+                (unreadable(), "unreadable"),
                 (F.isnull("message_type"), "unroutable"),
                 (is_of(QUOTE), ARCHIVE),
                 (~F.col("complete"), "missing_key"),
@@ -94,3 +102,41 @@ def triage_failover_items(spark: SparkSession, source: Source, output: str | Non
             Change("parked", verdicts.where(F.col("verdict") != REPLAY), replaces=True),
         )
     return store.read("resubmit").union(store.read("parked"))
+
+
+def resubmit_failover_items(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    settings: FraudSettings = FraudSettings(),
+) -> DataFrame:
+    """Send each replayable parked payload through the consumer once, and report what became of it.
+
+    Payloads arrive at ``as_of``, in the order of the times that they claim, with their ``replay_no`` as message id.
+    That number is committed before any money moves and a payload keeps it, so no rerun applies one twice. ``output``
+    holds books of their own (see ``Books``), and in ``still_parked`` what was not replayable or failed again.
+    """
+    books = Books(spark, source, output, settings, MONEY_TYPES)
+    items, replayable = triage_failover_items(spark, source), F.col("verdict") == REPLAY
+    numbered = _with_lasting_numbers(items.where(replayable).select("payload"), books.store)
+    arrival = instant(epoch_micros(as_of)).alias("arrived_at")
+    books.handle(numbered.select(F.col("replay_no").alias("message_id"), arrival, "payload"))
+
+    verdicts = books.read().selectExpr("message_id AS replay_no", "outcome", "status", "reason")
+    resubmitted = kept(items.join(numbered, "payload").join(verdicts, "replay_no"))
+    left_over = items.where(~replayable).selectExpr("payload", "copies", "verdict AS reason")
+    failed_again = resubmitted.where(has_outcome(FAILED)).select(*left_over.columns)
+    books.store.commit(Change("still_parked", left_over.union(failed_again), replaces=True))
+    return resubmitted.select("replay_no", "payload", "copies", "message_type", "outcome", "status")
+
+
+def _with_lasting_numbers(payloads: DataFrame, store: TableStore) -> DataFrame:
+    """Every payload that was ever numbered, after the new ones have been given the next ``replay_no``."""
+    known = store.read(_NUMBERS, payloads.limit(0))
+    new = decode(payloads.join(known, "payload", "left_anti"), MONEY_TYPES).select("payload", "time_stamp")
+    with Scratch(store.spark, "numbering") as scratch:
+        new = scratch.keep(new.withColumn("undated", F.isnull("time_stamp").cast("int")))
+        placed = Ordering(new, [], ["undated", "time_stamp", "payload"]).annotate(new, place=sum_so_far(F.lit(1)))
+        store.commit(Change(_NUMBERS, placed.select("payload", (F.col("place") + known.count()).alias("replay_no"))))
+    return store.read(_NUMBERS)
