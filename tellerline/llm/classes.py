@@ -59,7 +59,8 @@ def with_classes(members: DataFrame, nodes: DataFrame, findings: DataFrame, scra
     A member without a fingerprint links with nothing. The result does not depend on ``scratch`` any longer.
     """
     findings = scratch.keep(findings.groupBy("node", "root").agg(F.sum("links").alias("links")))
-    components = connected_components(findings.where("node <> root").selectExpr("node AS source", "root AS target"))
+    ties = findings.where("node <> root").selectExpr("node AS source", "root AS target")
+    components = connected_components(ties, scratch.keep)
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = look_up(nodes, "node", links, "node", links="links")
     nodes = look_up(nodes, "node", components, "node", component="component").selectExpr(

@@ -2,11 +2,16 @@
 
 1. Shingles are counted over the whole corpus and ordered rarest first. Unique ones cannot match and are left out; a
    document with too many of them has no partner and leaves the join here. Identical sets become one node.
-2. Similar sets share a shingle of their prefixes. Each set joins the *family* of the busiest such shingle, which
-   brings near copies together, and a large family is dealt into *bundles* of bounded size.
-3. The inverted lists name bundles rather than sets, each with the range of sizes that its positions still allow.
-   Bundles that meet in a list within those ranges form a tile.
-4. Each tile is joined in one task by set-relation skipping; see ``set_skipping``.
+2. Similar sets share a shingle of their prefixes. Each set joins the *family* of the busiest such shingle that it
+   or a neighbour in its lists has, which brings near copies and their hangers-on together.
+3. The inverted lists name families rather than sets, each with the range of sizes that its positions still allow.
+   Only families that meet in a list within those ranges are compared.
+4. A family is dealt into *bundles* of bounded size. Each pair of bundles to compare is a tile, which one task joins
+   by set-relation skipping; see ``set_skipping``.
+
+Counting the links within a family takes a tile for every pair of its bundles. Where only the classes are wanted, each
+bundle of a large family first meets one of them. What that connects becomes a family that needs no further tiles
+within itself, so the work stays linear however many near copies there are.
 
 Nothing is sampled or capped. Shingles are compared by 64-bit hashes.
 """
@@ -18,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.llm.arrays import flattened, offsets_of, packed, unpacked
@@ -27,7 +32,8 @@ from tellerline.llm.classes import FINDINGS, distinct_nodes, tile_findings, with
 from tellerline.llm.set_skipping import Sets, least_overlap, similar_sets
 from tellerline.llm.shingles import shingle_sets
 from tellerline.llm.tasks import keep_wide, per_group
-from tellerline.operators.lookups import look_up, splittable
+from tellerline.operators.graphs import connected_components
+from tellerline.operators.lookups import look_up, matching, splittable, stacked
 from tellerline.session import shuffle_partitions
 from tellerline.settings import SizeSetting
 from tellerline.sources.scratch import Scratch
@@ -35,6 +41,8 @@ from tellerline.sources.scratch import Scratch
 # A family is dealt into bundles of about this many shingles.
 BUNDLE_SHINGLES = SizeSetting("spark.tellerline.llm.bundleShingles", 1 << 18)
 
+_FEW_BUNDLES = 3
+_BUNDLED = ["node", "copies", "size", "shingles"]
 _SETS = pa.schema(
     {
         "id": pa.int64(),
@@ -46,8 +54,10 @@ _SETS = pa.schema(
 )
 
 
-def jaccard_classes(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_classes(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
+    """Per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Two rows link if their sets of shingles (see ``shingle_sets``) have a Jaccard similarity of ``threshold`` or more,
     decided in whole numbers, so that a tie links. ``n_links`` counts a row's direct links, and ``component_id`` is the
@@ -56,23 +66,14 @@ def jaccard_classes(documents: DataFrame, shingle_words: int = 5, threshold: flo
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    spark = documents.sparkSession
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    with Scratch(spark, "jaccard") as scratch:
+    with Scratch(documents.sparkSession, "jaccard") as scratch:
         sets = _ordered_sets(documents, shingle_words, ratio, scratch)
         nodes = keep_wide(scratch, distinct_nodes(sets, "size", "prefix"))
-        entries = _index_entries(nodes, ratio)
-        placement = keep_wide(scratch, _placement(entries, BUNDLE_SHINGLES.value(spark)))
-        tiles = keep_wide(scratch, _tiles(entries.join(placement, "node")))
-        bundles = keep_wide(scratch, _bundles(nodes.join(placement, "node"), sets))
-
-        tiles = look_up(tiles, "low", bundles, "bundle", low_sets="sets")
-        tiles = look_up(tiles, "high", bundles, "bundle", high_sets="sets")
-        tiles = tiles.withColumn("high_sets", F.when(F.expr("low <> high"), F.col("high_sets")))
-        tiles = tiles.repartition(shuffle_partitions(spark), "low", "high")
-        findings = tiles.mapInArrow(partial(_join_tiles, ratio), FINDINGS)
+        findings = _FamilyJoin(nodes, sets, ratio, scratch).findings(count_links)
         classes = with_classes(sets.select("id", "size", "fingerprint"), nodes, findings, scratch)
-    return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    classes = classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,7 +81,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
 
     A row that is repeated stays once. Rows without a ``doc_id`` cannot be singled out, and stay once per text.
     """
-    classes = jaccard_classes(documents, shingle_words, threshold)
+    classes = jaccard_classes(documents, shingle_words, threshold, count_links=False)
     surplus = classes.where("doc_id <> component_id").select("doc_id")
     remaining = documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
     return remaining.dropDuplicates(["doc_id", "text"])
@@ -112,41 +113,112 @@ def _order_block(width: int, threshold: Fraction, block: Block) -> Iterator[pa.R
     yield pa.record_batch([block.rows["doc_id"], sizes, fingerprints, shingles, prefixes], schema=_SETS)
 
 
-def _index_entries(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every prefix shingle with the size of the ``largest`` set that can have it as their first shared one."""
-    top, bottom = threshold.as_integer_ratio()
-    entries = nodes.selectExpr("node", "size", "posexplode(reverse(prefix)) AS (slack, shingle)")
-    remaining = f"((size * {top} + {bottom - 1}) DIV {bottom} + slack)"
-    return entries.selectExpr("node", "size", "shingle", f"{remaining} * {top + bottom} DIV {top} - size AS largest")
+class _FamilyJoin:
+    """Finds the links among ``nodes``. *Members* are rows of ``node``, ``size``, ``family`` and ``connected``."""
+
+    def __init__(self, nodes: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> None:
+        self._nodes, self._sets, self._threshold, self._scratch = nodes, sets, threshold, scratch
+
+    def findings(self, count_links: bool) -> DataFrame:
+        members, early_findings = keep_wide(self._scratch, self._members()), []
+        families = self._families(members)
+        if not count_links and not families.where(F.col("parts") > _FEW_BUNDLES).isEmpty():
+            scouts = _scouting_tiles(self._meetings(members, families))
+            early_findings.append(keep_wide(self._scratch, self._searched(scouts, members, families)))
+            members = self._scratch.keep(self._regrouped(members, early_findings[0]))
+            families = self._families(members)
+        tiles = _all_tiles(self._meetings(members, families))
+        return stacked([*early_findings, self._searched(tiles, members, families)])
+
+    def _entries(self) -> DataFrame:
+        """Every prefix shingle with the size of the ``largest`` set that can have it as their first shared one."""
+        top, bottom = self._threshold.as_integer_ratio()
+        entries = self._nodes.selectExpr("node", "size", "posexplode(reverse(prefix)) AS (slack, shingle)")
+        remaining = f"((size * {top} + {bottom - 1}) DIV {bottom} + slack)"
+        return entries.withColumn("largest", F.expr(f"{remaining} * {top + bottom} DIV {top} - size"))
+
+    def _members(self) -> DataFrame:
+        """The nodes that are in a list with another."""
+        entries = self._entries().select("node", "size", "shingle")
+        # A name that rises with the length of the list, so that the busiest one wins.
+        name = F.shiftleft(F.floor(F.log2("count")), 56) + F.shiftrightunsigned("shingle", 8)
+        lists = entries.groupBy("shingle").count().where("count > 1").select("shingle", name.alias("family"))
+        entries = keep_wide(self._scratch, entries.join(splittable(lists), "shingle"))
+        winner, plain = F.max("family").alias("family"), entries.drop("family")
+        lists = plain.join(entries.groupBy("node").agg(winner), "node").groupBy("shingle").agg(winner)
+        members = plain.join(splittable(lists), "shingle").groupBy("node", "size").agg(winner)
+        return members.withColumn("connected", F.lit(False))
+
+    def _regrouped(self, members: DataFrame, findings: DataFrame) -> DataFrame:
+        """``members`` with a family of its own for each group that ``findings`` connect."""
+        groups = connected_components(findings.selectExpr("node AS source", "root AS target"), self._scratch.keep)
+        return look_up(members, "node", groups, "node", group=F.xxhash64("component")).selectExpr(
+            "node", "size", "coalesce(group, family) AS family", "group IS NOT NULL AS connected"
+        )
+
+    def _families(self, members: DataFrame) -> DataFrame:
+        parts = F.ceil(F.sum("size") / BUNDLE_SHINGLES.value(members.sparkSession))
+        facts = F.least(parts, F.count("*")).alias("parts"), F.bool_and("connected").alias("connected")
+        return self._scratch.keep(members.groupBy("family").agg(*facts))
+
+    def _meetings(self, members: DataFrame, families: DataFrame) -> DataFrame:
+        """The pairs of ``one`` family and an ``other``, or the same, that may hide a link, with their parts."""
+        entries = self._entries().join(members.select("node", "family"), "node")
+        lists = entries.groupBy("shingle", "family").agg(F.min("size").alias("least"), F.max("largest").alias("most"))
+        meet = "a.shingle = b.shingle AND a.family <= b.family AND a.least <= b.most AND b.least <= a.most"
+        pairs = lists.alias("a").join(lists.alias("b"), F.expr(meet)).selectExpr("a.family AS one", "b.family AS other")
+        pairs = look_up(pairs.distinct(), "one", families, "family", one_parts="parts", connected="connected")
+        return look_up(pairs.where("one <> other OR NOT connected"), "other", families, "family", other_parts="parts")
+
+    def _searched(self, tiles: DataFrame, members: DataFrame, families: DataFrame) -> DataFrame:
+        """The findings in ``tiles``, each a ``low`` and a ``high`` bundle of ``families``."""
+        tiles = keep_wide(self._scratch, tiles)
+        bundle = _bundle("family", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("bundle")
+        placed = members.join(families.select("family", "parts"), "family").select("node", bundle)
+        needed = tiles.select(F.explode(F.array("low", "high")).alias("bundle"))
+        placed = self._nodes.join(matching(placed, needed, ["bundle"]), "node")
+        contents = self._sets.where("shingles IS NOT NULL").select("fingerprint", "shingles")
+        placed = placed.join(contents.dropDuplicates(["fingerprint"]), "fingerprint").select("bundle", *_BUNDLED)
+        bundles = keep_wide(self._scratch, per_group(_pack_bundle, placed, ["bundle"], "bundle BIGINT, sets BINARY"))
+
+        tiles = tiles.join(bundles.toDF("low", "low_sets"), "low").join(bundles.toDF("high", "high_sets"), "high")
+        tiles = tiles.withColumn("high_sets", F.when(F.expr("low <> high"), F.col("high_sets")))
+        tiles = tiles.repartition(shuffle_partitions(tiles.sparkSession), "low", "high")
+        return tiles.mapInArrow(partial(_join_tiles, self._threshold), FINDINGS)
+
+
+def _all_tiles(meetings: DataFrame) -> DataFrame:
+    return (
+        meetings.withColumn("one_part", _each_part("one_parts"))
+        .repartition("one", "other", "one_part")
+        .withColumn("other_part", _each_part("other_parts"))
+        .where("one <> other OR one_part <= other_part")
+        .select(_bundle("one", F.col("one_part")).alias("low"), _bundle("other", F.col("other_part")).alias("high"))
+    )
+
 
+def _scouting_tiles(meetings: DataFrame) -> DataFrame:
+    """The first bundle of each large family with all of its own, and with the first of every family that it meets."""
+    return (
+        meetings.where(F.greatest("one_parts", "other_parts") > _FEW_BUNDLES)
+        .withColumn("scouted", F.expr("IF(one = other, other_parts, 1)"))
+        .withColumn("part", _each_part("scouted"))
+        .select(_bundle("one", F.lit(0)).alias("low"), _bundle("other", F.col("part")).alias("high"))
+    )
 
-def _placement(entries: DataFrame, bundle_shingles: int) -> DataFrame:
-    """The ``bundle`` of every ``node`` that is in a list with another."""
-    lists = splittable(entries.groupBy("shingle").count().where("count > 1"))
-    busiest = F.max_by("shingle", F.shiftleft("count", 24) + F.pmod("shingle", F.lit(1 << 24)))
-    members = entries.join(lists, "shingle").groupBy("node", "size").agg(busiest.alias("family"))
-    families = members.groupBy("family").agg(F.ceil(F.sum("size") / bundle_shingles).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    placed = members.join(splittable(families), "family", "left")
-    return placed.select("node", F.xxhash64("family", part).alias("bundle"))
 
+def _each_part(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
-def _tiles(entries: DataFrame) -> DataFrame:
-    lists = entries.groupBy("shingle", "bundle").agg(F.min("size").alias("smallest"), F.max("largest").alias("largest"))
-    meet = "a.shingle = b.shingle AND a.bundle <= b.bundle AND a.smallest <= b.largest AND b.smallest <= a.largest"
-    pairs = lists.alias("a").join(lists.alias("b"), F.expr(meet))
-    return pairs.selectExpr("a.bundle AS low", "b.bundle AS high").distinct()
 
+def _bundle(family: str, part: Column) -> Column:
+    return F.xxhash64(family, part.cast("long"))
 
-def _bundles(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    def pack(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        # Sets that begin alike become neighbours, where one is answered from the other.
-        ordered = members.select(["node", "copies", "size", "shingles"]).sort_by("shingles")
-        yield pa.record_batch({"bundle": members["bundle"][:1], "sets": [packed(ordered)]})
 
-    contents = sets.where("shingles IS NOT NULL").groupBy("fingerprint").agg(F.first("shingles").alias("shingles"))
-    members = placed.join(contents, "fingerprint").select("bundle", "node", "copies", "size", "shingles")
-    return per_group(pack, members, ["bundle"], "bundle BIGINT, sets BINARY")
+def _pack_bundle(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    # Sets that begin alike become neighbours, where one is answered from the other.
+    ordered = members.select(_BUNDLED).sort_by("shingles")
+    yield pa.record_batch({"bundle": members["bundle"][:1], "sets": [packed(ordered)]})
 
 
 def _join_tiles(threshold: Fraction, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

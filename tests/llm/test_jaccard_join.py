@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from tellerline.llm import set_skipping
+from tellerline.llm import jaccard_join, set_skipping
 from tellerline.llm.arrays import offsets_of
 from tellerline.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tellerline.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
@@ -70,6 +70,22 @@ def test_families_chains_ties_and_odd_texts(spark, finely_divided, width, percen
     assert by_key(found, "doc_id", "n_links", "component_id") == classes_of(len(sets), jaccard_links(sets, percent))
 
 
+def test_classes_alone_take_few_tiles_per_bundle_of_a_large_family(spark, finely_divided, monkeypatch):
+    popular, search, tile_counts = prose(0, 150), jaccard_join._FamilyJoin._searched, []
+    texts = [edited(popular, seed, 1 + seed % 2 if seed % 40 else 7) for seed in range(240)] + [prose(1, 40)] * 2
+
+    def counted_search(join, tiles, *others):
+        tile_counts.append(tiles.count())
+        return search(join, tiles, *others)
+
+    monkeypatch.setattr(jaccard_join._FamilyJoin, "_searched", counted_search)
+    found = jaccard_classes(documents(spark, texts), count_links=False)
+
+    expected = classes_of(len(texts), jaccard_links([shingles_of(text, 5) for text in texts], 80))
+    assert by_key(found, "doc_id", "component_id") == {doc_id: name for doc_id, (_, name) in expected.items()}
+    assert len(tile_counts) == 2 and sum(tile_counts) < 2 * len(texts)
+
+
 def test_the_sample_corpus_against_sql(spark, sample_corpus):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_corpus}/documents.parquet").create_view("documents")
