@@ -1,8 +1,10 @@
 """Spark session settings that the jobs depend on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results depend on these: days are UTC, and a repeated JSON key is no error.
@@ -72,6 +74,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, actions: Iterable[Callable]) -> list:
+    """The results of ``actions``, whose Spark jobs run at the same time. All end before the first error is raised."""
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(in_this_job_group(action)) for action in actions]
+    return [finished.result() for finished in running]
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -12,18 +12,17 @@ bytes of changes have come together.
 import json
 import time
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tellerline.session import prepare
+from tellerline.session import prepare, side_by_side
 from tellerline.sources.files import Folder
 from tellerline.sources.scratch import Scratch
 
@@ -212,11 +211,7 @@ class Transaction:
 
     def write(self, *changes: Change) -> None:
         """Write ``changes`` side by side."""
-        in_this_job_group = inheritable_thread_target(self._store.spark)
-        with ThreadPoolExecutor(len(changes)) as pool:
-            writes = [pool.submit(in_this_job_group(self._write), change) for change in changes]
-        for finished in writes:
-            finished.result()
+        side_by_side(self._store.spark, (partial(self._write, change) for change in changes))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read from the files, for further changes to build on."""
