@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=datetime.fromisoformat, help="instant of a point-in-time report, in UTC")
     run.set_defaults(command=_run_job)
 
-    create = commands.add_parser("create-database", parents=[connection], help="set up an empty database to consume into")
+    create = commands.add_parser("create-database", parents=[connection], help="copy the tables to an empty database")
     create.add_argument("--tables", required=True, **tables)
     create.add_argument("--database", required=True, **database)
     create.set_defaults(command=_create_database)

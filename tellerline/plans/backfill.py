@@ -53,7 +53,8 @@ class MessageWarehouse:
             days_of[number].append(day)
         day = F.col("arrival_day").cast("string")
         current = any_of((F.col("load_number") == number) & day.isin(days) for number, days in days_of.items())
-        dated, undated = (self.store.read(table).where(chosen).drop("load_number") for chosen in (current, day.isNull()))
+        rows = self.store.read(table)
+        dated, undated = (rows.where(chosen).drop("load_number") for chosen in (current, day.isNull()))
         return dated.union(undated.distinct()) if table == QUARANTINE else dated
 
     def summary(self) -> DataFrame:

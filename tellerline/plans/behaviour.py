@@ -42,8 +42,8 @@ def card_spending_segments(spark: SparkSession, source: Source, segments: int =
     if segments < 2:
         return cards.withColumn("segment", F.lit(0))
     points = cards.withColumn("features", array_to_vector(habits))
-    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100).fit(points)
-    assigned = model.transform(points).select(*cards.columns, habits.alias("habits"), F.col("prediction").alias("segment"))
+    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment").fit(points)
+    assigned = model.transform(points).select(*cards.columns, habits.alias("habits"), "segment")
     sizes = dict(enumerate(model.summary.clusterSizes))
     for segment in range(segments):
         if not sizes.get(segment):

@@ -136,7 +136,7 @@ def pass_through_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _timely_routes(flows: DataFrame) -> DataFrame:
-    """The cycles ``a``, ``b``, ``c`` that money sent in ``week`` could travel by the end of the next, in rising time."""
+    """The cycles ``a``, ``b``, ``c`` that money sent in ``week`` could complete in time, judged by their edges."""
     week = period("at", ROUND_TRIP_WITHIN)
     fortnights = flows.withColumn("week", F.explode(F.array(week - ROUND_TRIP_WITHIN, week)))
     ends = (F.struct(F.col(end).alias("account"), "week").alias(end) for end in _ENDS)

@@ -187,9 +187,10 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed commits. Those that an earlier run left are for an operator to remove."""
         snapshot = self.snapshot()
-        in_progress, live = f"part={snapshot.commits + 1:010d}", snapshot.entries()
-        found = (f"{table}/{name}" for table in snapshot.tables for name in self._files.names(table) if name < in_progress)
-        return sorted(f"{self.root}/{folder}" for folder in found if folder not in live)
+        in_progress = f"part={snapshot.commits + 1:010d}"
+        found = ((table, name) for table in snapshot.tables for name in self._files.names(table))
+        ended = {f"{table}/{name}" for table, name in found if "part=" < name < in_progress}
+        return sorted(f"{self.root}/{folder}" for folder in ended - snapshot.entries())
 
     def _remove_expired(self) -> None:
         now = time.monotonic()

@@ -58,7 +58,7 @@ def test_a_refusal_ripples_along_a_chain_of_accounts(spark, tmp_path, finely_div
     assert len(caplog.records) > 1
 
 
-def test_only_a_tangled_group_is_seated_together_and_the_batch_stays_one_commit(spark, tmp_path, finely_divided, caplog):
+def test_only_a_tangled_group_is_seated_together_and_all_is_one_commit(spark, tmp_path, finely_divided, caplog):
     """Poor accounts pay each other at random, all in the same microsecond, while others merely run dry."""
     dice = random.Random(0)
     tangled = [transfer(dice.randrange(20), dice.randrange(20), dice.randrange(100)) for _ in range(1500)]

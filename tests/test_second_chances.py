@@ -23,8 +23,10 @@ def test_replayable_payloads_are_handled_in_the_order_of_their_times(spark, bank
 
     report = resubmit_failover_items(spark, bank, str(tmp_path))
 
-    expected = [(m["message_id"], m["payload"], copies[m["payload"]], m["route"], m["outcome"], m["status"]) for m in results]
-    assert_same_rows(report, expected)
+    assert_same_rows(
+        report,
+        [(m["message_id"], m["payload"], copies[m["payload"]], m["route"], m["outcome"], m["status"]) for m in results],
+    )
     still_parked = by_key(TableStore(spark, str(tmp_path)).read("still_parked"), "payload", "reason")
     assert still_parked.keys() == copies.keys() - {m["payload"] for m in results if m["outcome"] == "recorded"}
 
