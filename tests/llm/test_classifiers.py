@@ -66,8 +66,9 @@ def test_learning_from_no_language_or_one(spark, languages, expected):
 
 
 def test_quality_of_the_sample_corpus_ignores_held_out_labels(spark, sample_corpus, tmp_path):
-    flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_table(spark, sample_corpus, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
+    labels = read_table(spark, sample_corpus, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, sample_corpus, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
 
     found, again = (
@@ -92,8 +93,9 @@ def test_attention_finds_the_one_bad_passage_of_a_long_text(spark):
     model = fit_quality_model(with_clashing_columns(documents(spark, texts)), with_clashing_columns(labels), 60)
     unseen = documents(spark, [spoiled(100, 900), prose(101, 1800), None, "", prose(102, 50_000)])
 
-    bad, good, *odd = sorted(rows_of(score_quality(with_clashing_columns(unseen), model)), key=lambda row: row["doc_id"])
+    rows = rows_of(score_quality(with_clashing_columns(unseen), model))
 
+    bad, good, *odd = sorted(rows, key=lambda row: row["doc_id"])
     assert bad["score"] < 0.3 and good["score"] > 0.9 and all(0 <= row["score"] <= 1 for row in odd)
     assert abs(np.argmax(bad["attention"]) - bad["text"].encode().index(b"BUY") / PASSAGE_BYTES) < 3
     assert passed_through(good, "score", "attention")

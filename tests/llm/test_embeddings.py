@@ -1,6 +1,7 @@
 """Embedding deduplication and top-k search against comparing every pair."""
 
 import math
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -56,7 +57,7 @@ def best_rows(vectors, query_ids, k):
     }
     rows = []
     for query in usable.keys() & query_ids:
-        scores = [(-sum(a * b for a, b in zip(usable[query], other)), id_) for id_, other in usable.items() if id_ != query]
+        scores = [(-sum(map(mul, usable[query], other)), id_) for id_, other in usable.items() if id_ != query]
         rows += [(query, rank, id_, -score) for rank, (score, id_) in enumerate(sorted(scores)[:k], 1)]
     return rows
 

@@ -34,7 +34,8 @@ def bundle(sets):
 def test_skipping_loses_no_answer(threshold):
     draw = random.Random(0)
     bases = [set(draw.sample(range(60), draw.randint(3, 40))) for _ in range(12)]
-    left, right = ([base ^ set(draw.sample(range(60), draw.randint(0, 2))) for base in bases for _ in range(8)] for _ in "lr")
+    variants = [base ^ set(draw.sample(range(60), draw.randint(0, 2))) for base in bases for _ in range(16)]
+    left, right = variants[::2], variants[1::2]
     answers = {row: partners.tolist() for row, partners in similar_sets(bundle(left), bundle(right), threshold)}
     assert answers == {
         row: [number for number, other in enumerate(right) if len(own & other) >= threshold * len(own | other)]
@@ -54,7 +55,8 @@ def test_near_copies_are_answered_from_one_probe(monkeypatch):
 def test_families_chains_ties_and_odd_texts(spark, finely_divided, width, percent):
     popular, numbers = prose(0, 120), [f"w{number}" for number in range(400)]
     texts = [
-        *(None, "", " \t\n", "One", "one", "one two", "ONE\vtwo\r\n", "É", "é", "one\xa0two", "again " * 50, "again " * 9),
+        *(None, "", " \t\n", "One", "one", "one two", "ONE\vtwo\r\n", "É", "é", "one\xa0two"),
+        *("again " * count for count in (9, 50)),
         *(edited(popular, seed, seed % 6) for seed in range(70)),
         *(edited(prose(seed % 9, 60 + 20 * (seed % 9)), seed, 2) for seed in range(40)),
         *(f"{popular} {prose(seed, seed)}" for seed in range(1, 30)),

@@ -22,6 +22,8 @@ from tests.llm.support import (
 )
 from tests.support import by_key, rows_of
 
+FRAGMENTS = st.sampled_from([b"a", b"ab", b"\0", b"\xff" * 9])
+
 
 def assert_sorts(text):
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
@@ -35,7 +37,7 @@ def assert_like_counting(spark, texts, window):
         assert found[number][1] == without_spans(texts[number], spans)
 
 
-@given(st.binary(max_size=60) | st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff" * 9]), max_size=400).map(b"".join))
+@given(st.binary(max_size=60) | st.lists(FRAGMENTS, max_size=400).map(b"".join))
 @settings(deadline=None)
 def test_suffixes_come_in_sorted_order(text):
     assert_sorts(text)
