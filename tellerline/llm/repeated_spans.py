@@ -112,18 +112,36 @@ class _Anchoring:
         return self._segments(block).anchor
 
     def crowded_window_hashes(self, block: Block) -> np.ndarray:
-        segments = self._segments(block)
-        crowded = block.corpus_counts("anchors", segments.anchor) > self.max_segments
-        return self._single_windows(block, segments.where(crowded)).anchor
+        _, crowded, _ = self._sorted_out(block)
+        return self._single_windows(block, crowded).anchor
+
+    def suspects(self, block: Block) -> tuple[_Segments, _Segments]:
+        """The segments whose anchor occurs again, and apart from them some that are already known to repeat."""
+        ordinary, crowded, surplus = self._sorted_out(block)
+        singles = self._single_windows(block, crowded)
+        singles = singles.where(block.corpus_counts("windows", singles.anchor) > 1)
+        return _Segments(*map(np.concatenate, zip(ordinary, singles))), surplus
+
+    def ends(self, segments: _Segments) -> np.ndarray:
+        return segments.start + segments.windows + self.window - 1
 
-    def suspects(self, block: Block) -> _Segments:
-        """The segments whose anchor occurs again."""
+    def numbered(self, text: bytes, segments: _Segments) -> tuple[list[bytes], np.ndarray]:
+        """The distinct contents of ``segments``, and the number of each segment's among them."""
+        numbers: dict[bytes, int] = {}
+        bounds = zip(segments.start.tolist(), self.ends(segments).tolist())
+        number = np.array([numbers.setdefault(text[start:end], len(numbers)) for start, end in bounds], np.int64)
+        return list(numbers), number
+
+    def _sorted_out(self, block: Block) -> tuple[_Segments, _Segments, _Segments]:
+        """Segments with a shared anchor: ordinary ones, two copies of each crowded one, and the copies beyond two."""
         segments = self._segments(block)
         counts = block.corpus_counts("anchors", segments.anchor)
-        singles = self._single_windows(block, segments.where(counts > self.max_segments))
-        singles = singles.where(block.corpus_counts("windows", singles.anchor) > 1)
-        segments = segments.where((counts > 1) & (counts <= self.max_segments))
-        return _Segments(*map(np.concatenate, zip(segments, singles)))
+        crowded = segments.where(counts > self.max_segments)
+        _, number = self.numbered(flattened(block.rows["text"])[0].tobytes(), crowded)
+        order, is_surplus = number.argsort(kind="stable"), np.zeros(len(number), bool)
+        is_surplus[order[2:]] = number[order[2:]] == number[order[:-2]]
+        ordinary = segments.where((counts > 1) & (counts <= self.max_segments))
+        return ordinary, crowded.where(~is_surplus), crowded.where(is_surplus)
 
     def _segments(self, block: Block) -> _Segments:
         """All windows of the block. Those of a segment share one occurrence of their anchor, so no two are equal."""
@@ -171,7 +189,7 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 def _send_segments(anchoring: _Anchoring, buckets: int, block: Block) -> Iterator[pa.RecordBatch]:
     """One parcel per bucket. A segment is sent once; its further copies in the block are known to repeat."""
-    suspects = anchoring.suspects(block)
+    suspects, surplus = anchoring.suspects(block)
     if not len(suspects.start):
         return
     text = flattened(block.rows["text"])[0].tobytes()
@@ -180,14 +198,14 @@ def _send_segments(anchoring: _Anchoring, buckets: int, block: Block) -> Iterato
     firsts, lengths = runs(bucket)
     segments, known_spans = [], []
     for first, length in zip(firsts, lengths):
-        anchor, start, windows = suspects.where(slice(first, first + length))
-        end = start + windows + anchoring.window - 1
-        numbers: dict[bytes, int] = {}
-        number = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in zip(start.tolist(), end.tolist())])
+        own = suspects.where(slice(first, first + length))
+        contents, number = anchoring.numbered(text, own)
         _, sent, copies = np.unique(number, return_index=True, return_counts=True)
-        columns = {"anchor": anchor[sent], "start": start[sent], "copies": copies, "text": list(numbers)}
+        columns = {"anchor": own.anchor[sent], "start": own.start[sent], "copies": copies, "text": contents}
         segments.append(packed(pa.record_batch(columns)))
-        known_spans.append(_merged_spans(start[copies[number] > 1], end[copies[number] > 1]).tobytes())
+        copied = own.where(copies[number] > 1)
+        known_spans.append(_merged_spans(copied.start, anchoring.ends(copied)).tobytes())
+    known_spans[block.number % len(firsts)] += _merged_spans(surplus.start, anchoring.ends(surplus)).tobytes()
     yield pa.record_batch(
         {
             "block": np.full(len(firsts), block.number),
