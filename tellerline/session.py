@@ -39,6 +39,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tellerline").config(
         map={
             "spark.ui.enabled": "false",
+            # Spark describes the plan anew after every adaptive step, although no page shows it.
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One micro-batch of the consumer generates more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "2000",

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerline.session import runs_on_one_machine
 from tellerline.sources.files import Folder
 
+_WITHOUT_EXTRAS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Scratch(Folder):
     """A new folder that is removed when its ``with`` block ends, or else when the application does."""
@@ -27,7 +29,7 @@ class Scratch(Folder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read from the files."""
         path = f"{self.path}/{next(self._numbers)}"
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        rows.write.options(**_WITHOUT_EXTRAS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
