@@ -64,10 +64,10 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._ids = np.array(vocabulary.ids, "<u4")
-        self._sizes = np.array([len(token) for token in vocabulary.tokens])
-        self._longest, self._shorter = np.array(vocabulary.longest), np.array(vocabulary.shorter)
-        by_id = [vocabulary.contents.get(id_, b"") for id_ in range(max(vocabulary.contents) + 2)]
-        self._contents = pa.array(by_id, pa.large_binary())
+        self._sizes = np.array(vocabulary.sizes, np.int64)
+        self._longest, self._shorter = np.array(vocabulary.longest, np.int64), np.array(vocabulary.shorter, np.int64)
+        # The last entry stands for all unknown ids.
+        self._contents = pa.array([*vocabulary.contents, b""], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Pieces repeat a lot, so each distinct one is encoded once."""
@@ -122,14 +122,14 @@ class Codec:
         for place, byte in enumerate(piece):
             state = vocabulary.step(state, byte)
             token = vocabulary.longest[state]
-            while (size := len(vocabulary.tokens[token])) <= place and not vocabulary.compatible(found[-size], token):
+            while (size := vocabulary.sizes[token]) <= place and not vocabulary.compatible(found[-size], token):
                 token = vocabulary.shorter[token]
             found.append(token)
         last_token[:] = found
         place = len(piece) - 1
         while place >= 0:
             ends_token[place] = True
-            place -= len(vocabulary.tokens[found[place]])
+            place -= vocabulary.sizes[found[place]]
 
     def _solve_together(
         self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, last_token: np.ndarray, ends_token: np.ndarray

@@ -59,12 +59,15 @@ def with_classes(members: DataFrame, nodes: DataFrame, findings: DataFrame, scra
     A member without a fingerprint links with nothing. The result does not depend on ``scratch`` any longer.
     """
     findings = scratch.keep(findings.groupBy("node", "root").agg(F.sum("links").alias("links")))
-    ties = findings.where("node <> root").selectExpr("node AS source", "root AS target")
-    components = connected_components(ties, scratch.keep)
-    links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = look_up(nodes, "node", links, "node", links="links")
-    nodes = look_up(nodes, "node", components, "node", component="component").selectExpr(
-        "fingerprint", "smallest_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS class"
+    linked = findings.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("class"))
+    # Only a node that has different roots in different tiles ties anything further together.
+    ties = findings.join(linked, "node").where("root <> class").selectExpr("root AS source", "class AS target")
+    ties = scratch.keep(ties.distinct())
+    if not ties.isEmpty():
+        linked = look_up(linked, "class", connected_components(ties, scratch.keep), "node", component="component")
+        linked = linked.withColumn("class", F.coalesce("component", "class"))
+    nodes = nodes.join(linked, "node", "left").selectExpr(
+        "fingerprint", "smallest_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(class, node) AS class"
     )
     nodes = scratch.keep(nodes.where("n_links > 0"))
     names = splittable(nodes.groupBy("class").agg(F.min("smallest_id").alias("name")))

@@ -4,7 +4,7 @@ Both steps are votes among one-versus-one linear support vector machines on hash
 family sees only its two languages, so all its weight goes to what tells close relatives apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerline.llm.arrays import binaries, flattened
-from tellerline.llm.tasks import lottery, per_text, prepared, with_fields
+from tellerline.llm.tasks import lottery, per_group, per_text, prepared, with_fields
+from tellerline.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -95,25 +96,15 @@ def fit_language_model(
     Rows are drawn by a hash of their text, so their order and other columns play no part, and copies count once.
     Rows with a null in either column or without a letter are not used. Without any, every prediction is ``und``.
     """
-    prepared(labelled.sparkSession)
-    sample = _balanced_sample(labelled, max_examples).withColumn("words", F.split("text", r"\s+"))
-    excerpts = (
-        F.array_join(F.slice("words", F.pmod(F.hash("draw", F.lit(length)), F.size("words")) + 1, length), " ")
-        for length in _EXCERPT_WORDS
-    )
-    texts = sample.select("lang", "draw", F.posexplode(F.array("text", *excerpts)).alias("excerpt", "text"))
-    examples = texts.withColumn("text", per_text(_sparse_profiles, F.col("text"), "BINARY", **_PORTION)).toArrow()
-    examples = examples.sort_by([(name, "ascending") for name in ("lang", "draw", "excerpt")])
-
     family_of = {language: family for family, members in families.items() for language in members}
-    by_family: dict[str, list[np.ndarray]] = {}
-    by_language: dict[str, dict[str, list[np.ndarray]]] = {}
-    for language, entries in zip(examples["lang"].to_pylist(), examples["text"].to_pylist()):
-        if entries:
-            family, profile = family_of.get(language, language), np.frombuffer(entries, _SPARSE)
-            by_family.setdefault(family, []).append(profile)
-            by_language.setdefault(family, {}).setdefault(language, []).append(profile)
-    return LanguageModel(_fit_duels(by_family), tuple(map(_fit_duels, by_language.values())))
+    with Scratch(prepared(labelled.sparkSession), "languages") as scratch:
+        examples = scratch.keep(_examples(_balanced_sample(labelled, max_examples)))
+        by_family: dict[str, list[str]] = {}
+        for (language,) in sorted(examples.select("lang").distinct().collect()):
+            by_family.setdefault(family_of.get(language, language), []).append(language)
+        within_families = ({language: [language] for language in members} for members in by_family.values())
+        between, *within = _fit_duels(examples, [by_family, *within_families])
+    return LanguageModel(between, tuple(within))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,6 +134,18 @@ def _balanced_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     return sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "draw")
 
 
+def _examples(sample: DataFrame) -> DataFrame:
+    """The sparse ``profile`` of every sampled text and of its excerpts."""
+    excerpts = (
+        F.array_join(F.slice("words", F.pmod(F.hash("draw", F.lit(length)), F.size("words")) + 1, length), " ")
+        for length in _EXCERPT_WORDS
+    )
+    split = sample.withColumn("words", F.split("text", r"\s+"))
+    texts = split.select("lang", "draw", F.posexplode(F.array("text", *excerpts)).alias("excerpt", "text"))
+    profile = per_text(_sparse_profiles, F.col("text"), "BINARY", **_PORTION)
+    return texts.select("lang", "draw", "excerpt", profile.alias("profile")).where("length(profile) > 0")
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool)
 
@@ -169,14 +172,31 @@ def _sparse_profiles(texts: pa.Array) -> pa.Array:
     return binaries(entries.view(np.uint32), rows.searchsorted(np.arange(len(texts) + 1)))
 
 
-def _fit_duels(examples: Mapping[str, list[np.ndarray]]) -> _Duels:
-    machines = [_fit_machine(examples[first], examples[second]) for first, second in combinations(examples, 2)]
-    return _Duels(tuple(examples), np.array(machines).reshape(-1, _FEATURES).T)
-
-
-def _fit_machine(positive: list[np.ndarray], negative: list[np.ndarray]) -> np.ndarray:
+def _fit_duels(examples: DataFrame, contests: list[dict[str, list[str]]]) -> list[_Duels]:
+    """The duels of each contest, which names its classes and their languages. Each machine is fitted by one task."""
+    sides = [pair for contest in contests for pair in combinations(contest.values(), 2)]
+    entries = [
+        (machine, language, sign)
+        for machine, pair in enumerate(sides)
+        for languages, sign in zip(pair, (1, -1))
+        for language in languages
+    ]
+    schema = pa.schema({"machine": pa.int64(), "lang": pa.string(), "sign": pa.int64()})
+    entrants = pa.Table.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
+    entered = examples.join(examples.sparkSession.createDataFrame(entrants), "lang")
+    fitted = per_group(_fit_machine, entered, ["machine"], "machine BIGINT, weights BINARY").collect()
+    machines = (np.frombuffer(weights) for _, weights in sorted(fitted))
+    return [
+        _Duels(tuple(contest), np.array([next(machines) for _ in combinations(contest, 2)]).reshape(-1, _FEATURES).T)
+        for contest in contests
+    ]
+
+
+def _fit_machine(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh and others, ICML 2008)."""
-    examples = [(profile, 1.0) for profile in positive] + [(profile, -1.0) for profile in negative]
+    order = pc.sort_indices(rows, [(name, "ascending") for name in ("lang", "draw", "excerpt")]).to_pylist()
+    (data, offsets), signs = flattened(rows["profile"]), rows["sign"].to_pylist()
+    examples = [(data[offsets[row] : offsets[row + 1]].view(_SPARSE), signs[row]) for row in order]
     weights, multipliers = np.zeros(_FEATURES), [0.0] * len(examples)
     ridge = 1 / (2 * _ERROR_COST)
     shuffler = np.random.default_rng(0)
@@ -189,4 +209,4 @@ def _fit_machine(positive: list[np.ndarray], negative: list[np.ndarray]) -> np.n
             if change:
                 multipliers[number] += change
                 weights[features] += sign * change * values
-    return weights
+    yield pa.record_batch({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})

@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections import deque
+from array import array
 from functools import lru_cache
+from itertools import chain, compress
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -11,7 +12,8 @@ _DEFAULT_FILE = "byte_bpe_50k.json"
 class Vocabulary:
     """The content of a ``tokenizer.json``.
 
-    Tokens are numbered by age: the 256 bytes, then the result of each merge in order. ``ids`` has their public ids.
+    Tokens are numbered by age: the 256 bytes, then the result of each merge in order. ``ids`` and ``sizes`` go by
+    those numbers, and ``contents`` by public id.
     """
 
     def __init__(self, description: dict) -> None:
@@ -19,21 +21,24 @@ class Vocabulary:
         byte_of = _bytes_by_symbol()
         public = {bytes(map(byte_of.get, name)): id_ for name, id_ in description["model"]["vocab"].items()}
         self.added = {token["content"].encode(): token["id"] for token in description["added_tokens"]}
-        self.contents = {id_: content for content, id_ in (*public.items(), *self.added.items())}
+        self.contents = [b""] * (max(*public.values(), *self.added.values()) + 1)
+        for content, id_ in chain(public.items(), self.added.items()):
+            self.contents[id_] = content
 
-        self.tokens = [bytes([byte]) for byte in range(256)]
-        self._halves = [(byte, byte) for byte in range(256)]
-        number = {token: byte for byte, token in enumerate(self.tokens)}
+        self.ids = array("i", (public[bytes([byte])] for byte in range(256)))
+        self._lefts, self._rights = array("i", range(256)), array("i", range(256))
+        number = {id_: token for token, id_ in enumerate(self.ids)}
         for merge in description["model"]["merges"]:
-            halves = merge.split() if isinstance(merge, str) else merge
-            left, right = (bytes(map(byte_of.get, half)) for half in halves)
-            if left + right in number or left not in number or right not in number:
+            halves = [bytes(map(byte_of.get, half)) for half in (merge.split() if isinstance(merge, str) else merge)]
+            left, right, whole = (public[content] for content in (*halves, b"".join(halves)))
+            if whole in number or left not in number or right not in number:
                 raise ValueError("every token must come from exactly one merge, of older tokens")
-            number[left + right] = len(self.tokens)
-            self.tokens.append(left + right)
-            self._halves.append((number[left], number[right]))
-        self.ids = [public[token] for token in self.tokens]
-        self._merged = {halves: token for token, halves in enumerate(self._halves) if token >= 256}
+            number[whole] = len(self.ids)
+            self.ids.append(whole)
+            self._lefts.append(number[left])
+            self._rights.append(number[right])
+        self.sizes = array("i", (len(self.contents[id_]) for id_ in self.ids))
+        self._merged = {self._lefts[token] << 32 | self._rights[token]: token for token in range(256, len(self.ids))}
         self._build_automaton()
 
     def compatible(self, left: int, right: int, before: float = float("inf")) -> bool:
@@ -42,14 +47,14 @@ class Vocabulary:
         Undoing the youngest merge again and again yields every pair that ever faces each other there. A pair would
         have merged if its token is older than the merge that ended their meeting.
         """
-        while self._merged.get((left, right), before) >= before:
+        while self._merged.get(left << 32 | right, before) >= before:
             if max(left, right) < 256:
                 return True
             if left > right:
-                before, left = left, self._halves[left][1]
+                before, left = left, self._rights[left]
             else:
                 # Among equal merges, the one further left comes first.
-                before, right = right + 1, self._halves[right][0]
+                before, right = right + 1, self._lefts[right]
         return False
 
     def step(self, state: int, byte: int) -> int:
@@ -61,33 +66,23 @@ class Vocabulary:
     def _build_automaton(self) -> None:
         """``longest[state]`` is the longest token that ends the input, and ``shorter[token]`` the next after it."""
         usable = [True] * 256
-        for token, (left, right) in enumerate(self._halves[256:], 256):
+        for token, (left, right) in enumerate(zip(self._lefts[256:], self._rights[256:]), 256):
             usable.append(usable[left] and usable[right] and self.compatible(left, right, token))
         self._children: dict[int, int] = {}
-        edges: list[list[tuple[int, int]]] = [[]]
-        ending_at = {}
-        for token, content in enumerate(self.tokens):
-            if usable[token]:
-                state = 0
-                for byte in content:
-                    if state << 8 | byte not in self._children:
-                        self._children[state << 8 | byte] = len(edges)
-                        edges[state].append((byte, len(edges)))
-                        edges.append([])
-                    state = self._children[state << 8 | byte]
-                ending_at[state] = token
-
-        self._fallback, self.longest, self.shorter = [0] * len(edges), [-1] * len(edges), [-1] * len(self.tokens)
-        waiting = deque([0])
-        while waiting:
-            parent = waiting.popleft()
-            for byte, state in edges[parent]:
-                self._fallback[state] = self.step(self._fallback[parent], byte) if parent else 0
-                inherited = self.longest[self._fallback[state]]
-                self.longest[state] = ending_at.get(state, inherited)
-                if state in ending_at:
-                    self.shorter[ending_at[state]] = inherited
-                waiting.append(state)
+        self._fallback, self.longest, self.shorter = array("i", [0]), array("i", [-1]), array("i", [-1]) * len(self.ids)
+        # All tokens are entered one byte at a time, so every state finds the shallower ones complete.
+        unfinished, reached, depth = list(compress(range(len(usable)), usable)), array("i", [0]) * len(self.ids), 0
+        while unfinished:
+            for token in unfinished:
+                parent, byte = reached[token], self.contents[self.ids[token]][depth]
+                state = reached[token] = self._children.setdefault(parent << 8 | byte, len(self.longest))
+                if state == len(self.longest):
+                    self._fallback.append(self.step(self._fallback[parent], byte) if parent else 0)
+                    self.longest.append(self.longest[self._fallback[state]])
+                if self.sizes[token] == depth + 1:
+                    self.shorter[token], self.longest[state] = self.longest[state], token
+            depth += 1
+            unfinished = [token for token in unfinished if self.sizes[token] > depth]
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
