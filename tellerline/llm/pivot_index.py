@@ -23,7 +23,6 @@ from tellerline.llm.arrays import lists, padded_matrix, with_width
 from tellerline.llm.classes import FINDINGS, distinct_nodes, tile_findings, with_classes
 from tellerline.llm.tasks import bounded_sample, keep_wide, per_group, prepared
 from tellerline.llm.vectors import is_finite
-from tellerline.operators.lookups import splittable
 from tellerline.settings import SizeSetting
 from tellerline.sources.scratch import Scratch
 
@@ -76,7 +75,7 @@ def cosine_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotSett
         nodes = keep_wide(scratch, distinct_nodes(members, "space", "vector"))
         description = _nearest_pivots(_chosen_pivots(nodes, threshold, index), nodes, index.described_by)
         described = keep_wide(scratch, nodes.select("node", "copies", "space", "vector", description.alias("pivots")))
-        tiles = _tiles(described, index.posted_to, LIST_PART_ROWS.value(spark))
+        tiles = _tiles(described, index.posted_to, scratch)
         keys = ["space", "pivot", "low_part", "high_part"]
         findings = per_group(partial(_search_tile, threshold, index), tiles, keys, FINDINGS)
         classes = with_classes(scratch.keep(members.select("id", "fingerprint")), nodes, findings, scratch)
@@ -121,12 +120,13 @@ def _nearest_pivots(pivots: np.ndarray, nodes: DataFrame, count: int) -> Column:
     return F.arrow_udf(describe, "ARRAY<INT>")(nodes["vector"])
 
 
-def _tiles(described: DataFrame, posted_to: int, part_rows: int) -> DataFrame:
+def _tiles(described: DataFrame, posted_to: int, scratch: Scratch) -> DataFrame:
     """Every posting once for each part of its list, its own included, that it has to be compared with."""
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, posted_to)))
-    lengths = splittable(postings.groupBy("space", "pivot").count().where("count > 1"))
-    parts = F.ceil(F.col("count") / part_rows)
-    dealt = postings.join(lengths, ["space", "pivot"]).withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    parts = F.ceil(F.count("*") / LIST_PART_ROWS.value(described.sparkSession)).alias("parts")
+    long_lists = scratch.keep(postings.groupBy("space", "pivot").agg(parts).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = postings.join(long_lists, ["space", "pivot"], "left").withColumn("part", F.pmod(F.xxhash64("node"), parts))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     return paired.withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
 
@@ -135,7 +135,7 @@ def _search_tile(threshold: float, index: PivotSettings, tile: pa.RecordBatch) -
     left = right = tile
     if tile["low_part"][0] != tile["high_part"][0]:
         left, right = (tile.filter(pc.equal(tile["part"], tile[side])) for side in ("low_part", "high_part"))
-    if not len(left) or not len(right):
+    if len(tile) == 1 or not len(left) or not len(right):
         return
     candidates = _candidates(left, right, tile["pivot"][0].as_py(), index)
     rows, columns = candidates.any(axis=1).nonzero()[0], candidates.any(axis=0).nonzero()[0]
