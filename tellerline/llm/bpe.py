@@ -19,14 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerline.llm.arrays import GOLDEN, binaries, flattened, offsets_of
+from tellerline.llm.arrays import GOLDEN, binaries, byte_lengths, flattened, offsets_of, portions
 from tellerline.llm.pretokens import piece_offsets
 from tellerline.llm.tasks import per_text, prepared
 from tellerline.llm.vocabulary import Vocabulary, read_vocabulary
 
 ID_BYTES = 4
 
+# Encoding gains from large portions, in which more pieces repeat. Decoding would only take more memory.
 _PORTION_BYTES = 5 << 20
+_DECODED_BYTES = 1 << 19
 # Pieces up to this length advance together, one array step per byte. The few longer ones go one by one.
 _MAX_LOCKSTEP_BYTES = 48
 _MEMO_BITS = 21
@@ -39,8 +41,8 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     special token that is spelled out in the text gets its own id. A null text counts as empty and has no ids. Rows are
     encoded independently, and other columns pass through, except that an earlier ``token_ids`` is replaced.
     """
-    codec = prepared(documents.sparkSession).sparkContext.broadcast(Codec(read_vocabulary(tokenizer_path)))
-    ids = per_text(lambda texts: codec.value.encode(texts), F.col("text"), "BINARY", _PORTION_BYTES)
+    encoder = prepared(documents.sparkSession).sparkContext.broadcast(Encoder(read_vocabulary(tokenizer_path)))
+    ids = per_text(lambda texts: encoder.value.encode(texts), F.col("text"), "BINARY", _PORTION_BYTES)
     return documents.withColumn("token_ids", ids)
 
 
@@ -50,24 +52,42 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     As in the tokenizers library, unknown ids are skipped and broken characters become U+FFFD. Null counts as no
     ids. Other columns pass through, except that an earlier ``text`` is replaced.
     """
-    codec = prepared(encoded.sparkSession).sparkContext.broadcast(Codec(read_vocabulary(tokenizer_path)))
+    decoder = prepared(encoded.sparkSession).sparkContext.broadcast(Decoder(read_vocabulary(tokenizer_path)))
 
     def spelled(ids: pa.Array) -> pa.Array:
-        return codec.value.decode(ids)
+        parts = portions(byte_lengths(ids), _DECODED_BYTES)
+        return pa.concat_arrays([decoder.value.decode(ids[rows]) for rows in parts])
 
     return encoded.withColumn("text", F.arrow_udf(spelled, "STRING")("token_ids"))
 
 
-class Codec:
-    """Encodes and decodes whole Arrow arrays."""
+class Decoder:
+    """Decodes whole Arrow arrays."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        # The last entry stands for all unknown ids.
+        self._contents = pa.array([*vocabulary.contents, b""], pa.large_binary())
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        data, offsets = flattened(ids)
+        if (offsets % ID_BYTES).any():
+            raise ValueError(f"token ids take {ID_BYTES} bytes each")
+        text, token_starts = flattened(self._contents.take(np.minimum(data.view("<u4"), len(self._contents) - 1)))
+        texts = binaries(text, token_starts[offsets // ID_BYTES])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
+class Encoder:
+    """Encodes whole Arrow arrays."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._ids = np.array(vocabulary.ids, "<u4")
         self._sizes = np.array(vocabulary.sizes, np.int64)
         self._longest, self._shorter = np.array(vocabulary.longest, np.int64), np.array(vocabulary.shorter, np.int64)
-        # The last entry stands for all unknown ids.
-        self._contents = pa.array([*vocabulary.contents, b""], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Pieces repeat a lot, so each distinct one is encoded once."""
@@ -86,17 +106,6 @@ class Codec:
         all_ids, piece_starts = flattened(by_piece)
         return binaries(all_ids, piece_starts[cuts.searchsorted(offsets)])
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        data, offsets = flattened(ids)
-        if (offsets % ID_BYTES).any():
-            raise ValueError(f"token ids take {ID_BYTES} bytes each")
-        text, token_starts = flattened(self._contents.take(np.minimum(data.view("<u4"), len(self._contents) - 1)))
-        texts = binaries(text, token_starts[offsets // ID_BYTES])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
-
     def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The start, end and id of each added token that is spelled out within a text."""
         added, text, found = self._vocabulary.added, data.tobytes(), []

@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import accumulate, combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tellerline.llm.bpe import Codec, decode, encode
+from tellerline.llm.bpe import Decoder, Encoder, decode, encode
 from tellerline.llm.packing import assemble_sequences, cut_into_pieces, fullest_combinations, pack
 from tellerline.llm.queries import packed_pieces, token_round_trips
 from tellerline.llm.vocabulary import Vocabulary, read_vocabulary
@@ -27,7 +28,7 @@ FRAGMENTS = [*"'stmdS a1.\n\t\xa0\x85\x1c　é²中😀́\0", "re", "ve", "ll",
 
 @pytest.fixture(scope="module")
 def codec():
-    return Codec(read_vocabulary())
+    return SimpleNamespace(encode=Encoder(read_vocabulary()).encode, decode=Decoder(read_vocabulary()).decode)
 
 
 def as_bytes(ids):
