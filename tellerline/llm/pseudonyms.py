@@ -6,6 +6,7 @@ same value gets the same pseudonym in every document, whatever its spacing or ca
 values. Different values never merge, no value stays itself, and whoever has the key can undo it.
 """
 
+import ipaddress
 import math
 import re
 import string
@@ -30,6 +31,14 @@ _RESULT = "STRUCT<text: STRING, pseudonyms: ARRAY<STRUCT<kind: STRING, start: BI
 _PORTION_BYTES = 5 << 20
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+# The first and last letter of runs of Greek, Cyrillic, Armenian, Hebrew, Arabic, kana, Chinese and Korean letters.
+_LETTER_RUNS = (
+    *((0x3B1, 0x3C1), (0x3C3, 0x3C9), (0x430, 0x44F), (0x450, 0x45F), (0x561, 0x586), (0x5D0, 0x5EA)),
+    *((0x621, 0x63A), (0x641, 0x64A), (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3)),
+)
+_ALPHABETS = ["".join(map(chr, range(first, last + 1))) for first, last in _LETTER_RUNS]
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 
@@ -37,16 +46,21 @@ _SOCIAL_SECURITY_PARTS = ([area for area in range(1, 900) if area != 666], range
 def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """``documents`` with pseudonyms in each whole ``text``, and in ``pseudonyms`` their kinds and character spans.
 
-    The kinds are ``card`` (Luhn), ``iban`` (modulo 97), ``ssn``, ``phone``, ``ipv4``, ``date`` (1900 to 2099),
-    ``email`` and ``secret``. Lookalikes that fail the check stay, as do country codes, top-level domains and all other
-    text. Of overlapping values the leftmost counts. A null text stays null and has no pseudonyms. Rows are handled
-    independently. Other columns pass through, except that an earlier ``pseudonyms`` is replaced.
+    The kinds are ``card`` (Luhn), ``iban`` (modulo 97), ``ssn``, ``phone``, ``ipv4``, ``ipv6``, ``mac``, ``date``
+    (1900 to 2099), ``email`` and ``secret``. Lookalikes that fail the check stay, as do country codes, top-level
+    domains, accented letters and all other text. Of overlapping values the leftmost counts. A null text stays null and
+    has no pseudonyms. Rows are handled independently. Other columns pass through, except that an earlier
+    ``pseudonyms`` is replaced.
     """
     return _replaced(documents, key, 1)
 
 
 def reidentify(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymise``. Days and months come back with a leading zero in numeric dates, and without in others."""
+    """Undo ``pseudonymise``. Every value comes back, and only a date may be spelled differently.
+
+    Days and months have a leading zero in numeric dates, and none in others. A month whose pseudonym was May is
+    written in full.
+    """
     return _replaced(documents, key, -1)
 
 
@@ -100,11 +114,23 @@ def _permuted(values: Sequence, choices: Sequence[Sequence], permute: Permute) -
 
 
 def _same_shape(value: str, permute: Permute, letters: str = string.ascii_lowercase) -> str:
-    """Digits become digits, and ASCII letters become ``letters`` of the same case. Everything else stays."""
-    places = [place for place, character in enumerate(value) if character.isascii() and character.isalnum()]
-    choices = [string.digits if value[place].isdigit() else letters for place in places]
+    """Digits become digits, ASCII letters become ``letters``, and other letters stay within their script."""
+    return _respelled(value, [_alphabet_of(character, letters) for character in value], permute)
+
+
+def _alphabet_of(character: str, letters: str) -> str | None:
+    if character.isascii():
+        return string.digits if character.isdigit() else letters if character.isalpha() else None
+    small = character.lower()
+    return next((own for own in _ALPHABETS if small in own and character in (small, small.upper())), None)
+
+
+def _respelled(value: str, alphabets: Sequence[str | None], permute: Permute) -> str:
+    """``value`` with each character drawn anew from its alphabet, in the same case. One that has none stays."""
+    places = [place for place, alphabet in enumerate(alphabets) if alphabet]
+    drawn = _permuted([value[place].lower() for place in places], [alphabets[place] for place in places], permute)
     result = list(value)
-    for place, character in zip(places, _permuted([value[place].lower() for place in places], choices, permute)):
+    for place, character in zip(places, drawn):
         result[place] = character.upper() if value[place].isupper() else character
     return "".join(result)
 
@@ -156,22 +182,50 @@ def _ipv4(value: str, permute: Permute) -> str | None:
     return ".".join(map(str, _permuted(octets, choices, permute)))
 
 
+def _ipv6(value: str, permute: Permute) -> str | None:
+    """Zeros that may be left out stay, which links all spellings. Shorter lookalikes are common in program code."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    groups = list(re.finditer("[^0:][^:]*", value))
+    if len(groups) < 3 or not _has_digit(value):
+        return None
+    alphabets = [None] * len(value)
+    for group in groups:
+        first, *others = (_alphabet_of(character, "abcdef") for character in group[0])
+        alphabets[group.start() : group.end()] = [first.removeprefix("0"), *others]
+    return _respelled(value, alphabets, permute)
+
+
+def _mac(value: str, permute: Permute) -> str | None:
+    """Six decimal numbers with hyphens are more likely a list than a device's address."""
+    if not _has_digit(value) or value.replace("-", "").isdigit():
+        return None
+    return _same_shape(value, permute, "abcdef")
+
+
 def _date(value: str, permute: Permute) -> str | None:
     for pattern, layout in _DATE_LAYOUTS:
         if (day := _read_date(pattern, value)) is not None:
             # A day that this layout cannot spell unambiguously is passed over.
             while True:
                 day = date.fromordinal(_DAYS[permute(_DAYS.index(day.toordinal()), len(_DAYS))])
-                written = layout.format(year=day.year, month=day.month, name=_MONTHS[day.month - 1], day=day.day)
+                written = _written_date(layout, day)
                 if _read_date(pattern, written) == day:
                     return written
     return None
 
 
+def _written_date(layout: str, day: date) -> str:
+    ending = _ORDINAL_ENDINGS.get(day.day, "th")
+    return layout.format(year=day.year, month=day.month, name=_MONTHS[day.month - 1], day=day.day, ending=ending)
+
+
 def _read_date(pattern: str, value: str) -> date | None:
     if (match := re.fullmatch(pattern, value)) is None:
         return None
-    month = int(match["month"]) if match["month"].isdigit() else _MONTHS.index(match["month"]) + 1
+    month = int(match["month"]) if match["month"].isdigit() else _SHORT_MONTHS.index(match["month"][:3]) + 1
     try:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
@@ -188,7 +242,7 @@ def _secret(value: str, permute: Permute) -> str | None:
     """Hexadecimal secrets stay so, and others never become so. A plain word after a label is no secret."""
     prefix = re.match(f"{_SECRET_PREFIX}|", value)[0]
     body = value[len(prefix) :]
-    if not prefix and not any(map(str.isdigit, body)):
+    if not prefix and not _has_digit(body):
         return None
     if _is_hexadecimal(body):
         return prefix + _same_shape(body, permute, "abcdef")
@@ -198,6 +252,10 @@ def _secret(value: str, permute: Permute) -> str | None:
     return prefix + body
 
 
+def _has_digit(value: str) -> bool:
+    return any(map(str.isdigit, value))
+
+
 def _is_hexadecimal(value: str) -> bool:
     return re.search("[g-zG-Z]", value) is None
 
@@ -210,27 +268,67 @@ class _Format(NamedTuple):
 
 
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
-# How dates are read and written. With slashes the month comes first, unless the first number is above 12.
+_SHORT_MONTH_NAME = f"(?P<month>{'|'.join(_SHORT_MONTHS)})"
+_ORDINAL_DAY = r"(?P<day>\d\d?)(?:st|nd|rd|th)"
+# How dates are read and written. With slashes or hyphens the month comes first, unless the first number is above 12.
 _DATE_LAYOUTS = (
     (r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)", "{year}-{month:02}-{day:02}"),
     (r"(?P<year>\d{4})/(?P<month>\d\d)/(?P<day>\d\d)", "{year}/{month:02}/{day:02}"),
     (r"(?P<day>\d\d?)\.(?P<month>\d\d?)\.(?P<year>\d{4})", "{day:02}.{month:02}.{year}"),
     (r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})", "{month:02}/{day:02}/{year}"),
     (r"(?P<day>1[3-9]|[23]\d)/(?P<month>\d\d?)/(?P<year>\d{4})", "{day:02}/{month:02}/{year}"),
+    (r"(?P<month>\d\d?)-(?P<day>\d\d?)-(?P<year>\d{4})", "{month:02}-{day:02}-{year}"),
+    (r"(?P<day>1[3-9]|[23]\d)-(?P<month>\d\d?)-(?P<year>\d{4})", "{day:02}-{month:02}-{year}"),
     (rf"(?P<day>\d\d?) {_MONTH_NAME} (?P<year>\d{{4}})", "{day} {name} {year}"),
     (rf"{_MONTH_NAME} (?P<day>\d\d?), (?P<year>\d{{4}})", "{name} {day}, {year}"),
+    (rf"(?P<day>\d\d?) {_SHORT_MONTH_NAME} (?P<year>\d{{4}})", "{day} {name:.3} {year}"),
+    (rf"{_SHORT_MONTH_NAME} (?P<day>\d\d?), (?P<year>\d{{4}})", "{name:.3} {day}, {year}"),
+    (rf"{_ORDINAL_DAY} {_MONTH_NAME} (?P<year>\d{{4}})", "{day}{ending} {name} {year}"),
+    (rf"{_MONTH_NAME} {_ORDINAL_DAY}, (?P<year>\d{{4}})", "{name} {day}{ending}, {year}"),
 )
 _ANY_DATE = re.sub(r"\?P<\w+>", "?:", "|".join(pattern for pattern, _ in _DATE_LAYOUTS))
 # How the access keys of widely used services begin, and the words that introduce other secrets.
 _SECRET_PREFIX = r"AKIA|ASIA|gh[opsu]_|sk-|sk_live_|xox[abp]-"
 _SECRET_LABEL = r"""(?i:key|password|passwd|secret|token)["']? ?[=:] ?["']?"""
+# The countries whose IBANs have each length (ISO 13616). It tells where one that is written in groups ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+_ANY_IBAN = "|".join(
+    [
+        *(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()),
+        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
+    ]
+)
+# Thai, Lao and East Asian text runs on without spaces, so there an address begins and ends where the script changes.
+_UNSPACED = r"\u0e00-\u0eff\u3041-\ud7a3"
+_SPACED = rf"(?u:[^\W{_UNSPACED}])"
+_MAILBOX = rf"(?<!{_SPACED}){_SPACED}(?:{_SPACED}|[.%+-]){{0,63}}+|(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+"
+_DOMAIN = rf"(?:(?:{_SPACED}|-){{1,63}}+\.){{1,8}}(?u:[^\W\d_{_UNSPACED}]){{2,24}}"
+_HEX = "[0-9A-Fa-f]"
 
 _FORMATS = {
-    "email": _Format(r"(?P<email>(?u:\b\w[\w.%+-]{0,63}+)@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24})", _email),
+    "email": _Format(rf"(?P<email>(?:{_MAILBOX})@{_DOMAIN})", _email),
     "secret": _Format(
         rf"(?:{_SECRET_LABEL}|\b(?=(?:{_SECRET_PREFIX})[\w-]{{16}}))(?P<secret>[\w+/-]{{12,512}}+)(?!@)", _secret
     ),
-    "iban": _Format(r"\b(?P<iban>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?))\b", _iban),
+    "iban": _Format(rf"\b(?=[A-Z]{{2}}\d)(?P<iban>{_ANY_IBAN})\b", _iban),
     "card": _Format(r"(?<!\d)(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)", _card),
     "ssn": _Format(r"(?<![\d-])(?P<ssn>\d{3}-\d\d-\d{4})(?!-?\d)", _social_security_number),
     "phone": _Format(
@@ -239,6 +337,8 @@ _FORMATS = {
         _phone,
     ),
     "ipv4": _Format(r"(?<!\d)(?<!\d\.)(?P<ipv4>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", _ipv4),
+    "mac": _Format(rf"\b(?<!\b{_HEX}{{2}}[:-])(?P<mac>(?:{_HEX}{{2}}[:-]){{5}}{_HEX}{{2}})(?![:-]?\w)", _mac),
+    "ipv6": _Format(rf"\b(?<!\b{_HEX}{{2}}:)(?P<ipv6>(?:{_HEX}{{1,4}}::?){{2,7}}{_HEX}{{0,4}})(?!:?\w|\.\d)", _ipv6),
     "date": _Format(rf"(?<!\d)(?P<date>{_ANY_DATE})(?!\d)", _date),
 }
 _ANY_FORMAT = re.compile("|".join(format_.pattern for format_ in _FORMATS.values()), re.ASCII)
