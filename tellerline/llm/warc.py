@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import count, islice
+from itertools import count
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -34,7 +34,10 @@ _GZIP_LEVEL = 4
 _READ_BYTES = 1 << 12
 _BUFFER_BYTES = 1 << 20
 _MAX_HEADER_BYTES = 1 << 16
+# So much of a gzip member is inflated before its header has to account for more.
+_UNCHECKED_BYTES = 1 << 24
 _ROWS_PER_BATCH = 256
+_BYTES_PER_BATCH = 1 << 22
 
 _RECORDS = (
     "file STRING, offset BIGINT, length BIGINT, intact BOOLEAN, type STRING, record_id STRING, target_uri STRING, "
@@ -73,7 +76,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archives below ``folder``, with its place, lower-case ``headers`` and ``content``.
 
     A record is ``intact`` if its compression checksum and block digest, where it has them, are right. Unreadable
-    bytes give one row that is not intact and has no content, and reading goes on at the next record.
+    bytes give one row that is not intact and has no content, and reading goes on at the next record. An archive that
+    was compressed as a whole, rather than record by record, is unreadable.
     """
 
     def rows(file: str, records: Iterable[Record]) -> Iterator[tuple]:
@@ -95,14 +99,27 @@ def map_archives(
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
             files, path = file_system(uri)
             with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
-                rows = iter(function(uri.removeprefix(root).lstrip("/"), scan(stream, path.endswith(".gz"))))
-                while some := list(islice(rows, _ROWS_PER_BATCH)):
+                rows = function(uri.removeprefix(root).lstrip("/"), scan(stream, path.endswith(".gz")))
+                for some in batched(rows):
                     yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return listing.load(root).select("path").mapInArrow(visit, schema)
 
 
+def batched(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """``rows`` in short lists. A list ends early once its binary values add up to a few megabytes."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if len(some) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system and the path within it that one of Spark's fully qualified paths stands for."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
@@ -165,19 +182,23 @@ def _write_files(
 
 def _read_member(stream: BinaryIO, offset: int, size: int) -> Record | None:
     stream.seek(offset)
-    inflater, stored, parts, end = zlib.decompressobj(_GZIP_WINDOW), hashlib.sha256(), [], offset
+    inflater, stored, data, end = zlib.decompressobj(_GZIP_WINDOW), hashlib.sha256(), bytearray(), offset
+    room = _UNCHECKED_BYTES
     while not inflater.eof:
-        if end >= size:
+        # A member that outgrows what its header declares is no record, and may be as large as a whole archive.
+        if len(data) > room:
+            room = (_header(data)[2] or 0) + len(_BLANK_LINE)
+        if end >= size or len(data) > room:
             return None
         chunk = stream.read(_READ_BYTES)
         try:
-            parts.append(inflater.decompress(chunk))
+            data += inflater.decompress(chunk)
         except zlib.error:
             return None
         used = len(chunk) - len(inflater.unused_data)
         stored.update(chunk[:used])
         end += used
-    return _parsed(b"".join(parts), offset, end - offset, stored.digest())
+    return _parsed(bytes(data), offset, end - offset, stored.digest())
 
 
 def _read_plain(stream: BinaryIO, offset: int, size: int) -> Record | None:

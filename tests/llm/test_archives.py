@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerline.llm import fixity
 from tellerline.llm.fixity import audit_replicas, compare_trees, merkle_tree
-from tellerline.llm.warc import read_warc, resource_record, scan, write_warc
+from tellerline.llm.warc import batched, read_warc, resource_record, scan, write_warc
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import APRIL, rows_of
 
@@ -64,6 +65,24 @@ def test_any_flipped_bit_changes_its_own_record_and_no_other(compressed):
         assert (before, after) == (first, third) and damaged.digest != second.digest
 
 
+@pytest.mark.parametrize("opening", [b"", record(0)], ids=["no header", "false length"])
+def test_a_member_that_outgrows_its_header_is_not_inflated_whole(opening):
+    oversized, long = gzip.compress(opening + bytes(200 << 20), 1), gzip.compress(record(1, bytes(20 << 20)), 1)
+    tracemalloc.start()
+    (skipped,) = scan(io.BytesIO(oversized), True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert (skipped.intact, skipped.length) == (False, len(oversized)) and peak < 40 << 20
+    assert [found.intact for found in scan(io.BytesIO(oversized + long), True)] == [False, True]
+
+
+def test_large_records_travel_in_small_batches():
+    rows = [(number, bytes(3 << 20)) for number in range(4)] + [(number, None) for number in range(300)]
+    batches = list(batched(rows))
+    assert list(map(len, batches)) == [2, 2, 256, 44] and sum(batches, []) == rows
+
+
 def test_a_foreign_record_is_checked_by_its_own_digest():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     data = b"WARC/1.0\r\nwarc-block-digest: sha1:%b\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n" % digest
