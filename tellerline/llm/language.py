@@ -121,16 +121,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _balanced_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
-    sizes = dict(rows.groupBy("lang").count().limit(max_examples + 1).collect())
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    # Copies draw the same lot. Counted one by one, they would thin out the other texts of their language.
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).limit(max_examples + 1).collect())
     if len(sizes) > max_examples:
         raise ValueError(f"there are more languages than max_examples, {max_examples}")
     quota = max_examples // max(len(sizes), 1)
     # Only a few times its quota of each language is shuffled, however many rows it has.
     size = F.create_map(*(F.lit(part) for entry in (sizes or {"": 0}).items() for part in entry))[F.col("lang")]
     drawn = rows.withColumn("draw", lottery(F.col("text"))).where(F.col("draw") * size <= 2 * quota + 100)
-    drawn = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = drawn.withColumn("place", place).where(F.col("place") <= quota)
+    sample = drawn.distinct().withColumn("place", place).where(F.col("place") <= quota)
     return sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "draw")
 
 

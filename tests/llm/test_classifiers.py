@@ -58,6 +58,17 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     assert passed_through(rows[0], "lang_pred", "score")
 
 
+def test_copies_and_blank_texts_do_not_crowd_a_language_out_of_the_sample(spark):
+    fillers = {"el": prose(0, 25, SYLLABLES["el"]), "fi": None, "hr": "1 2 3"}
+    rows = [(language, prose(seed, 25, SYLLABLES[language])) for language in fillers for seed in range(3)]
+    languages, texts = zip(*rows, *list(fillers.items()) * 20_000)
+
+    model = fit_language_model(documents(spark, texts, lang=languages), max_examples=30)
+
+    unseen = documents(spark, [prose(9, 25, SYLLABLES[language]) for language in fillers])
+    assert by_key(identify_languages(unseen, model), "doc_id", "lang_pred") == dict(enumerate(fillers))
+
+
 @pytest.mark.parametrize(("languages", "expected"), [([], ("und", 0)), (["fi", "fi"], ("fi", 1))])
 def test_learning_from_no_language_or_one(spark, languages, expected):
     model = fit_language_model(documents(spark, ["sama"] * len(languages), [1] * len(languages), lang=languages))
