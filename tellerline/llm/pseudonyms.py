@@ -10,7 +10,7 @@ import ipaddress
 import math
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -67,21 +67,32 @@ def reidentify(documents: DataFrame, key: bytes) -> DataFrame:
 def replace_values(text: str, key: bytes, steps: int = 1) -> tuple[str, list[dict]]:
     """``text`` with every valid value moved so many ``steps`` along its permutation, and the spans of the new ones."""
     parts, spans, copied, length = [], [], 0, 0
-    match = _ANY_FORMAT.search(text)
-    while match:
-        kind = match.lastgroup
-        replacement = _FORMATS[kind].replace(match[kind], partial(_moved, key, kind, steps))
-        if replacement is None:
-            match = _ANY_FORMAT.search(text, match.start() + 1)
-            continue
-        parts += [text[copied : match.start(kind)], replacement]
-        length += match.start(kind) - copied + len(replacement)
-        spans.append({"kind": kind, "start": length - len(replacement), "end": length})
-        copied = match.end(kind)
-        match = _ANY_FORMAT.search(text, copied)
+    for place, stop in _suspect_stretches(text):
+        while match := _ANY_FORMAT.search(text, place, stop):
+            kind, place = match.lastgroup, match.start() + 1
+            replacement = _FORMATS[kind].replace(match[kind], partial(_moved, key, kind, steps))
+            if replacement is not None:
+                parts += [text[copied : match.start(kind)], replacement]
+                length += match.start(kind) - copied + len(replacement)
+                spans.append({"kind": kind, "start": length - len(replacement), "end": length})
+                place = copied = match.end(kind)
     return "".join(parts) + text[copied:], spans
 
 
+def _suspect_stretches(text: str) -> Iterator[tuple[int, int]]:
+    """The bounds of the words around all telltales, in order. No value lies outside or across them."""
+    start = stop = 0
+    for telltale in _TELLTALE_AND_SEQUEL.finditer(text):
+        opening = telltale.start()
+        for _ in range(_WORDS_BEFORE + 1):
+            opening = max(text.rfind(" ", stop, opening), stop)
+        if opening > stop:
+            yield start, stop
+            start = opening
+        stop = telltale.end("sequel")
+    yield start, stop
+
+
 def _replaced(documents: DataFrame, key: bytes, steps: int) -> DataFrame:
     def replace_all(texts: pa.Array) -> pa.Array:
         suspect = pc.fill_null(pc.match_substring_regex(texts, _TELLTALE), False)
@@ -342,5 +353,8 @@ _FORMATS = {
     "date": _Format(rf"(?<!\d)(?P<date>{_ANY_DATE})(?!\d)", _date),
 }
 _ANY_FORMAT = re.compile("|".join(format_.pattern for format_ in _FORMATS.values()), re.ASCII)
-# No text without one of these holds a value of any format.
-_TELLTALE = f"[0-9@]|{_SECRET_PREFIX}"
+# No text without one of these holds a value of any format. Plain alternatives are found faster than a mix with a class.
+_TELLTALE = "|".join([*string.digits, "@", _SECRET_PREFIX])
+# A secret's label may begin two words before its first telltale, and an IBAN may end eight words after its last.
+_WORDS_BEFORE, _WORDS_AFTER = 2, 8
+_TELLTALE_AND_SEQUEL = re.compile(f"(?:{_TELLTALE})[^ ]*+(?=(?P<sequel>(?: [^ ]*+){{0,{_WORDS_AFTER}}}))")
