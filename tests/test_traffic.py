@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tellerline.ledger.books import Books
+from tellerline.ledger.dead_letters import failures_and_quotes
+from tellerline.ledger.parties import with_parties
 from tellerline.operators import sieves
 from tellerline.session import configured
 from tellerline.settings import MIN_SETTLEMENT_LEGS
-from tests.support import account, by_key, deliveries, payload, write_bank, write_table
+from tellerline.sources.tables import Bank
+from tests.support import CARD, account, by_key, card, deliveries, payload, write_bank, write_table
 
 
 @pytest.fixture
@@ -80,3 +83,32 @@ def test_new_payloads_are_not_shuffled_along_with_a_repeated_batch(spark, tmp_pa
 
     assert by_key(books.read(), "message_id", "status") == dict.fromkeys(range(1, 601), 1)
     assert 0 < shuffled["arrived_at"] < 100
+
+
+def test_only_troubled_payloads_are_shuffled_on_their_way_to_the_dead_letters(spark, tmp_path, shuffled):
+    odd = [("stock", "failed"), ("stock", "refused"), ("stock", "parked"), (None, "failed"), ("transaction", "refused")]
+    kinds = odd + [("stock", "recorded")] * 95 + [("transaction", "recorded")] * 400
+    rows = [(number, kind, outcome, f"was {outcome}", f"text {number}") for number, (kind, outcome) in enumerate(kinds)]
+    judged = spark.createDataFrame(rows, ["message_id", "message_type", "outcome", "reason", "payload"])
+
+    letters = failures_and_quotes(judged.drop("outcome", "reason"), judged.drop("payload"))
+    letters.write.parquet(str(tmp_path / "letters"))
+
+    reasons = ["archive", "was refused", "was parked", "was failed", "was refused"] + ["archive"] * 95
+    assert by_key(letters, "message_id", "reason", "payload") == {n: (r, f"text {n}") for n, r in enumerate(reasons)}
+    assert shuffled["payload"] == 4
+
+
+def test_card_payments_meet_their_three_parties_in_two_shuffles(spark, tmp_path, shuffled):
+    bank = Bank(spark, write_bank(tmp_path, accounts=[account(1), account(2)], cards=[card(1), card(9, CARD + 1)]))
+    named = (f"{CARD} + id AS card_num", "id + 2 AS payee_account", "'card_transaction' AS message_type")
+
+    found = with_parties(spark.range(3).selectExpr("id AS message_id", *named), bank, "card_transaction")
+    found.write.parquet(str(tmp_path / "found"))
+
+    assert by_key(found, "message_id", "card_known", "payer_account", "payer_active", "funds", "payee_active") == {
+        0: (True, 1, True, 100, True),
+        1: (True, 9, None, None, None),
+        2: (None, None, None, None, None),
+    }
+    assert shuffled["message_id"] == 2 * 3
