@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -10,8 +11,9 @@ from tellerline.ledger.dead_letters import failures_and_quotes
 from tellerline.ledger.parties import with_parties
 from tellerline.operators import sieves
 from tellerline.session import configured
-from tellerline.settings import MIN_SETTLEMENT_LEGS
+from tellerline.settings import MIN_SETTLEMENT_LEGS, REPLAY_ROWS_PER_PARTITION
 from tellerline.sources.tables import Bank
+from tellerline.streaming.landing import stream_drop_redeliveries
 from tests.support import CARD, account, by_key, card, deliveries, payload, write_bank, write_table
 
 
@@ -85,6 +87,19 @@ def test_new_payloads_are_not_shuffled_along_with_a_repeated_batch(spark, tmp_pa
     assert 0 < shuffled["arrived_at"] < 100
 
 
+@pytest.mark.parametrize("rows_per_partition", [2000, 5000])
+def test_the_inbox_of_a_replay_is_about_as_small_as_a_packed_table(spark, tmp_path, rows_per_partition):
+    stream = deliveries(payload("transaction", transfer_value=n * n % 99_991) for n in range(10_000))
+    bank, packed = write_bank(tmp_path / "bank", stream_messages=stream), tmp_path / "packed.parquet"
+    pq.write_table(pq.read_table(f"{bank}/stream_messages.parquet"), packed, compression="zstd", use_dictionary=False)
+
+    with configured(spark, {REPLAY_ROWS_PER_PARTITION.name: rows_per_partition}):
+        assert stream_drop_redeliveries(spark, bank, str(tmp_path / "out")).count() == len(stream)
+
+    inbox_bytes = sum(file.stat().st_size for file in (tmp_path / "out" / "_inbox").rglob("*.parquet"))
+    assert 0 < inbox_bytes < 1.3 * packed.stat().st_size
+
+
 def test_only_troubled_payloads_are_shuffled_on_their_way_to_the_dead_letters(spark, tmp_path, shuffled):
     odd = [("stock", "failed"), ("stock", "refused"), ("stock", "parked"), (None, "failed"), ("transaction", "refused")]
     kinds = odd + [("stock", "recorded")] * 95 + [("transaction", "recorded")] * 400
